@@ -22,7 +22,8 @@ _OPTIONS = {
 def with_parsed_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add column ``name``: the column ``text`` parsed by ``schema``, or null if it is malformed.
 
-    Absent fields are null, undeclared ones are ignored, and a text field accepts a number.
+    Absent fields are null and undeclared ones are ignored. A text field accepts a number and holds
+    its value, not its spelling: ``17.50`` becomes ``17.5``.
     """
     # The text is parsed as the first of two list entries. The second carries the text's own hash,
     # which the text cannot forge, so it arrives in second place only if nothing else came between.

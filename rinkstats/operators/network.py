@@ -41,7 +41,7 @@ class Network:
         shard_size = max(min_links_per_task, link_count // self._tasks // 2)
         # Only about four nodes per task can have that many links, so the list is short.
         hubs = degrees.where(F.col("degree") > shard_size).collect() if max_degree > shard_size else []
-        self._hub_shards = {hub: degree // shard_size + 1 for hub, degree in hubs}
+        self.hubs = {hub: degree // shard_size + 1 for hub, degree in hubs}
         self._sender = ["neighbour", "_neighbour_shard"] if hubs else ["neighbour"]
         self._receiver = ["node", "_node_shard"] if hubs else ["node"]
 
@@ -74,7 +74,7 @@ class Network:
         self._steps += 1
 
         sent = values.selectExpr("node AS neighbour", "value AS theirs")
-        if self._hub_shards:
+        if self.hubs:
             sent = sent.withColumn("_neighbour_shard", self._each_shard("neighbour"))
         received = self._layout.join(sent.hint("shuffle_hash"), self._sender)
         if only is not None:
@@ -106,9 +106,9 @@ class Network:
         return stack([links, loops])
 
     def _shards(self, node: str) -> Column:
-        if not self._hub_shards:
+        if not self.hubs:
             return F.lit(1)
-        shards = F.create_map(*[F.lit(x) for hub in self._hub_shards.items() for x in hub])
+        shards = F.create_map(*[F.lit(x) for hub in self.hubs.items() for x in hub])
         node_type = self.links.schema["node"].dataType.simpleString()
         return F.coalesce(F.try_element_at(shards.cast(f"map<{node_type}, int>"), node), F.lit(1))
 

@@ -7,7 +7,7 @@ from rinkstats.functions.lists import entry_count
 from rinkstats.operators.stack import stack
 from rinkstats.operators.upsert import latest
 from rinkstats.quality.constraints import duplicate_keys
-from rinkstats.sources import table_schemas
+from rinkstats.sources import json_lines, table_schemas
 from rinkstats.sources.feed_schemas import (
     BOXSCORE_FEED,
     DOCUMENT_FEEDS,
@@ -58,6 +58,14 @@ def feed_inventory(feeds: Feeds) -> DataFrame:
     )
 
 
+def malformed_lines(feeds: Feeds) -> DataFrame:
+    """The file and text of every line that keeps a JSON Lines feed from being read."""
+    return stack(
+        json_lines.malformed_lines(feeds.spark, feed, feeds.path(feed.name))
+        for feed in DOCUMENT_FEEDS
+    )
+
+
 def current_documents(feeds: Feeds, feed: Feed) -> DataFrame:
     """For everything that a feed was asked for: its current document's envelope and size."""
     documents = feeds.read(feed).select(

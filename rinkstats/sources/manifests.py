@@ -7,11 +7,11 @@ is spread over many files.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkstats.sources.json_lines import STRICT_JSON
-
 MANIFEST_SCHEMA = "game_id bigint, season string"
 IDS_PER_FILE = 100_000
 
+_ONE_ARRAY = r"^\s*\[[-0-9,\s]*\]\s*\z"
+
 
 def write_manifests(manifest: DataFrame, folder: str, ids_per_file: int = IDS_PER_FILE) -> None:
     """Land ``(season, game_id)`` entries, repeats included, as arrays of bounded length.
@@ -43,8 +43,11 @@ def write_manifests(manifest: DataFrame, folder: str, ids_per_file: int = IDS_PE
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(game_id, season)`` row per entry. A file that is no array of ids fails the read."""
     files = spark.read.schema("value string, season string").text(folder, wholetext=True)
-    ids = F.from_json("value", "array<bigint>", STRICT_JSON)
-    return files.select(F.explode(ids).alias("game_id"), "season")
+    # The pattern rules out what from_json would let pass: nulls, and text after the array.
+    ids = F.when(F.col("value").rlike(_ONE_ARRAY), F.from_json("value", "array<bigint>"))
+    complaint = F.concat("_metadata.file_path", F.lit(" is not one JSON array of game ids"))
+    checked = F.coalesce(ids, F.raise_error(complaint))
+    return files.select(F.explode(checked).alias("game_id"), "season")
 
 
 def listed_games(manifest: DataFrame) -> DataFrame:
