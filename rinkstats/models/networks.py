@@ -27,16 +27,8 @@ def assist_network_rank(tables: Tables) -> DataFrame:
 
 
 def teammate_groups(tables: Tables) -> DataFrame:
-    """The pools of players linked by chains of shared lineups, each named by its least player id."""
-    # One box score bounds each list.
-    lineups = materialize(
-        tables.lineups.groupBy("game_id", "team_abbrev").agg(
-            F.min("player_id").alias("a"), F.collect_set("player_id").alias("players")
-        )
-    )
-    players = lineups.selectExpr("explode(players) AS node")
-    edges = lineups.where("team_abbrev IS NOT NULL").selectExpr("a", "explode(players) AS b")
-    return connected_components(players, edges).selectExpr(
+    """The pools of players linked by chains of shared lineups, each named by its least id."""
+    return connected_components(_teammates(tables)).selectExpr(
         "node AS player_id", "component AS group_id", "size AS group_size"
     )
 
@@ -46,19 +38,14 @@ def teammate_distance(tables: Tables, origin: int | None = None) -> DataFrame:
 
     The distance is null for a player whom no chain of teammates reaches.
     """
-    # Players are joined to their lineups, so one teammate step is two hops. A line without a team
-    # is in no lineup and links the player only to themselves.
-    lineup = "concat('lineup ', game_id, ' ', team_abbrev)"
-    edges = tables.lineups.selectExpr(
-        "string(player_id) AS a", f"coalesce({lineup}, string(player_id)) AS b"
-    )
-    if origin is None:
-        origin = tables.lineups.agg(F.min("player_id")).first()[0]
-    return (
-        hop_distances(edges, str(origin))
-        .selectExpr("try_cast(node AS bigint) AS player_id", "int(distance DIV 2) AS distance")
-        .where("player_id IS NOT NULL")
-    )
+    return hop_distances(_teammates(tables), origin).withColumnRenamed("node", "player_id")
+
+
+def _teammates(tables: Tables) -> DataFrame:
+    """The ``members`` of each lineup, which one box score bounds. A line without a team is alone."""
+    alone = F.expr("if(team_abbrev IS NULL, player_id, NULL) AS alone")
+    lineups = tables.lineups.groupBy("game_id", "team_abbrev", alone)
+    return lineups.agg(F.expr("sort_array(collect_set(player_id)) AS members")).select("members")
 
 
 def scoring_units(tables: Tables) -> DataFrame:

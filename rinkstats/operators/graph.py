@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import lookup
-from rinkstats.operators.network import STEPS_PER_CHECKPOINT, Network
+from rinkstats.operators.joins import MAX_BROADCAST_IDS, lookup
+from rinkstats.operators.network import Network, task_count
+from rinkstats.operators.stack import stack
 from rinkstats.session import materialize, stage
 
 
@@ -29,41 +30,59 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.withColumnRenamed("value", "score")
 
 
-def hop_distances(edges: DataFrame, origin: int | str | None) -> DataFrame:
-    """Each ``node`` of undirected ``(a, b)`` edges with its least ``distance`` from ``origin``.
+def hop_distances(
+    groups: DataFrame, origin: int | None = None, broadcast_limit: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Each ``node``'s least ``distance`` from ``origin``, by default from the least node.
 
-    The distance is null for a node that cannot be reached. Only the frontier's edges are shuffled.
+    Two nodes are one hop apart if a row of ``groups`` has both among its ``members``. The distance
+    is null for a node that cannot be reached. The search goes out ring by ring; a ring that was
+    counted as small is broadcast, so that only the members of the groups it touches are shuffled.
     """
-    with Network(edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")) as network:
-        distances = network.start(F.when(F.col("node") == F.lit(origin), 0))
-        hops = 0
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                reached = F.expr("coalesce(min(own), min(theirs) + 1)")
-                distances = network.step(distances, reached, only=F.col("theirs") == hops)
-                hops += 1
-            distances = network.settle(distances)
-            if distances.where(F.col("value") == hops).isEmpty():
-                return distances.withColumnRenamed("value", "distance")
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each distinct ``node`` with the least node (``component``) and ``size`` of its component.
-
-    On every pass each node merges into whichever of itself and its neighbours hashes lowest, and
-    the undirected ``(a, b)`` edges are rewritten between the merged nodes. A constant share of the
-    nodes disappears each time, so even a long chain takes a logarithmic number of passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    numbered = materialize(groups.distinct().withColumn("group", F.monotonically_increasing_id()))
+    least, size = numbered.selectExpr("min(array_min(members))", "sum(size(members))").first()
+    nodes = numbered.selectExpr("explode(members) AS node").distinct()
+    cached = numbered.repartition(task_count(numbered, size or 0), "group").persist()
+    try:
+        memberships = cached.selectExpr("group", "explode(members) AS node")
+        start = memberships.where(F.col("node") == F.lit(least if origin is None else origin))
+        rings = [materialize(start.selectExpr("node", "0 AS distance").distinct())]
+        while reached := rings[-1].count():
+            ring = rings[-1].hint("broadcast" if reached <= broadcast_limit else "merge")
+            touched = memberships.join(ring, "node").select("group", "distance").distinct()
+            beyond = cached.join(touched.hint("shuffle_hash"), "group").selectExpr(
+                "explode(members) AS node", "distance + 1 AS distance", "true AS new"
+            )
+            # A ring's neighbours lie in the ring before it, in itself, or in the next one.
+            nearest = stack([beyond, *rings[-2:]]).groupBy("node").agg(
+                F.max("distance").alias("distance"), F.expr("every(new <=> true) AS new")
+            )
+            rings.append(materialize(nearest.where("new").drop("new")))
+    finally:
+        cached.unpersist()
+    return nodes.join(stack(rings), "node", "left")
+
+
+def connected_components(groups: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node (``component``) and the ``size`` of its component.
+
+    The ``members`` of a row of ``groups`` are connected, through edges to the least of them. On
+    every pass each node merges into whichever of itself and its neighbours ranks lowest, and the
+    edges are rewritten between the merged nodes. With random ranks a constant share of the nodes
+    disappears each time, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
     """
-    labels = materialize(nodes.select("node").distinct()).withColumn("label", F.col("node"))
-    merges: list[DataFrame] = []
-    edges = stage(_simple(edges))
+    stars = materialize(
+        groups.selectExpr("array_min(members) AS a", "explode(members) AS b").distinct()
+    )
+    edges, merges = stars.where("a != b"), []
     while not edges.isEmpty():
-        lowest = "least({}, min({}))".format(
-            *[f"struct(xxhash64({n}, {len(merges)}) AS hash, {n} AS id)" for n in ("old", "other")]
-        )
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (old, other)")
-        merge = materialize(ends.groupBy("old").agg(F.expr(f"{lowest}.id AS new")))
+        # A ranking is kept for two passes, which collapses a star whatever its centre's rank. The
+        # first is by id, under which every group merges into its least member at once.
+        draw = len(merges) // 2
+        rank = f"xxhash64(other, {draw})" if draw else "other"
+        choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, other)")
+        merge = materialize(choices.groupBy("old").agg(F.expr(f"min_by(other, {rank}) AS new")))
         edges = stage(_simple(_rename(_rename(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
@@ -71,6 +90,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while len(merges) > 1:
         later = merges.pop()
         merges[-1] = _rename(merges[-1], "new", later)
+    labels = stars.selectExpr("b AS node", "b AS label").distinct()
     if merges:
         labels = materialize(_rename(labels, "label", merges[0]))
     components = labels.groupBy("label").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rinkstats.session import materialize
 
 # The most 64-bit ids that are sent to every executor: a hash set of some tens of megabytes.
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,53 +1,72 @@
-"""Iteration over a network, in which each node's value is recomputed from its neighbours' values."""
+"""Iteration over a network, in which each node's value is recomputed from its neighbours'."""
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkstats.operators.joins import MAX_BROADCAST_IDS
 from rinkstats.operators.stack import stack
 from rinkstats.session import materialize
 
 # Below the first, a task costs more to schedule than to run; above the second, it risks spilling.
 MIN_LINKS_PER_TASK = 10_000
 MAX_LINKS_PER_TASK = 2_000_000
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 3
+
+
+def task_count(links: DataFrame, size: int, min_links_per_task: int = MIN_LINKS_PER_TASK) -> int:
+    """The number of partitions in which to cache ``size`` links that are read many times."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(cores, size // min_links_per_task), size // MAX_LINKS_PER_TASK)
 
 
 class Network:
     """Links laid out once for many steps. Use it in a ``with`` block, which frees the layout.
 
     A link has a ``node``, a ``neighbour`` whose value flows to the node, and any other columns.
-    The links are cached by neighbour and each step leaves the values partitioned to match, so a
-    step is one shuffle. Every node also gets a loop to itself that hands it its own value; a step
-    therefore reads the values only once, and plans grow linearly between checkpoints.
+    The nodes are counted first. Up to ``broadcast_limit`` of them, the links are cached by node and
+    a step broadcasts the values and shuffles nothing. Beyond that, the links are cached by
+    neighbour and a step is one shuffle, which leaves the values partitioned for the next.
+
+    Every node also gets a loop that hands it its own value. A step therefore reads the values only
+    once, and plans grow linearly between checkpoints.
 
     The links of a hub, a node with a good part of a task's share of them, are divided into shards.
-    Each shard gets a copy of the hub's value, and a second, small shuffle adds up their results.
+    Each shard gets a copy of the hub's value, and a further, small shuffle adds up their results.
     """
 
-    def __init__(self, links: DataFrame, min_links_per_task: int = MIN_LINKS_PER_TASK):
+    def __init__(
+        self,
+        links: DataFrame,
+        min_links_per_task: int = MIN_LINKS_PER_TASK,
+        broadcast_limit: int = MAX_BROADCAST_IDS,
+    ):
         self.links = materialize(links)
         ends = self.links.selectExpr("explode(array(node, neighbour)) AS node")
-        degrees = ends.groupBy("node").agg(F.count("*").alias("degree"))
+        degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")))
         self.size, link_count, max_degree = degrees.selectExpr(
             "count(*)", "coalesce(sum(degree) DIV 2, 0)", "coalesce(max(degree), 0)"
         ).first()
 
-        cores = links.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(
-            2, min(cores, link_count // min_links_per_task), link_count // MAX_LINKS_PER_TASK
-        )
+        self._tasks = task_count(links, link_count, min_links_per_task)
         shard_size = max(min_links_per_task, link_count // self._tasks // 2)
-        # Only about four nodes per task can have that many links, so the list is short.
-        hubs = degrees.where(F.col("degree") > shard_size).collect() if max_degree > shard_size else []
-        self.hubs = {hub: degree // shard_size + 1 for hub, degree in hubs}
-        self._sender = ["neighbour", "_neighbour_shard"] if hubs else ["neighbour"]
-        self._receiver = ["node", "_node_shard"] if hubs else ["node"]
-
-        self._layout = self._with_loops(degrees).repartition(self._tasks, *self._sender).persist()
+        # Hub: its number of shards. Only about four nodes per task can have that many links.
+        self.hubs: dict[object, int] = {}
+        if max_degree > shard_size:
+            hubs = degrees.where(F.col("degree") > shard_size).collect()
+            self.hubs = {hub: degree // shard_size + 1 for hub, degree in hubs}
+
+        self._broadcast = self.size <= broadcast_limit
+        self._receiver = ["node", "_node_shard"] if self.hubs else ["node"]
+        self._sender = ["neighbour", "_neighbour_shard"] if self.hubs else ["neighbour"]
+        cached_by = self._receiver if self._broadcast else self._sender
+        self._nodes = degrees.select("node")
+        layout = self._with_loops().repartition(self._tasks, *cached_by)
+        self._layout = layout.sortWithinPartitions(*cached_by).persist()
+        # Spark relies on a cache's partitioning and order only once it has been filled.
         self._layout.count()
-        self._steps = 0
+        self._unsettled_steps = 0
 
     def __enter__(self) -> Self:
         return self
@@ -57,8 +76,7 @@ class Network:
 
     def start(self, value: Column) -> DataFrame:
         """Every ``node`` with its first ``value``."""
-        loops = self._layout.where("_loop AND _node_shard = 0")
-        return loops.select(F.col("neighbour").alias("node")).withColumn("value", value)
+        return self._nodes.select("node", value.alias("value"))
 
     def step(
         self, values: DataFrame, update: Column, *others: Column, only: Column | None = None
@@ -66,41 +84,45 @@ class Network:
         """Every ``node`` with its next ``value``: the aggregate ``update`` over its links.
 
         Aggregates see the links' columns, the node's value as ``own`` and the neighbour's as
-        ``theirs``. Every node has at least one row in which all but ``own`` is null. ``others`` are
-        further aggregates to return, and ``only`` picks the links that take part.
+        ``theirs``. Every node has at least one row in which all but ``own`` is null. ``others``
+        are further aggregates to return, and ``only`` picks the links that take part.
         """
-        if self._steps and self._steps % STEPS_PER_CHECKPOINT == 0:
-            values = materialize(values)
-        self._steps += 1
+        if self._unsettled_steps == STEPS_PER_CHECKPOINT:
+            values = self.settle(values)
+        self._unsettled_steps += 1
 
-        sent = values.selectExpr("node AS neighbour", "value AS theirs")
-        if self.hubs:
-            sent = sent.withColumn("_neighbour_shard", self._each_shard("neighbour"))
-        received = self._layout.join(sent.hint("shuffle_hash"), self._sender)
-        if only is not None:
-            received = received.where(F.col("_loop") | only)
-        own = F.expr("max(if(_loop, theirs, NULL))").over(Window.partitionBy(*self._receiver))
+        links = self._layout if only is None else self._layout.where(F.col("_loop") | only)
+        own = f"max(if(_loop, _sent, NULL)) OVER (PARTITION BY {', '.join(self._receiver)})"
         return (
-            received.repartition(self._tasks, *self._receiver)
-            .withColumns({"own": own, "theirs": F.expr("if(_loop, NULL, theirs)")})
+            self._deliver(values.selectExpr("node AS neighbour", "value AS _sent"), links)
+            .selectExpr("*", f"{own} AS own", "if(_loop, NULL, _sent) AS theirs")
             .groupBy("node")
             .agg(update.alias("value"), *others)
         )
 
     def settle(self, values: DataFrame) -> DataFrame:
         """Compute ``values`` now, so that they can be read repeatedly or after the block ends."""
-        self._steps = 0
+        self._unsettled_steps = 0
         return materialize(values)
 
-    def _with_loops(self, nodes: DataFrame) -> DataFrame:
+    def _deliver(self, sent: DataFrame, links: DataFrame) -> DataFrame:
+        """The links with their neighbours' values, partitioned by receiver."""
+        if self._broadcast:
+            return links.join(F.broadcast(sent), "neighbour")
+        if self.hubs:
+            sent = sent.withColumn("_neighbour_shard", self._each_shard("neighbour"))
+        joined = links.join(sent.hint("shuffle_hash"), self._sender)
+        return joined.repartition(self._tasks, *self._receiver)
+
+    def _with_loops(self) -> DataFrame:
         links = self.links.withColumns(
             {
-                "_node_shard": F.pmod(F.xxhash64("neighbour"), self._shards("node")).cast("int"),
-                "_neighbour_shard": F.pmod(F.xxhash64("node"), self._shards("neighbour")).cast("int"),
+                "_node_shard": F.pmod(F.hash("neighbour"), self._shards("node")),
+                "_neighbour_shard": F.pmod(F.hash("node"), self._shards("neighbour")),
                 "_loop": F.lit(False),
             }
         )
-        loops = nodes.select("node", self._each_shard("node").alias("_node_shard")).selectExpr(
+        loops = self._nodes.withColumn("_node_shard", self._each_shard("node")).selectExpr(
             "*", "node AS neighbour", "_node_shard AS _neighbour_shard", "true AS _loop"
         )
         return stack([links, loops])

@@ -19,7 +19,7 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and sorted within each group by ascending ``order``."""
+    """Rows grouped by ``key`` and sorted by ascending ``order``, which is unique in a group."""
 
     sliced: DataFrame
     key: Sequence[str]

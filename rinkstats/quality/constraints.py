@@ -1,6 +1,6 @@
 """Checks of tables against their declarations, which Parquet itself does not enforce."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +59,7 @@ def check_foreign_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     declared = [(spec, *key) for spec in children for key in spec.foreign_keys]
     parents = dict.fromkeys(parent for _, _, parent in declared)
 
-    values = stack(
-        rows.selectExpr(f"'{spec.name}' AS child_table", _unpivot(spec.foreign_keys))
-        for spec, rows in children.items()
-    )
-    used = values.dropna().groupBy("child_table", "child_column", "parent", "value").count()
+    used = stack(_used_values(spec, rows) for spec, rows in children.items())
     keys = stack(
         tables[parent].selectExpr(
             f"'{parent.name}' AS parent", f"string({parent.key[0]}) AS value", "true AS found"
@@ -72,7 +68,7 @@ def check_foreign_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
     # A zero for every key makes sure that one without any values is reported too.
     names = ", ".join(f"('{spec.name}', '{column}', 0L, true)" for spec, column, _ in declared)
-    zeros = values.sparkSession.sql(f"VALUES {names} AS t(child_table, child_column, count, found)")
+    zeros = used.sparkSession.sql(f"VALUES {names} AS t(child_table, child_column, count, found)")
     return (
         stack([join_unnested(used, keys, ["parent", "value"]), zeros])
         .groupBy("child_table", "child_column")
@@ -84,9 +80,16 @@ def check_foreign_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
 
 
-def _unpivot(foreign_keys: Sequence[tuple[str, TableSpec]]) -> str:
-    cells = [f"'{column}', '{parent.name}', string({column})" for column, parent in foreign_keys]
-    return f"stack({len(cells)}, {', '.join(cells)}) AS (child_column, parent, value)"
+def _used_values(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The ``count`` of each non-null ``value`` in each of a table's foreign keys."""
+    columns = [column for column, _ in spec.foreign_keys]
+    counted = rows.groupingSets([[column] for column in columns], *columns).count()
+    cells = [f"'{column}', '{parent.name}', string({column})" for column, parent in spec.foreign_keys]
+    return counted.selectExpr(
+        f"'{spec.name}' AS child_table",
+        f"stack({len(cells)}, {', '.join(cells)}) AS (child_column, parent, value)",
+        "count",
+    ).where("value IS NOT NULL")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

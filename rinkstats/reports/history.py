@@ -14,10 +14,7 @@ from rinkstats.transforms.players import valid_profiles
 
 
 def _changes(documents: WindowSpec) -> dict[str, Column]:
-    return {
-        "is_copy": F.lag("ingest_seq").over(documents).eqNullSafe(F.col("ingest_seq")),
-        "is_change": ~F.lag("tracked").over(documents).eqNullSafe(F.col("tracked")),
-    }
+    return {"is_change": ~F.lag("tracked").over(documents).eqNullSafe(F.col("tracked"))}
 
 
 def player_history(profile_feed: DataFrame) -> DataFrame:
@@ -32,15 +29,14 @@ def player_history(profile_feed: DataFrame) -> DataFrame:
         "struct(current_team_abbrev AS team_abbrev, position_code, sweater_number) AS tracked",
     )
     numbered = (
-        OrderedGroups.of(profiles, ["player_id"], ["ingest_seq"])
+        OrderedGroups.of(profiles.distinct(), ["player_id"], ["ingest_seq"])
         .with_lookback(1, _changes)
         .with_running_sums(own_version=F.expr("int(is_change)"))
     )
     # The document that opens a version also closes the one before, so it is sent to both.
     sent_to = "if(is_change AND own_version > 1, array(0, 1), array(0))"
     return (
-        numbered.rows.where("NOT is_copy")
-        .selectExpr("*", f"explode({sent_to}) AS back")
+        numbered.rows.selectExpr("*", f"explode({sent_to}) AS back")
         .groupBy("player_id", F.expr("int(own_version - back) AS version"))
         .agg(
             F.expr("any_value(tracked) FILTER (WHERE back = 0) AS tracked"),
@@ -55,8 +51,7 @@ def player_history(profile_feed: DataFrame) -> DataFrame:
 def roster_moves(roster_feed: DataFrame) -> DataFrame:
     """The players who ``joined`` or ``left`` between two successive fetches of a roster."""
     players = F.array_compact(entries(*ROSTER_LISTS, field="id")).alias("players")
-    rosters = roster_feed.select("ingest_seq", *ROSTER_FEED.request_key, players)
-    # Copies need no removing: a copy follows its original, and so shows no difference.
+    rosters = roster_feed.select("ingest_seq", *ROSTER_FEED.request_key, players).distinct()
     compared = OrderedGroups.of(rosters, ROSTER_FEED.request_key, ["ingest_seq"]).with_lookback(
         1, lambda fetches: {"before": F.lag("players").over(fetches)}
     )

@@ -12,8 +12,11 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more classes than the default cache holds, so a stream would recompile them
+    # all for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Used only where the deployment has not chosen a value.

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rinkstats.operators.joins import join_unnested
 from rinkstats.plans.totals import update_player_totals
 from rinkstats.sources.feed_schemas import PLAY_FEED, STORY_FEED
 from rinkstats.sources.feeds import Feeds
@@ -29,14 +28,7 @@ def stream_play_counters(
     """
 
     def store(documents: DataFrame, _: int) -> None:
-        current = plays.current_play_lists(documents)
-        # One play list bounds each game's players.
-        counters = (
-            plays.play_counters(plays.play_rows(current))
-            .groupBy("game_id")
-            .agg(F.collect_list(F.struct("player_id", *plays.COUNTERS)).alias("players"))
-        )
-        warehouse.upsert(LIVE_COUNTERS, join_unnested(current, counters, ["game_id"]))
+        warehouse.upsert(LIVE_COUNTERS, plays.counters_by_game(plays.current_play_lists(documents)))
 
     writer = feeds.stream(PLAY_FEED, pace.files_per_batch).writeStream.foreachBatch(store)
     return pace.start(writer, warehouse, "play_counters")
@@ -74,8 +66,10 @@ def stream_goal_alerts(
     """
     alert = ["goal_id", "player_id"]
     stories = story_documents(feeds.stream(STORY_FEED, pace.files_per_batch))
+    # The input partition tells copies of one document apart, and is the same if a task is retried.
+    salt = f"pmod(xxhash64(story_seq, spark_partition_id()), {_ALERT_SALTS}) AS salt"
     alerts = (
-        goal_entries(stories, f"pmod(xxhash64(story_seq), {_ALERT_SALTS}) AS salt")
+        goal_entries(stories, salt)
         .select(*alert, "game_id", "event_id", "salt")
         .dropDuplicates([*alert, "salt"])
         .drop("salt")

@@ -47,36 +47,51 @@ def current_play_lists(play_feed: DataFrame) -> DataFrame:
 
 def play_rows(play_lists: DataFrame) -> DataFrame:
     """One row per list entry, repeated and null ones included; ``play_index`` counts from 0."""
-    return play_lists.selectExpr("*", "posexplode(play_type) AS (play_index, _type)").selectExpr(
-        "game_id", "play_index", *[f"{name}[play_index] AS {name}" for name in _PLAY_FIELDS]
-    )
+    return _unnest(play_lists, "posexplode").drop("play_seq")
 
 
 def play_credits(plays: DataFrame) -> DataFrame:
     """One row per ``stat`` that a play awards, even if it names no ``player_id``."""
-    branches = []
-    for play_type, credits in CREDITS.items():
-        awarded = ", ".join(
-            f"struct('{stat}' AS stat, {player} AS player_id, {amount} AS amount)"
-            for stat, player, amount in credits
-        )
-        branches.append(f"WHEN '{play_type}' THEN array({awarded})")
-    return plays.selectExpr(
-        "game_id", "play_index", f"inline(CASE play_type {' '.join(branches)} END)"
-    )
+    return plays.selectExpr("game_id", "play_index", f"inline({_credit_list()})")
 
 
 def play_counters(plays: DataFrame) -> DataFrame:
     """The five counters of everyone credited in a game, whether in its lineup or not."""
-    return (
-        play_credits(plays)
-        .where("player_id IS NOT NULL")
-        .groupBy("game_id", "player_id")
-        .agg(*[F.expr(f"int(sum(if(stat = '{name}', amount, 0))) AS {name}") for name in COUNTERS])
-    )
+    return _count(play_credits(plays).where("player_id IS NOT NULL"), "game_id")
+
+
+def counters_by_game(play_lists: DataFrame) -> DataFrame:
+    """:func:`play_counters` as one list of ``players`` per play list, even if that is empty."""
+    document = ["game_id", "play_seq"]
+    plays = _unnest(play_lists, "posexplode_outer")
+    counters = _count(plays.selectExpr(*document, f"inline_outer({_credit_list()})"), *document)
+    player = F.when(F.isnotnull("player_id"), F.struct("player_id", *COUNTERS))
+    return counters.groupBy(*document).agg(F.collect_list(player).alias("players"))
 
 
 def skater_game_stats(skater_lines: DataFrame, plays: DataFrame) -> DataFrame:
     """Skater lines with their counters. Credits to anyone without a line in the game drop out."""
     joined = lookup_within(skater_lines, play_counters(plays), "game_id", "player_id")
     return joined.fillna(0, COUNTERS).select(*SKATER_GAME_STATS.columns)
+
+
+def _unnest(play_lists: DataFrame, generator: str) -> DataFrame:
+    fields = [f"{name}[play_index] AS {name}" for name in _PLAY_FIELDS]
+    indexed = play_lists.selectExpr("*", f"{generator}(play_type) AS (play_index, _type)")
+    return indexed.selectExpr("game_id", "play_seq", "play_index", *fields)
+
+
+def _credit_list() -> str:
+    branches = []
+    for play_type, credits in CREDITS.items():
+        awarded = ", ".join(
+            f"struct('{stat}' AS stat, {player} AS player_id, {amount} AS amount)"
+            for stat, player, amount in credits
+        )
+        branches.append(f"WHEN '{play_type}' THEN array({awarded})")
+    return f"CASE play_type {' '.join(branches)} END"
+
+
+def _count(credits: DataFrame, *game: str) -> DataFrame:
+    sums = [F.expr(f"int(sum(if(stat = '{name}', amount, 0))) AS {name}") for name in COUNTERS]
+    return credits.groupBy(*game, "player_id").agg(*sums)

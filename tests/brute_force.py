@@ -15,12 +15,12 @@ def nearest_neighbours(ids: Sequence[int], points: np.ndarray, count: int) -> It
             yield own, place, ids[other], float(distances[other])
 
 
-def distances_from(origin: int, edges: Sequence[tuple[int, int]]) -> dict[int, int]:
-    """The hops to every node that can be reached."""
+def distances_from(origin: int, groups: Sequence[Sequence[int]]) -> dict[int, int]:
+    """The hops to every node that can be reached through shared groups."""
     neighbours = defaultdict(set)
-    for a, b in edges:
-        neighbours[a].add(b)
-        neighbours[b].add(a)
+    for members in groups:
+        for member in members:
+            neighbours[member].update(members)
     distances, ring, hops = {}, {origin}, 0
     while ring:
         distances |= dict.fromkeys(ring, hops)

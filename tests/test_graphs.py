@@ -1,7 +1,7 @@
 """Graph operators against brute force."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
@@ -15,15 +15,17 @@ from tests.comparing import assert_rows
 from tests.landing import frame
 
 
-@pytest.mark.parametrize("min_links_per_task", [10_000, 5])
-def test_steps_give_the_same_values_whether_or_not_hubs_are_sharded(spark, min_links_per_task):
+@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("min_links_per_task", [10_000, 5], ids=["whole", "sharded"])
+def test_every_layout_of_a_network_gives_the_same_values(spark, min_links_per_task, broadcast_limit):
     pick = random.Random(3)
     pairs = {(0, n) for n in range(1, 60)} | {(n, 0) for n in range(1, 50)}
     pairs |= {(pick.randrange(70), pick.randrange(70)) for _ in range(100)}
     links = [(node, neighbour, pick.random()) for node, neighbour in sorted(pairs)]
 
     expected = {node: node + 1.0 for pair in pairs for node in pair}
-    with Network(frame(spark, links, "node long, neighbour long, w double"), min_links_per_task) as network:
+    rows = frame(spark, links, "node long, neighbour long, w double")
+    with Network(rows, min_links_per_task, broadcast_limit) as network:
         assert bool(network.hubs) == (min_links_per_task == 5)
         values = network.start(F.col("node") + 1.0)
         for _ in range(7):
@@ -51,26 +53,28 @@ def test_page_rank_with_dead_ends(spark):
     assert_rows(ranked, scores.items())
 
 
+def groups_frame(spark, groups):
+    return frame(spark, [(list(members),) for members in groups], "members array<long>")
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
-    chain = random.Random(1).sample(range(1500), 1500)
-    edges = [*pairwise(chain), *((2000, n) for n in range(1990, 2400)), (-4, -4), (-2, -1), (-1, -2)]
-    nodes = {node for edge in edges for node in edge} | {-9}
+    chain = [*range(700), *random.Random(1).sample(range(700, 1500), 800)]
+    star = [(2000, n) for n in range(1990, 2400)]
+    groups = [*pairwise(chain), *star, (-9,), (-2, -1), (-1, -2), (-5, -3, -4, -1)]
     expected = {}
-    for node in sorted(nodes):
+    for node in sorted({node for members in groups for node in members}):
         if node not in expected:
-            members = distances_from(node, edges)
+            members = distances_from(node, groups)
             expected |= {member: (member, node, len(members)) for member in members}
-    components = connected_components(
-        frame(spark, [(node,) for node in nodes], "node long"), frame(spark, edges, "a long, b long")
-    )
-    assert_rows(components, expected.values())
+    assert_rows(connected_components(groups_frame(spark, groups)), expected.values())
 
 
-def test_hop_distances_have_no_limit(spark):
-    edges = [*pairwise(range(24)), (3, 6), (50, 51), (60, 60)]
-    reached = distances_from(1, edges)
-    expected = [(node, reached.get(node)) for node in {node for edge in edges for node in edge}]
-    assert_rows(hop_distances(frame(spark, edges, "a long, b long"), 1), expected)
+@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
+def test_hop_distances_have_no_limit(spark, broadcast_limit):
+    groups = [*pairwise(range(16)), (3, 6, 40), (3, 6, 40), (50, 51), (60,)]
+    reached = distances_from(1, groups)
+    expected = {(node, reached.get(node)) for members in groups for node in members}
+    assert_rows(hop_distances(groups_frame(spark, groups), 1, broadcast_limit), expected)
 
 
 def communities_of(spark, links, max_size):
