@@ -1,4 +1,4 @@
-"""Loads, checks and analyses ice-hockey game feeds. A command that fails exits with a status above 0."""
+"""Loads, checks and analyses ice-hockey game feeds. A failure exits with a status above 0."""
 
 import argparse
 import logging
@@ -80,8 +80,8 @@ def _compact(context: Context, _: argparse.Namespace) -> None:
     for spec in ALL_TABLES:
         table = context.warehouse.table(spec)
         table.compact()
-        for folder in table.superseded():
-            print(folder)
+        for path in table.superseded():
+            print(path)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -154,5 +154,5 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("table", choices=_IMPORTABLE)
     importer.add_argument("path")
 
-    add("compact", "merge each table's folders and list those that may be expired", _compact)
+    add("compact", "merge each table's folders and list the paths that may be expired", _compact)
     return parser

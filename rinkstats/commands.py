@@ -6,7 +6,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinkstats.functions.labels import Labels
 from rinkstats.models import forecasts, networks, ratings, styles
@@ -27,12 +26,14 @@ from rinkstats.reports import (
 )
 from rinkstats.sources.feed_schemas import (
     BOXSCORE_FEED,
+    GAME_FEEDS,
     PROFILE_FEED,
     ROSTER_FEED,
     SCHEDULE_FEED,
     STORY_FEED,
+    Feed,
 )
-from rinkstats.sources.feeds import Feeds
+from rinkstats.sources.feeds import Feeds, fetched_before
 from rinkstats.sources.table_schemas import LAST_UPDATE, PLAYERS
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.streaming import live, monitors
@@ -60,7 +61,8 @@ class Context:
 
     @cached_property
     def feeds(self) -> Feeds:
-        return Feeds(self.spark, _given(self.feeds_folder, "--feeds"), self.file_format, self.labels)
+        folder = _given(self.feeds_folder, "--feeds")
+        return Feeds(self.spark, folder, self.file_format, self.labels)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -73,7 +75,9 @@ class Context:
     @cached_property
     def tables(self) -> Tables:
         """The stored tables if there is a warehouse, else those that the feeds describe."""
-        return StoredTables(self.warehouse, self.labels) if self.warehouse_folder else self.feed_tables
+        if self.warehouse_folder:
+            return StoredTables(self.warehouse, self.labels)
+        return self.feed_tables
 
     @property
     def season(self) -> str:
@@ -86,10 +90,9 @@ def _given(value, option: str):
     return value
 
 
-def _update_totals(c: Context) -> None:
-    recent = F.lit(True) if c.since is None else F.col("fetched_at").cast("date") >= c.since
-    stories, boxscores = (c.feeds.read(feed).where(recent) for feed in (STORY_FEED, BOXSCORE_FEED))
-    totals.update_player_totals(c.warehouse, stories, boxscores)
+def _recent(c: Context, feed: Feed) -> DataFrame:
+    rows = c.feeds.read(feed)
+    return rows if c.since is None else rows.where(~fetched_before(c.since))
 
 
 # Name: (what it does, how to run it). A job may return rows with a status, to be counted.
@@ -126,13 +129,21 @@ JOBS: dict[str, tuple[str, Callable[[Context], DataFrame | None]]] = {
         "try the quarantined games again",
         lambda c: game_loads.retry_quarantined_games(c.feeds, c.warehouse),
     ),
+    "upsert-games": (
+        "store the rows of the documents fetched from --since on, even of incomplete games",
+        lambda c: game_loads.upsert_game_tables(
+            c.warehouse, *[_recent(c, feed) for feed in GAME_FEEDS], c.labels
+        ),
+    ),
     "fill-results": (
         "set the stored games' scores and the stored goals' goalies",
         lambda c: results.fill_results(c.warehouse),
     ),
     "update-totals": (
         "apply the documents fetched from --since on to the per-player totals",
-        _update_totals,
+        lambda c: totals.apply_documents(
+            c.warehouse, _recent(c, STORY_FEED), _recent(c, BOXSCORE_FEED)
+        ),
     ),
     "ingest-boxscores": (
         "parse raw box-score responses and quarantine broken ones",

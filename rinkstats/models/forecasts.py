@@ -1,4 +1,4 @@
-"""Forecasts that learn from the games before a split date and are scored on the games from it on."""
+"""Forecasts that learn from the games before a split date and predict those from it on."""
 
 from datetime import date
 
@@ -68,7 +68,8 @@ def _games_with_form(tables: Tables) -> DataFrame:
     for side in ("home", "away"):
         key = [f"{side}_team_abbrev", "game_date"]
         games = lookup(games, form.toDF(*key, side), key)
-    return games.withColumns({n: F.expr(f"home.{n} - away.{n}") for n in _FORM}).drop("home", "away")
+    advantages = {name: F.expr(f"home.{name} - away.{name}") for name in _FORM}
+    return games.withColumns(advantages).drop("home", "away")
 
 
 def points_projection(tables: Tables, split: date) -> DataFrame:

@@ -42,14 +42,14 @@ def teammate_distance(tables: Tables, origin: int | None = None) -> DataFrame:
 
 
 def _teammates(tables: Tables) -> DataFrame:
-    """The ``members`` of each lineup, which one box score bounds. A line without a team is alone."""
+    """Each lineup's ``members``, which one box score bounds. A line without a team is alone."""
     alone = F.expr("if(team_abbrev IS NULL, player_id, NULL) AS alone")
     lineups = tables.lineups.groupBy("game_id", "team_abbrev", alone)
     return lineups.agg(F.expr("sort_array(collect_set(player_id)) AS members")).select("members")
 
 
 def scoring_units(tables: Tables) -> DataFrame:
-    """Each team's lines and power-play units: up to five skaters who score together unusually often.
+    """Each team's lines and power-play units: up to five skaters who often score together.
 
     One row per team, ``situation`` (``power_play`` or ``regular``) and skater who shared a goal
     with a teammate in it. A unit is named by its least player id. ``links`` counts the skater's
@@ -83,7 +83,8 @@ def _scoring_links(tables: Tables) -> DataFrame:
     goal with a runaway list of assists still adds only one tie per player.
     """
     teams = tables.skater_lines.select("game_id", "player_id", "team_abbrev")
-    situation = F.when(tables.labels.strength_flags()["power_play"], "power_play").otherwise("regular")
+    power_play = tables.labels.strength_flags()["power_play"]
+    situation = F.when(power_play, "power_play").otherwise("regular")
     goals = (
         lookup_within(scoring_credits(tables.goals_with_assists), teams, "game_id", "player_id")
         .where("team_abbrev IS NOT NULL")
@@ -95,6 +96,7 @@ def _scoring_links(tables: Tables) -> DataFrame:
         goals.selectExpr("network", "skaters", "posexplode(skaters) AS (place, skater)")
         .where("place + 1 < size(skaters) OR size(skaters) > 2")
         .withColumn("next", F.expr("skaters[(place + 1) % size(skaters)]"))
-        .groupBy("network", F.expr("least(skater, next) AS a"), F.expr("greatest(skater, next) AS b"))
+        .selectExpr("network", "least(skater, next) AS a", "greatest(skater, next) AS b")
+        .groupBy("network", "a", "b")
         .agg(F.count("*").alias("weight"))
     )

@@ -32,6 +32,7 @@ def team_elo(tables: Tables) -> DataFrame:
     expected_wins = f"games / (1 + pow(10, (theirs - own) / {ELO_SCALE}))"
     moved = F.expr(f"max(own) + coalesce({ELO_STEP} * sum(wins - {expected_wins}) / sum(games), 0)")
     with Network(meetings) as network:
+        # The calendar bounds this list: 53 weeks for each year of games.
         weeks = sorted(row.week for row in network.links.select("week").distinct().collect())
         ratings = network.start(F.lit(ELO_START))
         for week in weeks:
@@ -82,7 +83,8 @@ def faceoff_strength(matchups: DataFrame, iterations: int = FACEOFF_ITERATIONS)
     strength of a player without a win positive.
     """
     meetings = matchups.selectExpr(
-        "stack(2, player_a, player_b, a_wins, player_b, player_a, b_wins) AS (node, neighbour, wins)",
+        """stack(2, player_a, player_b, a_wins, player_b, player_a, b_wins)
+           AS (node, neighbour, wins)""",
         "a_wins + b_wins AS faceoffs",
     )
     refitted = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(faceoffs / (own + theirs)))")

@@ -27,7 +27,7 @@ def _regulars(tables: Tables) -> DataFrame:
 def style_vectors(tables: Tables) -> DataFrame:
     """Regular skaters with a ``vector`` of their rates, scaled to mean 0 and deviation 1."""
     regulars = materialize(_regulars(tables))
-    # Rounding can leave a constant rate with a tiny deviation, so its extremes are compared instead.
+    # A constant rate can still show a tiny deviation, so its extremes are compared instead.
     spreads = regulars.selectExpr(
         *[f"struct(avg({r}), stddev_pop({r}), min({r}) < max({r}))" for r in PER_GAME_RATES]
     ).first()

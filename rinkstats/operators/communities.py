@@ -16,9 +16,9 @@ _GAIN = "double(weight) * total - double(a.degree) * b.degree"
 def small_communities(links: DataFrame, max_size: int) -> DataFrame:
     """Each ``(network, node)`` with the sorted ``members`` of its community.
 
-    ``links`` has one row per ``network`` and unordered pair ``(a, b)``, with a ``weight``. Every node
-    starts alone. On each pass, any two communities that are each other's best choice merge, until no
-    merge is left that raises modularity and stays within ``max_size`` members.
+    ``links`` has one row per ``network`` and unordered pair ``(a, b)``, with a ``weight``. Every
+    node starts alone. On each pass, any two communities that are each other's best choice merge,
+    until no merge is left that raises modularity and stays within ``max_size`` members.
     """
     links = materialize(links)
     degrees = materialize(
@@ -26,7 +26,8 @@ def small_communities(links: DataFrame, max_size: int) -> DataFrame:
         .groupBy("network", "node")
         .agg(F.sum("weight").alias("degree"))
     )
-    edges = lookup(links, degrees.groupBy("network").agg(F.sum("degree").alias("total")), ["network"])
+    totals = degrees.groupBy("network").agg(F.sum("degree").alias("total"))
+    edges = lookup(links, totals, ["network"])
     for end in ("a", "b"):
         alone = degrees.selectExpr(
             "network", f"node AS {end}", "struct(array(node) AS members, degree) AS community"

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rinkstats.operators import split_tree
@@ -27,7 +27,7 @@ MAX_CELL_POINTS = 100_000
 _MAX_DEPTH = 15
 _SAMPLED_PER_CELL = 32
 
-_PLACED = "cell long, id long, vector array<double>"
+_PLACED = "cell int, id long, vector array<double>"
 _VISITS = f"{_PLACED}, radius double, resident boolean"
 
 
@@ -83,7 +83,7 @@ def _search(sites: DataFrame, cells: split_tree.SplitTree, wanted: int) -> DataF
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows, homes = split_tree.leaves_within(cells, vectors(batch), np.zeros(len(batch)))
-            yield batch.take(rows).add_column(0, "cell", pa.array(homes))
+            yield batch.take(rows).add_column(0, "cell", pa.array(homes, pa.int32()))
 
     def plan_visits(cell: pa.Table) -> pa.Table:
         points = vectors(cell)
@@ -91,7 +91,7 @@ def _search(sites: DataFrame, cells: split_tree.SplitTree, wanted: int) -> DataF
         rows, visited = split_tree.leaves_within(cells, points, radii)
         return (
             cell.take(rows)
-            .set_column(0, "cell", pa.array(visited))
+            .set_column(0, "cell", pa.array(visited, pa.int32()))
             .append_column("radius", pa.array(radii[rows]))
             .append_column("resident", pa.array(visited == cell["cell"][0].as_py()))
         )
@@ -102,14 +102,13 @@ def _search(sites: DataFrame, cells: split_tree.SplitTree, wanted: int) -> DataF
         points, resident_ids = vectors(cell), ids[at_home]
         matches = split_tree.nearest_within(points, radii, points[at_home], wanted)
         return pa.concat_tables(
-            pa.table({"id": ids[visitor], "neighbour": resident_ids[resident], "distance": distance})
-            for visitor, resident, distance in matches
+            pa.table({"id": ids[visitor], "neighbour": resident_ids[found], "distance": distance})
+            for visitor, found, distance in matches
         )
 
-    # The work is heavy for so few bytes that adaptive execution would fold it into too few tasks.
-    tasks = 2 * 2**cells.depth
-    placed = sites.mapInArrow(place, _PLACED).repartition(tasks, "cell")
-    visits = placed.groupBy("cell").applyInArrow(plan_visits, _VISITS).repartition(tasks, "cell")
-    return visits.groupBy("cell").applyInArrow(
-        receive_visits, "id long, neighbour long, distance double"
-    )
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # One task per cell: the work is too heavy for its bytes to let Spark size the tasks.
+        return rows.repartitionById(2**cells.depth, "cell").groupBy("cell")
+
+    visits = by_cell(sites.mapInArrow(place, _PLACED)).applyInArrow(plan_visits, _VISITS)
+    return by_cell(visits).applyInArrow(receive_visits, "id long, neighbour long, distance double")

@@ -25,6 +25,8 @@ class OrderedGroups:
     key: Sequence[str]
     order: Sequence[str]
     slices: int
+    # Whether the plan already partitions the rows by slice.
+    placed: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
@@ -45,15 +47,14 @@ class OrderedGroups:
         rows = self.sliced.withColumn("_borrowed", F.lit(False))
         if self.slices > 1:
             rows = rows.unionByName(self._slice_ends(depth).withColumn("_borrowed", F.lit(True)))
-        rows = rows.withColumns(dict(columns(self._within_slice())))
-        return replace(self, sliced=rows.where("NOT _borrowed").drop("_borrowed"))
+        rows = self._task_per_slice(rows).withColumns(dict(columns(self._within_slice())))
+        return replace(self, sliced=rows.where("NOT _borrowed").drop("_borrowed"), placed=True)
 
     def with_running_sums(self, **values: Column) -> Self:
         """Add, under each name, the sum of a non-null value up to and including the row."""
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.sliced.withColumns(
-            {name: F.sum(value).over(so_far) for name, value in values.items()}
-        )
+        rows = self.sliced if self.placed else self._task_per_slice(self.sliced)
+        rows = rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
         if self.slices > 1:
             # Only a slice's first group can have begun earlier: at most one carried row per slice.
             rows = rows.join(F.broadcast(self._carried_sums(values)), _SLICE, "left")
@@ -64,7 +65,11 @@ class OrderedGroups:
                     for name in values
                 }
             ).drop("_carried_key", "_carried")
-        return replace(self, sliced=rows)
+        return replace(self, sliced=rows, placed=True)
+
+    def _task_per_slice(self, rows: DataFrame) -> DataFrame:
+        """Place slices directly, as hashing could put several of a large group into one task."""
+        return rows.repartitionById(self.slices, _SLICE) if self.slices > 1 else rows
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.key, _SLICE).orderBy(*self.order)

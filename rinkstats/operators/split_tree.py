@@ -73,7 +73,7 @@ def covering_radii(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def nearest_within(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, count: int):
-    """Batches of ``(query rows, point rows, distances)``: up to ``count`` points within each radius.
+    """Batches of ``(query rows, point rows, distances)``: up to ``count`` points in each radius.
 
     The nearest points are chosen, and of equally near ones those in the earlier rows.
     """

@@ -1,5 +1,6 @@
 """The last day whose games count as loaded."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from rinkstats.sources.warehouse import Warehouse
 
 GAME_UPDATE = "game_update"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingCheckpointError(LookupError):
     """There is no day to continue from, because no backfill has finished yet."""
@@ -19,7 +22,7 @@ def read_checkpoint(last_update: DataFrame) -> date:
     """The checkpoint among the rows of a ``last_update`` table."""
     row = last_update.where(F.col("update_type") == GAME_UPDATE).first()
     if row is None or row.last_date is None:
-        raise MissingCheckpointError(f"there is no '{GAME_UPDATE}' checkpoint; run a backfill first")
+        raise MissingCheckpointError(f"no '{GAME_UPDATE}' checkpoint; run a backfill first")
     return row.last_date
 
 
@@ -31,3 +34,4 @@ def checkpoint_row(spark: SparkSession, day: date) -> DataFrame:
 def write_checkpoint(warehouse: Warehouse, day: date) -> None:
     """Store ``day`` as the checkpoint. Other kinds of checkpoint in the table stay."""
     warehouse.upsert(LAST_UPDATE, checkpoint_row(warehouse.spark, day))
+    _log.info("Games are loaded up to and including %s", day)

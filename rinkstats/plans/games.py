@@ -4,13 +4,14 @@ Each returns one row per game that it dealt with: the documents used, a ``status
 is ``complete``, the ``reason`` why the game went to quarantine instead.
 """
 
+import logging
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.functions.labels import Labels
+from rinkstats.functions.labels import DEFAULT_LABELS, Labels
 from rinkstats.operators.joins import IdSet
 from rinkstats.plans.checkpoints import read_checkpoint, write_checkpoint
 from rinkstats.plans.dimensions import sync_players
@@ -33,13 +34,15 @@ from rinkstats.transforms import boxscores, plays, scoring
 from rinkstats.transforms.bundles import SEQUENCES, before_yesterday, game_bundles
 from rinkstats.transforms.schedule import pending_games
 
+_log = logging.getLogger(__name__)
+
 
 def backfill_season(feeds: Feeds, warehouse: Warehouse, season: str, today: date) -> DataFrame:
     """Load the season's listed games from before yesterday, then set the checkpoint.
 
     The checkpoint is the last day covered, so the next refresh begins with yesterday's games.
     """
-    outcomes = load_games(feeds, warehouse, _season_games(feeds, season), final_by=today)
+    outcomes = load_games(feeds, warehouse, _season_games(feeds, season), today)
     write_checkpoint(warehouse, today - timedelta(days=2))
     return outcomes
 
@@ -67,7 +70,7 @@ def reload_changed_games(feeds: Feeds, warehouse: Warehouse, season: str, today:
     documents = [feeds.read(feed) for feed in GAME_FEEDS]
     current = game_bundles(*documents, _season_games(feeds, season)).select("game_id", *SEQUENCES)
     changed = current.join(loaded, ["game_id", *SEQUENCES], "left_anti")
-    outcomes = load_games(feeds, warehouse, changed, final_by=today)
+    outcomes = load_games(feeds, warehouse, changed, today)
     known = loaded.selectExpr("game_id", "'corrected' AS change")
     return outcomes.join(known, "game_id", "left").fillna("recovered", "change")
 
@@ -92,17 +95,18 @@ def retry_quarantined_games(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
 
 
 def load_games(
-    feeds: Feeds, warehouse: Warehouse, games: DataFrame, final_by: date | None = None
+    feeds: Feeds, warehouse: Warehouse, games: DataFrame, today: date | None = None
 ) -> DataFrame:
     """Load each ``game_id`` of ``games`` whose documents are complete; quarantine the others whole.
 
-    With ``final_by``, games that are not from before the eve of that day are skipped.
+    Given ``today``, games dated yesterday or later are skipped, as they may not be final yet.
     """
     wanted = IdSet.of(games.select("game_id"))
+    _log.info("Checking the documents of %d games", wanted.size)
     documents = [wanted.prefilter(feeds.read(feed), *feed.request_key) for feed in GAME_FEEDS]
     bundles = game_bundles(*documents, wanted.ids)
-    if final_by is not None:
-        bundles = before_yesterday(bundles, final_by)
+    if today is not None:
+        bundles = before_yesterday(bundles, today)
     # Validation is finished, and fixed, before the first write.
     bundles = materialize(bundles)
     outcomes = bundles.select(*REJECTED_GAMES.columns)
@@ -113,7 +117,7 @@ def load_games(
     play_feed = wanted.narrowed_to(complete.select("game_id")).prefilter(
         feeds.read(PLAY_FEED), "game_id"
     )
-    rows = game_table_rows(complete, plays.current_play_lists(play_feed), complete, feeds.labels)
+    rows = _table_rows(complete, plays.current_play_lists(play_feed), complete, feeds.labels)
     run_together(
         warehouse.spark,
         partial(warehouse.upsert_all, rows),
@@ -124,7 +128,27 @@ def load_games(
     return outcomes
 
 
-def game_table_rows(
+def upsert_game_tables(
+    warehouse: Warehouse,
+    boxscore_feed: DataFrame,
+    play_feed: DataFrame,
+    story_feed: DataFrame,
+    labels: Labels = DEFAULT_LABELS,
+) -> None:
+    """Store whatever rows each game's newest documents among these give, even if it is incomplete.
+
+    Rows replace the stored rows of their keys and nothing is deleted, so a withdrawn goal stays.
+    """
+    rows = _table_rows(
+        boxscores.current_boxscores(boxscore_feed),
+        plays.current_play_lists(play_feed),
+        scoring.current_stories(story_feed),
+        labels,
+    )
+    warehouse.upsert_all(rows)
+
+
+def _table_rows(
     box_scores: DataFrame, play_lists: DataFrame, stories: DataFrame, labels: Labels
 ) -> dict[TableSpec, DataFrame]:
     """The rows of the five game tables, from one document of each kind per game."""

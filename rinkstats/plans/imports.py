@@ -12,7 +12,7 @@ class ConstraintError(ValueError):
 
 
 def import_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Upsert ``rows`` after checking them, since nothing says which row of a repeated key is right."""
+    """Check ``rows`` and upsert them. Nothing would say which row of a repeated key is right."""
     audit = check_constraints({spec: rows}).first()
     if audit.incomplete_rows or audit.duplicate_keys:
         raise ConstraintError(

@@ -2,7 +2,8 @@
 
 A ledger records what each game's current document contributes and what it replaced. The totals
 take in each upsert of the ledger under that upsert's number, so after a stop between the two writes
-the next run applies exactly what is outstanding, and nothing twice.
+the next run applies exactly what is outstanding, and nothing twice. Both writes depend on what was
+read before them, so only one such job or stream may run on a warehouse at a time.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,15 @@ _TOTALS = ["games", "goals", "assists"]
 
 
 def update_player_totals(
+    warehouse: Warehouse, stories: DataFrame, boxscores: DataFrame
+) -> DataFrame:
+    """Run :func:`apply_documents` and return every player's totals beside the ``old_`` ones."""
+    before = warehouse.read(PLAYER_TOTALS).withColumnsRenamed({n: f"old_{n}" for n in _TOTALS})
+    apply_documents(warehouse, stories, boxscores)
+    return before.join(warehouse.read(PLAYER_TOTALS), "player_id", "right").fillna(0)
+
+
+def apply_documents(
     warehouse: Warehouse, stories: DataFrame, boxscores: DataFrame | None = None
 ) -> None:
     """Apply story and box-score documents to the stored totals of goals, assists and games.

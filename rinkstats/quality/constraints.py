@@ -84,7 +84,7 @@ def _used_values(spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The ``count`` of each non-null ``value`` in each of a table's foreign keys."""
     columns = [column for column, _ in spec.foreign_keys]
     counted = rows.groupingSets([[column] for column in columns], *columns).count()
-    cells = [f"'{column}', '{parent.name}', string({column})" for column, parent in spec.foreign_keys]
+    cells = [f"'{name}', '{parent.name}', string({name})" for name, parent in spec.foreign_keys]
     return counted.selectExpr(
         f"'{spec.name}' AS child_table",
         f"stack({len(cells)}, {', '.join(cells)}) AS (child_column, parent, value)",

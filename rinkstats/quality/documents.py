@@ -7,6 +7,7 @@ from rinkstats.functions.lists import entry_count
 from rinkstats.operators.stack import stack
 from rinkstats.operators.upsert import latest
 from rinkstats.quality.constraints import duplicate_keys
+from rinkstats.session import no_rows
 from rinkstats.sources import json_lines, table_schemas
 from rinkstats.sources.feed_schemas import (
     BOXSCORE_FEED,
@@ -44,7 +45,7 @@ def _entry_count(feed: Feed) -> Column:
 
 
 def feed_inventory(feeds: Feeds) -> DataFrame:
-    """For each feed, its delivered rows, its distinct documents and the list entries of all rows."""
+    """Each feed's delivered rows, its distinct documents, and the list entries of all its rows."""
     return stack(
         feeds.read(feed)
         .select("ingest_seq", _entry_count(feed))
@@ -60,6 +61,8 @@ def feed_inventory(feeds: Feeds) -> DataFrame:
 
 def malformed_lines(feeds: Feeds) -> DataFrame:
     """The file and text of every line that keeps a JSON Lines feed from being read."""
+    if feeds.file_format != "json":
+        return no_rows(feeds.spark, "file string, line string")
     return stack(
         json_lines.malformed_lines(feeds.spark, feed, feeds.path(feed.name))
         for feed in DOCUMENT_FEEDS

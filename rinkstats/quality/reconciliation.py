@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import join_unnested, lookup_within
+from rinkstats.operators.joins import lookup_within
 from rinkstats.operators.upsert import latest
 from rinkstats.reports.games import with_opposing_goalies
 from rinkstats.sources.feed_schemas import GAME_FEEDS, SCHEDULE_FEED
@@ -90,7 +90,7 @@ def schedule_coverage(feeds: Feeds) -> DataFrame:
 
 
 def late_corrections(games: DataFrame, story_feed: DataFrame) -> DataFrame:
-    """The goals that changed after the day on which a daily refresh would have loaded their game."""
+    """The goals that changed after the day on which a daily refresh loads their game."""
     # One story per game and day is enough to choose from, and bounds a much-fetched game's rows.
     fetches = story_documents(story_feed, "date(fetched_at) AS fetched_on")
     daily = latest(fetches, ["game_id", "fetched_on"], ["story_seq"])

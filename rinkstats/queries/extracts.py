@@ -89,6 +89,6 @@ def upsert_replace(spark: SparkSession, data_dir: str, season: str = SEASON) ->
 
 
 def upsert_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of a realignment: stored teams with listed names and divisions but their own logos."""
+    """A dry run of a realignment: teams take the listed names and places but keep their logos."""
     stored = starting_table(spark, data_dir, TEAMS)
     return upsert.upsert_update(stored, project_teams(spark, data_dir).drop("logo_url"), TEAMS.key)

@@ -15,11 +15,12 @@ children(child_table, child_column, parent, ids) AS (
     UNION ALL SELECT 'assists', 'goal_id', 'goals', list(goal_id) FROM extract_assists
     UNION ALL SELECT 'skater_game_stats', 'player_id', 'players', list(player_id) FROM skater_lines
     UNION ALL SELECT 'skater_game_stats', 'game_id', 'games', list(game_id) FROM skater_lines
-    UNION ALL SELECT 'skater_game_stats', 'team_abbrev', 'teams', list(team_abbrev) FROM skater_lines
+    UNION ALL SELECT 'skater_game_stats', 'team_abbrev', 'teams', list(team_abbrev)
+              FROM skater_lines
     UNION ALL SELECT 'goalie_game_stats', 'player_id', 'players', list(player_id) FROM goalie_lines
     UNION ALL SELECT 'goalie_game_stats', 'game_id', 'games', list(game_id) FROM goalie_lines
-    UNION ALL SELECT 'goalie_game_stats', 'team_abbrev', 'teams', list(team_abbrev) FROM goalie_lines
-)
+    UNION ALL SELECT 'goalie_game_stats', 'team_abbrev', 'teams', list(team_abbrev)
+              FROM goalie_lines)
 SELECT child_table, child_column, count(c.id) AS checked_rows,
        count(c.id) FILTER (k.id IS NULL) AS orphan_rows,
        count(DISTINCT c.id) FILTER (k.id IS NULL) AS orphan_values

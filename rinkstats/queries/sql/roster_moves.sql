@@ -1,5 +1,6 @@
 WITH fetches AS (
-    SELECT *, lag(ingest_seq) OVER (PARTITION BY team_abbrev, season ORDER BY ingest_seq) AS previous
+    SELECT *,
+           lag(ingest_seq) OVER (PARTITION BY team_abbrev, season ORDER BY ingest_seq) AS previous
     FROM (SELECT DISTINCT ingest_seq, team_abbrev, season FROM roster_feed)
     QUALIFY previous IS NOT NULL),
 listed AS (

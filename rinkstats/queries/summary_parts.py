@@ -1,4 +1,4 @@
-"""The intermediate results of the skater summary, for tracing where one of its figures comes from."""
+"""The intermediate results of the skater summary, for tracing where a figure comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""What happened in each game. The feeds do not say whose a goal is, so its scorer's line decides."""
+"""What happened in each game. No feed names a goal's team, so its scorer's line decides."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ def with_opposing_goalies(rows: DataFrame, goalie_lines: DataFrame, *columns: st
     )
     return join_unnested(rows, goalies, ["game_id"]).selectExpr(
         "* EXCEPT (goalies)",
-        "filter(coalesce(goalies, array()), goalie -> goalie.team_abbrev != team_abbrev) AS opposing",
+        "filter(coalesce(goalies, array()), line -> line.team_abbrev != team_abbrev) AS opposing",
     )
 
 
@@ -83,9 +83,9 @@ def team_games(scores: DataFrame) -> DataFrame:
     """Every game of :func:`game_scores` between two different teams, once from each side."""
     sides = """
         stack(2,
-            home_team_abbrev, away_team_abbrev, true, home_score, away_score,
-            away_team_abbrev, home_team_abbrev, false, away_score, home_score
-        ) AS (team_abbrev, opponent, at_home, goals_for, goals_against)"""
+            home_team_abbrev, away_team_abbrev, home_score, away_score,
+            away_team_abbrev, home_team_abbrev, away_score, home_score
+        ) AS (team_abbrev, opponent, goals_for, goals_against)"""
     return (
         scores.where("home_team_abbrev != away_team_abbrev")
         .selectExpr("game_id", "game_date", "ot", sides)

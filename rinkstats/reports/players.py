@@ -126,7 +126,7 @@ def goal_leaderboard(tables: Tables) -> DataFrame:
 
 
 def goalie_summary(tables: Tables) -> DataFrame:
-    """Season totals and save percentage of every goalie. Sums are null for one who never dressed."""
+    """Every goalie's season totals and save percentage. Sums are null without any game."""
     goalies = with_team_name(tables.players.where("position_code = 'G'"), tables.teams)
     totals = tables.goalie_game_stats.groupBy("player_id").agg(
         F.expr("count(*) AS games_dressed"),

@@ -53,14 +53,12 @@ def shared_folder(spark: SparkSession) -> str:
     files on one machine's disk are invisible to the others and vanish with it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rinkstats-")
+    named = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="rinkstats-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -86,6 +84,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; once all have ended, raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

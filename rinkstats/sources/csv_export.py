@@ -20,10 +20,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Asks for a _SUCCESS file once the last task has committed, whatever the cluster's default.
+_MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _exports(spark: SparkSession, folder: str) -> list[str]:
-    return folders.complete_folders(spark, folder, "export-*")
+    return [path.split("/")[-2] for path in folders.matching(spark, f"{folder}/export-*/_SUCCESS")]
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
@@ -34,7 +36,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     earlier = _exports(rows.sparkSession, folder)
     number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
     path = f"{folder}/{folders.attempt_name(f'export-{number:08d}')}"
-    rows.write.options(**_DIALECT, **folders.MARK_WHEN_COMPLETE).csv(path)
+    rows.write.options(**_DIALECT, **_MARK_WHEN_COMPLETE).csv(path)
     return path
 
 
@@ -49,4 +51,5 @@ def current_export(spark: SparkSession, folder: str) -> str:
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the current export. Empty fields come back as null."""
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(current_export(spark, folder))
+    reader = spark.read.schema(schema).options(**_DIALECT, **strict)
+    return reader.csv(current_export(spark, folder))

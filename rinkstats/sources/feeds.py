@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkstats.functions.labels import DEFAULT_LABELS, Labels
@@ -34,7 +34,7 @@ class Feeds:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"file_format must be one of {FILE_FORMATS}: {self.file_format!r}")
 
-    def fetched_before(self, day: date) -> Self:
+    def as_of(self, day: date) -> Self:
         """The feeds as they stood at the start of ``day`` (UTC), to repeat an earlier run."""
         return replace(self, cutoff=day)
 
@@ -55,7 +55,8 @@ class Feeds:
         # A stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{self._file_name(feed.name)}}}"
         if self.file_format == "json":
-            return self._cut_off(require_envelope(reader.options(**STRICT_JSON).json(pattern), feed))
+            lines = reader.options(**STRICT_JSON).json(pattern)
+            return self._cut_off(require_envelope(lines, feed))
         return self._cut_off(reader.parquet(pattern))
 
     def manifest(self) -> DataFrame:
@@ -69,10 +70,12 @@ class Feeds:
         return name if self.file_format == "json" else f"{name}.parquet"
 
     def _cut_off(self, documents: DataFrame) -> DataFrame:
-        if self.cutoff is None:
-            return documents
-        start_of_day = F.lit(self.cutoff.isoformat()).cast("timestamp_ntz")
-        return documents.where(F.col("fetched_at") < start_of_day)
+        return documents if self.cutoff is None else documents.where(fetched_before(self.cutoff))
+
+
+def fetched_before(day: date) -> Column:
+    """Whether a document was fetched before ``day`` began in UTC, in a form a scan can skip by."""
+    return F.col("fetched_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def read_table(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:

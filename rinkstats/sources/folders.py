@@ -1,13 +1,9 @@
-"""Folders that are written once and count only when complete, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Spark adds this file to an output folder after the last task has committed.
-_MARKER = "_SUCCESS"
-MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -15,15 +11,20 @@ def _locate(spark: SparkSession, location: str):
 
 
 def attempt_name(prefix: str) -> str:
-    """A new folder name, so that a write never runs into the leftovers of a failed one."""
-    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+    """A new name, so that a write never runs into the leftovers of a failed one."""
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob ``pattern``."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
-def complete_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that match ``pattern`` and are complete."""
-    file_system, markers = _locate(spark, f"{parent}/{pattern}/{_MARKER}")
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path, False).close()
 
 
 def read_text(spark: SparkSession, location: str) -> str | None:

@@ -25,7 +25,8 @@ def require_envelope(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """A feed's documents. Undeclared fields are ignored and a malformed line fails the read."""
-    return require_envelope(spark.read.schema(feed.schema).options(**STRICT_JSON).json(folder), feed)
+    lines = spark.read.schema(feed.schema).options(**STRICT_JSON).json(folder)
+    return require_envelope(lines, feed)
 
 
 def malformed_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:

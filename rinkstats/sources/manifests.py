@@ -7,6 +7,8 @@ is spread over many files.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkstats.session import no_rows
+
 MANIFEST_SCHEMA = "game_id bigint, season string"
 IDS_PER_FILE = 100_000
 
@@ -43,11 +45,14 @@ def write_manifests(manifest: DataFrame, folder: str, ids_per_file: int = IDS_PE
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(game_id, season)`` row per entry. A file that is no array of ids fails the read."""
     files = spark.read.schema("value string, season string").text(folder, wholetext=True)
+    if not files.inputFiles():
+        return no_rows(spark, MANIFEST_SCHEMA)
     # The pattern rules out what from_json would let pass: nulls, and text after the array.
     ids = F.when(F.col("value").rlike(_ONE_ARRAY), F.from_json("value", "array<bigint>"))
     complaint = F.concat("_metadata.file_path", F.lit(" is not one JSON array of game ids"))
     checked = F.coalesce(ids, F.raise_error(complaint))
-    return files.select(F.explode(checked).alias("game_id"), "season")
+    # A folder name cannot tell an empty season from a null one, and a season is never null.
+    return files.select(F.explode(checked).alias("game_id"), "season").fillna("", "season")
 
 
 def listed_games(manifest: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keyed Parquet tables that are updated by appending.
 
-Every upsert is written to a folder of its own, and a reader takes each key from the last folder
-that has it. So an upsert costs what its own rows cost however large the table is, it counts whole
-or not at all, and it never disturbs a running reader. A table has one writer at a time.
+Every upsert is an ordinary Parquet write to a folder of its own, followed by an empty marker file
+that gives the folder its number. A reader takes each key from the last marked folder that has it.
+So an upsert costs what its own rows cost however large the table is, it counts whole or not at all,
+and it disturbs neither a running reader nor another upsert. Nothing is overwritten or removed.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,14 +15,12 @@ from pyspark.sql import functions as F
 
 from rinkstats.operators.joins import IdSet
 from rinkstats.operators.upsert import latest, upsert_replace, upsert_update
-from rinkstats.session import run_together
+from rinkstats.session import materialize, no_rows, run_together
 from rinkstats.sources import folders
 from rinkstats.sources.table_schemas import CORE_TABLES, TableSpec
 
-# Beyond this many folders, an upsert merges the recent ones to keep reads quick.
-MAX_LIVE_BATCHES = 24
-
-_BATCH = "_batch"
+# Beyond this many folders, an upsert merges all but the oldest to keep reads quick.
+MAX_LIVE_BATCHES = 16
 
 
 class SchemaMismatchError(RuntimeError):
@@ -35,6 +34,14 @@ class _Batch(NamedTuple):
     last: int
     path: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.path}.{self.first}.{self.last}.done"
+
+    def covers(self, other: "_Batch") -> bool:
+        wider = self.last - self.first > other.last - other.first
+        return wider and self.first <= other.first and other.last <= self.last
+
 
 class KeyedTable:
     """One table of a :class:`Warehouse`."""
@@ -56,11 +63,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key. Later upserts do not change the result."""
-        return self._merge(self._live()).drop(_BATCH)
+        return self._merge(self._live())
 
     def read_for(self, ids: DataFrame) -> DataFrame:
-        """The rows that have one of ``ids``, a frame of one id column, without shuffling the rest."""
-        if not self._complete():
+        """The rows with one of ``ids``, a frame of one id column, without shuffling the rest."""
+        if not self._batches():
             return self.read()
         wanted = IdSet.of(ids)
         return wanted.finish(wanted.prefilter(self.read(), *ids.columns))
@@ -74,26 +81,30 @@ class KeyedTable:
         live = self._live()
         if len(live) >= MAX_LIVE_BATCHES:
             self._rewrite(live[1:])
-        following = live[-1].last + 1 if live else 1
+        path = self._write(rows)
         if number is None:
-            number = following
-        elif number < following:
+            self._mark_as_last(path)
+        elif number > self.last_upsert():
+            self._mark(_Batch(number, number, path))
+        else:
             raise ValueError(f"{self.spec.name} is already past upsert {number}")
-        self._write(rows, number, number)
 
     def update(self, changes: DataFrame) -> None:
         """Like :meth:`upsert`, but stored rows keep the columns that ``changes`` lacks."""
-        key = list(self.spec.key)
+        key, changes = list(self.spec.key), materialize(changes)
         self.upsert(upsert_update(self.read().join(changes, key, "left_semi"), changes, key))
 
     def last_upsert(self) -> int:
-        """The number of the last complete upsert, counting from 1; 0 if there is none."""
-        return max((batch.last for batch in self._complete()), default=0)
+        """The number of the last upsert, counting from 1; 0 if there is none."""
+        return max((batch.last for batch in self._batches()), default=0)
 
     def upserted_after(self, number: int) -> DataFrame:
         """Every row written by the upserts after ``number``, including those replaced since."""
-        batches = [batch for batch in self._complete() if number < batch.first == batch.last]
-        return self._scan(batches).drop(_BATCH)
+        later = [batch for batch in self._batches() if batch.last > number]
+        upserts = [batch for batch in later if batch.first == batch.last]
+        if later and len({batch.last for batch in upserts}) < max(b.last for b in later) - number:
+            raise FileNotFoundError(f"{self.folder} no longer has every upsert after {number}")
+        return self._scan(upserts)
 
     def compact(self) -> None:
         """Write the whole table into one folder, so that reading it is a plain scan again."""
@@ -102,58 +113,69 @@ class KeyedTable:
             self._rewrite(live)
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer use, for a retention policy to expire."""
-        live = self._live()
-        return [batch.path for batch in self._complete() if batch not in live]
+        """The markers and folders that new readers do not use, for a retention policy to expire."""
+        batches, in_use = self._batches(), {batch.path for batch in self._live()}
+        return [p for b in batches if b.path not in in_use for p in (b.marker, b.path)]
 
-    def _complete(self) -> list[_Batch]:
-        batches = []
-        for name in folders.complete_folders(self.spark, self.folder, "batch-*"):
-            _, first, last, _ = name.split("-")
-            batches.append(_Batch(int(first), int(last), f"{self.folder}/{name}"))
-        return batches
+    def _batches(self) -> list[_Batch]:
+        markers = folders.matching(self.spark, f"{self.folder}/batch-*.done")
+        parts = (marker.rpartition("/")[2].split(".") for marker in markers)
+        return [_Batch(int(a), int(b), f"{self.folder}/{name}") for name, a, b, _ in parts]
 
     def _live(self) -> list[_Batch]:
-        """The batches that no wider one covers, oldest first."""
+        """The batches that no wider one covers, oldest first and each under its last number."""
+        renumbered = {batch.path: batch for batch in sorted(self._batches())}
         live: list[_Batch] = []
-        for batch in sorted(self._complete(), key=lambda batch: (batch.first, -batch.last)):
-            if not live or batch.last > live[-1].last:
+        for batch in sorted(renumbered.values(), key=lambda b: (b.first, -b.last, b.path)):
+            if not (live and live[-1].covers(batch)):
                 live.append(batch)
-            elif batch.first == batch.last == live[-1].first == live[-1].last:
-                raise RuntimeError(f"two writers collided: {live[-1].path} and {batch.path}")
         return live
 
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        schema = f"{self.spec.ddl}, {_BATCH} bigint"
         if not batches:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-        return self.spark.read.schema(schema).parquet(*[batch.path for batch in batches])
+            return no_rows(self.spark, self.spec.ddl)
+        return self.spark.read.schema(self.spec.ddl).parquet(*{batch.path for batch in batches})
 
     def _merge(self, batches: Sequence[_Batch]) -> DataFrame:
-        key = self.spec.key
+        if len(batches) <= 1 or self.spec.version:
+            return self._newest(batches)
+        # The oldest batch is by far the largest, and this way it is only probed, not aggregated.
+        return upsert_replace(self._scan(batches[:1]), self._newest(batches[1:]), self.spec.key)
+
+    def _newest(self, batches: Sequence[_Batch]) -> DataFrame:
         if len(batches) <= 1:
             return self._scan(batches)
-        if self.spec.version:
-            newest = latest(self._scan(batches), key, [self.spec.version, _BATCH])
-            return newest.select(*self.spec.columns)
-        changes = self._scan(batches[1:])
-        if len(batches) > 2:
-            changes = latest(changes, key, [_BATCH])
-        return upsert_replace(self._scan(batches[:1]), changes, key)
+        names = F.lit([batch.path.rpartition("/")[2] for batch in batches])
+        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
+        rows = self._scan(batches).withColumn("_batch", F.array_position(names, folder))
+        order = [self.spec.version, "_batch"] if self.spec.version else ["_batch"]
+        return latest(rows, self.spec.key, order).select(*self.spec.columns)
 
     def _rewrite(self, batches: Sequence[_Batch]) -> None:
-        self._write(self._merge(batches).hint("rebalance"), batches[0].first, batches[-1].last)
+        path = self._write(self._merge(batches).hint("rebalance"))
+        self._mark(_Batch(batches[0].first, batches[-1].last, path))
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+    def _write(self, rows: DataFrame) -> str:
         columns = []
         for field in self.spec.schema:
             value = f"CAST({field.name} AS {field.dataType.simpleString()})"
             if field.name in self.spec.never_null:
                 value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} is null'))"
             columns.append(f"{value} AS {field.name}")
-        name = folders.attempt_name(f"batch-{first:08d}-{last:08d}")
-        batch = rows.selectExpr(*columns).withColumn(_BATCH, F.lit(last).cast("bigint"))
-        batch.write.options(**folders.MARK_WHEN_COMPLETE).parquet(f"{self.folder}/{name}")
+        path = folders.attempt_name(f"{self.folder}/batch")
+        rows.selectExpr(*columns).write.parquet(path)
+        return path
+
+    def _mark(self, batch: _Batch) -> None:
+        folders.touch(self.spark, batch.marker)
+
+    def _mark_as_last(self, path: str) -> None:
+        """Give ``path`` the next number, and again if another writer turns out to have taken it."""
+        while True:
+            number = self.last_upsert() + 1
+            self._mark(_Batch(number, number, path))
+            if all(batch.path == path for batch in self._batches() if batch.last >= number):
+                return
 
 
 class Warehouse:

@@ -1,10 +1,9 @@
 """Live statistics from play lists and stories, each of which repeats its game so far."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rinkstats.plans.totals import update_player_totals
+from rinkstats.plans.totals import apply_documents
 from rinkstats.sources.feed_schemas import PLAY_FEED, STORY_FEED
 from rinkstats.sources.feeds import Feeds
 from rinkstats.sources.table_schemas import LIVE_COUNTERS, PLAYER_TOTALS
@@ -43,8 +42,9 @@ def stream_scoring_totals(
     feeds: Feeds, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the totals of goals and assists at the newest stories; see :func:`live_scoring`."""
-    stories = feeds.stream(STORY_FEED, pace.files_per_batch)
-    writer = stories.writeStream.foreachBatch(lambda batch, _: update_player_totals(warehouse, batch))
+    writer = feeds.stream(STORY_FEED, pace.files_per_batch).writeStream.foreachBatch(
+        lambda stories, _: apply_documents(warehouse, stories)
+    )
     return pace.start(writer, warehouse, "scoring_totals")
 
 

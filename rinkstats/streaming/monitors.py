@@ -55,6 +55,7 @@ def stream_fetch_volume(
     def store(fetches: DataFrame, micro_batch: int) -> None:
         documents = fetches.groupBy(*fetches.columns).agg(F.count("*").alias("deliveries"))
         warehouse.upsert(FETCH_LOG, documents.withColumn("micro_batch", F.lit(micro_batch)))
+        # The calendar bounds this list, and as literals the days can be pushed into the scan.
         days = [day for (day,) in fetches.select("fetch_date").distinct().collect()]
         touched = warehouse.read(FETCH_LOG).where(F.col("fetch_date").isin(days))
         warehouse.upsert(FETCH_VOLUME, _daily_volume(touched))

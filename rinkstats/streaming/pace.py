@@ -9,7 +9,7 @@ from rinkstats.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Pace:
-    """Look for new files at every ``interval``, or without one, process what has landed and stop."""
+    """Look for new files at every ``interval``; without one, process what has landed and stop."""
 
     interval: str | None = None
     files_per_batch: int | None = None

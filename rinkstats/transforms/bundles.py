@@ -65,7 +65,8 @@ def game_bundles(
     )
     if game_ids is not None:
         bundles = bundles.where("wanted").drop("wanted")
-    return bundles.selectExpr("*", _REASON).selectExpr("* EXCEPT (box_faults, story_faults)", _STATUS)
+    explained = bundles.selectExpr("* EXCEPT (box_faults, story_faults)", _REASON)
+    return explained.selectExpr("*", _STATUS)
 
 
 def before_yesterday(games: DataFrame, today: date) -> DataFrame:

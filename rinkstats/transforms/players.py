@@ -63,7 +63,8 @@ def roster_entries(rosters: DataFrame) -> DataFrame:
 def accepted_roster_entries(rosters: DataFrame) -> DataFrame:
     """The entries that have all required values, as player rows. Players may repeat."""
     valid = roster_entries(rosters).where(required.in_roster_entry().present())
-    return valid.select(*_player_columns("id", "positionCode", "team_abbrev"), "ingest_seq", "entry")
+    columns = _player_columns("id", "positionCode", "team_abbrev")
+    return valid.select(*columns, "ingest_seq", "entry")
 
 
 def roster_players(rosters: DataFrame) -> DataFrame:

@@ -22,5 +22,6 @@ def parse_boxscores(responses: DataFrame) -> DataFrame:
         .when(header.present(), "ok")
         .otherwise("incomplete")
     )
-    parsed = with_parsed_object(responses.dropDuplicates(["ingest_seq"]), "body", schema, "document")
+    distinct = responses.dropDuplicates(["ingest_seq"])
+    parsed = with_parsed_object(distinct, "body", schema, "document")
     return parsed.select("*", "document.*").withColumn("status", status).drop("document")

@@ -17,16 +17,19 @@ _ASSISTS = """
             if(place = 0, 'primary', 'secondary') AS assist_type)),
         assist -> assist.player_id IS NOT NULL)"""
 
+_ENTRIES_OF_BLOCK = f"""
+    transform(coalesce(block.goals, array()), goal -> struct(
+        goal.eventId AS event_id,
+        goal.playerId AS player_id,
+        block.periodDescriptor.number AS period,
+        goal.timeInPeriod AS time_in_period,
+        goal.strength AS strength,
+        goal.highlightClipSharingUrl AS video_link,
+        {_ASSISTS} AS assists))"""
+
 _VALID_ENTRIES = f"""
     filter(
-        flatten(transform(periods, block -> transform(coalesce(block.goals, array()), goal -> struct(
-            goal.eventId AS event_id,
-            goal.playerId AS player_id,
-            block.periodDescriptor.number AS period,
-            goal.timeInPeriod AS time_in_period,
-            goal.strength AS strength,
-            goal.highlightClipSharingUrl AS video_link,
-            {_ASSISTS} AS assists)))),
+        flatten(transform(periods, block -> {_ENTRIES_OF_BLOCK})),
         goal -> goal.event_id IS NOT NULL AND goal.player_id IS NOT NULL
             AND goal.period IS NOT NULL)"""
 
@@ -55,10 +58,11 @@ def goals_with_assists(stories: DataFrame, *keep: str) -> DataFrame:
     Where a story repeats an event, the last entry describes the goal but all entries contribute
     assists, the last one per player winning.
     """
+    all_assists = F.expr("flatten(filter(entries, entry -> entry.event_id = event_id).assists)")
     return (
         stories.selectExpr("game_id", *keep, f"{_VALID_ENTRIES} AS entries")
         .select("*", F.inline(last_per_key("entries", "event_id")))
-        .withColumn("assists", F.expr("flatten(filter(entries, e -> e.event_id = event_id).assists)"))
+        .withColumn("assists", all_assists)
         .select(
             F.expr(_GOAL_ID),
             "game_id",

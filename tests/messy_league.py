@@ -19,7 +19,8 @@ _NAMES = ["Al", "Ann", "Émile", " Lee ", 'Jo "Ace"', "Roy, Jr.", "a\\b", "x\ny"
 _BAD_DATES = ["2026-02-30", "2026-1-05", "2026-01-05\n", "2026-01-05T10:00", "0000-01-01", "TBD"]
 _ODD_TOI = ["", " 14:02", "12:75", "1:02:03", "-45", "17.5", "1234567", "10:00\n", "١٢", "007", "0"]
 _STRENGTHS = ["Even Strength", "PowerPlay", "POWERPLAY", "Short Handed", " PowerPlay", "ÉGALITÉ"]
-_PLAY_TYPES = ["faceoff", "faceoff", "hit", "blocked-shot", "penalty", "Hit", "hit ", "shot-on-goal"]
+_PLAY_TYPES = ["faceoff"] * 2 + ["hit", "blocked-shot", "penalty", "Hit", "hit ", "shot-on-goal"]
+_ENDINGS = ["REG", "REG", "OT", "SHO"] * 3 + ["reg", None]
 _PLAY_ROLES = ["winning", "losing", "hitting", "blocking", "committedBy", "shooting"]
 
 
@@ -155,7 +156,8 @@ class _League:
 
         def entry() -> dict:
             position = self.random.choice("CDG")
-            return {"id": self.player_of(team, team, "AAA"), "positionCode": position} | self.person()
+            player = self.player_of(team, team, "AAA")
+            return {"id": player, "positionCode": position} | self.person()
 
         lists = {name: self.several(3, entry) for name in ("forwards", "defensemen", "goalies")}
         return {"team_abbrev": team, "season": self.season()}, lists
@@ -164,13 +166,17 @@ class _League:
         player = self.mostly(self.players)
         position = self.random.choice(["g", "F", ""]) if self.chance(0.1) else "CLRDDG"[player % 6]
         team = self.random.choice([*TEAMS, "TBD"]) if self.chance(0.4) else "HOT"
-        return {"player_id": player}, {"position": position, "currentTeamAbbrev": team} | self.person()
+        biography = {"position": position, "currentTeamAbbrev": team} | self.person()
+        return {"player_id": player}, biography
 
     def boxscore(self, day: date, home: str, away: str) -> dict:
         def side(team: str) -> dict:
+            def defender() -> dict:
+                return self.skater(team if self.chance(0.99) else home)
+
             return {
                 "forwards": self.several(6, lambda: self.skater(team)),
-                "defense": self.several(5, lambda: self.skater(team if self.chance(0.99) else home)),
+                "defense": self.several(5, defender),
                 "goalies": self.several(2, lambda: self.goalie(team)),
             }
 
@@ -178,9 +184,7 @@ class _League:
             "gameDate": self.random.choice(_BAD_DATES) if self.chance(0.06) else day.isoformat(),
             "homeTeam": {"abbrev": home},
             "awayTeam": {"abbrev": None if self.chance(0.03) else away},
-            "gameOutcome": {
-                "lastPeriodType": self.random.choice([*["REG", "REG", "OT", "SHO"] * 3, "reg", None])
-            },
+            "gameOutcome": {"lastPeriodType": self.random.choice(_ENDINGS)},
             "playerByGameStats": {"awayTeam": side(away), "homeTeam": side(home)},
         }
 
@@ -235,7 +239,8 @@ class _League:
     def schedule(self) -> tuple[dict, dict]:
         day = self.day()
         ids = [game for game, on, *_ in self.games if self.chance(0.7 if on == day else 0.005)]
-        games = [{"id": game} for game in [*ids, *ids[:1], *self.several(1, lambda: FIRST_GAME - 2)]]
+        never_fetched = self.several(1, lambda: FIRST_GAME - 2)
+        games = [{"id": game} for game in [*ids, *ids[:1], *never_fetched]]
         return {"league_id": self.random.randint(1, 2), "sched_date": day}, {"games": games}
 
     def response(self, boxscore: dict) -> dict:

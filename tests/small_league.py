@@ -145,7 +145,10 @@ TABLES = {
         document(
             2,
             game_id=102,
-            plays=[play("hit", hittingPlayerId=1), play("penalty", committedByPlayerId=1, duration=5)],
+            plays=[
+                play("hit", hittingPlayerId=1),
+                play("penalty", committedByPlayerId=1, duration=5),
+            ],
         ),
         document(3, game_id=103),
     ],

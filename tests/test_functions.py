@@ -24,12 +24,15 @@ def test_ice_time_is_a_clock_or_seconds(spark):
     accepted = {"18:42": 1122, "0:00": 0, "9999:59": 599999, "960": 960, "000007": 7, None: 0}
     rejected = ["", " 1:00", "1:00\n", "1:60", "1:5", "10000:00", "1234567", "-45", "1.5", "١٢"]
     expected = accepted | dict.fromkeys(rejected)
-    assert dict(texts(spark, expected).select("text", ice_time_seconds("text")).collect()) == expected
+    parsed = texts(spark, expected).select("text", ice_time_seconds("text"))
+    assert dict(parsed.collect()) == expected
 
 
 def test_a_null_list_does_not_empty_the_others(spark):
-    lists = frame(spark, [(None, [{"id": 1}, None])], "a array<struct<id int>>, b array<struct<id int>>")
-    assert lists.select(entries("a", "b", field="id"), entry_count("a", "b")).first() == ([1, None], 2)
+    schema = "a array<struct<id int>>, b array<struct<id int>>"
+    lists = frame(spark, [(None, [{"id": 1}, None])], schema)
+    ids, count = lists.select(entries("a", "b", field="id"), entry_count("a", "b")).first()
+    assert (ids, count) == ([1, None], 2)
 
 
 def test_the_last_entry_of_a_key_wins(spark):
@@ -44,7 +47,8 @@ def test_json_must_be_one_whole_object_of_the_declared_shape(spark):
     accepted = {
         "{}": (None, None, None),
         ' {"id": 9007199254740993, "extra": {"a": [1]}}\n': (9007199254740993, None, None),
-        '{"day": 20251001, "lines": [{"toi": 960}, null]}': (None, "20251001", [("960", None), None]),
+        '{"day": 20251001}': (None, "20251001", None),
+        '{"lines": [{"toi": 960}, null]}': (None, None, [("960", None), None]),
         '{"day": "true", "lines": [{"toi": "{x}", "sog": null}]}': (None, "true", [("{x}", None)]),
         '{"day": "[", "lines": [{"toi": 17.50}]}': (None, "[", [("17.5", None)]),
     }

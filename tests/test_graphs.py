@@ -17,7 +17,7 @@ from tests.landing import frame
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("min_links_per_task", [10_000, 5], ids=["whole", "sharded"])
-def test_every_layout_of_a_network_gives_the_same_values(spark, min_links_per_task, broadcast_limit):
+def test_every_network_layout_gives_the_same_values(spark, min_links_per_task, broadcast_limit):
     pick = random.Random(3)
     pairs = {(0, n) for n in range(1, 60)} | {(n, 0) for n in range(1, 50)}
     pairs |= {(pick.randrange(70), pick.randrange(70)) for _ in range(100)}
@@ -87,7 +87,7 @@ def communities_of(spark, links, max_size):
 
 def test_planted_communities_are_found_in_each_network(spark):
     planted = {"x": [(0, 1, 2), (3, 4, 5), (6, 7, 8, 9)], "y": [(0, 2, 4, 6, 8), (1, 3, 5, 7, 9)]}
-    expected = {(name, node): unit for name, units in planted.items() for unit in units for node in unit}
+    expected = {(name, node): unit for name in planted for unit in planted[name] for node in unit}
     links = [
         (name, a, b, 20 if b in expected[name, a] else 1)
         for name in planted

@@ -57,7 +57,8 @@ def test_the_loads_in_turn(small_feeds, warehouse):
     stored = StoredTables(warehouse)
     assert checkpoint(warehouse) == date(2025, 10, 2)
     assert player_summary(stored).collect() == SUMMARY_AFTER_BACKFILL
-    assert_rows(stored.games.select("game_id", "ot", "shootout"), [(101, False, False), (102, True, True)])
+    endings = stored.games.select("game_id", "ot", "shootout")
+    assert_rows(endings, [(101, False, False), (102, True, True)])
     orphans = check_foreign_keys(by_spec(stored)).where("orphan_rows > 0")
     assert_rows(orphans, [("assists", "player_id", 7, 1, 1)])
 
@@ -170,16 +171,24 @@ def test_totals_take_each_document_once_even_across_a_stop(spark, small_feeds, w
         return rows_of(warehouse.read(tables.PLAYER_TOTALS).where("goals + assists > 0"))
 
     first = small_feeds.read(STORY_FEED), small_feeds.read(BOXSCORE_FEED)
-    totals.update_player_totals(warehouse, *first)
+    totals.apply_documents(warehouse, *first)
     before = scoring()
-    assert before == [(1, 3, 4, 0), (2, 1, 0, 3), (3, 0, 0, 2), (4, 2, 2, 0), (7, 1, 0, 1), (8, 0, 0, 1)]
-
-    corrections = frame(spark, [story(8, 101), story(9, 102, [goal(10, 4, None, 1)])], STORY_FEED.schema)
+    assert before == [
+        (1, 3, 4, 0),
+        (2, 1, 0, 3),
+        (3, 0, 0, 2),
+        (4, 2, 2, 0),
+        (7, 1, 0, 1),
+        (8, 0, 0, 1),
+    ]
+
+    corrected = [story(8, 101), story(9, 102, [goal(10, 4, None, 1)])]
+    corrections = frame(spark, corrected, STORY_FEED.schema)
     with pytest.raises(Outage):
-        totals.update_player_totals(failing_at(warehouse, tables.PLAYER_TOTALS), corrections)
+        totals.apply_documents(failing_at(warehouse, tables.PLAYER_TOTALS), corrections)
     assert scoring() == before
     for documents in [(corrections,), first]:
-        totals.update_player_totals(warehouse, *documents)
+        totals.apply_documents(warehouse, *documents)
         assert scoring() == [(1, 3, 0, 1), (4, 2, 1, 0)]
 
 

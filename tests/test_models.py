@@ -1,6 +1,5 @@
-"""The learned models: accuracy on what they were not fitted to, and no sight of it while fitting."""
+"""The learned models: accuracy on held-out data, and no sight of that data while fitting."""
 
-import copy
 from collections import Counter
 from datetime import date
 
@@ -26,8 +25,9 @@ def styles(data_dir: str) -> tuple[list[int], np.ndarray]:
 
 def with_other_results_from(day: date, folder) -> str:
     """The messy league, but with other goals and shots in every game from ``day`` on."""
-    league = copy.deepcopy(messy_league(seed=1))
-    current = {row["id"]: row for row in sorted(league["boxscore_feed"], key=lambda r: r["ingest_seq"])}
+    league = messy_league(seed=1)
+    in_order = sorted(league["boxscore_feed"], key=lambda row: row["ingest_seq"])
+    current = {row["id"]: row for row in in_order}
     later = {game for game, row in current.items() if (row["gameDate"] or "") >= day.isoformat()}
     for row in league["story_feed"]:
         if row["game_id"] in later and row["summary"] and row["summary"]["scoring"]:
@@ -80,7 +80,9 @@ def test_held_out_positions_do_not_affect_the_position_model(spark, messy_dir, t
 
 
 def test_home_win_chances_beat_the_base_rate(spark, large_season_dir):
-    decided = "SELECT game_id, home_score > away_score, game_date FROM game_scores WHERE winner NOTNULL"
+    decided = """
+        SELECT game_id, home_score > away_score, game_date
+        FROM game_scores WHERE winner IS NOT NULL"""
     games = sql_rows(large_season_dir, decided)
     base_rate = np.mean([won for _, won, day in games if day < MID_SEASON])
     rows = models.home_win_model(spark, large_season_dir).collect()
@@ -92,14 +94,16 @@ def test_home_win_chances_beat_the_base_rate(spark, large_season_dir):
 
 def test_a_home_win_chance_knows_nothing_of_its_own_day_or_later(spark, messy_dir, tmp_path):
     day = date(2026, 2, 14)
-    up_to_then = {g for (g,) in sql_rows(messy_dir, f"SELECT game_id FROM project_games WHERE game_date <= '{day}'")}
+    dates = sql_rows(messy_dir, "SELECT game_id, game_date FROM project_games")
+    up_to_then = {game for game, game_date in dates if game_date <= day}
     original, changed = (
         {row.game_id: row.probability for row in models.home_win_model(spark, folder).collect()}
         for folder in (messy_dir, with_other_results_from(day, tmp_path))
     )
-    moved = {game for game in original.keys() & changed if changed[game] != pytest.approx(original[game])}
+    in_both = original.keys() & changed.keys()
+    moved = {game for game in in_both if changed[game] != pytest.approx(original[game])}
     assert moved
-    assert original.keys() & changed.keys() & up_to_then
+    assert in_both & up_to_then
     assert not moved & up_to_then
 
 
@@ -134,13 +138,12 @@ def test_scoring_units_recover_lines_and_power_play_units(spark, tmp_path):
     goals += [("PowerPlay", 1, 4), ("PowerPlay", 4, 1), ("PowerPlay", 2, 5, 2)]
     # Neither a solo goal, an unlisted helper nor an opponent ties anyone to anyone.
     goals += [(None, 7), (None, 7, 99), (None, 7, 20)]
+    scored = [goal(n, scorer, kind, *helpers) for n, (kind, scorer, *helpers) in enumerate(goals)]
     league = {
         "boxscore_feed": [
             boxscore(1, 101, "2025-10-01", "REG", AAA=lineup, BBB={"defense": [skater(20)]})
         ],
-        "story_feed": [
-            story(1, 101, [goal(n, scorer, kind, *helpers) for n, (kind, scorer, *helpers) in enumerate(goals)])
-        ],
+        "story_feed": [story(1, 101, scored)],
     }
     regular = [(1, 1, 4, 4), (1, 2, 4, 4), (1, 3, 5, 4), (4, 4, 3, 2), (4, 5, 3, 3), (4, 6, 3, 3)]
     power_play = [(1, 1, 2, 2), (1, 4, 2, 2), (2, 2, 1, 1), (2, 5, 1, 1)]

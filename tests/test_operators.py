@@ -15,7 +15,8 @@ from tests.landing import frame
 
 def test_latest_takes_the_row_whole(spark):
     rows = [(1, 1, 9, "old"), (1, 2, 0, "old"), (1, 2, 1, None), (1, 2, 1, None), (None, 1, 0, "x")]
-    newest = latest(frame(spark, rows, "id int, seq int, entry int, v string"), ["id"], ["seq", "entry"])
+    versions = frame(spark, rows, "id int, seq int, entry int, v string")
+    newest = latest(versions, ["id"], ["seq", "entry"])
     assert_rows(newest, [(1, 2, 1, None), (None, 1, 0, "x")])
 
 

@@ -43,10 +43,10 @@ def test_reports_on_stored_tables_equal_those_on_feeds(stored, messy_dir, report
 
 
 def test_summary_and_leaderboard_come_in_order(spark, messy_dir, as_if_large):
-    expected = sorted(
-        sql_rows(messy_dir, "SELECT place, first_name, last_name, goals, weight_lbs "
-                 "FROM goal_leaderboard NATURAL JOIN profile_players")
-    )
+    places = """
+        SELECT place, first_name, last_name, goals, weight_lbs
+        FROM goal_leaderboard NATURAL JOIN profile_players"""
+    expected = sorted(sql_rows(messy_dir, places))
     summary = reports.player_summary(spark, messy_dir).collect()
     assert [(r.first_name, r.last_name, r.goals, r.weight) for r in summary] == [
         row[1:] for row in expected
@@ -62,7 +62,8 @@ def test_summary_and_leaderboard_come_in_order(spark, messy_dir, as_if_large):
     + [(other, False) for other in (1, None, "", "abc", f"{2**40}.5", "9" * 30, "1 OR 1 = 1")],
 )
 def test_a_player_is_found_by_number_or_text(spark, player_id, found):
-    rows = frame(spark, [(2**40, "Al", "Ames")], "player_id long, first_name string, last_name string")
+    schema = "player_id long, first_name string, last_name string"
+    rows = frame(spark, [(2**40, "Al", "Ames")], schema)
     assert players.player_by_id(rows, player_id).collect() == [("Al", "Ames")] * found
 
 

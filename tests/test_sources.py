@@ -52,12 +52,17 @@ def test_a_malformed_line_is_reported(spark, tmp_path, line):
 
 def test_manifests_are_bare_arrays_of_bounded_length(spark, tmp_path):
     entries = [(2**62 + 1, "0607")] * 400 + [(n, "20252026") for n in range(800)]
+    entries += [(-1, ""), (1, "2025/26 %")]
     write_manifests(frame(spark, entries, MANIFEST_SCHEMA), str(tmp_path), ids_per_file=100)
     arrays = [json.loads(file.read_text()) for file in tmp_path.glob("season=*/part-*")]
     assert max(map(len, arrays)) <= 100
     assert_rows(read_manifests(spark, str(tmp_path)), entries)
 
 
+def test_a_folder_without_manifests_lists_nothing(spark, tmp_path):
+    assert read_manifests(spark, str(tmp_path)).collect() == []
+
+
 def test_a_manifest_may_span_lines_and_files(spark, tmp_path):
     season = tmp_path / "season=20252026"
     season.mkdir()
@@ -101,6 +106,7 @@ def test_an_export_replaces_the_last_one_only_if_it_succeeds(spark, tmp_path):
         current_export(spark, folder)
     export_csv(spark.range(5), folder)
     export_csv(spark.range(7, 9), folder)
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "out of ink").isNull())
     with pytest.raises(Exception, match="out of ink"):
-        export_csv(spark.range(3).where(F.assert_true(F.col("id") < 2, "out of ink").isNull()), folder)
+        export_csv(failing, folder)
     assert_rows(read_csv_export(spark, folder, "id long"), [(7,), (8,)])

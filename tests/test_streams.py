@@ -75,7 +75,7 @@ def lose_the_last_commit(warehouse) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_a_replay_and_a_crash_change_nothing(spark, messy_dir, warehouse, tmp_path, name):
+def test_batches_a_crash_and_a_replay_change_nothing(spark, messy_dir, warehouse, tmp_path, name):
     start, followed, result, last_written = STREAMS[name]
     league = messy_league(seed=1)
     first_part = {feed: league[feed][0::3] for feed in followed}

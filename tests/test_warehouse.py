@@ -2,11 +2,14 @@
 
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from rinkstats.plans.imports import ConstraintError, import_table
+from rinkstats.session import run_together
+from rinkstats.sources import folders
 from rinkstats.sources.table_schemas import TableSpec
 from rinkstats.sources.warehouse import MAX_LIVE_BATCHES, SchemaMismatchError
 from tests.comparing import assert_rows
@@ -65,19 +68,44 @@ def test_a_write_that_fails_halfway_changes_nothing(pucks):
 def test_a_folder_without_its_marker_does_not_count(warehouse, pucks):
     other = warehouse.table(replace(PUCKS, name="other"))
     upsert(other, (1, "unfinished", 0))
-    shutil.copytree(other.folder, pucks.folder, ignore=shutil.ignore_patterns("_SUCCESS"))
+    shutil.copytree(other.folder, pucks.folder, ignore=shutil.ignore_patterns("*.done"))
     assert pucks.read().collect() == []
     upsert(pucks, (2, "a", 160))
     assert_rows(pucks.read(), [(2, "a", 160)])
 
 
-def test_two_writers_at_once_are_noticed(warehouse, pucks):
-    other = warehouse.table(replace(PUCKS, name="other"))
+def test_writers_at_once_lose_nothing(spark, pucks):
+    writers = [partial(upsert, pucks, (0, "all", 0), (n, "own", n)) for n in range(1, 9)]
+    run_together(spark, *writers)
+    assert_rows(pucks.read(), [(0, "all", 0), *[(n, "own", n) for n in range(1, 9)]])
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_two_upserts_that_take_the_same_number_both_count(pucks, monkeypatch, compacted):
+    def overtaken(spark, marker):
+        monkeypatch.undo()
+        upsert(pucks, (2, "fast", 0), (3, "fast", 0))
+        if compacted:
+            pucks.compact()
+        folders.touch(spark, marker)
+
+    upsert(pucks, (1, "first", 0))
+    monkeypatch.setattr(folders, "touch", overtaken)
+    monkeypatch.setattr(folders, "attempt_name", lambda prefix: f"{prefix}-0")
+    upsert(pucks, (2, "slow", 0))
+    assert_rows(pucks.read(), [(1, "first", 0), (2, "slow", 0), (3, "fast", 0)])
+
+
+def test_expiring_superseded_paths_keeps_the_rows_but_not_the_history(warehouse, pucks):
     upsert(pucks, (1, "a", 160))
-    upsert(other, (1, "b", 170))
-    shutil.copytree(other.folder, pucks.folder, dirs_exist_ok=True)
-    with pytest.raises(RuntimeError, match="collided"):
-        pucks.read()
+    upsert(pucks, (2, "b", 170))
+    pucks.compact()
+    kept = warehouse.table(replace(PUCKS, name="kept"))
+    expired = [Path(path).name for path in pucks.superseded()]
+    shutil.copytree(pucks.folder, kept.folder, ignore=shutil.ignore_patterns(*expired))
+    assert_rows(kept.read(), [(1, "a", 160), (2, "b", 170)])
+    with pytest.raises(FileNotFoundError, match="no longer has every upsert"):
+        kept.upserted_after(1)
 
 
 def test_a_version_column_overrules_the_order_of_writing(warehouse):
@@ -94,7 +122,7 @@ def test_many_upserts_are_merged_without_losing_rows_or_history(pucks):
     for number in range(1, count + 1):
         upsert(pucks, (0, "shared", number), (number, "own", number))
     expected = [(0, "shared", count), *[(n, "own", n) for n in range(1, count + 1)]]
-    assert len(pucks.superseded()) == MAX_LIVE_BATCHES - 1
+    assert sum(Path(path).is_dir() for path in pucks.superseded()) == MAX_LIVE_BATCHES - 1
     assert_rows(pucks.read(), expected)
 
     pucks.compact()
