@@ -142,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", "run a streaming job", _run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="keep running, such as '1 minute'; default: catch up")
-    stream.add_argument("--files-per-batch", type=int, metavar="FILES")
+    stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, metavar="N")
 
     report = add("report", "compute a report, an audit or a model", _run_report, output)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(sorted(REPORTS)))

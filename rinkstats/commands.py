@@ -12,7 +12,7 @@ from rinkstats.models import forecasts, networks, ratings, styles
 from rinkstats.plans import dimensions, responses, results, season, totals
 from rinkstats.plans import games as game_loads
 from rinkstats.plans.checkpoints import read_checkpoint
-from rinkstats.quality import constraints, documents, reconciliation
+from rinkstats.quality import constraints, documents, fetching, reconciliation
 from rinkstats.reports import (
     estimates,
     faceoffs,
@@ -79,6 +79,10 @@ class Context:
             return StoredTables(self.warehouse, self.labels)
         return self.feed_tables
 
+    @property
+    def checkpoint(self) -> date:
+        return read_checkpoint(self.warehouse.read(LAST_UPDATE))
+
     @property
     def season(self) -> str:
         return _given(self.season_name, "--season")
@@ -215,9 +219,12 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "lineup_profile_as_of": lambda c: history.lineup_profile_as_of(
         c.tables, c.feeds.read(PROFILE_FEED)
     ),
-    "pending_games": lambda c: pending_games(
-        c.feeds.read(SCHEDULE_FEED), read_checkpoint(c.warehouse.read(LAST_UPDATE)), c.today
+    "pending_games": lambda c: pending_games(c.feeds.read(SCHEDULE_FEED), c.checkpoint, c.today),
+    "refresh_backlog": lambda c: loads.refresh_backlog(
+        c.feeds.read(SCHEDULE_FEED), c.checkpoint, c.today
     ),
+    "fetch_backlog": lambda c: fetching.fetch_backlog(c.feeds, c.today),
+    "redundant_fetches": lambda c: fetching.redundant_fetches(c.feeds),
     "quarantined_games": lambda c: game_loads.quarantined_games(c.warehouse),
     "check_constraints": lambda c: constraints.check_constraints(constraints.by_spec(c.tables)),
     "check_foreign_keys": lambda c: constraints.check_foreign_keys(constraints.by_spec(c.tables)),

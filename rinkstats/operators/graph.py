@@ -21,8 +21,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     with Network(shares) as network:
         everyone = max(network.size, 1)
         scores = network.start(F.lit(1 / everyone))
+        inflow = damping * F.expr("coalesce(sum(share * theirs), 0)")
         for _ in range(iterations):
-            inflow = damping * F.expr("coalesce(sum(share * theirs), 0)")
             linked = network.settle(network.step(scores, inflow))
             # Whatever did not travel along a link, damped or at a dead end, is shared equally.
             rest = 1 - (linked.agg(F.sum("value")).first()[0] or 0)
@@ -51,13 +51,12 @@ def hop_distances(
             ring = rings[-1].hint("broadcast" if reached <= broadcast_limit else "merge")
             touched = memberships.join(ring, "node").select("group", "distance").distinct()
             beyond = cached.join(touched.hint("shuffle_hash"), "group").selectExpr(
-                "explode(members) AS node", "distance + 1 AS distance", "true AS new"
+                "explode(members) AS node", "distance + 1 AS distance"
             )
             # A ring's neighbours lie in the ring before it, in itself, or in the next one.
-            nearest = stack([beyond, *rings[-2:]]).groupBy("node").agg(
-                F.max("distance").alias("distance"), F.expr("every(new <=> true) AS new")
-            )
-            rings.append(materialize(nearest.where("new").drop("new")))
+            offers = stack([beyond, *rings[-2:]])
+            nearest = offers.groupBy("node").agg(F.min("distance").alias("distance"))
+            rings.append(materialize(nearest.where(F.col("distance") == len(rings))))
     finally:
         cached.unpersist()
     return nodes.join(stack(rings), "node", "left")

@@ -3,6 +3,8 @@
 This module travels to the executors inside the tasks, so it imports nothing else of the library.
 """
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +31,19 @@ def fit_tree(points: np.ndarray, depth: int) -> SplitTree:
         part = parts.pop(node)
         if len(part):
             medians = np.median(part, axis=0)
-            axes[node] = np.argmax(part.std(axis=0) * (part > medians).mean(axis=0))
-            cuts[node] = medians[axes[node]]
+            # Where most values are the greatest, nothing lies above the median.
+            middles = np.where(medians < part.max(axis=0), medians, part.mean(axis=0))
+            share = (part > middles).mean(axis=0)
+            axes[node] = np.argmax(part.std(axis=0) * share * (1 - share))
+            cuts[node] = middles[axes[node]]
         above = part[:, axes[node]] > cuts[node]
         parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
     return SplitTree(depth, axes, cuts)
 
 
-def leaves_within(tree: SplitTree, points: np.ndarray, radii: np.ndarray):
+def leaves_within(
+    tree: SplitTree, points: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """``(rows, leaves)``: every leaf that may hold something within a point's radius of it."""
     rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
     for _ in range(tree.depth):
@@ -58,21 +65,30 @@ def _small_leaves(points: np.ndarray) -> tuple[SplitTree, list[np.ndarray]]:
     return tree, _rows_by_leaf(tree, points, np.zeros(len(points)))
 
 
+def _blocks(leaf: np.ndarray) -> list[np.ndarray]:
+    """A leaf in pieces of bounded size, since tied coordinates can leave one much too large."""
+    return np.array_split(leaf, len(leaf) // (4 * _LEAF_POINTS) + 1)
+
+
 def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(np.subtract.outer(q, p) ** 2 for q, p in zip(queries.T, points.T)))
+    by_axis = zip(queries.T, points.T, strict=True)
+    return np.sqrt(sum(np.subtract.outer(query, point) ** 2 for query, point in by_axis))
 
 
 def covering_radii(points: np.ndarray, count: int) -> np.ndarray:
     """For each point, a radius that is sure to hold ``count`` points, itself included."""
     radii = np.full(len(points), np.inf)
     if len(points) >= count:
-        for leaf in _small_leaves(points)[1]:
-            nearby = points[leaf] if len(leaf) >= count else points
-            radii[leaf] = np.partition(_distances(points[leaf], nearby), count - 1)[:, count - 1]
+        _, leaves = _small_leaves(points)
+        for block in chain.from_iterable(map(_blocks, leaves)):
+            nearby = points[block] if len(block) >= count else points
+            radii[block] = np.partition(_distances(points[block], nearby), count - 1)[:, count - 1]
     return radii * _SLACK
 
 
-def nearest_within(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, count: int):
+def nearest_within(
+    queries: np.ndarray, radii: np.ndarray, points: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Batches of ``(query rows, point rows, distances)``: up to ``count`` points in each radius.
 
     The nearest points are chosen, and of equally near ones those in the earlier rows.
@@ -81,12 +97,14 @@ def nearest_within(queries: np.ndarray, radii: np.ndarray, points: np.ndarray, c
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         batch = slice(start, start + _QUERIES_AT_ONCE)
         found = []
-        for leaf, visitors in zip(residents, _rows_by_leaf(tree, queries[batch], radii[batch])):
-            visitors = visitors + start
-            distances = _distances(queries[visitors], points[leaf])
-            near = np.nonzero(distances <= radii[visitors, None])
-            found.append((visitors[near[0]], leaf[near[1]], distances[near]))
-        query, point, distance = map(np.concatenate, zip(*found))
+        visits = _rows_by_leaf(tree, queries[batch], radii[batch])
+        for leaf, rows in zip(residents, visits, strict=True):
+            visitors = rows + start
+            for block in _blocks(leaf):
+                distances = _distances(queries[visitors], points[block])
+                near = np.nonzero(distances <= radii[visitors, None])
+                found.append((visitors[near[0]], block[near[1]], distances[near]))
+        query, point, distance = map(np.concatenate, zip(*found, strict=True))
         order = np.lexsort((point, distance, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         best = order[place < count]

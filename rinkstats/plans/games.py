@@ -1,7 +1,7 @@
 """Loads of the five game tables. The jobs differ only in how they choose their games.
 
-Each returns one row per game that it dealt with: the documents used, a ``status`` and, unless that
-is ``complete``, the ``reason`` why the game went to quarantine instead.
+Those that validate return one row per game that they dealt with: the documents used, a ``status``
+and, unless that is ``complete``, the ``reason`` why the game went to quarantine instead.
 """
 
 import logging
@@ -103,7 +103,8 @@ def load_games(
     """
     wanted = IdSet.of(games.select("game_id"))
     _log.info("Checking the documents of %d games", wanted.size)
-    documents = [wanted.prefilter(feeds.read(feed), *feed.request_key) for feed in GAME_FEEDS]
+    landed = {feed: feeds.read(feed) for feed in GAME_FEEDS}
+    documents = [wanted.prefilter(rows, *feed.request_key) for feed, rows in landed.items()]
     bundles = game_bundles(*documents, wanted.ids)
     if today is not None:
         bundles = before_yesterday(bundles, today)
@@ -114,10 +115,9 @@ def load_games(
         return outcomes
 
     complete = bundles.where("status = 'complete'")
-    play_feed = wanted.narrowed_to(complete.select("game_id")).prefilter(
-        feeds.read(PLAY_FEED), "game_id"
-    )
-    rows = _table_rows(complete, plays.current_play_lists(play_feed), complete, feeds.labels)
+    accepted = wanted.narrowed_to(complete.select("game_id"))
+    play_lists = plays.current_play_lists(accepted.prefilter(landed[PLAY_FEED], "game_id"))
+    rows = _table_rows(complete, play_lists, complete, feeds.labels)
     run_together(
         warehouse.spark,
         partial(warehouse.upsert_all, rows),

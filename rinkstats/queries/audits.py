@@ -1,9 +1,11 @@
 """The audits of feeds and tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkstats.quality import constraints, documents, reconciliation
-from rinkstats.queries.inputs import SEASON, feed_tables, starting_table
+from rinkstats.quality import constraints, documents, fetching, reconciliation
+from rinkstats.queries.inputs import SEASON, TODAY, feed_tables, starting_table
 from rinkstats.sources import feed_schemas
 from rinkstats.sources.feeds import Feeds
 from rinkstats.sources.table_schemas import LAST_UPDATE, PLAYERS
@@ -93,6 +95,16 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.schedule_coverage(Feeds(spark, data_dir))
 
 
+def fetch_backlog(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The documents that still have to be fetched before every played game can be loaded."""
+    return fetching.fetch_backlog(Feeds(spark, data_dir), today)
+
+
+def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's fetches per day, and how many of them brought nothing new."""
+    return fetching.redundant_fetches(Feeds(spark, data_dir))
+
+
 def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring corrections that a daily refresh misses."""
     tables = feed_tables(spark, data_dir)

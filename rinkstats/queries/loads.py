@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkstats.plans import dimensions, games, responses, results
+from rinkstats.plans import checkpoints, dimensions, games, responses, results
 from rinkstats.plans import season as seasons
-from rinkstats.plans.checkpoints import read_checkpoint
 from rinkstats.quality.constraints import by_spec, column_profile
 from rinkstats.queries.inputs import (
     MID_SEASON,
@@ -17,10 +16,11 @@ from rinkstats.queries.inputs import (
     new_warehouse,
     starting_table,
 )
-from rinkstats.reports.loads import game_contents
+from rinkstats.reports.loads import game_contents, refresh_backlog
 from rinkstats.reports.players import player_summary, summary_by_player_id
 from rinkstats.session import work_folder
 from rinkstats.sources.csv_export import export_csv, read_csv_export
+from rinkstats.sources.feed_schemas import SCHEDULE_FEED
 from rinkstats.sources.feeds import Feeds
 from rinkstats.sources.table_schemas import CORE_TABLES, GAMES, LAST_UPDATE, PLAYERS, TEAMS
 from rinkstats.sources.warehouse import Warehouse
@@ -30,7 +30,8 @@ from rinkstats.tables import FeedTables, StoredTables
 def load_report(warehouse: Warehouse) -> DataFrame:
     """What is stored of each loaded game, with the checkpoint as ``last_date``."""
     contents = game_contents(StoredTables(warehouse), with_known_players=True)
-    return contents.withColumn("last_date", F.lit(read_checkpoint(warehouse.read(LAST_UPDATE))))
+    checkpoint = checkpoints.read_checkpoint(warehouse.read(LAST_UPDATE))
+    return contents.withColumn("last_date", F.lit(checkpoint))
 
 
 def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +71,19 @@ def refresh_games(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
     return load_report(warehouse)
 
 
+def read_checkpoint(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The starting checkpoint, and how much of the schedule has gone by since."""
+    checkpoint = checkpoints.read_checkpoint(starting_table(spark, data_dir, LAST_UPDATE))
+    return refresh_backlog(Feeds(spark, data_dir).read(SCHEDULE_FEED), checkpoint, today)
+
+
+def advance_checkpoint(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """All checkpoints after a refresh, which moves only its own."""
+    warehouse = new_warehouse(spark, data_dir, LAST_UPDATE)
+    games.refresh_games(Feeds(spark, data_dir), warehouse, today)
+    return warehouse.read(LAST_UPDATE)
+
+
 def quarantined_games(
     spark: SparkSession, data_dir: str, season: str = SEASON, today: date = TODAY
 ) -> DataFrame:
@@ -106,8 +120,8 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and null count of every column of the eight tables, stored and read back by name."""
     warehouse = new_warehouse(spark, data_dir)
     warehouse.create_tables()
-    checkpoints = {LAST_UPDATE: starting_table(spark, data_dir, LAST_UPDATE)}
-    warehouse.upsert_all(by_spec(feed_tables(spark, data_dir)) | checkpoints)
+    last_update = {LAST_UPDATE: starting_table(spark, data_dir, LAST_UPDATE)}
+    warehouse.upsert_all(by_spec(feed_tables(spark, data_dir)) | last_update)
     warehouse.register_views()
     return column_profile({spec.name: spark.table(spec.name) for spec in CORE_TABLES})
 

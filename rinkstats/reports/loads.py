@@ -1,4 +1,6 @@
-"""What the game tables hold for each game, for checking a load."""
+"""How far the loads have come."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +8,20 @@ from pyspark.sql import functions as F
 from rinkstats.operators.joins import lookup
 from rinkstats.operators.stack import stack
 from rinkstats.tables import Tables
+from rinkstats.transforms.schedule import pending_games
 
 _COUNTS = ["skaters", "goalies", "goals", "assists", "shots", "hits"]
 
 
+def refresh_backlog(schedule_feed: DataFrame, checkpoint: date, today: date) -> DataFrame:
+    """The checkpoint, with the numbers of game days and of games that the next refresh faces."""
+    return pending_games(schedule_feed, checkpoint, today).select(
+        F.lit(checkpoint).alias("last_date"),
+        F.count_distinct("sched_date").alias("pending_days"),
+        F.count_distinct("game_id").alias("pending_games"),
+    )
+
+
 def game_contents(tables: Tables, with_known_players: bool = False) -> DataFrame:
     """For each game with a row in any game table: its date, row counts, and summed shots and hits.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkstats.tables import Tables
+from rinkstats.transforms.scoring import assist_rows
 
 HATTRICK_GOALS = 3
 
@@ -77,9 +78,8 @@ def assisted_goals(tables: Tables) -> DataFrame:
 
 def assists_with_goal(tables: Tables) -> DataFrame:
     """Every assist with the game, scorer and type of the goal that it led to."""
-    return tables.goals_with_assists.selectExpr(
-        "inline(assists)", "goal_id", "game_id", "player_id AS scorer_id", "goal_type"
-    )
+    goals = tables.goals_with_assists.withColumnRenamed("player_id", "scorer_id")
+    return assist_rows(goals, "game_id", "scorer_id", "goal_type")
 
 
 def scoring_pairs(tables: Tables) -> DataFrame:

@@ -47,11 +47,10 @@ class Feeds:
             return self._cut_off(read_json_lines(self.spark, feed, self.path(feed.name)))
         return self._cut_off(self.spark.read.schema(feed.schema).parquet(self.path(feed.name)))
 
-    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """A feed as a stream of the files that land in it."""
         reader = self.spark.readStream.schema(feed.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{self._file_name(feed.name)}}}"
         if self.file_format == "json":

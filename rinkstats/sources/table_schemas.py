@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql.types import StructType
 
-from rinkstats.sources.feed_schemas import BOXSCORE_FEED, RAW_BOXSCORE_FEED
+from rinkstats.sources.feed_schemas import BOXSCORE_FEED, RAW_BOXSCORE_FEED, SCHEDULE_FEED
 
 
 @dataclass(frozen=True)
@@ -137,6 +137,7 @@ GAME_SHARES = TableSpec(
 
 # Tables that the streams keep.
 STREAM_ORIGIN = TableSpec("stream_origin", LAST_UPDATE.ddl, key=LAST_UPDATE.key)
+UPCOMING_DAYS = TableSpec("upcoming_days", SCHEDULE_FEED.schema, key=("ingest_seq",))
 LIVE_COUNTERS = TableSpec(
     "live_counters",
     "game_id bigint, play_seq bigint, players array<struct<player_id bigint, faceoff_wins int, "
@@ -168,6 +169,7 @@ ALL_TABLES = (
     PLAYER_TOTALS,
     GAME_SHARES,
     STREAM_ORIGIN,
+    UPCOMING_DAYS,
     LIVE_COUNTERS,
     READY_GAMES,
     FETCH_LOG,

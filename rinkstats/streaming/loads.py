@@ -1,6 +1,6 @@
 """Continuous forms of the game and player loads."""
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,13 @@ from rinkstats.plans.games import load_games
 from rinkstats.session import materialize
 from rinkstats.sources.feed_schemas import PROFILE_FEED, SCHEDULE_FEED
 from rinkstats.sources.feeds import Feeds
-from rinkstats.sources.table_schemas import LAST_UPDATE, PLAYERS, REJECTED_DOCUMENTS, STREAM_ORIGIN
+from rinkstats.sources.table_schemas import (
+    LAST_UPDATE,
+    PLAYERS,
+    REJECTED_DOCUMENTS,
+    STREAM_ORIGIN,
+    UPCOMING_DAYS,
+)
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.streaming.pace import UNTIL_CAUGHT_UP, Pace
 from rinkstats.transforms import required
@@ -24,22 +30,27 @@ def refresh_stream(
     """Load the games of every schedule document that lands, and move the checkpoint along.
 
     Every version of a day counts, if the day is after the checkpoint that the stream first started
-    from and not after ``last_day``. A document is read only once, so land it after its games'
-    documents; games that are incomplete at that moment wait in quarantine for a retry.
+    from. Days after ``last_day``, by default whichever day is yesterday in UTC, are set aside for
+    the first micro-batch in which they are due. Games whose documents are incomplete by then wait
+    in quarantine for a retry.
     """
-    origin = _origin(warehouse)
-
-    def load(days: DataFrame, _: int) -> None:
-        newest = days.agg(F.max("sched_date")).first()[0]
-        if newest is None:
-            return
-        load_games(feeds, warehouse, days.selectExpr("explode(games.id) AS game_id"))
-        if newest > read_checkpoint(warehouse.read(LAST_UPDATE)):
-            write_checkpoint(warehouse, newest)
-
-    schedule = feeds.stream(SCHEDULE_FEED, pace.files_per_batch).where(F.col("sched_date") > origin)
-    if last_day is not None:
-        schedule = schedule.where(F.col("sched_date") <= last_day)
+    day = F.col("sched_date")
+
+    def load(documents: DataFrame, _: int) -> None:
+        is_due = day <= (last_day or datetime.now(UTC).date() - timedelta(days=1))
+        checkpoint = read_checkpoint(warehouse.read(LAST_UPDATE))
+        set_aside = warehouse.read(UPCOMING_DAYS).where(day > checkpoint)
+        due = documents.unionByName(set_aside).where(is_due)
+        if not documents.where(~is_due).isEmpty():
+            warehouse.upsert(UPCOMING_DAYS, documents.where(~is_due).distinct())
+
+        newest = due.agg(F.max(day)).first()[0]
+        if newest is not None:
+            load_games(feeds, warehouse, due.selectExpr("explode(games.id) AS game_id"))
+            if newest > checkpoint:
+                write_checkpoint(warehouse, newest)
+
+    schedule = feeds.stream(SCHEDULE_FEED, pace.files_per_batch).where(day > _origin(warehouse))
     return pace.start(schedule.writeStream.foreachBatch(load), warehouse, "refresh")
 
 

@@ -12,7 +12,8 @@ class Pace:
     """Look for new files at every ``interval``; without one, process what has landed and stop."""
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    # A long backlog is worked off in steps, so that a stop loses only one step's work.
+    files_per_batch: int = 1000
 
     def start(self, writer: DataStreamWriter, warehouse: Warehouse, name: str) -> StreamingQuery:
         """Start the stream ``name``, from where it last stopped in this warehouse."""

@@ -65,8 +65,7 @@ def game_bundles(
     )
     if game_ids is not None:
         bundles = bundles.where("wanted").drop("wanted")
-    explained = bundles.selectExpr("* EXCEPT (box_faults, story_faults)", _REASON)
-    return explained.selectExpr("*", _STATUS)
+    return bundles.selectExpr("*", _REASON).selectExpr("*", _STATUS)
 
 
 def before_yesterday(games: DataFrame, today: date) -> DataFrame:

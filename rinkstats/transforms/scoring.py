@@ -58,11 +58,14 @@ def goals_with_assists(stories: DataFrame, *keep: str) -> DataFrame:
     Where a story repeats an event, the last entry describes the goal but all entries contribute
     assists, the last one per player winning.
     """
-    all_assists = F.expr("flatten(filter(entries, entry -> entry.event_id = event_id).assists)")
+    pooled_assists = "flatten(filter(repeating, entry -> entry.event_id = event_id).assists)"
     return (
         stories.selectExpr("game_id", *keep, f"{_VALID_ENTRIES} AS entries")
-        .select("*", F.inline(last_per_key("entries", "event_id")))
-        .withColumn("assists", all_assists)
+        .withColumn("goals", last_per_key("entries", "event_id"))
+        # Only the rare story that repeats an event has to carry its entries into every goal's row.
+        .selectExpr("*", "if(size(goals) < size(entries), entries, NULL) AS repeating")
+        .selectExpr("*", "inline(coalesce(goals, array()))")
+        .withColumn("assists", F.expr(f"coalesce({pooled_assists}, assists)"))
         .select(
             F.expr(_GOAL_ID),
             "game_id",
@@ -85,5 +88,7 @@ def goal_rows(scoring: DataFrame) -> DataFrame:
 
 def assist_rows(scoring: DataFrame, *keep: str) -> DataFrame:
     """The assists table, from :func:`goals_with_assists`, with any goal columns to ``keep``."""
-    assists = scoring.selectExpr("goal_id", "inline(assists)", *keep)
-    return assists.select("player_id", "goal_id", "assist_type", *keep)
+    # For a plain inline, Spark would compute each list again just to see whether it is empty.
+    assists = scoring.selectExpr("goal_id", "inline_outer(assists)", *keep)
+    listed = assists.where("player_id IS NOT NULL")
+    return listed.select("player_id", "goal_id", "assist_type", *keep)

@@ -12,6 +12,7 @@ from rinkstats.plans.responses import ingest_boxscore_json
 from rinkstats.plans.results import fill_results
 from rinkstats.plans.season import build_season
 from rinkstats.quality.constraints import by_spec, check_foreign_keys
+from rinkstats.queries.loads import quarantined_games
 from rinkstats.reports.players import player_summary
 from rinkstats.sources import table_schemas as tables
 from rinkstats.sources.feed_schemas import BOXSCORE_FEED, STORY_FEED
@@ -132,6 +133,18 @@ def test_incomplete_games_wait_in_quarantine_until_they_are_whole(feeds_with, wa
     assert_rows(warehouse.read(tables.GAMES).select("game_id"), [(102,)])
 
 
+def test_every_listed_game_that_is_due_but_incomplete_is_quarantined(spark, messy_dir):
+    expected = """
+        SELECT DISTINCT game_id, box_seq, play_seq, story_seq, coalesce(status, 'missing')
+        FROM game_manifest
+        LEFT JOIN game_bundles USING (game_id)
+        LEFT JOIN current_boxscores USING (game_id)
+        WHERE season = '20252026' AND status IS DISTINCT FROM 'complete'
+          AND (game_date IS NULL OR game_date < '2026-03-31')"""
+    quarantined = quarantined_games(spark, messy_dir).where("reason != ''").drop("reason")
+    assert_rows(quarantined, sql_rows(messy_dir, expected))
+
+
 def test_a_catch_up_loads_only_what_changed_for_the_better(feeds_with, warehouse):
     feeds, later = feeds_with(play_feed=TABLES["play_feed"][:2]), TODAY + timedelta(days=5)
     games.backfill_season(feeds, warehouse, SEASON, later)

@@ -14,6 +14,8 @@ POINTS = {
     "a third equal": np.vstack([np.ones((400, 6)), _RANDOM.normal(size=(800, 6))]),
     "on a grid": _RANDOM.integers(0, 4, size=(700, 4)).astype(float),
     "with outliers": np.vstack([_RANDOM.normal(size=(300, 3)), [[1e6, 0, 0], [0, -1e6, 0]]]),
+    "mostly at the maximum": -_RANDOM.random((2000, 6)) * (_RANDOM.random((2000, 6)) < 0.2),
+    "on many axes": np.eye(40)[_RANDOM.integers(0, 40, 1500)] * _RANDOM.integers(1, 99, (1500, 1)),
     "all equal": np.zeros((50, 6)),
     "fewer than wanted": _RANDOM.normal(size=(3, 6)),
     "alone": np.ones((1, 6)),

@@ -112,6 +112,20 @@ def test_a_late_day_is_loaded_after_a_restart_and_the_checkpoint_stays(spark, wa
     assert read_checkpoint(warehouse.read(tables.LAST_UPDATE)) == date(2025, 10, 3)
 
 
+def test_a_day_that_lands_early_is_loaded_once_it_is_due(spark, warehouse, tmp_path):
+    first, second, third = small_league.TABLES["schedule_feed"]
+    league = small_league.TABLES | {"schedule_feed": [first, third]}
+    feeds = Feeds(spark, write_data_folder(tmp_path / "feeds", league))
+    write_checkpoint(warehouse, date(2025, 9, 30))
+    loads.refresh_stream(feeds, warehouse, date(2025, 10, 2)).awaitTermination()
+    assert_rows(load_report(warehouse).select("game_id", "last_date"), [(101, date(2025, 10, 1))])
+
+    land(feeds.folder, "schedule_feed", [second])
+    loads.refresh_stream(feeds, warehouse, date(2025, 10, 3)).awaitTermination()
+    loaded = [(game, date(2025, 10, 3)) for game in (101, 102, 103)]
+    assert_rows(load_report(warehouse).select("game_id", "last_date"), loaded)
+
+
 def test_biographies_without_names_are_quarantined(spark, warehouse, tmp_path):
     named = small_league.document(1, player_id=7, **small_league.names("Gil", "Gray"))
     nameless = small_league.document(2, player_id=7, **small_league.names("Gil", None))
