@@ -59,15 +59,21 @@ class IdSet:
     size: int
     least: int | None
     greatest: int | None
-    broadcast_limit: int = MAX_BROADCAST_IDS
 
     @classmethod
-    def of(cls, ids: DataFrame, broadcast_limit: int = MAX_BROADCAST_IDS) -> Self:
+    def of(cls, ids: DataFrame) -> Self:
         """Fix and measure the ids in a one-column frame."""
-        (name,) = ids.columns
-        fixed = materialize(ids.dropna().distinct())
-        measures = fixed.selectExpr("count(*)", f"min({name})", f"max({name})").first()
-        return cls(fixed, *measures, broadcast_limit)
+        (measured,) = cls.per_column(materialize(ids.distinct()))
+        return measured
+
+    @classmethod
+    def per_column(cls, ids: DataFrame) -> list[Self]:
+        """Measure, in one pass, each column of a materialized frame of distinct or null ids."""
+        measures = ids.selectExpr(*[f"struct(count({n}), min({n}), max({n}))" for n in ids.columns])
+        return [
+            cls(ids.select(name), *measured)
+            for name, measured in zip(ids.columns, measures.first(), strict=True)
+        ]
 
     def narrowed_to(self, subset: DataFrame) -> Self:
         """A subset of the ids, for which the measurements remain valid bounds."""
@@ -76,7 +82,7 @@ class IdSet:
     def prefilter(self, rows: DataFrame, column: str) -> DataFrame:
         """Drop rows whose ``column`` is none of the ids, as far as that needs no shuffle.
 
-        The id range is pushed into the scan. Up to ``broadcast_limit`` ids are then broadcast as
+        The id range is pushed into the scan. Up to ``MAX_BROADCAST_IDS`` are then broadcast as
         they are. More are coarsened to about that many blocks of neighbouring ids, which lets some
         other rows through until :meth:`finish`.
         """
@@ -95,6 +101,6 @@ class IdSet:
         return rows.join(self.ids, self.ids.columns, "left_semi") if self._block_bits() else rows
 
     def _block_bits(self) -> int:
-        if self.size <= self.broadcast_limit:
+        if self.size <= MAX_BROADCAST_IDS:
             return 0
-        return ((self.greatest - self.least) // self.broadcast_limit).bit_length()
+        return ((self.greatest - self.least) // MAX_BROADCAST_IDS).bit_length()

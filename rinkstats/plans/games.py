@@ -16,7 +16,13 @@ from rinkstats.operators.joins import IdSet
 from rinkstats.plans.checkpoints import read_checkpoint, write_checkpoint
 from rinkstats.plans.dimensions import sync_players
 from rinkstats.session import materialize, run_together
-from rinkstats.sources.feed_schemas import GAME_FEEDS, PLAY_FEED, SCHEDULE_FEED
+from rinkstats.sources.feed_schemas import (
+    BOXSCORE_FEED,
+    GAME_FEEDS,
+    PLAY_FEED,
+    SCHEDULE_FEED,
+    STORY_FEED,
+)
 from rinkstats.sources.feeds import Feeds
 from rinkstats.sources.table_schemas import (
     ASSISTS,
@@ -31,7 +37,12 @@ from rinkstats.sources.table_schemas import (
 )
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.transforms import boxscores, plays, scoring
-from rinkstats.transforms.bundles import SEQUENCES, before_yesterday, game_bundles
+from rinkstats.transforms.bundles import (
+    SEQUENCES,
+    before_yesterday,
+    current_sequences,
+    game_bundles,
+)
 from rinkstats.transforms.schedule import pending_games
 
 _log = logging.getLogger(__name__)
@@ -66,11 +77,9 @@ def reload_changed_games(feeds: Feeds, warehouse: Warehouse, season: str, today:
     stays where it is.
     """
     loaded = warehouse.read(LOADED_GAMES)
-    # Comparing sequence numbers reads two narrow columns of each feed, and no document.
-    documents = [feeds.read(feed) for feed in GAME_FEEDS]
-    current = game_bundles(*documents, _season_games(feeds, season)).select("game_id", *SEQUENCES)
+    current = current_sequences(*map(feeds.read, GAME_FEEDS), _season_games(feeds, season))
     changed = current.join(loaded, ["game_id", *SEQUENCES], "left_anti")
-    outcomes = load_games(feeds, warehouse, changed, today)
+    outcomes = _load_documents(feeds, warehouse, changed, today)
     known = loaded.selectExpr("game_id", "'corrected' AS change")
     return outcomes.join(known, "game_id", "left").fillna("recovered", "change")
 
@@ -101,31 +110,8 @@ def load_games(
 
     Given ``today``, games dated yesterday or later are skipped, as they may not be final yet.
     """
-    wanted = IdSet.of(games.select("game_id"))
-    _log.info("Checking the documents of %d games", wanted.size)
-    landed = {feed: feeds.read(feed) for feed in GAME_FEEDS}
-    documents = [wanted.prefilter(rows, *feed.request_key) for feed, rows in landed.items()]
-    bundles = game_bundles(*documents, wanted.ids)
-    if today is not None:
-        bundles = before_yesterday(bundles, today)
-    # Validation is finished, and fixed, before the first write.
-    bundles = materialize(bundles)
-    outcomes = bundles.select(*REJECTED_GAMES.columns)
-    if wanted.size == 0:
-        return outcomes
-
-    complete = bundles.where("status = 'complete'")
-    accepted = wanted.narrowed_to(complete.select("game_id"))
-    play_lists = plays.current_play_lists(accepted.prefilter(landed[PLAY_FEED], "game_id"))
-    rows = _table_rows(complete, play_lists, complete, feeds.labels)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.upsert_all, rows),
-        partial(sync_players, feeds, warehouse, boxscores.lineups(complete)),
-        partial(warehouse.upsert, REJECTED_GAMES, outcomes.where("status != 'complete'")),
-    )
-    warehouse.upsert(LOADED_GAMES, complete)
-    return outcomes
+    sequences = current_sequences(*map(feeds.read, GAME_FEEDS), games)
+    return _load_documents(feeds, warehouse, sequences, today)
 
 
 def upsert_game_tables(
@@ -148,6 +134,45 @@ def upsert_game_tables(
     warehouse.upsert_all(rows)
 
 
+def _load_documents(
+    feeds: Feeds, warehouse: Warehouse, sequences: DataFrame, today: date | None
+) -> DataFrame:
+    """Load games from the documents that ``sequences`` names.
+
+    Finding those took two narrow columns of each feed. The documents themselves are now asked for
+    by ``ingest_seq``: feeds lie roughly in that order, so a day's load skips the season's files.
+    """
+    sequences = materialize(sequences)
+    box_seqs, play_seqs, story_seqs = IdSet.per_column(sequences.select(*SEQUENCES))
+    _log.info("Checking %d box scores and %d stories", box_seqs.size, story_seqs.size)
+    bundles = game_bundles(
+        box_seqs.prefilter(feeds.read(BOXSCORE_FEED), "ingest_seq"),
+        sequences.selectExpr("game_id", "play_seq AS ingest_seq"),
+        story_seqs.prefilter(feeds.read(STORY_FEED), "ingest_seq"),
+        sequences,
+    )
+    if today is not None:
+        bundles = before_yesterday(bundles, today)
+    # Validation is finished, and fixed, before the first write.
+    bundles = materialize(bundles)
+    outcomes = bundles.select(*REJECTED_GAMES.columns)
+    if box_seqs.size == 0 and outcomes.isEmpty():
+        return outcomes
+
+    complete = bundles.where("status = 'complete'")
+    accepted = play_seqs.narrowed_to(complete.select("play_seq"))
+    play_lists = plays.current_play_lists(accepted.prefilter(feeds.read(PLAY_FEED), "ingest_seq"))
+    rows = _table_rows(complete, play_lists, complete, feeds.labels)
+    run_together(
+        warehouse.spark,
+        partial(warehouse.upsert_all, rows),
+        partial(sync_players, feeds, warehouse, boxscores.lineups(complete)),
+        partial(warehouse.upsert, REJECTED_GAMES, outcomes.where("status != 'complete'")),
+    )
+    warehouse.upsert(LOADED_GAMES, complete)
+    return outcomes
+
+
 def _table_rows(
     box_scores: DataFrame, play_lists: DataFrame, stories: DataFrame, labels: Labels
 ) -> dict[TableSpec, DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkstats.functions.labels import DEFAULT_LABELS, Labels
-from rinkstats.operators.upsert import upsert_replace
+from rinkstats.operators.upsert import upsert_update
 from rinkstats.sources import table_schemas
 from rinkstats.sources.feed_schemas import (
     BOXSCORE_FEED,
@@ -72,7 +72,7 @@ class FeedTables:
         listed = teams.team_rows(self.feeds.read(TEAM_FEED))
         if self.known_teams is None:
             return listed
-        return upsert_replace(self.known_teams, listed, table_schemas.TEAMS.key)
+        return upsert_update(self.known_teams, listed, table_schemas.TEAMS.key)
 
     @cached_property
     def players(self) -> DataFrame:

@@ -29,6 +29,20 @@ _STATUS = """
     END AS status"""
 
 
+def current_sequences(
+    boxscore_feed: DataFrame, play_feed: DataFrame, story_feed: DataFrame, game_ids: DataFrame
+) -> DataFrame:
+    """Each of ``game_ids`` with the ``ingest_seq`` of its current document in each feed."""
+    parts = [
+        boxscore_feed.selectExpr("id AS game_id", "ingest_seq AS box_seq"),
+        play_feed.selectExpr("game_id", "ingest_seq AS play_seq"),
+        story_feed.selectExpr("game_id", "ingest_seq AS story_seq"),
+        game_ids.selectExpr("game_id", "true AS wanted").dropna(),
+    ]
+    greatest = [F.max(name).alias(name) for name in (*SEQUENCES, "wanted")]
+    return stack(parts).groupBy("game_id").agg(*greatest).where("wanted").drop("wanted")
+
+
 def game_bundles(
     boxscore_feed: DataFrame,
     play_feed: DataFrame,

@@ -57,9 +57,10 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings):
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 4])
-def test_an_id_set_selects_exactly_its_ids_whether_or_not_it_is_coarsened(spark, broadcast_limit):
+def test_an_id_set_is_exact_whether_or_not_it_is_coarsened(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_IDS", broadcast_limit)
     wanted = [-900, -3, 0, 1, 17, 18, 400, 999]
-    ids = IdSet.of(frame(spark, [(n,) for n in [*wanted, 17, None]], "id long"), broadcast_limit)
+    ids = IdSet.of(frame(spark, [(n,) for n in [*wanted, 17, None]], "id long"))
     candidates = ids.prefilter(spark.range(-2000, 2000), "id")
     assert (candidates.count() > len(wanted)) == (broadcast_limit < len(wanted))
     assert_rows(ids.finish(candidates), [(n,) for n in wanted])
