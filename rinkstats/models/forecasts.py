@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.models.regression import fit_linear, fit_probability
-from rinkstats.operators.joins import lookup, lookup_within
+from rinkstats.operators.joins import lookup, lookup_within, never_broadcast
 from rinkstats.reports.game_logs import skater_games, with_game_date
 from rinkstats.reports.games import game_scores
 from rinkstats.session import materialize
@@ -67,7 +67,7 @@ def _games_with_form(tables: Tables) -> DataFrame:
 
     for side in ("home", "away"):
         key = [f"{side}_team_abbrev", "game_date"]
-        games = lookup(games, form.toDF(*key, side), key)
+        games = lookup(games, never_broadcast(form.toDF(*key, side)), key)
     advantages = {name: F.expr(f"home.{name} - away.{name}") for name in _FORM}
     return games.withColumns(advantages).drop("home", "away")
 

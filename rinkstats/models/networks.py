@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkstats.operators.communities import small_communities
 from rinkstats.operators.graph import connected_components, hop_distances, page_rank
-from rinkstats.operators.joins import lookup, lookup_within
+from rinkstats.operators.joins import lookup_within
 from rinkstats.reports.scoring import scoring_credits, scoring_pairs
 from rinkstats.session import materialize
 from rinkstats.tables import Tables
@@ -56,14 +56,15 @@ def scoring_units(tables: Tables) -> DataFrame:
     ties to teammates over all those goals, and ``links_in_unit`` the ones to the rest of the unit.
     """
     links = materialize(_scoring_links(tables))
-    units = small_communities(links, SKATERS_ON_ICE)
+    mates = small_communities(links, SKATERS_ON_ICE).withColumn("other", F.explode("members"))
     ties = links.selectExpr("network", "stack(2, a, b, b, a) AS (node, other)", "weight")
     return (
-        lookup(ties, units, ["network", "node"])
-        .groupBy("network", "node", "members")
+        ties.join(mates, ["network", "node", "other"], "full")
+        .groupBy("network", "node")
         .agg(
+            F.expr("max(members) AS members"),
             F.expr("sum(weight) AS links"),
-            F.expr("sum(if(array_contains(members, other), weight, 0)) AS links_in_unit"),
+            F.expr("coalesce(sum(weight) FILTER (WHERE members IS NOT NULL), 0) AS links_in_unit"),
         )
         .selectExpr(
             "network.*",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkstats.models.regression import fit_probability
+from rinkstats.operators.joins import join_unnested
 from rinkstats.operators.neighbours import nearest_neighbours
 from rinkstats.reports.players import PER_GAME_RATES, skater_rates
 from rinkstats.session import materialize
@@ -67,9 +68,9 @@ def position_model(tables: Tables) -> DataFrame:
         " AS known",
     )
     skaters = materialize(
-        _regulars(tables)
-        .join(positions, "player_id", "left")
-        .withColumn("held_out", F.col("player_id") % HOLDOUT_MODULUS == 0)
+        join_unnested(_regulars(tables), positions, ["player_id"]).withColumn(
+            "held_out", F.col("player_id") % HOLDOUT_MODULUS == 0
+        )
     )
     training = skaters.where("known IS NOT NULL AND NOT held_out")
     defence = fit_probability(training, PER_GAME_RATES, F.col("known") == "D", penalty=0.001)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import lookup
+from rinkstats.operators.joins import broadcast_if_small, lookup
 from rinkstats.operators.stack import stack
 from rinkstats.operators.upsert import latest
 from rinkstats.session import materialize, stage
@@ -27,21 +27,24 @@ def small_communities(links: DataFrame, max_size: int) -> DataFrame:
         .agg(F.sum("weight").alias("degree"))
     )
     totals = degrees.groupBy("network").agg(F.sum("degree").alias("total"))
-    edges = lookup(links, totals, ["network"])
+    nodes = degrees.count()
+    edges = lookup(links, broadcast_if_small(totals, nodes), ["network"])
     for end in ("a", "b"):
         alone = degrees.selectExpr(
             "network", f"node AS {end}", "struct(array(node) AS members, degree) AS community"
         )
-        edges = edges.join(alone, ["network", end]).drop(end).withColumnRenamed("community", end)
+        edges = edges.join(broadcast_if_small(alone, nodes), ["network", end])
+        edges = edges.drop(end).withColumnRenamed("community", end)
 
     formed = [degrees.selectExpr("network", "array(node) AS members")]
     while True:
         edges = materialize(edges.where(f"size(a.members) + size(b.members) <= {max_size}"))
         merges = stage(_mutual_choices(edges))
-        if merges.isEmpty():
+        size = merges.count()
+        if size == 0:
             break
         formed.append(merges.select("network", "merged.members"))
-        edges = _contract(edges, merges)
+        edges = _merge_ends(edges, broadcast_if_small(merges, size))
 
     memberships = stack(formed).selectExpr("*", "explode(members) AS node")
     return latest(memberships, ["network", "node"], ["size(members)"])
@@ -69,7 +72,7 @@ def _mutual_choices(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = (
             edges.withColumn("leader", F.expr(f"{end}.members[0]"))

@@ -1,9 +1,11 @@
 """Graph algorithms on DataFrames."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import MAX_BROADCAST_IDS, lookup
+from rinkstats.operators.joins import broadcast_if_small, lookup, never_broadcast
 from rinkstats.operators.network import Network, task_count
 from rinkstats.operators.stack import stack
 from rinkstats.session import materialize, stage
@@ -15,7 +17,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     A node passes its score on in proportion to its links' weights, or, without links, to everyone.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(links, outgoing, ["source"]).selectExpr(
+    shares = lookup(links, never_broadcast(outgoing), ["source"]).selectExpr(
         "target AS node", "source AS neighbour", "weight / outgoing AS share"
     )
     with Network(shares) as network:
@@ -30,9 +32,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores.withColumnRenamed("value", "score")
 
 
-def hop_distances(
-    groups: DataFrame, origin: int | None = None, broadcast_limit: int = MAX_BROADCAST_IDS
-) -> DataFrame:
+def hop_distances(groups: DataFrame, origin: int | None = None) -> DataFrame:
     """Each ``node``'s least ``distance`` from ``origin``, by default from the least node.
 
     Two nodes are one hop apart if a row of ``groups`` has both among its ``members``. The distance
@@ -48,7 +48,7 @@ def hop_distances(
         start = memberships.where(F.col("node") == F.lit(least if origin is None else origin))
         rings = [materialize(start.selectExpr("node", "0 AS distance").distinct())]
         while reached := rings[-1].count():
-            ring = rings[-1].hint("broadcast" if reached <= broadcast_limit else "merge")
+            ring = broadcast_if_small(rings[-1], reached)
             touched = memberships.join(ring, "node").select("group", "distance").distinct()
             beyond = cached.join(touched.hint("shuffle_hash"), "group").selectExpr(
                 "explode(members) AS node", "distance + 1 AS distance"
@@ -59,7 +59,7 @@ def hop_distances(
             rings.append(materialize(nearest.where(F.col("distance") == len(rings))))
     finally:
         cached.unpersist()
-    return nodes.join(stack(rings), "node", "left")
+    return nodes.join(never_broadcast(stack(rings)), "node", "left")
 
 
 def connected_components(groups: DataFrame) -> DataFrame:
@@ -75,34 +75,41 @@ def connected_components(groups: DataFrame) -> DataFrame:
         groups.selectExpr("array_min(members) AS a", "explode(members) AS b").distinct()
     )
     edges, merges = stars.where("a != b"), []
-    while not edges.isEmpty():
+    while edge_count := edges.count():
         # A ranking is kept for two passes, which collapses a star whatever its centre's rank. The
         # first is by id, under which every group merges into its least member at once.
         draw = len(merges) // 2
         rank = f"xxhash64(other, {draw})" if draw else "other"
         choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (old, other)")
-        merge = materialize(choices.groupBy("old").agg(F.expr(f"min_by(other, {rank}) AS new")))
-        edges = stage(_simple(_rename(_rename(edges, "a", merge), "b", merge)))
+        chosen = choices.groupBy("old").agg(F.expr(f"min_by(other, {rank}) AS new"))
+        merge = _Merge(materialize(chosen), most_rows=2 * edge_count)
+        edges = stage(_simple(merge.apply(merge.apply(edges, "a"), "b")))
         merges.append(merge)
 
     # Composed from the last pass backwards, each join is only as large as its own pass was.
     while len(merges) > 1:
         later = merges.pop()
-        merges[-1] = _rename(merges[-1], "new", later)
+        merges[-1] = merges[-1]._replace(names=later.apply(merges[-1].names, "new"))
     labels = stars.selectExpr("b AS node", "b AS label").distinct()
     if merges:
-        labels = materialize(_rename(labels, "label", merges[0]))
+        labels = materialize(merges[0].apply(labels, "label"))
     components = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup(labels, components, ["label"]).drop("label")
+    return lookup(labels, never_broadcast(components), ["label"]).drop("label")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` that ``merge`` lists as ``old`` with their ``new`` ones."""
-    renamed = rows.join(merge.selectExpr(f"old AS {column}", "new AS _new"), column, "left")
-    return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")
+class _Merge(NamedTuple):
+    """The ``new`` node of each ``old`` one that still had edges in a pass."""
+
+    names: DataFrame
+    most_rows: int
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        names = self.names.selectExpr(f"old AS {column}", "new AS _new")
+        renamed = rows.join(broadcast_if_small(names, self.most_rows), column, "left")
+        return renamed.withColumn(column, F.coalesce("_new", column)).drop("_new")

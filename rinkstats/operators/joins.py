@@ -9,8 +9,22 @@ from pyspark.sql import functions as F
 
 from rinkstats.session import materialize
 
-# The most 64-bit ids that are sent to every executor: a hash set of some tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
+# The most narrow rows that are sent to every executor: a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both its sides, whatever Spark estimates.
+
+    The estimate starts from compressed bytes and takes every list to have one entry, so rows that
+    come from nested documents can pass for small when they are hundreds of times larger.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: float) -> DataFrame:
+    """Have the next join broadcast ``rows`` only if a counted bound on their number allows it."""
+    return F.broadcast(rows) if most_rows <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,12 +40,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 def join_unnested(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows that were unnested from documents, without ever broadcasting them.
-
-    Spark's size estimate takes every list to have one entry, so unnested rows can pass for small
-    when they are hundreds of times larger.
-    """
-    return left.join(right.hint("merge"), list(key), how)
+    """Join rows that come from nested documents; see :func:`never_broadcast`."""
+    return left.join(never_broadcast(right), list(key), how)
 
 
 def lookup_within(rows: DataFrame, table: DataFrame, document: str, key: str) -> DataFrame:
@@ -82,7 +92,7 @@ class IdSet:
     def prefilter(self, rows: DataFrame, column: str) -> DataFrame:
         """Drop rows whose ``column`` is none of the ids, as far as that needs no shuffle.
 
-        The id range is pushed into the scan. Up to ``MAX_BROADCAST_IDS`` are then broadcast as
+        The id range is pushed into the scan. Up to ``MAX_BROADCAST_ROWS`` are then broadcast as
         they are. More are coarsened to about that many blocks of neighbouring ids, which lets some
         other rows through until :meth:`finish`.
         """
@@ -101,6 +111,6 @@ class IdSet:
         return rows.join(self.ids, self.ids.columns, "left_semi") if self._block_bits() else rows
 
     def _block_bits(self) -> int:
-        if self.size <= MAX_BROADCAST_IDS:
+        if self.size <= MAX_BROADCAST_ROWS:
             return 0
-        return ((self.greatest - self.least) // MAX_BROADCAST_IDS).bit_length()
+        return ((self.greatest - self.least) // MAX_BROADCAST_ROWS).bit_length()

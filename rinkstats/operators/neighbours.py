@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rinkstats.operators import split_tree
-from rinkstats.operators.joins import lookup
+from rinkstats.operators.joins import lookup, never_broadcast
 from rinkstats.session import materialize
 
 cloudpickle.register_pickle_by_value(split_tree)
@@ -51,12 +51,12 @@ def nearest_neighbours(
         .where(F.col("place") <= wanted)
         .groupBy("id")
         .agg(F.expr("sort_array(collect_list(struct(distance, neighbour))) AS nearest"))
-        .join(sites.where("copy = 1"), "id")
+        .join(never_broadcast(sites.where("copy = 1")), "id")
         .select("vector", "nearest")
     )
     others = f"slice(filter(nearest, other -> other.neighbour != id), 1, {count})"
     return (
-        lookup(points, by_vector, ["vector"])
+        lookup(points, never_broadcast(by_vector), ["vector"])
         .selectExpr("id", f"posexplode({others}) AS (place, other)")
         .selectExpr("id", "place + 1 AS place", "other.neighbour", "other.distance")
     )

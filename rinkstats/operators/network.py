@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import MAX_BROADCAST_IDS
+from rinkstats.operators.joins import MAX_BROADCAST_ROWS
 from rinkstats.operators.stack import stack
 from rinkstats.session import materialize
 
@@ -40,7 +40,7 @@ class Network:
         self,
         links: DataFrame,
         min_links_per_task: int = MIN_LINKS_PER_TASK,
-        broadcast_limit: int = MAX_BROADCAST_IDS,
+        broadcast_limit: int = MAX_BROADCAST_ROWS,
     ):
         self.links = materialize(links)
         ends = self.links.selectExpr("explode(array(node, neighbour)) AS node")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import lookup_within
+from rinkstats.operators.joins import join_unnested, lookup_within, never_broadcast
 from rinkstats.operators.upsert import latest
 from rinkstats.reports.games import with_opposing_goalies
 from rinkstats.sources.feed_schemas import GAME_FEEDS, SCHEDULE_FEED
@@ -58,12 +58,11 @@ def new_players(lineups: DataFrame, stored_players: DataFrame, profiles: DataFra
         .groupBy("player_id")
         .agg(F.count("*").alias("games"))
     )
-    return (
-        dressed.join(stored_players.selectExpr("player_id", "true AS stored"), "player_id", "left")
-        .join(profiles.selectExpr("player_id", "true AS profiled"), "player_id", "left")
-        .selectExpr(
-            "player_id", "games", "stored IS NULL AS is_new", "profiled IS NOT NULL AS has_profile"
-        )
+    for flag, players in {"stored": stored_players, "profiled": profiles}.items():
+        listed = players.selectExpr("player_id", f"true AS {flag}")
+        dressed = join_unnested(dressed, listed, ["player_id"])
+    return dressed.selectExpr(
+        "player_id", "games", "stored IS NULL AS is_new", "profiled IS NOT NULL AS has_profile"
     )
 
 
@@ -77,8 +76,8 @@ def schedule_coverage(feeds: Feeds) -> DataFrame:
     # A game is on at most one row per day, so the calendar bounds every join key.
     return (
         scheduled_games(feeds.read(SCHEDULE_FEED))
-        .join(games, "game_id", "left")
-        .join(listed, "game_id", "left")
+        .join(never_broadcast(games), "game_id", "left")
+        .join(never_broadcast(listed), "game_id", "left")
         .groupBy("sched_date")
         .agg(
             F.expr("count(game_id) AS scheduled"),

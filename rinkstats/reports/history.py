@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rinkstats.functions.lists import entries
-from rinkstats.operators.joins import lookup
+from rinkstats.operators.joins import lookup, never_broadcast
 from rinkstats.operators.ordered import OrderedGroups
 from rinkstats.operators.stack import stack
 from rinkstats.reports.game_logs import with_game_date
@@ -85,7 +85,7 @@ def lineup_profile_as_of(tables: Tables, profile_feed: DataFrame) -> DataFrame:
         .where("played AND profile IS NOT NULL")
         .drop("played")
     )
-    return lookup(lines, known, day).selectExpr(
+    return lookup(lines, never_broadcast(known), day).selectExpr(
         "player_id",
         "game_id",
         "game_date",

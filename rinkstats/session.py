@@ -22,6 +22,8 @@ _STARTUP_SETTINGS = {
 # Used only where the deployment has not chosen a value.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A row can hold hundreds of plays, so the default of 4096 takes hundreds of megabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every game and player, which would not fit on the heap.

@@ -4,9 +4,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Looked up by its whole name, since each dotted step would search the JVM's class path again.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _PATH_CLASS)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

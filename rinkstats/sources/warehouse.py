@@ -140,7 +140,9 @@ class KeyedTable:
         if len(batches) <= 1 or self.spec.version:
             return self._newest(batches)
         # The oldest batch is by far the largest, and this way it is only probed, not aggregated.
-        return upsert_replace(self._scan(batches[:1]), self._newest(batches[1:]), self.spec.key)
+        # Keys compress too well to be sized by their bytes; counting reads only file footers.
+        changes, size = self._newest(batches[1:]), self._scan(batches[1:]).count()
+        return upsert_replace(self._scan(batches[:1]), changes, self.spec.key, size)
 
     def _newest(self, batches: Sequence[_Batch]) -> DataFrame:
         if len(batches) <= 1:

@@ -29,6 +29,11 @@ def sql_rows(data_dir: str, select: str) -> list[tuple]:
     return duck(data_dir).sql(with_definitions(select)).fetchall()
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan, which is final once ``rows`` have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as tuples, in an order that rounding errors cannot change."""
     return sorted(map(tuple, rows), key=lambda r: repr([v for v in r if not isinstance(v, float)]))

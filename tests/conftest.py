@@ -38,7 +38,7 @@ def season_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_season_dir(data_root) -> str:
-    """A season with enough games to judge a model on."""
+    """A season with enough games to measure a model's accuracy."""
     return str(data_root / "sf0.1")
 
 

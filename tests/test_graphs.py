@@ -15,7 +15,12 @@ from tests.comparing import assert_rows
 from tests.landing import frame
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
+@pytest.fixture(params=[100_000, 0], ids=["broadcast", "shuffled"])
+def broadcast_limit(request, monkeypatch) -> int:
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", request.param)
+    return request.param
+
+
 @pytest.mark.parametrize("min_links_per_task", [10_000, 5], ids=["whole", "sharded"])
 def test_every_network_layout_gives_the_same_values(spark, min_links_per_task, broadcast_limit):
     pick = random.Random(3)
@@ -57,7 +62,7 @@ def groups_frame(spark, groups):
     return frame(spark, [(list(members),) for members in groups], "members array<long>")
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+def test_components_of_a_long_chain_a_star_and_loners(spark, broadcast_limit):
     chain = [*range(700), *random.Random(1).sample(range(700, 1500), 800)]
     star = [(2000, n) for n in range(1990, 2400)]
     groups = [*pairwise(chain), *star, (-9,), (-2, -1), (-1, -2), (-5, -3, -4, -1)]
@@ -69,12 +74,11 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_rows(connected_components(groups_frame(spark, groups)), expected.values())
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["broadcast", "shuffled"])
 def test_hop_distances_have_no_limit(spark, broadcast_limit):
     groups = [*pairwise(range(16)), (3, 6, 40), (3, 6, 40), (50, 51), (60,)]
     reached = distances_from(1, groups)
     expected = {(node, reached.get(node)) for members in groups for node in members}
-    assert_rows(hop_distances(groups_frame(spark, groups), 1, broadcast_limit), expected)
+    assert_rows(hop_distances(groups_frame(spark, groups), 1), expected)
 
 
 def communities_of(spark, links, max_size):
@@ -85,7 +89,7 @@ def communities_of(spark, links, max_size):
     }
 
 
-def test_planted_communities_are_found_in_each_network(spark):
+def test_planted_communities_are_found_in_each_network(spark, broadcast_limit):
     planted = {"x": [(0, 1, 2), (3, 4, 5), (6, 7, 8, 9)], "y": [(0, 2, 4, 6, 8), (1, 3, 5, 7, 9)]}
     expected = {(name, node): unit for name in planted for unit in planted[name] for node in unit}
     links = [

@@ -65,9 +65,9 @@ def test_positions_of_held_out_skaters_are_mostly_right(spark, season_dir):
     assert sorted(row.player_id for row in rows) == styles(season_dir)[0]
     assert all(row.held_out == (row.player_id % 5 == 0) for row in rows)
     assert {row.predicted for row in rows} == {"D", "F"}
-    judged = [row.predicted == row.known for row in rows if row.held_out and row.known]
-    assert len(judged) >= 50
-    assert np.mean(judged) >= 0.85
+    scored = [row.predicted == row.known for row in rows if row.held_out and row.known]
+    assert len(scored) >= 50
+    assert np.mean(scored) >= 0.85
 
 
 def test_held_out_positions_do_not_affect_the_position_model(spark, messy_dir, tmp_path):
@@ -118,9 +118,9 @@ def test_projected_points_beat_the_overall_mean(spark, large_season_dir):
 
     rows = projection.collect()
     assert all(row.predicted >= 0 for row in rows)
-    judged = [(r.actual, r.predicted) for r in rows if min(r.games_before, r.games_after) >= 5]
-    assert len(judged) >= 300
-    actual, predicted = np.array(judged).T
+    scored = [(r.actual, r.predicted) for r in rows if min(r.games_before, r.games_after) >= 5]
+    assert len(scored) >= 300
+    actual, predicted = np.array(scored).T
     ((mean,),) = sql_rows(large_season_dir, f"SELECT avg(points) FROM {log} WHERE earlier")
     assert np.mean((predicted - actual) ** 2) <= 0.95 * np.mean((mean - actual) ** 2)
 

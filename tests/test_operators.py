@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkstats.operators.joins import IdSet, lookup, lookup_within
 from rinkstats.operators.ordered import OrderedGroups, with_row_number
 from rinkstats.operators.upsert import latest, upsert_replace, upsert_update
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan
 from tests.landing import frame
 
 
@@ -53,12 +53,12 @@ def test_lookup_splits_a_hot_key_even_against_an_aggregate(spark, settings):
     table = spark.range(60_000).groupBy(F.expr("id DIV 2 AS key")).count()
     joined = lookup(rows, table, ["key"])
     assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan(joined)
 
 
 @pytest.mark.parametrize("broadcast_limit", [1000, 4])
 def test_an_id_set_is_exact_whether_or_not_it_is_coarsened(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", broadcast_limit)
     wanted = [-900, -3, 0, 1, 17, 18, 400, 999]
     ids = IdSet.of(frame(spark, [(n,) for n in [*wanted, 17, None]], "id long"))
     candidates = ids.prefilter(spark.range(-2000, 2000), "id")

@@ -4,22 +4,18 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 
 from rinkstats import Feeds
 from rinkstats.operators.joins import IdSet
 from rinkstats.queries import audits, extracts, reports, summary_parts
 from rinkstats.sources.feed_schemas import PLAY_FEED
+from tests.comparing import plan
 from tests.test_queries_match_sql import QUERIES
 
 _MODULES = {module.__name__ for module in (audits, extracts, reports, summary_parts)}
 READ_ONLY = sorted(name for name, query in QUERIES.items() if query.__module__ in _MODULES)
 
 
-def plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(settings):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
@@ -69,6 +65,12 @@ def test_scans_skip_unused_nested_fields(spark, season_dir, name, unused):
     assert not re.findall(unused, read)
 
 
+def test_a_large_id_set_is_reduced_to_blocks_before_it_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", 4)
+    text = plan(IdSet.of(spark.range(100)).prefilter(spark.range(1000), "id"))
+    assert re.search(r"BroadcastExchange .*\n.*HashAggregate\(keys=\[_block", text)
+
+
 def test_filters_reach_the_scan(spark, season_dir):
     assert "EqualTo(player_id,7)" in plan(reports.player_by_id(spark, season_dir, "7"))
     pending = extracts.pending_games(spark, season_dir, date(2026, 3, 1))

@@ -28,7 +28,7 @@ def test_on_messy_feeds_in_many_partitions(spark, messy_dir, as_if_large, name):
 
 @pytest.mark.parametrize("name", ["refresh_games", "sync_players"])
 def test_with_more_ids_than_may_be_broadcast(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_IDS", 4)
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", 4)
     assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, sql.statement(name))
 
 

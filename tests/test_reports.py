@@ -1,5 +1,7 @@
 """What comparing rows with SQL cannot show: order, parameters, estimates and stored tables."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,8 @@ from rinkstats.queries import reports, sql
 from rinkstats.queries.inputs import feed_tables
 from rinkstats.reports import game_logs, games, players, scoring, teams
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.landing import frame
+from tests.landing import frame, write_data_folder
+from tests.small_league import document
 
 
 @pytest.fixture(params=["messy_dir", "large_season_dir"])
@@ -117,6 +120,16 @@ def test_ice_time_quantiles_are_within_half_a_percentile(spark, data_dir):
             assert (times <= value).mean() >= share - 0.005
 
 
+def test_most_fetched_with_more_keys_than_the_sketch_tracks(spark, tmp_path):
+    fetched = [*range(10, 29_560), *[1] * 301, *[2] * 149]
+    random.Random(0).shuffle(fetched)
+    profiles = [document(seq, player_id=player) for seq, player in enumerate(fetched)]
+    folder = write_data_folder(tmp_path, {"profile_feed": profiles})
+    (heavy,) = reports.approx_most_fetched(spark, folder).collect()
+    assert heavy[:3] == ("profile_feed", 1, 30_000)
+    assert abs(heavy.estimated_rows - 301) <= 30
+
+
 def test_most_fetched_finds_every_heavy_key_and_no_light_one(spark, data_dir):
     keys = {"profile": "player_id", "boxscore": "id", "play": "game_id", "story": "game_id"}
     estimated = reports.approx_most_fetched(spark, data_dir).collect()

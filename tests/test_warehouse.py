@@ -12,7 +12,7 @@ from rinkstats.session import run_together
 from rinkstats.sources import folders
 from rinkstats.sources.table_schemas import TableSpec
 from rinkstats.sources.warehouse import MAX_LIVE_BATCHES, SchemaMismatchError
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan
 from tests.landing import frame
 
 PUCKS = TableSpec("pucks", "id int, maker string, grams int", key=("id",), required=("maker",))
@@ -42,6 +42,16 @@ def test_the_last_upsert_of_a_key_wins_nulls_included(pucks):
     assert_rows(before, [(1, "a", 160), (2, "a", 160), (3, "a", 160)])
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_a_read_broadcasts_changed_keys_only_up_to_a_limit(pucks, monkeypatch, limit):
+    monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", limit)
+    upsert(pucks, (1, "a", 160), (2, "a", 160))
+    upsert(pucks, (2, "b", 170), (3, "b", 170))
+    rows = pucks.read()
+    assert_rows(rows, [(1, "a", 160), (2, "b", 170), (3, "b", 170)])
+    assert ("BroadcastExchange" in plan(rows)) == (limit == 2)
+
+
 def test_an_upsert_leaves_earlier_files_alone(pucks):
     upsert(pucks, (1, "a", 160))
     files = {path: path.read_bytes() for path in Path(pucks.folder).rglob("*.parquet")}
