@@ -37,6 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         today=args.today,
         season_name=args.season,
         since=args.since,
+        origin=args.origin,
     )
     try:
         args.run(context, args)
@@ -102,6 +103,7 @@ def _shared_options() -> argparse.ArgumentParser:
     options.add_argument("--season", help="such as 20252026")
     options.add_argument("--today", **day, default=datetime.now(UTC).date(), help="default: UTC")
     options.add_argument("--since", **day, help="first day of new documents, or of a forecast")
+    options.add_argument("--origin", type=int, metavar="PLAYER", help="of teammate_distance")
     options.add_argument("--master", help="Spark master, unless spark-submit sets it")
     spellings = options.add_argument_group("the provider's labels")
     for label in fields(Labels):

@@ -58,6 +58,7 @@ class Context:
     today: date
     season_name: str | None = None
     since: date | None = None
+    origin: int | None = None
 
     @cached_property
     def feeds(self) -> Feeds:
@@ -192,7 +193,6 @@ TABLE_REPORTS: list[Callable[[Tables], DataFrame]] = [
     ratings.team_adjusted_scoring,
     networks.assist_network_rank,
     networks.teammate_groups,
-    networks.teammate_distance,
     networks.scoring_units,
     styles.similar_skaters,
     styles.skater_role_clusters,
@@ -212,6 +212,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     **{report.__name__: _on_tables(report) for report in TABLE_REPORTS},
     "home_win_model": lambda c: forecasts.home_win_model(c.tables, _given(c.since, "--since")),
     "points_projection": lambda c: forecasts.points_projection(c.tables, c.since or c.today),
+    "teammate_distance": lambda c: networks.teammate_distance(c.tables, c.origin),
     "faceoff_matchups": _faceoff_matchups,
     "faceoff_strength": lambda c: ratings.faceoff_strength(_faceoff_matchups(c)),
     "player_history": lambda c: history.player_history(c.feeds.read(PROFILE_FEED)),

@@ -1,0 +1,59 @@
+"""A rehearsal of recovery, to show on a given data folder that a stopped refresh does no harm."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rinkstats.plans.checkpoints import read_checkpoint
+from rinkstats.plans.games import refresh_games
+from rinkstats.queries.inputs import TODAY, new_warehouse
+from rinkstats.queries.loads import load_report
+from rinkstats.sources.feeds import Feeds
+from rinkstats.sources.table_schemas import (
+    ASSISTS,
+    LAST_UPDATE,
+    PLAYERS,
+    SKATER_GAME_STATS,
+    TableSpec,
+)
+from rinkstats.sources.warehouse import Warehouse
+
+FIRST_REFRESH_DAY = date(2026, 2, 15)
+
+_log = logging.getLogger(__name__)
+
+
+class _StoppedError(RuntimeError):
+    """The rehearsed stop."""
+
+
+class _StoppingWarehouse(Warehouse):
+    """Lets a load write its games, goals and goalie lines, but not the other two game tables."""
+
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+        if spec in (SKATER_GAME_STATS, ASSISTS):
+            raise _StoppedError(f"stopped before writing {spec.name}")
+        super().upsert(spec, rows)
+
+
+def refresh_restart(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_REFRESH_DAY, today: date = TODAY
+) -> DataFrame:
+    """The games stored by three refreshes, of which the second is stopped in mid-load.
+
+    They equal those of one undisturbed refresh. ``date_after_stop`` is the checkpoint that the stop
+    left behind, which is still the first run's.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), new_warehouse(spark, data_dir, PLAYERS, LAST_UPDATE)
+    refresh_games(feeds, warehouse, first_day)
+    try:
+        refresh_games(feeds, _StoppingWarehouse(spark, warehouse.folder), today)
+    except _StoppedError as stop:
+        _log.warning("The second refresh failed as rehearsed: %s", stop)
+    after_stop = read_checkpoint(warehouse.read(LAST_UPDATE))
+
+    restarted = Warehouse(spark, warehouse.folder)
+    refresh_games(feeds, restarted, today)
+    return load_report(restarted).withColumn("date_after_stop", F.lit(after_stop))

@@ -1,0 +1 @@
+SELECT *, DATE '2026-02-14' AS date_after_stop FROM refresh_games

@@ -4,12 +4,22 @@ import inspect
 
 import pytest
 
-from rinkstats.queries import audits, extracts, loads, models, reports, sql, streams, summary_parts
+from rinkstats.queries import (
+    audits,
+    drills,
+    extracts,
+    loads,
+    models,
+    reports,
+    sql,
+    streams,
+    summary_parts,
+)
 from tests.comparing import assert_matches_sql
 
 QUERIES = {
     name: query
-    for module in (audits, extracts, loads, models, reports, streams, summary_parts)
+    for module in (audits, drills, extracts, loads, models, reports, streams, summary_parts)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and "data_dir" in inspect.signature(query).parameters
 }
