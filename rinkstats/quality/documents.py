@@ -60,7 +60,7 @@ def feed_inventory(feeds: Feeds) -> DataFrame:
 
 
 def malformed_lines(feeds: Feeds) -> DataFrame:
-    """The file and text of every line that keeps a JSON Lines feed from being read."""
+    """The file and text of every line of a JSON Lines feed that is not exactly one document."""
     if feeds.file_format != "json":
         return no_rows(feeds.spark, "file string, line string")
     return stack(

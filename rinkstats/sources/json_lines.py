@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rinkstats.functions.strict_json import with_parsed_object
 from rinkstats.sources.feed_schemas import Feed
 
 # Spark's default would turn a broken line into a row of nulls.
@@ -30,13 +32,14 @@ def read_json_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """The ``file`` and text of every ``line`` that :func:`read_json_lines` would fail on."""
-    options = {**STRICT_JSON, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
-    lines = spark.read.text(folder).where(F.col("value").rlike(r"\S"))
-    parsed = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("value").alias("line"),
-        F.from_json("value", f"{feed.schema}, _broken string", options).alias("document"),
-    )
-    faults = ["document._broken IS NOT NULL", *(f"document.{n} IS NULL" for n in feed.envelope)]
-    return parsed.where(" OR ".join(faults)).select("file", "line")
+    """The ``file`` and text of every ``line`` that is not exactly one document of the feed.
+
+    Those are the lines that fail a read, and also those with more text after a whole document,
+    which Spark's reader skips without a word.
+    """
+    lines = spark.read.text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
+    filled = lines.where(F.col("line").rlike(r"\S"))
+    parsed = with_parsed_object(filled, "line", StructType.fromDDL(feed.schema), "document")
+    # As a generator, the test stays above the parse; a filter would repeat it for every field.
+    lacking = " OR ".join(f"document.{name} IS NULL" for name in feed.envelope)
+    return parsed.selectExpr(f"inline(if({lacking}, array(struct(file, line)), NULL))")

@@ -15,7 +15,9 @@ from rinkstats.quality.constraints import by_spec, check_foreign_keys
 from rinkstats.queries.loads import quarantined_games
 from rinkstats.reports.players import player_summary
 from rinkstats.sources import table_schemas as tables
-from rinkstats.sources.feed_schemas import BOXSCORE_FEED, STORY_FEED
+from rinkstats.sources.feed_schemas import BOXSCORE_FEED, DOCUMENT_FEEDS, STORY_FEED
+from rinkstats.sources.json_lines import write_json_lines
+from rinkstats.sources.manifests import write_manifests
 from tests.comparing import assert_rows, rows_of, sql_rows
 from tests.faults import Outage, failing_at
 from tests.landing import frame, land, write_data_folder
@@ -82,6 +84,15 @@ def test_building_twice_equals_building_once(spark, messy_dir, warehouse):
     assert build() == build()
 
 
+def test_a_season_is_built_from_json_files_too(spark, small_feeds, warehouse, tmp_path):
+    landed = Feeds(spark, str(tmp_path / "landing"), "json")
+    for feed in DOCUMENT_FEEDS:
+        write_json_lines(small_feeds.read(feed), landed.path(feed.name))
+    write_manifests(small_feeds.manifest(), landed.path("game_manifest"))
+    build_season(landed, warehouse, SEASON, TODAY - timedelta(days=1))
+    assert player_summary(StoredTables(warehouse)).collect() == SUMMARY_AFTER_BACKFILL
+
+
 def test_a_failed_job_stops_the_later_ones(small_feeds, warehouse):
     with pytest.raises(Outage):
         build_season(small_feeds, failing_at(warehouse, tables.PLAYERS), SEASON, TODAY)

@@ -31,6 +31,7 @@ def test_documents_survive_json_lines(spark, messy_dir, tmp_path, feed):
     documents, landed = Feeds(spark, messy_dir).read(feed), Feeds(spark, str(tmp_path), "json")
     write_json_lines(documents, landed.path(feed.name))
     assert_rows(landed.read(feed), documents.collect())
+    assert malformed_lines(spark, feed, landed.path(feed.name)).collect() == []
 
 
 def test_undeclared_fields_and_blank_lines_are_ignored(spark, tmp_path):
@@ -50,6 +51,12 @@ def test_a_malformed_line_is_reported(spark, tmp_path, line):
     assert (Path(found.file).name, found.line) == ("day.jsonl", line)
 
 
+def test_two_documents_on_one_line_are_reported(spark, tmp_path):
+    (tmp_path / "day.jsonl").write_text(f"{GOOD_LINE}\n{GOOD_LINE * 2}\n")
+    found = malformed_lines(spark, SCHEDULE_FEED, str(tmp_path))
+    assert_rows(found.select("line"), [(GOOD_LINE * 2,)])
+
+
 def test_manifests_are_bare_arrays_of_bounded_length(spark, tmp_path):
     entries = [(2**62 + 1, "0607")] * 400 + [(n, "20252026") for n in range(800)]
     entries += [(-1, ""), (1, "2025/26 %")]
