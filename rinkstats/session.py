@@ -2,14 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rinkstats.sources import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders made so far in the innermost `scratch` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan.
@@ -71,7 +79,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    fixed = rows.checkpoint()
+    _scratch_folders.get([]).append(fixed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return fixed
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -82,10 +92,27 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
+    _scratch_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, what :func:`materialize` and :func:`stage` wrote inside it.
+
+    The block is given a variant of :func:`stage` for the results that must outlive it.
+    """
+    outside, made = copy_context(), []
+    token = _scratch_folders.set(made)
+    try:
+        yield partial(outside.run, stage)
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            folders.remove(spark, folder)
+
+
 def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
@@ -94,6 +121,9 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions side by side; once all have ended, raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     for outcome in running:
         outcome.result()

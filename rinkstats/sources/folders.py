@@ -30,6 +30,20 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller has just made, with all that is in it."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file a name that is not taken yet."""
+    file_system, path = _locate(spark, location)
+    _, new_path = _locate(spark, new_location)
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise FileExistsError(new_location)
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, path = _locate(spark, location)
@@ -44,12 +58,11 @@ def read_text(spark: SparkSession, location: str) -> str | None:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    file_system, path = _locate(spark, location)
-    _, draft = _locate(spark, attempt_name(location))
-    stream = file_system.create(draft, False)
+    draft = attempt_name(location)
+    file_system, path = _locate(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    rename(spark, draft, location)
