@@ -38,7 +38,7 @@ class UnigramVocabulary:
         """The ordinary pieces and scores of a SentencePiece model file.
 
         A BPE model stores negated ranks as scores. Its pieces then serve as a unigram vocabulary,
-        whose counts are close to, but not the same as, those of merging by rank.
+        whose counts are not those of merging by rank.
         """
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())

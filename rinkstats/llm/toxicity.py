@@ -28,8 +28,8 @@ from rinkstats.session import stage
 STEM_BYTES = (5, 7)
 # The usual slope of pivoted length normalisation.
 _LENGTH_SLOPE = 0.75
-# A term is a candidate only if its documents' grades average this many times the overall mean,
-# or are halfway to the highest grade.
+# A term is a candidate only if its documents are this many times as often toxic as all are, or
+# this many times as rarely harmless.
 _LEAST_LIFT = 2
 _COUNTED_BYTES = 4 << 20
 _STEPS, _STEP_SIZE = 400, 0.3
@@ -62,7 +62,7 @@ def fit_severity(
     """Fit on at most ``max_examples`` documents that have one of the ``labels``.
 
     Labels are (``doc_id``, ``grade``), where 0 is harmless and more is worse. The ``max_terms``
-    terms that go most clearly with high grades become features, under an L1 ``penalty``. For labels
+    terms that go most clearly with toxicity become features, under an L1 ``penalty``. For labels
     that only say yes or no, ``split_top_grade`` ranks the worst examples by a first fit and divides
     them into that many equally large grades.
 
@@ -78,12 +78,12 @@ def fit_severity(
             .groupBy(text_digest())
             .agg(F.first("text").alias("text"), F.max("grade").alias("grade"))
         )
-        mean_grade, top_grade, mean_bytes = examples.selectExpr(
-            "avg(grade)", "max(grade)", "greatest(avg(octet_length(text)), 1)"
+        toxic_share, mean_bytes = examples.selectExpr(
+            "avg(int(grade > 0))", "greatest(avg(octet_length(text)), 1)"
         ).first()
-        if mean_grade is None:
+        if toxic_share is None:
             return SeverityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), np.zeros(1), 1.0)
-        terms = _select_terms(examples, mean_grade, top_grade, max_terms)
+        terms = _select_terms(examples, toxic_share, max_terms)
         features, grade = _collect_features(examples, terms, mean_bytes, max_examples)
 
     weights, thresholds = _maximize_likelihood(features, grade, len(terms), penalty)
@@ -163,21 +163,22 @@ def _features(texts: pa.Array, terms: np.ndarray, mean_bytes: float) -> _Sparse:
     return counts._replace(value=counts.value / norm[counts.row])
 
 
-def _select_terms(examples: DataFrame, mean: float, top: int, most: int) -> np.ndarray:
+def _select_terms(examples: DataFrame, overall: float, most: int) -> np.ndarray:
     def tally(batches: Batches) -> Batches:
         for part in slices(batches, "text", _COUNTED_BYTES):
             row, term = _terms(part["text"])
             term = term.dictionary_encode()
             row, code, _ = _counts(row, term.indices.to_numpy())
-            grades = np.bincount(code, part["grade"].to_numpy()[row]).astype(np.int64)
-            yield pa.record_batch({"term": term.dictionary, "n": np.bincount(code), "sum": grades})
+            toxic = np.bincount(code, part["grade"].to_numpy()[row] > 0).astype(np.int64)
+            yield pa.record_batch({"term": term.dictionary, "n": np.bincount(code), "toxic": toxic})
 
+    least = min(_LEAST_LIFT * overall, 1 - (1 - overall) / _LEAST_LIFT)
     chosen = (
-        examples.mapInArrow(tally, "term bigint, n bigint, sum bigint")
+        examples.mapInArrow(tally, "term bigint, n bigint, toxic bigint")
         .groupBy("term")
-        .agg(F.sum("n").alias("n"), (F.sum("sum") / F.sum("n")).alias("mean"))
-        .where((F.col("n") > 1) & (F.col("mean") >= min(_LEAST_LIFT * mean, (mean + top) / 2)))
-        .orderBy(F.desc((F.col("mean") - mean) * F.sqrt("n")), "term")
+        .agg(F.sum("n").alias("n"), (F.sum("toxic") / F.sum("n")).alias("share"))
+        .where((F.col("n") > 1) & (F.col("share") >= least))
+        .orderBy(F.desc((F.col("share") - overall) * F.sqrt("n")), "term")
         .limit(most)
     )
     return chosen.select("term").toArrow()["term"].to_numpy()
