@@ -15,7 +15,7 @@ def text_digest() -> Column:
 
 
 def packed(docs: DataFrame) -> Column:
-    """All columns but ``text`` as the struct ``doc``, where no working column can clash with them."""
+    """All columns but ``text`` as the struct ``doc``, where no working column clashes with them."""
     quoted = [name.replace("`", "``") for name in docs.columns if name != "text"]
     return F.struct(*[f"`{name}`" for name in quoted]).alias("doc")
 

@@ -79,7 +79,7 @@ def _identity() -> Column:
 
 
 def _with_leaders(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
-    """Each row's ``identity`` and ``n_shingles``, and the identity of its component's ``leader``."""
+    """Each row's ``identity`` and ``n_shingles``, and its component's ``leader`` identity."""
 
     def sign(texts: pa.Array) -> tuple:
         shingles = Shingles(texts, minhash.shingle_words)
@@ -107,8 +107,8 @@ def _with_leaders(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFr
 def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "weight")
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.max("node").alias("last"))
-    shared = stage(shared.where("group != last").drop("last"))
+    shared = entries.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("n"))
+    shared = stage(shared.where("n > 1").drop("n"))
     candidates = stage(entries.join(broadcast_if_small(shared, shared.count()), "bucket"))
     members = stage(candidates.drop("bucket").distinct())
 
@@ -154,7 +154,8 @@ def _unsettled(candidates: DataFrame, components: DataFrame) -> DataFrame:
         F.expr("min(label) != max(label) AS mixed"),
     )
     members = lookup(labelled, mixed.where("mixed"), ["bucket"], "inner")
-    return members.selectExpr("group", "node", "label", "weight", "label != group active").distinct()
+    members = members.select("group", "node", "label", "weight").distinct()
+    return members.withColumn("active", F.col("label") != F.col("group"))
 
 
 def _link(batches: Batches, minhash: MinHash) -> Batches:

@@ -13,7 +13,6 @@ tile. So its links are counted exactly, and a crowd of near copies is never writ
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -136,7 +135,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
 
 
 def _nearest(offers: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list, the edges whose ``place`` is within its ``capacity``, and every ``link``."""
+    """Each node's list, the edges with a ``place`` within its ``capacity``, and every ``link``."""
     own = Window.partitionBy("node")
     wanted = F.greatest((F.count_if("link").over(own) + 1) / descent.neighbours, F.lit(1))
     doubled = descent.neighbours * F.pow(2, F.ceil(F.log2(wanted)))
@@ -199,7 +198,8 @@ def _tree_offers(state: DataFrame, seed: int, descent: Descent) -> DataFrame:
     placed = with_computed(state, ["vector"], paths, "paths array<bigint>").selectExpr(
         "size(vector) AS length", "posexplode(paths) AS (tree, path)", *state.columns
     )
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _EDGES)
+    in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.mapInArrow(compare, _EDGES)
 
 
 def _offers(rows: pa.RecordBatch, groups: np.ndarray, descent: Descent) -> pa.RecordBatch:

@@ -54,7 +54,8 @@ def assign_shards(
             )
         )
         axes = rows.schema["point"].dataType.fields
-        total, largest, *extents = rows.agg(F.sum("size"), F.max("size"), *map(_width, axes)).first()
+        overall = rows.agg(F.sum("size"), F.max("size"), *map(_width, axes))
+        total, largest, *extents = overall.first()
         shards = shards or math.ceil((total or 1) / target_bytes)
         whole = max((total or 0) / shards * _WHOLE_GROUP_SHARE, largest or 0)
         rows = _with_units(rows, whole, most_divided=shards / _WHOLE_GROUP_SHARE)
@@ -81,7 +82,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     rows = docs.select(F.struct("doc_id", text_digest()).alias("identity"), "text", packed(docs))
     ordered = lookup(rows, places, ["identity"]).repartition("shard")
     ordered = ordered.sortWithinPartitions("shard", "slot")
-    ordered.select(*unpacked(docs.drop("shard")), "shard").write.partitionBy("shard").parquet(folder)
+    ordered = ordered.select(*unpacked(docs.drop("shard")), "shard")
+    ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _width(axis: StructField) -> Column:

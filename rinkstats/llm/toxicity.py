@@ -2,7 +2,7 @@
 
 The model is P(grade > k) = sigmoid(weights . features - thresholds[k]): one set of weights for all
 of the ordered thresholds. Terms are words and their first bytes, and a feature is a term's count
-with pivoted length normalisation. Weights are never negative, so harmless words cannot cancel abuse.
+with pivoted length normalisation. No weight is negative, so harmless words cannot cancel abuse.
 
 Spark picks the terms and builds the features of a bounded sample, from which the few thousand
 parameters are fitted. Scoring is a scan of all documents.

@@ -64,8 +64,8 @@ def write_archives(
     and is held in memory until then. Spark commits the files, so a retried task leaves no extras.
 
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and characters that a URL may not
-    have are percent-encoded. A null id is the smallest, and all rows that tie for the largest id are
-    responses; repeated rows give repeated records. No pages give no archive. Other columns are
+    have are percent-encoded. A null id is the smallest, and all rows that tie for the largest id
+    are responses; repeated rows give repeated records. No pages give no archive. Other columns are
     ignored.
     """
     spark = pages.sparkSession

@@ -55,7 +55,8 @@ def test_cuts_are_weighted_medians_of_the_widest_dimension(spark, as_if_large):
 
     target = sum(len(utf8(row[1])) + 1 for row in rows) // 5 + 1
     docs = frame(spark, rows, f"{DOCS}, x double, y double")
-    assert_rows(assign_shards(docs, ["x", "y"], target).select("doc_id", "shard"), split(rows, 0, 5))
+    assignment = assign_shards(docs, ["x", "y"], target)
+    assert_rows(assignment.select("doc_id", "shard"), split(rows, 0, 5))
 
 
 def test_one_source_and_a_crowd_of_copies_are_still_balanced(spark):

@@ -69,7 +69,8 @@ def test_odd_rows_are_harmless_and_keep_their_columns(spark, graded):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "gruxx"), (2, None)])
-    scored = score_severity(docs, fit_severity(docs, frame(spark, labels, LABELS), split_top_grade=2))
+    model = fit_severity(docs, frame(spark, labels, LABELS), split_top_grade=2)
+    scored = score_severity(docs, model)
     assert_rows(scored.drop("text"), [(n, 0.0, 0, 0.0, False) for n in (1, 2)])
 
 
