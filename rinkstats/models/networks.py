@@ -80,24 +80,23 @@ def scoring_units(tables: Tables) -> DataFrame:
 def _scoring_links(tables: Tables) -> DataFrame:
     """How often two teammates were tied by a goal, in each team's network for each situation.
 
-    The skaters on a goal are tied in a ring. For the usual two or three that is every pair, and a
-    goal with a runaway list of assists still adds only one tie per player.
+    A goal ties its scorer to each teammate who assisted, however many those are.
     """
     teams = tables.skater_lines.select("game_id", "player_id", "team_abbrev")
     power_play = tables.labels.strength_flags()["power_play"]
     situation = F.when(power_play, "power_play").otherwise("regular")
-    goals = (
+    return (
         lookup_within(scoring_credits(tables.goals_with_assists), teams, "game_id", "player_id")
         .where("team_abbrev IS NOT NULL")
         .withColumn("network", F.struct("team_abbrev", situation.alias("situation")))
         .groupBy("game_id", "goal_id", "network")
-        .agg(F.expr("sort_array(collect_set(player_id)) AS skaters"))
-    )
-    return (
-        goals.selectExpr("network", "skaters", "posexplode(skaters) AS (place, skater)")
-        .where("place + 1 < size(skaters) OR size(skaters) > 2")
-        .withColumn("next", F.expr("skaters[(place + 1) % size(skaters)]"))
-        .selectExpr("network", "least(skater, next) AS a", "greatest(skater, next) AS b")
+        .agg(
+            F.expr("max(if(scored, player_id, NULL)) AS scorer"),
+            F.expr("collect_set(player_id) AS skaters"),
+        )
+        .selectExpr("network", "scorer", "explode(skaters) AS helper")
+        .where("helper != scorer")
+        .selectExpr("network", "least(scorer, helper) AS a", "greatest(scorer, helper) AS b")
         .groupBy("network", "a", "b")
         .agg(F.count("*").alias("weight"))
     )
