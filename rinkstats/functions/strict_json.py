@@ -1,11 +1,12 @@
 """Parsing of JSON text that accepts nothing but one whole object of the declared shape.
 
-``from_json`` alone is laxer in two ways: it ignores whatever follows the first value, and it fills
-a text field with any JSON value, objects included.
+``from_json`` alone ignores whatever follows the first value, fills a text field with any JSON
+value, objects included, and respells a number that it puts there.
 """
 
 import operator
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,19 +18,21 @@ _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
 def with_parsed_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add column ``name``: the column ``text`` parsed by ``schema``, or null if it is malformed.
 
     Absent fields are null and undeclared ones are ignored. A text field accepts a number and holds
-    its value, not its spelling: ``17.50`` becomes ``17.5``.
+    it as it was spelled.
     """
     # The text is parsed as the first of two list entries. The second carries the text's own hash,
     # which the text cannot forge, so it arrives in second place only if nothing else came between.
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    sealed = StructType(list(schema)).add("_seal", "long")
+    # As text, the field takes any value, so a document may have one of the same name.
+    seal, quoted = F.xxhash64(text).cast("string"), _quote_numbers(text, schema)
+    wrapped = F.concat(F.lit('{"pair":['), quoted, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    sealed = StructType(list(schema)).add("_seal", "string")
     envelope = StructType().add("pair", ArrayType(sealed)).add("_broken", "string")
     parsed = rows.select("*", F.from_json(wrapped, envelope, _OPTIONS).alias("_parsed"))
 
@@ -41,15 +44,35 @@ def with_parsed_object(rows: DataFrame, text: str, schema: StructType, name: str
     )
     # Only text that looks like another JSON type is parsed again to see whether it was quoted.
     suspect = _any_text(first, schema, lambda value: value.rlike(r"^([\[{]|true\z|false\z)"))
-    mistyped = _any_text(
-        F.from_json(text, _text_as_variant(schema), _OPTIONS),
-        schema,
-        lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN)"),
+    mistyped = F.exists(
+        F.array(F.from_json(text, _text_as_variant(schema).add("_broken", "string"), _OPTIONS)),
+        lambda typed: typed["_broken"].isNotNull() | _any_text(typed, schema, _is_no_text),
     )
     document = F.when(whole, F.when(~suspect | ~mistyped, first.dropFields("_seal")))
     return parsed.withColumn(name, document).drop("_parsed")
 
 
+def _quote_numbers(text: str, schema: StructType) -> Column:
+    """Put quotes around the numbers under those field names that always hold text."""
+    fields = list(_fields(schema))
+    other = {field.name for field in fields if not isinstance(field.dataType, StringType)}
+    names = "|".join(sorted(re.escape(name) for name in {field.name for field in fields} - other))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
+def _fields(data_type: DataType) -> Iterator[StructField]:
+    if isinstance(data_type, ArrayType):
+        yield from _fields(data_type.elementType)
+    elif isinstance(data_type, StructType):
+        for field in data_type:
+            yield field
+            yield from _fields(field.dataType)
+
+
+def _is_no_text(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|BOOLEAN)")
+
+
 def _text_as_variant(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return StructType([StructField(f.name, _text_as_variant(f.dataType)) for f in data_type])

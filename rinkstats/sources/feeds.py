@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rinkstats.functions.labels import DEFAULT_LABELS, Labels
 from rinkstats.sources.feed_schemas import Feed
-from rinkstats.sources.json_lines import STRICT_JSON, read_json_lines, require_envelope
+from rinkstats.sources.json_lines import parse_lines, read_json_lines
 from rinkstats.sources.manifests import MANIFEST_SCHEMA, read_manifests
 from rinkstats.sources.table_schemas import TableSpec
 
@@ -49,14 +49,12 @@ class Feeds:
 
     def stream(self, feed: Feed, files_per_batch: int) -> DataFrame:
         """A feed as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(feed.schema)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A stream accepts a single file only when it is named by a pattern.
         pattern = f"{self.folder}/{{{self._file_name(feed.name)}}}"
         if self.file_format == "json":
-            lines = reader.options(**STRICT_JSON).json(pattern)
-            return self._cut_off(require_envelope(lines, feed))
-        return self._cut_off(reader.parquet(pattern))
+            return self._cut_off(parse_lines(reader.text(pattern), feed))
+        return self._cut_off(reader.schema(feed.schema).parquet(pattern))
 
     def manifest(self) -> DataFrame:
         """The ``(game_id, season)`` entries of all seasons' game lists, repeats included."""

@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from rinkstats.functions.strict_json import with_parsed_object
 from rinkstats.sources.feed_schemas import Feed
 
-# Spark's default would turn a broken line into a row of nulls.
-STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_QUOTED_CHARS = 500
 
 
 def write_json_lines(documents: DataFrame, folder: str) -> None:
@@ -18,28 +17,35 @@ def write_json_lines(documents: DataFrame, folder: str) -> None:
     )
 
 
-def require_envelope(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Fail on a line that is valid JSON but does not say when and for what it was fetched."""
-    present = " AND ".join(f"{name} IS NOT NULL" for name in feed.envelope)
-    message = f"a line of {feed.name} lacks one of {', '.join(feed.envelope)}"
-    return documents.where(F.assert_true(F.expr(present), message).isNull())
+def read_json_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
+    """A feed's documents; see :func:`parse_lines`."""
+    return parse_lines(spark.read.text(folder), feed)
 
 
-def read_json_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """A feed's documents. Undeclared fields are ignored and a malformed line fails the read."""
-    lines = spark.read.schema(feed.schema).options(**STRICT_JSON).json(folder)
-    return require_envelope(lines, feed)
+def parse_lines(text_files: DataFrame, feed: Feed) -> DataFrame:
+    """The documents in the lines of text files, at rest or streaming.
+
+    Undeclared fields and blank lines are ignored. Any other line that is not exactly one document
+    fails the read with its file and text, whichever columns are used. Spark's JSON reader would
+    skip what follows a line's first document, and would check only the columns that are used.
+    """
+    fault = f"concat('malformed line of {feed.name} in ', file, ': ', left(line, {_QUOTED_CHARS}))"
+    # As a generator, the check can be neither pruned away nor repeated for every field.
+    checked = f"inline(if({_malformed(feed)}, raise_error({fault}), array(document)))"
+    return _with_documents(text_files, feed).selectExpr(checked)
 
 
 def malformed_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """The ``file`` and text of every ``line`` that is not exactly one document of the feed.
+    """The ``file`` and text of every ``line`` that would fail a read."""
+    found = f"inline(if({_malformed(feed)}, array(struct(file, line)), NULL))"
+    return _with_documents(spark.read.text(folder), feed).selectExpr(found)
 
-    Those are the lines that fail a read, and also those with more text after a whole document,
-    which Spark's reader skips without a word.
-    """
-    lines = spark.read.text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
+
+def _with_documents(text_files: DataFrame, feed: Feed) -> DataFrame:
+    lines = text_files.selectExpr("_metadata.file_path AS file", "value AS line")
     filled = lines.where(F.col("line").rlike(r"\S"))
-    parsed = with_parsed_object(filled, "line", StructType.fromDDL(feed.schema), "document")
-    # As a generator, the test stays above the parse; a filter would repeat it for every field.
-    lacking = " OR ".join(f"document.{name} IS NULL" for name in feed.envelope)
-    return parsed.selectExpr(f"inline(if({lacking}, array(struct(file, line)), NULL))")
+    return with_parsed_object(filled, "line", StructType.fromDDL(feed.schema), "document")
+
+
+def _malformed(feed: Feed) -> str:
+    return " OR ".join(f"document.{name} IS NULL" for name in feed.envelope)

@@ -50,7 +50,9 @@ def test_json_must_be_one_whole_object_of_the_declared_shape(spark):
         '{"day": 20251001}': (None, "20251001", None),
         '{"lines": [{"toi": 960}, null]}': (None, None, [("960", None), None]),
         '{"day": "true", "lines": [{"toi": "{x}", "sog": null}]}': (None, "true", [("{x}", None)]),
-        '{"day": "[", "lines": [{"toi": 17.50}]}': (None, "[", [("17.5", None)]),
+        '{"day": "[", "lines": [{"toi": 17.50}]}': (None, "[", [("17.50", None)]),
+        '{"day" : 2025.10 , "lines": [{"toi": -1E3}]}': (None, "2025.10", [("-1E3", None)]),
+        r'{"day": "\"day\": 1.50,", "_seal": "x", "_broken": 1}': (None, '"day": 1.50,', None),
     }
     malformed = [
         *[None, "", " ", "null", "5", '"text"', '""', "[]", '[{"id": 1}]', "<html>Busy</html>"],
@@ -59,6 +61,7 @@ def test_json_must_be_one_whole_object_of_the_declared_shape(spark):
         *['{"id": "1"}', '{"id": ""}', '{"id": 1.5}', '{"id": true}', '{"lines": {}}'],
         *['{"lines": [{"sog": "two"}]}', '{"lines": [{"sog": 3000000000}]}', '{"lines": [5]}'],
         *['{"day": {}}', '{"day": [1]}', '{"day": false}', '{"lines": [{"toi": {"m": 1}}]}'],
+        *['{"day": {"a": 1, "a": 2}}', '{"day": 01.5}', '{"day": 1.}'],
     ]
     expected = accepted | dict.fromkeys(malformed)
     parsed = with_parsed_object(texts(spark, expected), "text", schema, "parsed")
