@@ -13,15 +13,24 @@ from rinkstats.commands import JOBS, REPORTS, STREAMS, Context, UsageError
 from rinkstats.functions.labels import Labels
 from rinkstats.plans.checkpoints import MissingCheckpointError
 from rinkstats.plans.imports import ConstraintError, import_table
+from rinkstats.plans.pruning import prune_feeds
 from rinkstats.reports.players import player_by_id
 from rinkstats.session import build_session
 from rinkstats.sources.csv_export import export_csv
 from rinkstats.sources.feeds import FILE_FORMATS, read_table
+from rinkstats.sources.folders import ForeignFolderError
 from rinkstats.sources.table_schemas import ALL_TABLES, CORE_TABLES
 from rinkstats.sources.warehouse import SchemaMismatchError
 from rinkstats.streaming.pace import Pace
 
 _IMPORTABLE = {spec.name: spec for spec in CORE_TABLES}
+_MISTAKES = (
+    UsageError,
+    ConstraintError,
+    ForeignFolderError,
+    MissingCheckpointError,
+    SchemaMismatchError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -41,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         args.run(context, args)
-    except (UsageError, ConstraintError, MissingCheckpointError, SchemaMismatchError) as error:
+    except _MISTAKES as error:
         print(f"rinkstats: {error}", file=sys.stderr)
         return 2
     return 0
@@ -77,17 +86,18 @@ def _import_table(context: Context, args: argparse.Namespace) -> None:
     import_table(context.warehouse, spec, read_table(context.spark, spec, args.path))
 
 
-def _compact(context: Context, _: argparse.Namespace) -> None:
-    for spec in ALL_TABLES:
-        table = context.warehouse.table(spec)
-        table.compact()
-        for path in table.superseded():
-            print(path)
+def _list_superseded(context: Context, _: argparse.Namespace) -> None:
+    for path in context.warehouse.superseded():
+        print(path)
+
+
+def _prune_feeds(context: Context, args: argparse.Namespace) -> None:
+    prune_feeds(context.feeds, args.live, args.archive)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.csv:
-        print(export_csv(rows, args.csv))
+        export_csv(rows, args.csv)
     elif args.parquet:
         rows.write.parquet(args.parquet)
     else:
@@ -156,5 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("table", choices=_IMPORTABLE)
     importer.add_argument("path")
 
-    add("compact", "merge each table's folders and list the paths that may be expired", _compact)
+    pruner = add("prune-feeds", "split the feeds into live and superseded documents", _prune_feeds)
+    pruner.add_argument("live", help="folder for the feeds that the loads should read")
+    pruner.add_argument("archive", help="folder for the superseded documents")
+
+    add("superseded", "list the warehouse's paths that may be expired", _list_superseded)
     return parser

@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkstats.functions.labels import Labels
-from rinkstats.models import forecasts, networks, ratings, styles
-from rinkstats.plans import dimensions, responses, results, season, totals
+from rinkstats.models import forecasts, networks, ratings, season_odds, styles
+from rinkstats.plans import dimensions, purges, responses, results, season, totals
 from rinkstats.plans import games as game_loads
 from rinkstats.plans.checkpoints import read_checkpoint
 from rinkstats.quality import constraints, documents, fetching, reconciliation
@@ -22,6 +22,7 @@ from rinkstats.reports import (
     loads,
     players,
     scoring,
+    team_play,
     teams,
 )
 from rinkstats.sources.feed_schemas import (
@@ -154,6 +155,16 @@ JOBS: dict[str, tuple[str, Callable[[Context], DataFrame | None]]] = {
         "parse raw box-score responses and quarantine broken ones",
         lambda c: responses.ingest_boxscore_json(c.feeds, c.warehouse),
     ),
+    "load-raw": (
+        "load the games whose box scores landed as raw responses",
+        lambda c: responses.load_raw_boxscores(c.feeds, c.warehouse),
+    ),
+    "purge": (
+        "delete the stored goals, assists and lines that corrections withdrew",
+        lambda c: purges.purge_withdrawn_rows(c.feeds, c.warehouse).selectExpr(
+            "concat('deleted from ', table_name) AS status"
+        ),
+    ),
 }
 
 STREAMS = {
@@ -212,6 +223,9 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     **{report.__name__: _on_tables(report) for report in TABLE_REPORTS},
     "home_win_model": lambda c: forecasts.home_win_model(c.tables, _given(c.since, "--since")),
     "points_projection": lambda c: forecasts.points_projection(c.tables, c.since or c.today),
+    "division_odds": lambda c: season_odds.division_odds(c.feed_tables, c.since or c.today),
+    "team_special_teams": lambda c: team_play.team_special_teams(c.feed_tables),
+    "shot_attempt_share": lambda c: team_play.shot_attempt_share(c.feed_tables),
     "teammate_distance": lambda c: networks.teammate_distance(c.tables, c.origin),
     "faceoff_matchups": _faceoff_matchups,
     "faceoff_strength": lambda c: ratings.faceoff_strength(_faceoff_matchups(c)),
@@ -224,10 +238,10 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "refresh_backlog": lambda c: loads.refresh_backlog(
         c.feeds.read(SCHEDULE_FEED), c.checkpoint, c.today
     ),
-    "fetch_backlog": lambda c: fetching.fetch_backlog(c.feeds, c.today),
+    "fetch_backlog": lambda c: fetching.fetch_backlog(c.feeds, c.season, c.today),
     "redundant_fetches": lambda c: fetching.redundant_fetches(c.feeds),
     "quarantined_games": lambda c: game_loads.quarantined_games(c.warehouse),
-    "check_constraints": lambda c: constraints.check_constraints(constraints.by_spec(c.tables)),
+    "check_constraints": lambda c: constraints.check_constraints(documents.offered_rows(c.feeds)),
     "check_foreign_keys": lambda c: constraints.check_foreign_keys(constraints.by_spec(c.tables)),
     "check_required_fields": lambda c: documents.check_required_fields(c.feeds),
     "check_duplicate_keys": lambda c: documents.check_duplicate_keys(c.feeds, c.season),

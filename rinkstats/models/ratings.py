@@ -22,8 +22,13 @@ _TEAM_LINK = {"team_abbrev": "node", "opponent": "neighbour"}
 
 def team_elo(tables: Tables) -> DataFrame:
     """Elo ratings from the decided games, moved once a week by each team's mean surprise."""
+    return elo_ratings(game_scores(tables))
+
+
+def elo_ratings(scores: DataFrame) -> DataFrame:
+    """:func:`team_elo` from any selection of the game scores."""
     meetings = (
-        team_games(game_scores(tables))
+        team_games(scores)
         .where("won OR lost")
         .withColumnsRenamed(_TEAM_LINK)
         .groupBy("node", "neighbour", F.trunc("game_date", "week").alias("week"))

@@ -1,12 +1,11 @@
 """Last-write-wins reductions and merges."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import broadcast_if_small
+from rinkstats.operators.joins import never_broadcast
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,16 +21,12 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     )
 
 
-def upsert_replace(
-    current: DataFrame, incoming: DataFrame, key: Sequence[str], most_rows: float = math.inf
-) -> DataFrame:
+def upsert_replace(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys and replace the whole row of known ones.
 
-    ``incoming`` has one row per key. Columns that it lacks become null in its rows. If it is known
-    to have at most ``most_rows``, and those are few, ``current`` is not shuffled.
+    ``incoming`` has one row per key. Columns that it lacks become null in its rows.
     """
-    replaced = broadcast_if_small(incoming.select(*key), most_rows)
-    kept = current.join(replaced, list(key), "left_anti")
+    kept = current.join(never_broadcast(incoming.select(*key)), list(key), "left_anti")
     return kept.unionByName(incoming, allowMissingColumns=True).select(*current.columns)
 
 

@@ -13,7 +13,7 @@ from rinkstats.transforms import players, teams
 def load_teams(feeds: Feeds, warehouse: Warehouse) -> None:
     """Insert new teams and update known ones. Incomplete documents go to quarantine."""
     team_feed = feeds.read(TEAM_FEED)
-    warehouse.upsert_all(
+    warehouse.commit(
         {TEAMS: teams.team_rows(team_feed), REJECTED_DOCUMENTS: teams.rejected_teams(team_feed)}
     )
 
@@ -21,7 +21,7 @@ def load_teams(feeds: Feeds, warehouse: Warehouse) -> None:
 def load_players(feeds: Feeds, warehouse: Warehouse, season: str) -> None:
     """Insert or replace everyone on a listed team's roster. Incomplete entries go to quarantine."""
     rosters = players.current_rosters(feeds.read(ROSTER_FEED), feeds.read(TEAM_FEED), season)
-    warehouse.upsert_all(
+    warehouse.commit(
         {
             PLAYERS: players.roster_players(rosters),
             REJECTED_DOCUMENTS: players.rejected_roster_entries(rosters),
@@ -31,7 +31,11 @@ def load_players(feeds: Feeds, warehouse: Warehouse, season: str) -> None:
 
 def sync_players(feeds: Feeds, warehouse: Warehouse, lineups: DataFrame) -> None:
     """Insert or overwrite everyone in ``lineups`` from their latest biography, if they have one."""
+    warehouse.upsert(PLAYERS, lineup_profiles(feeds, lineups))
+
+
+def lineup_profiles(feeds: Feeds, lineups: DataFrame) -> DataFrame:
+    """The players table's rows of those in ``lineups`` who have a valid biography."""
     dressed = IdSet.of(lineups.select("player_id"))
-    if dressed.size:
-        profiles = players.profile_players(dressed.prefilter(feeds.read(PROFILE_FEED), "player_id"))
-        warehouse.upsert(PLAYERS, dressed.finish(profiles))
+    profiles = players.profile_players(dressed.prefilter(feeds.read(PROFILE_FEED), "player_id"))
+    return dressed.finish(profiles)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rinkstats.functions.labels import DEFAULT_LABELS, Labels
 from rinkstats.operators.joins import IdSet
-from rinkstats.plans.checkpoints import read_checkpoint, write_checkpoint
-from rinkstats.plans.dimensions import sync_players
-from rinkstats.session import materialize, run_together
+from rinkstats.plans.checkpoints import MissingCheckpointError, read_checkpoint, write_checkpoint
+from rinkstats.plans.dimensions import lineup_profiles
+from rinkstats.session import materialize, no_rows
 from rinkstats.sources.feed_schemas import (
     BOXSCORE_FEED,
     GAME_FEEDS,
@@ -31,6 +31,7 @@ from rinkstats.sources.table_schemas import (
     GOALS,
     LAST_UPDATE,
     LOADED_GAMES,
+    PLAYERS,
     REJECTED_GAMES,
     SKATER_GAME_STATS,
     TableSpec,
@@ -39,9 +40,9 @@ from rinkstats.sources.warehouse import Warehouse
 from rinkstats.transforms import boxscores, plays, scoring
 from rinkstats.transforms.bundles import (
     SEQUENCES,
-    before_yesterday,
     current_sequences,
     game_bundles,
+    is_before_yesterday,
 )
 from rinkstats.transforms.schedule import pending_games
 
@@ -51,10 +52,13 @@ _log = logging.getLogger(__name__)
 def backfill_season(feeds: Feeds, warehouse: Warehouse, season: str, today: date) -> DataFrame:
     """Load the season's listed games from before yesterday, then set the checkpoint.
 
-    The checkpoint is the last day covered, so the next refresh begins with yesterday's games.
+    The checkpoint is the last day covered, so the next refresh begins with yesterday's games. One
+    that exists already is not moved over a day on which any other game is scheduled.
     """
-    outcomes = load_games(feeds, warehouse, _season_games(feeds, season), today)
-    write_checkpoint(warehouse, today - timedelta(days=2))
+    listed = _season_games(feeds, season)
+    current = current_sequences(*map(feeds.read, GAME_FEEDS), listed)
+    outcomes = _load_documents(feeds, warehouse, current.where(is_before_yesterday(today)))
+    write_checkpoint(warehouse, _last_day_covered(feeds, warehouse, listed, today))
     return outcomes
 
 
@@ -79,23 +83,14 @@ def reload_changed_games(feeds: Feeds, warehouse: Warehouse, season: str, today:
     loaded = warehouse.read(LOADED_GAMES)
     current = current_sequences(*map(feeds.read, GAME_FEEDS), _season_games(feeds, season))
     changed = current.join(loaded, ["game_id", *SEQUENCES], "left_anti")
-    outcomes = _load_documents(feeds, warehouse, changed, today)
+    outcomes = _load_documents(feeds, warehouse, changed.where(is_before_yesterday(today)))
     known = loaded.selectExpr("game_id", "'corrected' AS change")
     return outcomes.join(known, "game_id", "left").fillna("recovered", "change")
 
 
 def quarantined_games(warehouse: Warehouse) -> DataFrame:
-    """The rejected games that have not been loaded since from the same or later documents."""
-    caught_up = [f"coalesce(rejected.{seq} <= loaded.{seq}, true)" for seq in SEQUENCES]
-    return (
-        warehouse.read(REJECTED_GAMES)
-        .alias("rejected")
-        .join(
-            warehouse.read(LOADED_GAMES).alias("loaded"),
-            F.expr(" AND ".join(["rejected.game_id = loaded.game_id", *caught_up])),
-            "left_anti",
-        )
-    )
+    """The games that were rejected and have not been loaded since."""
+    return warehouse.read(REJECTED_GAMES)
 
 
 def retry_quarantined_games(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
@@ -104,14 +99,24 @@ def retry_quarantined_games(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
 
 
 def load_games(
-    feeds: Feeds, warehouse: Warehouse, games: DataFrame, today: date | None = None
+    feeds: Feeds, warehouse: Warehouse, games: DataFrame, boxscore_feed: DataFrame | None = None
 ) -> DataFrame:
     """Load each ``game_id`` of ``games`` whose documents are complete; quarantine the others whole.
 
-    Given ``today``, games dated yesterday or later are skipped, as they may not be final yet.
+    Only these games' documents are shuffled, and without any game no feed is read. The box scores
+    can be taken from a ``boxscore_feed`` other than the landed one.
     """
-    sequences = current_sequences(*map(feeds.read, GAME_FEEDS), games)
-    return _load_documents(feeds, warehouse, sequences, today)
+    wanted = IdSet.of(games.select("game_id"))
+    if not wanted.size:
+        return no_rows(feeds.spark, REJECTED_GAMES.ddl)
+    boxscore_feed = feeds.read(BOXSCORE_FEED) if boxscore_feed is None else boxscore_feed
+    sequences = current_sequences(
+        wanted.prefilter(boxscore_feed, "id"),
+        wanted.prefilter(feeds.read(PLAY_FEED), "game_id"),
+        wanted.prefilter(feeds.read(STORY_FEED), "game_id"),
+        wanted.ids,
+    )
+    return _load_documents(feeds, warehouse, sequences, boxscore_feed)
 
 
 def upsert_game_tables(
@@ -131,45 +136,44 @@ def upsert_game_tables(
         scoring.current_stories(story_feed),
         labels,
     )
-    warehouse.upsert_all(rows)
+    warehouse.commit(rows)
 
 
 def _load_documents(
-    feeds: Feeds, warehouse: Warehouse, sequences: DataFrame, today: date | None
+    feeds: Feeds, warehouse: Warehouse, sequences: DataFrame, boxscore_feed: DataFrame | None = None
 ) -> DataFrame:
-    """Load games from the documents that ``sequences`` names.
+    """Load games from the documents that ``sequences`` names, in one commit.
 
-    Finding those took two narrow columns of each feed. The documents themselves are now asked for
+    Finding those took a few narrow columns of each feed. The documents themselves are now asked for
     by ``ingest_seq``: feeds lie roughly in that order, so a day's load skips the season's files.
     """
-    sequences = materialize(sequences)
+    boxscore_feed = feeds.read(BOXSCORE_FEED) if boxscore_feed is None else boxscore_feed
+    sequences = materialize(sequences.select("game_id", *SEQUENCES))
     box_seqs, play_seqs, story_seqs = IdSet.per_column(sequences.select(*SEQUENCES))
     _log.info("Checking %d box scores and %d stories", box_seqs.size, story_seqs.size)
-    bundles = game_bundles(
-        box_seqs.prefilter(feeds.read(BOXSCORE_FEED), "ingest_seq"),
-        sequences.selectExpr("game_id", "play_seq AS ingest_seq"),
-        story_seqs.prefilter(feeds.read(STORY_FEED), "ingest_seq"),
-        sequences,
-    )
-    if today is not None:
-        bundles = before_yesterday(bundles, today)
     # Validation is finished, and fixed, before the first write.
-    bundles = materialize(bundles)
+    bundles = materialize(
+        game_bundles(
+            box_seqs.prefilter(boxscore_feed, "ingest_seq"),
+            sequences.selectExpr("game_id", "play_seq AS ingest_seq"),
+            story_seqs.prefilter(feeds.read(STORY_FEED), "ingest_seq"),
+            sequences,
+        )
+    )
     outcomes = bundles.select(*REJECTED_GAMES.columns)
-    if box_seqs.size == 0 and outcomes.isEmpty():
-        return outcomes
 
     complete = bundles.where("status = 'complete'")
     accepted = play_seqs.narrowed_to(complete.select("play_seq"))
     play_lists = plays.current_play_lists(accepted.prefilter(feeds.read(PLAY_FEED), "ingest_seq"))
-    rows = _table_rows(complete, play_lists, complete, feeds.labels)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.upsert_all, rows),
-        partial(sync_players, feeds, warehouse, boxscores.lineups(complete)),
-        partial(warehouse.upsert, REJECTED_GAMES, outcomes.where("status != 'complete'")),
+    warehouse.commit(
+        {
+            **_table_rows(complete, play_lists, complete, feeds.labels),
+            PLAYERS: partial(lineup_profiles, feeds, boxscores.lineups(complete)),
+            LOADED_GAMES: complete,
+            REJECTED_GAMES: outcomes.where("status != 'complete'"),
+        },
+        deletes={REJECTED_GAMES: complete},
     )
-    warehouse.upsert(LOADED_GAMES, complete)
     return outcomes
 
 
@@ -190,3 +194,14 @@ def _table_rows(
 
 def _season_games(feeds: Feeds, season: str) -> DataFrame:
     return feeds.manifest().where(F.col("season") == season)
+
+
+def _last_day_covered(feeds: Feeds, warehouse: Warehouse, listed: DataFrame, today: date) -> date:
+    yesterday = today - timedelta(days=1)
+    try:
+        checkpoint = read_checkpoint(warehouse.read(LAST_UPDATE))
+    except MissingCheckpointError:
+        return yesterday - timedelta(days=1)
+    pending = pending_games(feeds.read(SCHEDULE_FEED), checkpoint, yesterday)
+    (first_gap,) = pending.join(listed, "game_id", "left_anti").agg(F.min("sched_date")).first()
+    return (first_gap or yesterday) - timedelta(days=1)

@@ -13,11 +13,14 @@ class ConstraintError(ValueError):
 
 def import_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
     """Check ``rows`` and upsert them. Nothing would say which row of a repeated key is right."""
-    audit = check_constraints({spec: rows}).first()
-    if audit.incomplete_rows or audit.duplicate_keys:
+    incomplete, repeated = (
+        check_constraints({spec: rows})
+        .selectExpr("coalesce(sum(incomplete_rows), 0)", "count_if(entries > 1)")
+        .first()
+    )
+    if incomplete or repeated:
         raise ConstraintError(
-            f"{spec.name}: {audit.incomplete_rows} rows lack a required value "
-            f"and {audit.duplicate_keys} keys are repeated"
+            f"{spec.name}: {incomplete} rows lack a required value and {repeated} keys are repeated"
         )
     warehouse.create_tables([spec])
     warehouse.upsert(spec, rows)

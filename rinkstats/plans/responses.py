@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkstats.functions.lists import entries
+from rinkstats.plans.games import load_games
 from rinkstats.session import materialize
 from rinkstats.sources.feed_schemas import RAW_BOXSCORE_FEED, SKATER_LISTS
 from rinkstats.sources.feeds import Feeds
@@ -19,7 +20,7 @@ def ingest_boxscore_json(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     its number of skater entries and their shots.
     """
     parsed = materialize(parse_boxscores(feeds.read(RAW_BOXSCORE_FEED)))
-    warehouse.upsert_all(
+    warehouse.commit(
         {
             PARSED_BOXSCORES: parsed.where("status = 'ok'"),
             REJECTED_RESPONSES: parsed.where("status != 'ok'"),
@@ -34,3 +35,16 @@ def ingest_boxscore_json(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
         "bigint(array_size(shots)) AS skater_entries",
         "aggregate(shots, 0L, (total, taken) -> total + coalesce(taken, 0)) AS shots",
     )
+
+
+def load_raw_boxscores(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Load every game that has a raw response, with its newest usable one as the box score.
+
+    A response is usable if it is ``ok`` and describes the game that was asked for. The others go to
+    quarantine and never hide an earlier one. The checkpoint stays where it is.
+    """
+    wrong_game = "if(status = 'ok' AND id != game_id, 'wrong game', status)"
+    parsed = parse_boxscores(feeds.read(RAW_BOXSCORE_FEED))
+    parsed = materialize(parsed.withColumn("status", F.expr(wrong_game)))
+    warehouse.upsert(REJECTED_RESPONSES, parsed.where("status != 'ok'"))
+    return load_games(feeds, warehouse, parsed, parsed.where("status = 'ok'").drop("game_id"))

@@ -1,9 +1,6 @@
 """Filling in the stored columns that no feed provides."""
 
-from functools import partial
-
 from rinkstats.reports.games import game_scores, goal_goalies
-from rinkstats.session import run_together
 from rinkstats.sources.table_schemas import GAMES, GOALS
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.tables import StoredTables
@@ -18,8 +15,4 @@ def fill_results(warehouse: Warehouse) -> None:
     scores, goalies = ["game_id", "home_score", "away_score"], ["goal_id", "goalie_id"]
     new_scores = game_scores(tables).select(scores).subtract(tables.games.select(scores))
     new_goalies = goal_goalies(tables).select(goalies).subtract(tables.goals.select(goalies))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.table(GAMES).update, new_scores),
-        partial(warehouse.table(GOALS).update, new_goalies),
-    )
+    warehouse.update({GAMES: new_scores, GOALS: new_goalies})

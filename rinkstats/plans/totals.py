@@ -1,9 +1,8 @@
 """Per-player totals that are kept up to date from new and corrected documents alone.
 
-A ledger records what each game's current document contributes and what it replaced. The totals
-take in each upsert of the ledger under that upsert's number, so after a stop between the two writes
-the next run applies exactly what is outstanding, and nothing twice. Both writes depend on what was
-read before them, so only one such job or stream may run on a warehouse at a time.
+A ledger records what each game's current document contributes, so that a correction can take it
+back. Ledger and totals change in one commit, so no document is ever applied twice or by half. That
+commit depends on what was read before it, so only one such job or stream may run at a time.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from rinkstats.operators.joins import join_unnested
 from rinkstats.operators.stack import stack
 from rinkstats.reports.scoring import scoring_credits
+from rinkstats.session import materialize
 from rinkstats.sources.table_schemas import GAME_SHARES, PLAYER_TOTALS
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.transforms.boxscores import current_boxscores
@@ -40,8 +40,8 @@ def apply_documents(
     offered = [_story_shares(stories)]
     if boxscores is not None:
         offered.append(_boxscore_shares(boxscores))
-    _record_shares(warehouse, stack(offered))
-    _apply_outstanding(warehouse)
+    newer = materialize(_newer_than_recorded(warehouse, stack(offered)))
+    warehouse.commit({GAME_SHARES: newer, PLAYER_TOTALS: _moved_totals(warehouse, newer)})
 
 
 def _boxscore_shares(boxscores: DataFrame) -> DataFrame:
@@ -68,26 +68,20 @@ def _story_shares(stories: DataFrame) -> DataFrame:
     )
 
 
-def _record_shares(warehouse: Warehouse, offered: DataFrame) -> None:
-    ledger = warehouse.table(GAME_SHARES)
-    recorded = ledger.read_for(offered.select("game_id")).selectExpr(
+def _newer_than_recorded(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
+    recorded = warehouse.read_for(GAME_SHARES, offered.select("game_id")).selectExpr(
         "source", "game_id", "ingest_seq AS recorded_seq", "shares AS replaced"
     )
     compared = join_unnested(offered, recorded, GAME_SHARES.key)
-    ledger.upsert(compared.where("recorded_seq IS NULL OR ingest_seq > recorded_seq"))
+    return compared.where("recorded_seq IS NULL OR ingest_seq > recorded_seq")
 
 
-def _apply_outstanding(warehouse: Warehouse) -> None:
-    ledger, totals = warehouse.table(GAME_SHARES), warehouse.table(PLAYER_TOTALS)
-    changes = (
-        ledger.upserted_after(totals.last_upsert())
-        .selectExpr("stack(2, 1, shares, -1, replaced) AS (sign, signed)")
-        .selectExpr("sign", "inline(signed)")
-    )
-    stored = totals.read_for(changes.select("player_id")).withColumn("sign", F.lit(1))
-    updated = (
-        stack([stored, changes])
+def _moved_totals(warehouse: Warehouse, newer: DataFrame) -> DataFrame:
+    changes = newer.selectExpr("explode(map(1, shares, -1, replaced)) AS (sign, signed)")
+    changes = changes.selectExpr("sign", "inline(signed)")
+    stored = warehouse.read_for(PLAYER_TOTALS, changes.select("player_id"))
+    return (
+        stack([stored.withColumn("sign", F.lit(1)), changes])
         .groupBy("player_id")
         .agg(*[F.expr(f"sum(sign * {name}) AS {name}") for name in _TOTALS])
     )
-    totals.upsert(updated, number=ledger.last_upsert())

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import join_unnested
 from rinkstats.operators.stack import stack
 from rinkstats.sources.table_schemas import GAME_TABLES, PLAYERS, TEAMS, TableSpec
 from rinkstats.tables import Tables
@@ -32,19 +31,24 @@ def duplicate_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 
 
 def check_constraints(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """For each table, its rows, those that lack a key or required value, and its repeated keys."""
+    """Every key that is repeated or has a row without a key or required value.
+
+    ``row_key`` has ``|`` between the key's values and nothing for a null. Of its ``entries``,
+    ``incomplete_rows`` lack a value, and ``missing`` names the columns concerned.
+    """
 
     def audit(spec: TableSpec, rows: DataFrame) -> DataFrame:
         incomplete = " OR ".join(f"{name} IS NULL" for name in spec.never_null)
+        missing = ", ".join(f"if(any({n} IS NULL), '{n}', NULL)" for n in spec.never_null)
+        values = ", ".join(f"coalesce(string({name}), '')" for name in spec.key)
         by_key = rows.groupBy(*spec.key).agg(
-            F.expr("count(*) AS entries"), F.expr(f"count_if({incomplete}) AS incomplete")
-        )
-        return by_key.selectExpr(
-            f"'{spec.name}' AS table_name",
-            "coalesce(sum(entries), 0) AS row_count",
-            "coalesce(sum(incomplete), 0) AS incomplete_rows",
-            "count_if(entries > 1) AS duplicate_keys",
+            F.expr(f"'{spec.name}' AS table_name"),
+            F.expr(f"concat_ws('|', {values}) AS row_key"),
+            F.expr("count(*) AS entries"),
+            F.expr(f"count_if({incomplete}) AS incomplete_rows"),
+            F.expr(f"concat_ws(', ', {missing}) AS missing"),
         )
+        return by_key.where("entries > 1 OR incomplete_rows > 0").drop(*spec.key)
 
     return stack(audit(spec, rows) for spec, rows in tables.items())
 
@@ -52,44 +56,39 @@ def check_constraints(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """For each declared foreign key, the rows with a value and those whose value has no parent.
 
-    Each child table is read once for all its keys, and equal values are counted before the join,
-    so that a busy team or player is a single row in it.
+    Each table is read once, for its references and its own key together. One aggregation by value
+    takes the place of all joins, so a busy team or player is a single row from each task.
     """
-    children = {spec: rows for spec, rows in tables.items() if spec.foreign_keys}
-    declared = [(spec, *key) for spec in children for key in spec.foreign_keys]
-    parents = dict.fromkeys(parent for _, _, parent in declared)
-
-    used = stack(_used_values(spec, rows) for spec, rows in children.items())
-    keys = stack(
-        tables[parent].selectExpr(
-            f"'{parent.name}' AS parent", f"string({parent.key[0]}) AS value", "true AS found"
-        )
-        for parent in parents
-    )
-    # A zero for every key makes sure that one without any values is reported too.
-    names = ", ".join(f"('{spec.name}', '{column}', 0L, true)" for spec, column, _ in declared)
-    zeros = used.sparkSession.sql(f"VALUES {names} AS t(child_table, child_column, count, found)")
-    return (
-        stack([join_unnested(used, keys, ["parent", "value"]), zeros])
-        .groupBy("child_table", "child_column")
+    declared = [(spec, *key) for spec in tables for key in spec.foreign_keys]
+    parents = {parent for _, _, parent in declared}
+
+    def mentions(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        cells = [
+            f"{number}, '{parent.name}', string({column})"
+            for number, (child, column, parent) in enumerate(declared)
+            if child == spec
+        ]
+        cells += [f"int(NULL), '{spec.name}', string({spec.key[0]})"] * (spec in parents)
+        return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (link, parent, value)")
+
+    numbers = range(len(declared))
+    by_value = (
+        stack(mentions(spec, rows) for spec, rows in tables.items())
+        .where("value IS NOT NULL")
+        .groupBy("parent", "value")
         .agg(
-            F.expr("sum(count) AS checked_rows"),
-            F.expr("sum(if(found, 0, count)) AS orphan_rows"),
-            F.expr("count_if(found IS NULL) AS orphan_values"),
+            F.expr("every(link IS NOT NULL) AS orphan"),
+            *[F.expr(f"count_if(link = {number}) AS uses{number}") for number in numbers],
         )
     )
-
-
-def _used_values(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The ``count`` of each non-null ``value`` in each of a table's foreign keys."""
-    columns = [column for column, _ in spec.foreign_keys]
-    counted = rows.groupingSets([[column] for column in columns], *columns).count()
-    cells = [f"'{name}', '{parent.name}', string({name})" for name, parent in spec.foreign_keys]
-    return counted.selectExpr(
-        f"'{spec.name}' AS child_table",
-        f"stack({len(cells)}, {', '.join(cells)}) AS (child_column, parent, value)",
-        "count",
-    ).where("value IS NOT NULL")
+    totals = ", ".join(
+        f"""struct('{spec.name}' AS child_table, '{column}' AS child_column,
+            coalesce(sum(uses{number}), 0) AS checked_rows,
+            coalesce(sum(if(orphan, uses{number}, 0)), 0) AS orphan_rows,
+            count_if(orphan AND uses{number} > 0) AS orphan_values)"""
+        for number, (spec, column, _) in enumerate(declared)
+    )
+    return by_value.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

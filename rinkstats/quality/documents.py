@@ -1,5 +1,7 @@
 """Audits of the landed documents: what they lack, repeat, or spell in a way no load expects."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +76,42 @@ def current_documents(feeds: Feeds, feed: Feed) -> DataFrame:
     documents = feeds.read(feed).select(
         *feed.request_key, "ingest_seq", "fetched_at", _entry_count(feed)
     )
-    return latest(documents, feed.request_key, ["ingest_seq"])
+    return latest(documents.dropna(subset=feed.request_key), feed.request_key, ["ingest_seq"])
+
+
+def document_list(feeds: Feeds) -> DataFrame:
+    """The ``feed``, envelope and number of list entries of every delivered row."""
+    return stack(
+        feeds.read(feed).select(
+            F.lit(feed.name).alias("feed"), "ingest_seq", "fetched_at", _entry_count(feed)
+        )
+        for feed in DOCUMENT_FEEDS
+    )
+
+
+def offered_rows(feeds: Feeds) -> dict[table_schemas.TableSpec, DataFrame]:
+    """The key and required values of each row that the current documents offer to a table.
+
+    These are the rows before a load drops the incomplete ones and settles the repeated ones.
+    """
+
+    def current(feed: Feed, *columns: str) -> DataFrame:
+        return latest(feeds.read(feed), feed.request_key, ["ingest_seq"]).selectExpr(*columns)
+
+    tables = FeedTables(feeds)
+    lines = partial(tables.boxscores.selectExpr, "game_id")
+    goals = tables.stories.selectExpr("game_id", "inline(flatten(array_compact(periods.goals)))")
+    goals = goals.selectExpr("*", "concat(game_id, '_', eventId) AS goal_id", "playerId player_id")
+    names = ["firstName.default AS first_name", "lastName.default AS last_name"]
+    return {
+        table_schemas.TEAMS: current(TEAM_FEED, "abbr AS team_abbrev", "name AS team_name"),
+        table_schemas.PLAYERS: current(PROFILE_FEED, "player_id", *names),
+        table_schemas.GAMES: tables.boxscores,
+        table_schemas.GOALS: goals,
+        table_schemas.ASSISTS: goals.selectExpr("goal_id", "explode(assists.playerId) player_id"),
+        table_schemas.SKATER_GAME_STATS: lines("explode(skater_ids) AS player_id"),
+        table_schemas.GOALIE_GAME_STATS: lines("explode(goalie_ids) AS player_id"),
+    }
 
 
 def check_required_fields(feeds: Feeds) -> DataFrame:

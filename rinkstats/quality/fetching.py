@@ -21,7 +21,7 @@ from rinkstats.sources.feed_schemas import (
 from rinkstats.sources.feeds import Feeds
 from rinkstats.tables import FeedTables
 from rinkstats.transforms import required
-from rinkstats.transforms.bundles import game_bundles
+from rinkstats.transforms.bundles import game_bundles, is_before_yesterday
 from rinkstats.transforms.schedule import scheduled_games
 
 _GAME_NEEDS = f"""
@@ -32,15 +32,23 @@ _GAME_NEEDS = f"""
     ) AS (feed, fetched, usable)"""
 
 
-def fetch_backlog(feeds: Feeds, today: date) -> DataFrame:
+def fetch_backlog(feeds: Feeds, season: str, today: date) -> DataFrame:
     """The fetches that the loads are waiting for: a ``feed``, a ``request_key`` and a ``reason``.
 
-    Those are the documents of games scheduled before today and the biographies of everyone in a
-    lineup, where they are ``missing`` or, as fetched so far, ``unusable``.
+    Those are the documents of the games that are scheduled before today or that a backfill of the
+    season would take, and the biographies of everyone in a lineup, where they are ``missing`` or,
+    as fetched so far, ``unusable``.
     """
     played = scheduled_games(feeds.read(SCHEDULE_FEED).where(F.col("sched_date") < today)).dropna()
-    games = game_bundles(*map(feeds.read, GAME_FEEDS), played).selectExpr(
-        "game_id AS request_key", _GAME_NEEDS
+    wanted = (
+        stack([played, feeds.manifest().where(F.col("season") == season)])
+        .groupBy("game_id")
+        .agg(F.expr("count(sched_date) > 0 AS scheduled"))
+    )
+    games = (
+        join_unnested(wanted, game_bundles(*map(feeds.read, GAME_FEEDS)), ["game_id"])
+        .where(F.col("scheduled") | is_before_yesterday(today))
+        .selectExpr("game_id AS request_key", _GAME_NEEDS)
     )
 
     dressed = FeedTables(feeds).lineups.select("player_id").distinct()

@@ -57,10 +57,10 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str, season: str = SEASO
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that break a key or a required column, in each of the eight tables."""
+    """The keys whose offered rows are repeated or lack a required value, in the eight tables."""
     checkpoints = {LAST_UPDATE: starting_table(spark, data_dir, LAST_UPDATE)}
-    tables = constraints.by_spec(feed_tables(spark, data_dir))
-    return constraints.check_constraints(tables | checkpoints)
+    offered = documents.offered_rows(Feeds(spark, data_dir))
+    return constraints.check_constraints(offered | checkpoints)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,11 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.schedule_coverage(Feeds(spark, data_dir))
 
 
-def fetch_backlog(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The documents that still have to be fetched before every played game can be loaded."""
-    return fetching.fetch_backlog(Feeds(spark, data_dir), today)
+def fetch_backlog(
+    spark: SparkSession, data_dir: str, season: str = SEASON, today: date = TODAY
+) -> DataFrame:
+    """The documents that still have to be fetched before every due game can be loaded."""
+    return fetching.fetch_backlog(Feeds(spark, data_dir), season, today)
 
 
 def redundant_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def project_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_before_cutoff(spark: SparkSession, data_dir: str, today: date = MID_SEASON) -> DataFrame:
     """The finished games that are old enough for a backfill."""
-    return bundles.before_yesterday(feed_tables(spark, data_dir).games, today)
+    return feed_tables(spark, data_dir).games.where(bundles.is_before_yesterday(today))
 
 
 def skater_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,5 +30,5 @@ def feed_tables(spark: SparkSession, data_dir: str) -> FeedTables:
 def new_warehouse(spark: SparkSession, data_dir: str, *copied: TableSpec) -> Warehouse:
     """A warehouse that is empty but for copies of the given starting tables."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.upsert_all({spec: starting_table(spark, data_dir, spec) for spec in copied})
+    warehouse.commit({spec: starting_table(spark, data_dir, spec) for spec in copied})
     return warehouse

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkstats.plans import checkpoints, dimensions, games, responses, results
+from rinkstats.operators.stack import stack
+from rinkstats.plans import checkpoints, dimensions, games, pruning, responses, results
 from rinkstats.plans import season as seasons
 from rinkstats.quality.constraints import by_spec, column_profile
+from rinkstats.quality.documents import document_list
 from rinkstats.queries.inputs import (
     MID_SEASON,
     SEASON,
@@ -16,7 +18,7 @@ from rinkstats.queries.inputs import (
     new_warehouse,
     starting_table,
 )
-from rinkstats.reports.loads import game_contents, refresh_backlog
+from rinkstats.reports.loads import game_contents, load_outcomes, refresh_backlog
 from rinkstats.reports.players import player_summary, summary_by_player_id
 from rinkstats.session import work_folder
 from rinkstats.sources.csv_export import export_csv, read_csv_export
@@ -121,7 +123,7 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
     warehouse.create_tables()
     last_update = {LAST_UPDATE: starting_table(spark, data_dir, LAST_UPDATE)}
-    warehouse.upsert_all(by_spec(feed_tables(spark, data_dir)) | last_update)
+    warehouse.commit(by_spec(feed_tables(spark, data_dir)) | last_update)
     warehouse.register_views()
     return column_profile({spec.name: spark.table(spec.name) for spec in CORE_TABLES})
 
@@ -131,6 +133,28 @@ def ingest_boxscore_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.ingest_boxscore_json(Feeds(spark, data_dir), new_warehouse(spark, data_dir))
 
 
+def load_raw_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load from the raw responses stores of each game, with its skaters' total ice time."""
+    warehouse = new_warehouse(spark, data_dir, PLAYERS)
+    outcomes = responses.load_raw_boxscores(Feeds(spark, data_dir), warehouse)
+    stored = StoredTables(warehouse)
+    ice_time = stored.skater_game_stats.groupBy("game_id").agg(F.sum("toi").alias("toi"))
+    reported = load_outcomes(outcomes.select("game_id", "box_seq", "status"), stored)
+    return reported.join(ice_time, "game_id", "left").fillna(0, ["toi"])
+
+
+def prune_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document of the feeds, with the ``place`` in which pruning has put it."""
+    places = {place: work_folder(spark, place) for place in ("live", "archive")}
+    pruning.prune_feeds(Feeds(spark, data_dir), *places.values())
+    return stack(
+        document_list(Feeds(spark, folder)).selectExpr(
+            "feed", "ingest_seq", f"'{place}' AS place", "fetched_at", "bigint(entries) AS entries"
+        )
+        for place, folder in places.items()
+    )
+
+
 def export_summary_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The skater summary, exported as CSV to ``folder`` and read back."""
     folder = folder or work_folder(spark, "summary")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinkstats.models import forecasts, networks, ratings, styles
+from rinkstats.models import forecasts, networks, ratings, season_odds, styles
 from rinkstats.queries.inputs import MID_SEASON, feed_tables
 from rinkstats.queries.reports import faceoff_matchups
 
@@ -67,3 +67,8 @@ def home_win_model(spark: SparkSession, data_dir: str, split: date = MID_SEASON)
 def points_projection(spark: SparkSession, data_dir: str, split: date = MID_SEASON) -> DataFrame:
     """Each skater's projected points per game from ``split`` on."""
     return forecasts.points_projection(feed_tables(spark, data_dir), split)
+
+
+def division_odds(spark: SparkSession, data_dir: str, day: date = MID_SEASON) -> DataFrame:
+    """Each team's expected final points and chance of its division's title, as of ``day``."""
+    return season_odds.division_odds(feed_tables(spark, data_dir), day)

@@ -11,6 +11,7 @@ from rinkstats.reports import (
     history,
     players,
     scoring,
+    team_play,
     teams,
 )
 from rinkstats.sources.feed_schemas import PROFILE_FEED, ROSTER_FEED
@@ -116,6 +117,16 @@ def rest_day_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.rest_day_splits(feed_tables(spark, data_dir))
 
 
+def team_special_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's power-play and penalty-kill rates."""
+    return team_play.team_special_teams(feed_tables(spark, data_dir))
+
+
+def shot_attempt_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's share of the shot attempts while leading, tied and trailing."""
+    return team_play.shot_attempt_share(feed_tables(spark, data_dir))
+
+
 def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each player's team, position and sweater."""
     return history.player_history(Feeds(spark, data_dir).read(PROFILE_FEED))

@@ -1,9 +1,12 @@
-WITH played AS (
-    SELECT DISTINCT game_id, box_seq, play_seq, story_seq, game_date
-    FROM scheduled_games
-    LEFT JOIN game_bundles USING (game_id)
-    LEFT JOIN current_boxscores USING (game_id)
-    WHERE game_id IS NOT NULL AND sched_date < DATE '2026-04-01')
+WITH due AS (
+    SELECT game_id FROM scheduled_games
+    WHERE game_id IS NOT NULL AND sched_date < DATE '2026-04-01'
+    UNION
+    SELECT game_id FROM game_manifest LEFT JOIN current_boxscores USING (game_id)
+    WHERE season = '20252026' AND (game_date IS NULL OR game_date < DATE '2026-03-31')),
+played AS (
+    SELECT game_id, box_seq, play_seq, story_seq, game_date
+    FROM due LEFT JOIN game_bundles USING (game_id) LEFT JOIN current_boxscores USING (game_id))
 SELECT 'boxscore_feed' AS feed, game_id AS request_key,
        if(box_seq IS NULL, 'missing', 'unusable') AS reason
 FROM played

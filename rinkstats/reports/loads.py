@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkstats.operators.joins import lookup
 from rinkstats.operators.stack import stack
+from rinkstats.sources.table_schemas import ASSISTS
 from rinkstats.tables import Tables
 from rinkstats.transforms.schedule import pending_games
 
@@ -32,10 +33,7 @@ def game_contents(tables: Tables, with_known_players: bool = False) -> DataFrame
         tables.skater_game_stats.selectExpr("game_id", "1 AS skaters", "shots", "hits"),
         tables.goalie_game_stats.selectExpr("game_id", "1 AS goalies"),
         tables.goals.selectExpr("game_id", "1 AS goals"),
-        # A goal id begins with its game's id, which saves a join.
-        tables.assists.selectExpr(
-            "bigint(substring_index(goal_id, '_', 1)) AS game_id", "1 AS assists"
-        ),
+        tables.assists.selectExpr(f"{ASSISTS.game} AS game_id", "1 AS assists"),
     ]
     counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
     if with_known_players:
@@ -43,3 +41,10 @@ def game_contents(tables: Tables, with_known_players: bool = False) -> DataFrame
         parts.append(lookup(lineups, tables.players.select("player_id"), ["player_id"], "inner"))
         counts.append(F.expr("bigint(size(collect_set(player_id))) AS known_players"))
     return stack(parts).groupBy("game_id").agg(F.max("game_date").alias("game_date"), *counts)
+
+
+def load_outcomes(outcomes: DataFrame, tables: Tables) -> DataFrame:
+    """A load's ``outcomes`` with what is stored of each game; a complete one reads ``loaded``."""
+    contents = game_contents(tables, with_known_players=True)
+    reported = outcomes.replace("complete", "loaded", "status").join(contents, "game_id", "left")
+    return reported.fillna(0, [*_COUNTS, "known_players"])

@@ -1,9 +1,4 @@
-"""CSV exports for tools that cannot read Parquet.
-
-Each export is a numbered subfolder of the output folder, and the last complete one replaces all
-before it. A failed export therefore leaves the previous one in force, and a tool that is still
-reading an export is never cut off.
-"""
+"""CSV exports for tools that cannot read Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,32 +19,17 @@ _DIALECT = {
 _MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _exports(spark: SparkSession, folder: str) -> list[str]:
-    return [path.split("/")[-2] for path in folders.matching(spark, f"{folder}/export-*/_SUCCESS")]
-
-
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Make ``rows`` the current export in ``folder`` and return where its files are.
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Make ``rows`` the ``*.csv`` files of ``folder``, which is new, empty or an earlier export.
 
-    Every file has a header. Sorted rows keep their order when the files are taken by name.
+    Every file has a header. Sorted rows keep their order when the files are taken by name. The
+    earlier files give way only once the new ones are complete, so a failed export changes nothing.
     """
-    earlier = _exports(rows.sparkSession, folder)
-    number = int(earlier[-1].split("-")[1]) + 1 if earlier else 1
-    path = f"{folder}/{folders.attempt_name(f'export-{number:08d}')}"
-    rows.write.options(**_DIALECT, **_MARK_WHEN_COMPLETE).csv(path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Where the files of the export in force are."""
-    exports = _exports(spark, folder)
-    if not exports:
-        raise FileNotFoundError(f"no complete export in {folder}")
-    return f"{folder}/{exports[-1]}"
+    with folders.replacing(rows.sparkSession, folder) as draft:
+        rows.write.options(**_DIALECT, **_MARK_WHEN_COMPLETE).csv(draft)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the current export. Empty fields come back as null."""
+    """The rows of an export. Empty fields come back as null."""
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    reader = spark.read.schema(schema).options(**_DIALECT, **strict)
-    return reader.csv(current_export(spark, folder))
+    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(folder)

@@ -1,11 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Looked up by its whole name, since each dotted step would search the JVM's class path again.
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_PUBLISHED_TEXT = "content.txt"
+# Spark and Hadoop skip names with a leading underscore when they read a folder.
+_REPLACED = "_replaced"
+
+
+class ForeignFolderError(FileExistsError):
+    """An output folder already holds something that this library did not put there."""
 
 
 def _locate(spark: SparkSession, location: str):
@@ -13,21 +22,26 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _statuses(spark: SparkSession, pattern: str) -> Sequence:
+    """What matches a glob ``pattern``, sorted by name."""
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
 def attempt_name(prefix: str) -> str:
     """A new name, so that a write never runs into the leftovers of a failed one."""
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob ``pattern``."""
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+def matching(spark: SparkSession, pattern: str, last_only: bool = False) -> list[str]:
+    """The sorted paths that match a glob ``pattern``, or at most the last of them."""
+    found = _statuses(spark, pattern)
+    return [status.getPath().toString() for status in (found[-1:] if last_only else found)]
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file that does not exist yet."""
-    file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob ``pattern``, under its bare name."""
+    return {status.getPath().getName(): status.getLen() for status in _statuses(spark, pattern)}
 
 
 def remove(spark: SparkSession, location: str) -> None:
@@ -44,9 +58,9 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise FileExistsError(new_location)
 
 
-def read_text(spark: SparkSession, location: str) -> str | None:
-    """The content of a small text file, or None if there is no such file."""
-    file_system, path = _locate(spark, location)
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The text that :func:`publish` put under ``folder``, or None if there is none."""
+    file_system, path = _locate(spark, f"{folder}/{_PUBLISHED_TEXT}")
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -56,13 +70,44 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
-    draft = attempt_name(location)
-    file_system, path = _locate(spark, draft)
+def publish(spark: SparkSession, folder: str, text: str) -> bool:
+    """Make ``folder`` appear with a small text in it, unless it exists; say if it has that text.
+
+    Of several writers exactly one succeeds, because renaming a folder, unlike renaming a file,
+    never replaces one that has content.
+    """
+    if (existing := published(spark, folder)) is not None:
+        return existing == text
+    file_system, path = _locate(spark, f"{attempt_name(folder)}/{_PUBLISHED_TEXT}")
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, draft, location)
+    file_system.rename(path.getParent(), _locate(spark, folder)[1])
+    if (existing := published(spark, folder)) is None:
+        raise OSError(f"could not create {folder}")
+    return existing == text
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a path to write to, whose files become those of ``folder`` if the block succeeds.
+
+    The files that were there are kept, in the subfolder ``_replaced``. ``_SUCCESS`` leaves first
+    and arrives last, so it is present only beside a whole output. A folder with any other content
+    is refused.
+    """
+    file_system, kept = _locate(spark, f"{folder}/{_REPLACED}")
+    if not file_system.exists(kept) and _statuses(spark, f"{folder}/*"):
+        raise ForeignFolderError(f"{folder} is neither empty nor an earlier output")
+    file_system.mkdirs(kept)
+    draft, suffix = attempt_name(f"{folder}/_incoming"), attempt_name("old")
+    try:
+        yield draft
+        for name in sorted(sizes(spark, f"{folder}/{{_SUCCESS,part-*}}")):
+            rename(spark, f"{folder}/{name}", f"{folder}/{_REPLACED}/{name}.{suffix}")
+        for name in sorted(sizes(spark, f"{draft}/{{_SUCCESS,part-*}}"), reverse=True):
+            rename(spark, f"{draft}/{name}", f"{folder}/{name}")
+    finally:
+        remove(spark, draft)

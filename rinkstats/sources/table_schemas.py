@@ -15,6 +15,7 @@ class TableSpec:
     ``key`` columns are unique together and, like the ``required`` ones, never null. Foreign keys
     pair a column with its parent table; they are audited but not enforced. If ``version`` names a
     column, its greatest value decides which row of a key counts, instead of the order of writing.
+    ``game`` is the expression that gives a row's game from its key, if it belongs to one.
     """
 
     name: str
@@ -23,6 +24,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     foreign_keys: tuple[tuple[str, "TableSpec"], ...] = ()
     version: str | None = None
+    game: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -37,6 +39,9 @@ class TableSpec:
         return self.key + self.required
 
 
+# A goal id begins with its game's id.
+_GAME_OF_GOAL = "try_cast(substring_index(goal_id, '_', 1) AS bigint)"
+
 TEAMS = TableSpec(
     "teams",
     "team_abbrev string, team_name string, conference string, division string, logo_url string",
@@ -59,6 +64,7 @@ GAMES = TableSpec(
     key=("game_id",),
     required=("game_date", "home_team_abbrev", "away_team_abbrev"),
     foreign_keys=(("home_team_abbrev", TEAMS), ("away_team_abbrev", TEAMS)),
+    game="game_id",
 )
 GOALS = TableSpec(
     "goals",
@@ -67,12 +73,14 @@ GOALS = TableSpec(
     key=("goal_id",),
     required=("game_id", "player_id"),
     foreign_keys=(("game_id", GAMES), ("player_id", PLAYERS), ("goalie_id", PLAYERS)),
+    game=_GAME_OF_GOAL,
 )
 ASSISTS = TableSpec(
     "assists",
     "player_id bigint, goal_id string, assist_type string",
     key=("player_id", "goal_id"),
     foreign_keys=(("player_id", PLAYERS), ("goal_id", GOALS)),
+    game=_GAME_OF_GOAL,
 )
 SKATER_GAME_STATS = TableSpec(
     "skater_game_stats",
@@ -80,6 +88,7 @@ SKATER_GAME_STATS = TableSpec(
     "blocks int, penalty_minutes int, shots int, plus_minus int, team_abbrev string",
     key=("player_id", "game_id"),
     foreign_keys=(("player_id", PLAYERS), ("game_id", GAMES), ("team_abbrev", TEAMS)),
+    game="game_id",
 )
 GOALIE_GAME_STATS = TableSpec(
     "goalie_game_stats",
@@ -87,6 +96,7 @@ GOALIE_GAME_STATS = TableSpec(
     "shots_against int, team_abbrev string",
     key=("player_id", "game_id"),
     foreign_keys=(("player_id", PLAYERS), ("game_id", GAMES), ("team_abbrev", TEAMS)),
+    game="game_id",
 )
 LAST_UPDATE = TableSpec("last_update", "update_type string, last_date date", key=("update_type",))
 
@@ -131,19 +141,24 @@ PLAYER_TOTALS = TableSpec(
 _SHARES = "array<struct<player_id bigint, games int, goals int, assists int>>"
 GAME_SHARES = TableSpec(
     "game_shares",
-    f"source string, game_id bigint, ingest_seq bigint, shares {_SHARES}, replaced {_SHARES}",
+    f"source string, game_id bigint, ingest_seq bigint, shares {_SHARES}",
     key=("source", "game_id"),
+    game="game_id",
 )
 
 # Tables that the streams keep.
 STREAM_ORIGIN = TableSpec("stream_origin", LAST_UPDATE.ddl, key=LAST_UPDATE.key)
 UPCOMING_DAYS = TableSpec("upcoming_days", SCHEDULE_FEED.schema, key=("ingest_seq",))
+APPLIED_PROFILES = TableSpec(
+    "applied_profiles", "player_id bigint, applied_seq bigint", key=("player_id",)
+)
 LIVE_COUNTERS = TableSpec(
     "live_counters",
     "game_id bigint, play_seq bigint, players array<struct<player_id bigint, faceoff_wins int, "
     "faceoff_losses int, hits int, blocks int, penalty_minutes int>>",
     key=("game_id",),
     version="play_seq",
+    game="game_id",
 )
 READY_GAMES = TableSpec(
     "ready_games", f"{LOADED_GAMES.ddl}, ready_at timestamp_ntz", key=("game_id",)
@@ -170,6 +185,7 @@ ALL_TABLES = (
     GAME_SHARES,
     STREAM_ORIGIN,
     UPCOMING_DAYS,
+    APPLIED_PROFILES,
     LIVE_COUNTERS,
     READY_GAMES,
     FETCH_LOG,

@@ -1,215 +1,247 @@
-"""Keyed Parquet tables that are updated by appending.
+"""Keyed Parquet tables that change together or not at all.
 
-Every upsert is an ordinary Parquet write to a folder of its own, followed by an empty marker file
-that gives the folder its number. A reader takes each key from the last marked folder that has it.
-So an upsert costs what its own rows cost however large the table is, it counts whole or not at all,
-and it disturbs neither a running reader nor another upsert. Nothing is overwritten or removed.
+A *commit* is a small numbered list of the Parquet files that make up each table. A change writes
+its rows to new files, copies only those old files that hold one of its keys, less those keys, and
+then publishes the next list. So new keys cost what their own rows cost, every read is a plain scan,
+and a reader sees all tables as of one commit. Nothing is overwritten or removed.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkstats.operators.joins import IdSet
-from rinkstats.operators.upsert import latest, upsert_replace, upsert_update
+from rinkstats.operators import joins
+from rinkstats.operators.joins import IdSet, broadcast_if_small
+from rinkstats.operators.stack import stack
+from rinkstats.operators.upsert import latest, upsert_update
 from rinkstats.session import materialize, no_rows, run_together
 from rinkstats.sources import folders
 from rinkstats.sources.table_schemas import CORE_TABLES, TableSpec
 
-# Beyond this many folders, an upsert merges all but the oldest to keep reads quick.
-MAX_LIVE_BATCHES = 16
+# Small files are merged once there are this many that have been through equally many merges, so a
+# row is copied a logarithmic number of times until its file is no longer small.
+MERGED_AT_ONCE = 16
+SMALL_FILE_BYTES = 32 << 20
+
+# Rows, or a function that makes them while the other tables are being written.
+Rows = DataFrame | Callable[[], DataFrame]
 
 
 class SchemaMismatchError(RuntimeError):
     """A table was created with other columns or keys than are now declared."""
 
 
-class _Batch(NamedTuple):
-    """A folder that holds the outcome of the upserts numbered ``first`` to ``last``."""
+class DataFile(NamedTuple):
+    name: str
+    size: int
+    merges: int = 0
+
 
-    first: int
-    last: int
-    path: str
+@dataclass(frozen=True)
+class Snapshot:
+    """All tables as of commit ``number``. A table that was never written is empty."""
 
-    @property
-    def marker(self) -> str:
-        return f"{self.path}.{self.first}.{self.last}.done"
+    spark: SparkSession
+    folder: str
+    number: int
+    tables: Mapping[str, Sequence]
 
-    def covers(self, other: "_Batch") -> bool:
-        wider = self.last - self.first > other.last - other.first
-        return wider and self.first <= other.first and other.last <= self.last
+    def files(self, spec: TableSpec) -> list[DataFile]:
+        return [DataFile(*file) for file in self.tables.get(spec.name, [])]
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The table's rows, one per key."""
+        return _scan(self.spark, self.folder, spec, self.files(spec))
 
-class KeyedTable:
-    """One table of a :class:`Warehouse`."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+class Warehouse:
+    """A folder of keyed tables, one subfolder each, on a file system with atomic renames."""
+
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-        self.spec = spec
-
-    def create(self) -> None:
-        """Record the table's declaration if it is new, or check it against the recorded one."""
-        path = f"{self.folder}/_schema.txt"
-        declared = f"{self.spec.schema.simpleString()}\nkey: {', '.join(self.spec.key)}\n"
-        recorded = folders.read_text(self.spark, path)
-        if recorded is None:
-            folders.create_text(self.spark, path, declared)
-        elif recorded != declared:
-            raise SchemaMismatchError(f"{self.folder} was created as\n{recorded}not as\n{declared}")
-
-    def read(self) -> DataFrame:
-        """The table as it is now, one row per key. Later upserts do not change the result."""
-        return self._merge(self._live())
-
-    def read_for(self, ids: DataFrame) -> DataFrame:
+        self.folder = folder.rstrip("/")
+        self._scan = partial(_scan, spark, self.folder)
+
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now. Later commits do not change the result."""
+        return self._load(max(self._commit_numbers(last_only=True), default=0))
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.snapshot().read(spec)
+
+    def read_for(self, spec: TableSpec, ids: DataFrame) -> DataFrame:
         """The rows with one of ``ids``, a frame of one id column, without shuffling the rest."""
-        if not self._batches():
-            return self.read()
+        if not self.snapshot().files(spec):
+            return self.read(spec)
         wanted = IdSet.of(ids)
-        return wanted.finish(wanted.prefilter(self.read(), *ids.columns))
+        return wanted.finish(wanted.prefilter(self.read(spec), *ids.columns))
+
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.commit({spec: rows})
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert ``rows``, which have distinct keys, or replace the stored rows of their keys.
+    def commit(
+        self,
+        upserts: Mapping[TableSpec, Rows],
+        deletes: Mapping[TableSpec, DataFrame] | None = None,
+    ) -> None:
+        """Delete the keys in ``deletes`` and insert or replace ``upserts``, all in one step.
 
-        A null in a key or required column fails the write and leaves the table as it was.
-        ``number`` lets a derived table number its upserts after those of its source.
+        Upserted rows have distinct keys. A null in a key or required column fails the commit.
         """
-        live = self._live()
-        if len(live) >= MAX_LIVE_BATCHES:
-            self._rewrite(live[1:])
-        path = self._write(rows)
-        if number is None:
-            self._mark_as_last(path)
-        elif number > self.last_upsert():
-            self._mark(_Batch(number, number, path))
-        else:
-            raise ValueError(f"{self.spec.name} is already past upsert {number}")
-
-    def update(self, changes: DataFrame) -> None:
-        """Like :meth:`upsert`, but stored rows keep the columns that ``changes`` lacks."""
-        key, changes = list(self.spec.key), materialize(changes)
-        self.upsert(upsert_update(self.read().join(changes, key, "left_semi"), changes, key))
-
-    def last_upsert(self) -> int:
-        """The number of the last upsert, counting from 1; 0 if there is none."""
-        return max((batch.last for batch in self._batches()), default=0)
-
-    def upserted_after(self, number: int) -> DataFrame:
-        """Every row written by the upserts after ``number``, including those replaced since."""
-        later = [batch for batch in self._batches() if batch.last > number]
-        upserts = [batch for batch in later if batch.first == batch.last]
-        if later and len({batch.last for batch in upserts}) < max(b.last for b in later) - number:
-            raise FileNotFoundError(f"{self.folder} no longer has every upsert after {number}")
-        return self._scan(upserts)
-
-    def compact(self) -> None:
-        """Write the whole table into one folder, so that reading it is a plain scan again."""
-        live = self._live()
-        if len(live) > 1:
-            self._rewrite(live)
+        deletes = deletes or {}
 
-    def superseded(self) -> list[str]:
-        """The markers and folders that new readers do not use, for a retention policy to expire."""
-        batches, in_use = self._batches(), {batch.path for batch in self._live()}
-        return [p for b in batches if b.path not in in_use for p in (b.marker, b.path)]
-
-    def _batches(self) -> list[_Batch]:
-        markers = folders.matching(self.spark, f"{self.folder}/batch-*.done")
-        parts = (marker.rpartition("/")[2].split(".") for marker in markers)
-        return [_Batch(int(a), int(b), f"{self.folder}/{name}") for name, a, b, _ in parts]
-
-    def _live(self) -> list[_Batch]:
-        """The batches that no wider one covers, oldest first and each under its last number."""
-        renumbered = {batch.path: batch for batch in sorted(self._batches())}
-        live: list[_Batch] = []
-        for batch in sorted(renumbered.values(), key=lambda b: (b.first, -b.last, b.path)):
-            if not (live and live[-1].covers(batch)):
-                live.append(batch)
-        return live
-
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        if not batches:
-            return no_rows(self.spark, self.spec.ddl)
-        return self.spark.read.schema(self.spec.ddl).parquet(*{batch.path for batch in batches})
-
-    def _merge(self, batches: Sequence[_Batch]) -> DataFrame:
-        if len(batches) <= 1 or self.spec.version:
-            return self._newest(batches)
-        # The oldest batch is by far the largest, and this way it is only probed, not aggregated.
-        # Keys compress too well to be sized by their bytes; counting reads only file footers.
-        changes, size = self._newest(batches[1:]), self._scan(batches[1:]).count()
-        return upsert_replace(self._scan(batches[:1]), changes, self.spec.key, size)
-
-    def _newest(self, batches: Sequence[_Batch]) -> DataFrame:
-        if len(batches) <= 1:
-            return self._scan(batches)
-        names = F.lit([batch.path.rpartition("/")[2] for batch in batches])
-        folder = F.expr("split_part(_metadata.file_path, '/', -2)")
-        rows = self._scan(batches).withColumn("_batch", F.array_position(names, folder))
-        order = [self.spec.version, "_batch"] if self.spec.version else ["_batch"]
-        return latest(rows, self.spec.key, order).select(*self.spec.columns)
-
-    def _rewrite(self, batches: Sequence[_Batch]) -> None:
-        path = self._write(self._merge(batches).hint("rebalance"))
-        self._mark(_Batch(batches[0].first, batches[-1].last, path))
-
-    def _write(self, rows: DataFrame) -> str:
-        columns = []
-        for field in self.spec.schema:
-            value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-            if field.name in self.spec.never_null:
-                value = f"coalesce({value}, raise_error('{self.spec.name}.{field.name} is null'))"
-            columns.append(f"{value} AS {field.name}")
-        path = folders.attempt_name(f"{self.folder}/batch")
-        rows.selectExpr(*columns).write.parquet(path)
-        return path
+        @cache
+        def written(spec: TableSpec) -> list[DataFile]:
+            rows = upserts.get(spec)
+            return [] if rows is None else self.write(spec, rows() if callable(rows) else rows)
 
-    def _mark(self, batch: _Batch) -> None:
-        folders.touch(self.spark, batch.marker)
+        def change(spec: TableSpec, stored: list[DataFile]) -> list[DataFile]:
+            incoming = written(spec)
+            return self._merge(spec, self._tidy(spec, stored), incoming, deletes.get(spec))
 
-    def _mark_as_last(self, path: str) -> None:
-        """Give ``path`` the next number, and again if another writer turns out to have taken it."""
-        while True:
-            number = self.last_upsert() + 1
-            self._mark(_Batch(number, number, path))
-            if all(batch.path == path for batch in self._batches() if batch.last >= number):
-                return
+        self._publish({*upserts, *deletes}, change)
 
+    def update(self, changes: Mapping[TableSpec, DataFrame]) -> None:
+        """Like :meth:`commit`, but stored rows keep the columns that their ``changes`` lack."""
 
-class Warehouse:
-    """A folder of keyed tables, one subfolder each. A table that was never written is empty."""
+        def completed(spec: TableSpec) -> DataFrame:
+            key, rows = list(spec.key), materialize(changes[spec])
+            return upsert_update(self.read(spec).join(rows, key, "left_semi"), rows, key)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.commit({spec: partial(completed, spec) for spec in changes})
 
-    def table(self, spec: TableSpec) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{spec.name}", spec)
+    def write(self, spec: TableSpec, rows: DataFrame, merges: int = 0) -> list[DataFile]:
+        """Put rows into new files of a table, which nobody reads until a commit lists them."""
+        columns = []
+        for field in spec.schema:
+            value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+            if field.name in spec.never_null:
+                value = f"coalesce({value}, raise_error('{spec.name}.{field.name} is null'))"
+            columns.append(f"{value} AS {field.name}")
+        batch = folders.attempt_name(f"{spec.name}/batch")
+        rows.selectExpr(*columns).write.parquet(f"{self.folder}/{batch}")
+        sizes = folders.sizes(self.spark, f"{self.folder}/{batch}/*.parquet")
+        return [DataFile(f"{batch}/{name}", size, merges) for name, size in sizes.items()]
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def superseded(self) -> list[str]:
+        """The files and commits that new readers do not use, for a retention policy to expire."""
+        now = self.snapshot()
+        earlier = [number for number in self._commit_numbers() if number < now.number]
 
-    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        self.table(spec).upsert(rows)
+        def paths(state: Snapshot) -> set[str]:
+            return {f"{self.folder}/{file[0]}" for files in state.tables.values() for file in files}
 
-    def upsert_all(self, rows: Mapping[TableSpec, DataFrame]) -> None:
-        """Upsert several tables side by side. Each one succeeds or fails by itself."""
-        run_together(self.spark, *[partial(self.upsert, *item) for item in rows.items()])
+        unused = set().union(*(paths(self._load(number)) for number in earlier)) - paths(now)
+        return [*sorted(unused), *map(self._commit_folder, earlier)]
 
     def create_tables(self, specs: Iterable[TableSpec] = CORE_TABLES) -> None:
-        """Create the tables that are absent and check the declarations of the others."""
+        """Record the declarations of new tables, and check those of the others."""
         for spec in specs:
-            self.table(spec).create()
+            folder = f"{self.folder}/{spec.name}/_schema"
+            declared = f"{spec.schema.simpleString()}\nkey: {', '.join(spec.key)}\n"
+            if not folders.publish(self.spark, folder, declared):
+                recorded = folders.published(self.spark, folder)
+                raise SchemaMismatchError(f"{spec.name} was created as\n{recorded}not\n{declared}")
 
     def register_views(self, specs: Iterable[TableSpec] = CORE_TABLES) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
+        state = self.snapshot()
         for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
+            state.read(spec).createOrReplaceTempView(spec.name)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: beside the tables that it must agree with."""
         return f"{self.folder}/stream_checkpoints/{name}"
+
+    def _commit_folder(self, number: int) -> str:
+        return f"{self.folder}/_commits/{number:012d}"
+
+    def _commit_numbers(self, last_only: bool = False) -> list[int]:
+        paths = folders.matching(self.spark, f"{self.folder}/_commits/{'[0-9]' * 12}", last_only)
+        return [int(path.rpartition("/")[2]) for path in paths]
+
+    def _load(self, number: int) -> Snapshot:
+        text = folders.published(self.spark, self._commit_folder(number)) if number else "{}"
+        return Snapshot(self.spark, self.folder, number, json.loads(text))
+
+    def _publish(self, specs: set[TableSpec], change: Callable) -> None:
+        """Commit ``change(spec, files)`` of each table, anew for one that changed meanwhile."""
+        before, after = {}, {}
+
+        def prepare(spec: TableSpec, stored: list[DataFile]) -> None:
+            before[spec], after[spec.name] = stored, change(spec, stored)
+
+        while True:
+            state = self.snapshot()
+            if stale := [spec for spec in specs if before.get(spec) != state.files(spec)]:
+                run_together(self.spark, *[partial(prepare, s, state.files(s)) for s in stale])
+            elif all(before[spec] == after[spec.name] for spec in specs) or folders.publish(
+                self.spark, self._commit_folder(state.number + 1), json.dumps(state.tables | after)
+            ):
+                return
+
+    def _merge(
+        self,
+        spec: TableSpec,
+        stored: list[DataFile],
+        incoming: list[DataFile],
+        deleted: DataFrame | None,
+    ) -> list[DataFile]:
+        """The table's files once ``incoming`` is in it and the ``deleted`` keys are not."""
+        if not stored:
+            return incoming
+        key, rows = list(spec.key), self._scan(spec, incoming)
+        keys = rows.selectExpr(*key, "true AS _new")
+        keys = keys if deleted is None else stack([keys, deleted.select(key)])
+        bounds = [f"struct(min({name}), max({name}))" for name in key]
+        size, new, *bounds = keys.selectExpr("count(*)", "count(_new)", *bounds).first()
+        keys, incoming = broadcast_if_small(keys.select(key), size), incoming if new else []
+
+        holders = self._holders(spec, stored, keys, size, bounds) if size else []
+        if not holders:
+            return stored + incoming
+        untouched, old = sorted(set(stored) - set(holders)), self._scan(spec, holders)
+        if spec.version:
+            old = old if deleted is None else old.join(deleted, key, "left_anti")
+            both = stack([old, rows.withColumn("_new", F.lit(True))])
+            return untouched + self.write(spec, latest(both, key, [spec.version, "_new"]))
+        merges = max(file.merges for file in holders)
+        return untouched + self.write(spec, old.join(keys, key, "left_anti"), merges) + incoming
+
+    def _holders(
+        self, spec: TableSpec, stored: list[DataFile], keys: DataFrame, size: int, bounds: Sequence
+    ) -> list[DataFile]:
+        """The files that hold any of ``keys``, from the key columns within their ``bounds``."""
+        rows = self._scan(spec, stored).selectExpr(
+            *spec.key, "substring_index(_metadata.file_path, '/', -3) AS _file"
+        )
+        for name, (least, greatest) in zip(spec.key, bounds, strict=True):
+            rows = rows.where(F.col(name).between(least, greatest))
+        if size > joins.MAX_BROADCAST_ROWS and spec.game:
+            games = IdSet.of(keys.selectExpr(f"{spec.game} AS _game"))
+            rows = games.prefilter(rows.selectExpr("*", f"{spec.game} AS _game"), "_game")
+        found = rows.join(keys, list(spec.key), "left_semi").select("_file").distinct().collect()
+        names = {name for (name,) in found}
+        return [file for file in stored if file.name in names]
+
+    def _tidy(self, spec: TableSpec, files: list[DataFile]) -> list[DataFile]:
+        """The same rows, with one set of small files merged if there are enough of them."""
+        small = Counter(file.merges for file in files if file.size < SMALL_FILE_BYTES)
+        for merges, count in small.most_common(1):
+            if count >= MERGED_AT_ONCE:
+                due = {f for f in files if f.size < SMALL_FILE_BYTES and f.merges == merges}
+                parts = sum(file.size for file in due) // (4 * SMALL_FILE_BYTES) + 1
+                merged = self.write(spec, self._scan(spec, due).coalesce(parts), merges + 1)
+                return [file for file in files if file not in due] + merged
+        return files
+
+
+def _scan(spark: SparkSession, root: str, spec: TableSpec, files: Iterable[DataFile]) -> DataFrame:
+    paths = [f"{root}/{file.name}" for file in files]
+    return spark.read.schema(spec.ddl).parquet(*paths) if paths else no_rows(spark, spec.ddl)

@@ -23,14 +23,14 @@ def stream_play_counters(
     """Keep each game's counters at its newest play list; read them with :func:`live_counters`.
 
     A game is stored as one row, so a newer list also withdraws the players it no longer credits.
-    The table is versioned by ``play_seq``, so a late list loses without the table being read.
+    The table is versioned by ``play_seq``, so a late list loses.
     """
 
     def store(documents: DataFrame, _: int) -> None:
         warehouse.upsert(LIVE_COUNTERS, plays.counters_by_game(plays.current_play_lists(documents)))
 
-    writer = feeds.stream(PLAY_FEED, pace.files_per_batch).writeStream.foreachBatch(store)
-    return pace.start(writer, warehouse, "play_counters")
+    writer = feeds.stream(PLAY_FEED, pace.files_per_batch).writeStream
+    return pace.start_batches(writer, store, warehouse, "play_counters")
 
 
 def live_counters(warehouse: Warehouse) -> DataFrame:
@@ -42,10 +42,10 @@ def stream_scoring_totals(
     feeds: Feeds, warehouse: Warehouse, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the totals of goals and assists at the newest stories; see :func:`live_scoring`."""
-    writer = feeds.stream(STORY_FEED, pace.files_per_batch).writeStream.foreachBatch(
-        lambda stories, _: apply_documents(warehouse, stories)
+    writer = feeds.stream(STORY_FEED, pace.files_per_batch).writeStream
+    return pace.start_batches(
+        writer, lambda stories, _: apply_documents(warehouse, stories), warehouse, "scoring_totals"
     )
-    return pace.start(writer, warehouse, "scoring_totals")
 
 
 def live_scoring(warehouse: Warehouse) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rinkstats.operators.stack import stack
+from rinkstats.operators.upsert import latest
 from rinkstats.plans.checkpoints import checkpoint_row, read_checkpoint, write_checkpoint
 from rinkstats.plans.games import load_games
 from rinkstats.session import materialize
 from rinkstats.sources.feed_schemas import PROFILE_FEED, SCHEDULE_FEED
 from rinkstats.sources.feeds import Feeds
 from rinkstats.sources.table_schemas import (
+    APPLIED_PROFILES,
     LAST_UPDATE,
     PLAYERS,
     REJECTED_DOCUMENTS,
@@ -21,7 +24,7 @@ from rinkstats.sources.table_schemas import (
 from rinkstats.sources.warehouse import Warehouse
 from rinkstats.streaming.pace import UNTIL_CAUGHT_UP, Pace
 from rinkstats.transforms import required
-from rinkstats.transforms.players import profile_columns
+from rinkstats.transforms.players import valid_profiles
 
 
 def refresh_stream(
@@ -31,8 +34,8 @@ def refresh_stream(
 
     Every version of a day counts, if the day is after the checkpoint that the stream first started
     from. Days after ``last_day``, by default whichever day is yesterday in UTC, are set aside for
-    the first micro-batch in which they are due. Games whose documents are incomplete by then wait
-    in quarantine for a retry.
+    the first start or trigger at which they are due, whether or not a file lands. Games whose
+    documents are incomplete by then wait in quarantine for a retry.
     """
     day = F.col("sched_date")
 
@@ -51,16 +54,18 @@ def refresh_stream(
                 write_checkpoint(warehouse, newest)
 
     schedule = feeds.stream(SCHEDULE_FEED, pace.files_per_batch).where(day > _origin(warehouse))
-    return pace.start(schedule.writeStream.foreachBatch(load), warehouse, "refresh")
+    # A source that always has something new makes every trigger a micro-batch. It adds no rows.
+    clock = feeds.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    ticking = stack([schedule, clock.where("value < 0")]).select(schedule.columns)
+    return pace.start_batches(ticking.writeStream, load, warehouse, "refresh")
 
 
 def _origin(warehouse: Warehouse) -> date:
     """The checkpoint at the first start. It is stored so that a restart still takes late days."""
-    origin = warehouse.table(STREAM_ORIGIN)
-    if origin.last_upsert():
-        return read_checkpoint(origin.read())
+    if warehouse.snapshot().files(STREAM_ORIGIN):
+        return read_checkpoint(warehouse.read(STREAM_ORIGIN))
     checkpoint = read_checkpoint(warehouse.read(LAST_UPDATE))
-    origin.upsert(checkpoint_row(warehouse.spark, checkpoint))
+    warehouse.upsert(STREAM_ORIGIN, checkpoint_row(warehouse.spark, checkpoint))
     return checkpoint
 
 
@@ -69,32 +74,25 @@ def stream_player_upserts(
 ) -> StreamingQuery:
     """Keep every player's row at their newest valid biography; quarantine those without names.
 
-    The state store remembers each player's newest row, so a late document cannot undo it and a
-    micro-batch never has to read the table.
+    The number of each player's last applied document is committed together with the row, so neither
+    a late document nor a replay can undo it, and the stream needs no state of its own.
     """
     needed = required.in_profile()
-    valid = needed.present()
-    # An invalid document forms a group of its own, and so passes through to the quarantine.
-    newest = (
-        feeds.stream(PROFILE_FEED, pace.files_per_batch)
-        .select(
-            "player_id",
-            "ingest_seq",
-            F.when(valid, F.struct(*profile_columns())).alias("player"),
-            F.when(~valid, F.struct(*required.rejection(PROFILE_FEED, needed))).alias("rejected"),
-        )
-        .groupBy("player_id", "rejected")
-        .agg(F.max_by("player", "ingest_seq").alias("player"))
-    )
 
-    def store(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        warehouse.upsert_all(
+    def store(documents: DataFrame, _: int) -> None:
+        newest = latest(valid_profiles(documents), ["player_id"], ["ingest_seq"])
+        applied = warehouse.read_for(APPLIED_PROFILES, documents.select("player_id"))
+        compared = newest.join(applied, "player_id", "left")
+        newer = materialize(compared.where("applied_seq IS NULL OR ingest_seq > applied_seq"))
+        invalid = documents.where(~needed.present())
+        rejected = invalid.select(required.rejection(PROFILE_FEED, needed))
+        warehouse.commit(
             {
-                PLAYERS: changed.where("rejected IS NULL").select("player.*"),
-                REJECTED_DOCUMENTS: changed.where("rejected IS NOT NULL").select("rejected.*"),
+                PLAYERS: newer,
+                APPLIED_PROFILES: newer.withColumn("applied_seq", F.col("ingest_seq")),
+                REJECTED_DOCUMENTS: rejected.distinct(),
             }
         )
 
-    writer = newest.writeStream.outputMode("update").foreachBatch(store)
-    return pace.start(writer, warehouse, "player_upserts")
+    writer = feeds.stream(PROFILE_FEED, pace.files_per_batch).writeStream
+    return pace.start_batches(writer, store, warehouse, "player_upserts")

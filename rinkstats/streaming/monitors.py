@@ -39,8 +39,9 @@ def stream_game_bundles(
         F.greatest(*[F.min(f"{kind}_at") for kind in kinds]).alias("ready_at"),
     )
     writer = games.dropna().writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda ready, _: warehouse.upsert(READY_GAMES, ready))
-    return pace.start(writer, warehouse, "game_bundles")
+    return pace.start_batches(
+        writer, lambda ready, _: warehouse.upsert(READY_GAMES, ready), warehouse, "game_bundles"
+    )
 
 
 def stream_fetch_volume(
@@ -63,7 +64,7 @@ def stream_fetch_volume(
     fetches = feeds.stream(BOXSCORE_FEED, pace.files_per_batch).selectExpr(
         "date(fetched_at) AS fetch_date", "ingest_seq", "id AS game_id"
     )
-    return pace.start(fetches.writeStream.foreachBatch(store), warehouse, "fetch_volume")
+    return pace.start_batches(fetches.writeStream, store, warehouse, "fetch_volume")
 
 
 def _daily_volume(log: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """How a stream is run."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rinkstats.session import scratch
 from rinkstats.sources.warehouse import Warehouse
 
 
@@ -21,5 +24,23 @@ class Pace:
         progress = warehouse.stream_checkpoint(name)
         return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
+    def start_batches(
+        self,
+        writer: DataStreamWriter,
+        store: Callable[[DataFrame, int], None],
+        warehouse: Warehouse,
+        name: str,
+    ) -> StreamingQuery:
+        """:meth:`start` a stream that hands each micro-batch and its number to ``store``.
+
+        The intermediate results of a micro-batch are removed when it ends.
+        """
+
+        def store_tidily(rows: DataFrame, number: int) -> None:
+            with scratch(warehouse.spark):
+                store(rows, number)
+
+        return self.start(writer.foreachBatch(store_tidily), warehouse, name)
+
 
 UNTIL_CAUGHT_UP = Pace()

@@ -111,40 +111,40 @@ class FeedTables:
         return scoring.assist_rows(self.goals_with_assists)
 
 
-@dataclass(frozen=True)
 class StoredTables:
-    """The tables of a warehouse, each as it stands when it is first asked for."""
+    """The tables of a warehouse, all as they stand at this moment, whatever is loaded later."""
 
-    warehouse: Warehouse
-    labels: Labels = DEFAULT_LABELS
+    def __init__(self, warehouse: Warehouse, labels: Labels = DEFAULT_LABELS):
+        self.snapshot = warehouse.snapshot()
+        self.labels = labels
 
     @cached_property
     def teams(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.TEAMS)
+        return self.snapshot.read(table_schemas.TEAMS)
 
     @cached_property
     def players(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.PLAYERS)
+        return self.snapshot.read(table_schemas.PLAYERS)
 
     @cached_property
     def games(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.GAMES)
+        return self.snapshot.read(table_schemas.GAMES)
 
     @cached_property
     def goals(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.GOALS)
+        return self.snapshot.read(table_schemas.GOALS)
 
     @cached_property
     def assists(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.ASSISTS)
+        return self.snapshot.read(table_schemas.ASSISTS)
 
     @cached_property
     def skater_game_stats(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.SKATER_GAME_STATS)
+        return self.snapshot.read(table_schemas.SKATER_GAME_STATS)
 
     @cached_property
     def goalie_game_stats(self) -> DataFrame:
-        return self.warehouse.read(table_schemas.GOALIE_GAME_STATS)
+        return self.snapshot.read(table_schemas.GOALIE_GAME_STATS)
 
     @cached_property
     def skater_lines(self) -> DataFrame:

@@ -78,6 +78,20 @@ def _lines(boxscores: DataFrame, ids: str, away_count: str) -> DataFrame:
     )
 
 
+def skater_is_home(player: str) -> str:
+    """SQL for whether a box score's skater line of ``player`` is the home team's; null if none."""
+    return _is_home(player, "skater_ids", "away_skaters")
+
+
+def goalie_is_home(player: str) -> str:
+    """SQL for whether a box score's goalie line of ``player`` is the home team's; null if none."""
+    return _is_home(player, "goalie_ids", "away_goalies")
+
+
+def _is_home(player: str, ids: str, away_count: str) -> str:
+    return f"size({ids}) - nullif(array_position(reverse({ids}), {player}), 0) >= {away_count}"
+
+
 def skater_lines(boxscores: DataFrame) -> DataFrame:
     """One line per game and skater: ice time in seconds, shots, plus-minus and team."""
     return _lines(boxscores, "skater_ids", "away_skaters").select(

@@ -2,9 +2,10 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkstats.functions.parsing import valid_date
 from rinkstats.operators.stack import stack
 from rinkstats.transforms import required
 from rinkstats.transforms.boxscores import boxscore_documents
@@ -32,15 +33,17 @@ _STATUS = """
 def current_sequences(
     boxscore_feed: DataFrame, play_feed: DataFrame, story_feed: DataFrame, game_ids: DataFrame
 ) -> DataFrame:
-    """Each of ``game_ids`` with the ``ingest_seq`` of its current document in each feed."""
+    """Each of ``game_ids`` with its ``game_date`` and its current ``ingest_seq`` in each feed."""
+    dated = boxscore_feed.withColumn("game_date", valid_date("gameDate"))
     parts = [
-        boxscore_feed.selectExpr("id AS game_id", "ingest_seq AS box_seq"),
+        dated.selectExpr("id AS game_id", "ingest_seq AS box_seq", "game_date"),
         play_feed.selectExpr("game_id", "ingest_seq AS play_seq"),
         story_feed.selectExpr("game_id", "ingest_seq AS story_seq"),
         game_ids.selectExpr("game_id", "true AS wanted").dropna(),
     ]
-    greatest = [F.max(name).alias(name) for name in (*SEQUENCES, "wanted")]
-    return stack(parts).groupBy("game_id").agg(*greatest).where("wanted").drop("wanted")
+    current = [F.max(name).alias(name) for name in (*SEQUENCES, "wanted")]
+    current.append(F.max_by("game_date", "box_seq").alias("game_date"))
+    return stack(parts).groupBy("game_id").agg(*current).where("wanted").drop("wanted")
 
 
 def game_bundles(
@@ -82,10 +85,10 @@ def game_bundles(
     return bundles.selectExpr("*", _REASON).selectExpr("*", _STATUS)
 
 
-def before_yesterday(games: DataFrame, today: date) -> DataFrame:
-    """Drop games dated yesterday or later, which may not be final yet.
+def is_before_yesterday(today: date) -> Column:
+    """False for games dated yesterday or later, which may not be final yet.
 
-    Games without a valid date stay, so that a load quarantines them instead of skipping them.
+    It holds for games without a valid date, so that a load quarantines them and does not skip them.
     """
     game_date = F.col("game_date")
-    return games.where(game_date.isNull() | (game_date < today - timedelta(days=1)))
+    return game_date.isNull() | (game_date < today - timedelta(days=1))

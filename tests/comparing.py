@@ -1,11 +1,13 @@
 """Comparing DataFrames with each other and with DuckDB."""
 
 import math
+import uuid
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rinkstats.queries.sql import with_definitions
 from tests.landing import SCHEMAS
@@ -64,3 +66,18 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the stages of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)

@@ -4,24 +4,20 @@ from pyspark.sql import DataFrame
 
 from rinkstats import Warehouse
 from rinkstats.sources.table_schemas import TableSpec
-from rinkstats.sources.warehouse import KeyedTable
+from rinkstats.sources.warehouse import DataFile
 
 
 class Outage(RuntimeError):
     """A failure that a test caused on purpose."""
 
 
-class _UnwritableTable(KeyedTable):
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        raise Outage(f"cannot write {self.spec.name}")
-
-
 def failing_at(warehouse: Warehouse, broken: TableSpec) -> Warehouse:
     """The same warehouse, except that every write to one table fails."""
 
     class Failing(Warehouse):
-        def table(self, spec: TableSpec) -> KeyedTable:
-            table = super().table(spec)
-            return _UnwritableTable(self.spark, table.folder, spec) if spec == broken else table
+        def write(self, spec: TableSpec, rows: DataFrame, merges: int = 0) -> list[DataFile]:
+            if spec == broken:
+                raise Outage(f"cannot write {spec.name}")
+            return super().write(spec, rows, merges)
 
     return Failing(warehouse.spark, warehouse.folder)

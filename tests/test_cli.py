@@ -36,9 +36,9 @@ def test_every_report_runs(run, capsys, report):
     assert capsys.readouterr().out.startswith("+-")
 
 
-def test_a_report_is_exported_as_csv(run, capsys, tmp_path):
+def test_a_report_is_exported_as_csv(run, tmp_path):
     run("report", "player_summary", "--csv", str(tmp_path), "--power-play", "even strength")
-    (file,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    (file,) = tmp_path.glob("*.csv")
     best = next(csv.DictReader(file.read_text().splitlines()))
     assert (best["last_name"], best["goals"], best["power_play_goals"]) == ("Ames", "4", "1")
 
@@ -50,8 +50,13 @@ def test_players_are_looked_up_and_tables_queried_by_name(run, capsys):
     assert "Beta" in capsys.readouterr().out
 
 
-def test_compact_lists_superseded_paths_and_leaves_them_in_place(run, capsys):
-    run("compact")
+def test_feeds_are_pruned(run, tmp_path):
+    assert run("prune-feeds", str(tmp_path / "live"), str(tmp_path / "archive")) == 0
+    assert main(["report", "player_summary", "--feeds", str(tmp_path / "live")]) == 0
+
+
+def test_superseded_paths_are_listed_and_left_in_place(run, capsys):
+    run("superseded")
     listed = capsys.readouterr().out.split()
     assert listed
     assert all(Path(path).exists() for path in listed)

@@ -1,5 +1,6 @@
 """The batch jobs on a league small enough to check by hand."""
 
+import json
 from datetime import date, timedelta
 
 import pytest
@@ -8,17 +9,20 @@ from rinkstats import Feeds, StoredTables, Warehouse
 from rinkstats.plans import games, totals
 from rinkstats.plans.checkpoints import MissingCheckpointError, read_checkpoint, write_checkpoint
 from rinkstats.plans.dimensions import load_players, load_teams
-from rinkstats.plans.responses import ingest_boxscore_json
+from rinkstats.plans.pruning import prune_feeds
+from rinkstats.plans.purges import purge_withdrawn_rows
+from rinkstats.plans.responses import ingest_boxscore_json, load_raw_boxscores
 from rinkstats.plans.results import fill_results
 from rinkstats.plans.season import build_season
 from rinkstats.quality.constraints import by_spec, check_foreign_keys
-from rinkstats.queries.loads import quarantined_games
+from rinkstats.quality.documents import document_list
+from rinkstats.queries import loads
 from rinkstats.reports.players import player_summary
 from rinkstats.sources import table_schemas as tables
-from rinkstats.sources.feed_schemas import BOXSCORE_FEED, DOCUMENT_FEEDS, STORY_FEED
+from rinkstats.sources.feed_schemas import BOXSCORE_FEED, DOCUMENT_FEEDS, GAME_FEEDS, STORY_FEED
 from rinkstats.sources.json_lines import write_json_lines
 from rinkstats.sources.manifests import write_manifests
-from tests.comparing import assert_rows, rows_of, sql_rows
+from tests.comparing import assert_rows, rows_of, shuffled_rows, sql_rows
 from tests.faults import Outage, failing_at
 from tests.landing import frame, land, write_data_folder
 from tests.small_league import (
@@ -123,6 +127,8 @@ def test_a_refresh_resumes_after_a_stop(small_feeds, warehouse, refreshed_withou
     with pytest.raises(Outage):
         games.refresh_games(small_feeds, failing_at(warehouse, spec), TODAY)
     assert checkpoint(warehouse) == date(2025, 9, 30)
+    visible = contents(warehouse, (*tables.GAME_TABLES, tables.PLAYERS)).values()
+    assert all(visible) if spec == tables.LAST_UPDATE else not any(visible)
     games.refresh_games(small_feeds, warehouse, TODAY)
     assert contents(warehouse) == refreshed_without_a_stop
 
@@ -152,7 +158,7 @@ def test_every_listed_game_that_is_due_but_incomplete_is_quarantined(spark, mess
         LEFT JOIN current_boxscores USING (game_id)
         WHERE season = '20252026' AND status IS DISTINCT FROM 'complete'
           AND (game_date IS NULL OR game_date < '2026-03-31')"""
-    quarantined = quarantined_games(spark, messy_dir).where("reason != ''").drop("reason")
+    quarantined = loads.quarantined_games(spark, messy_dir).where("reason != ''").drop("reason")
     assert_rows(quarantined, sql_rows(messy_dir, expected))
 
 
@@ -185,9 +191,8 @@ def test_fill_results_sets_scores_and_goalies_once(small_feeds, warehouse):
     beaten = {"101_10": 6, "101_11": 3, "101_20": 6, "101_21": 6, "102_10": None, "102_12": None}
     assert dict(stored.goals.select("goal_id", "goalie_id").collect()) == beaten
 
-    written = warehouse.table(tables.GOALS).last_upsert()
     fill_results(warehouse)
-    assert warehouse.table(tables.GOALS).upserted_after(written).collect() == []
+    assert warehouse.snapshot() == stored.snapshot
 
 
 def test_totals_take_each_document_once_even_across_a_stop(spark, small_feeds, warehouse):
@@ -240,3 +245,107 @@ def test_raw_responses_become_the_documents_they_were_made_from(spark, messy_dir
     assert_rows(warehouse.read(tables.PARSED_BOXSCORES).drop("game_id"), originals.collect())
     rejected = warehouse.read(tables.REJECTED_RESPONSES)
     assert rejected.where("body LIKE '{%'").count() == outcomes.count() - good.count() > 0
+
+
+def test_a_game_is_loaded_from_its_last_usable_raw_response(feeds_with, warehouse):
+    def response(seq: int, game: int, body: dict | str) -> dict:
+        text = body if isinstance(body, str) else json.dumps(body, default=str)
+        return document(seq, game_id=game, body=text)
+
+    first, second, third = TABLES["boxscore_feed"]
+    # The error page is made up for the test.
+    bodies = [(101, first), (101, "<html>Busy"), (101, second), (102, first)]
+    bodies.append((103, third | {"gameDate": "soon"}))
+    raw = [response(seq, *fetch) for seq, fetch in enumerate(bodies)]
+    feeds = feeds_with(boxscore_feed=[], boxscore_json=raw * 2)
+    assert_rows(
+        loads.load_raw_boxscores(feeds.spark, feeds.folder),
+        [
+            (101, 0, "loaded", date(2025, 10, 1), 4, 2, 4, 4, 9, 1, 2, 1122 + 1320 + 930),
+            (102, None, "missing", None, *[0] * 8),
+            (103, 4, "invalid", None, *[0] * 8),
+        ],
+    )
+    load_raw_boxscores(feeds, warehouse)
+    rejected = warehouse.read(tables.REJECTED_RESPONSES).select("ingest_seq", "status")
+    assert_rows(rejected, [(1, "malformed"), (2, "wrong game"), (3, "wrong game")])
+    assert_rows(games.quarantined_games(warehouse).select("game_id"), [(102,), (103,)])
+    assert warehouse.read(tables.LAST_UPDATE).collect() == []
+
+
+def test_a_report_sees_all_tables_as_they_were_when_it_began(small_feeds, warehouse):
+    games.backfill_season(small_feeds, warehouse, SEASON, TODAY)
+    stored = StoredTables(warehouse)
+    games.refresh_games(small_feeds, warehouse, TODAY)
+    assert_rows(stored.skater_game_stats.select("game_id").distinct(), [(101,), (102,)])
+
+
+def test_a_backfill_of_another_season_makes_the_refresh_skip_nothing(small_feeds, warehouse):
+    write_checkpoint(warehouse, date(2025, 9, 30))
+    games.backfill_season(small_feeds, warehouse, "20242025", TODAY)
+    assert checkpoint(warehouse) == date(2025, 9, 30)
+    games.backfill_season(small_feeds, warehouse, SEASON, TODAY - timedelta(days=1))
+    assert checkpoint(warehouse) == date(2025, 10, 1)
+    games.refresh_games(small_feeds, warehouse, TODAY)
+    assert_rows(warehouse.read(tables.GAMES).select("game_id"), [(101,), (102,), (103,)])
+
+
+def test_a_refresh_without_games_needs_no_game_feed(spark, warehouse, tmp_path):
+    land(tmp_path, "schedule_feed", TABLES["schedule_feed"])
+    write_checkpoint(warehouse, TODAY)
+    games.refresh_games(Feeds(spark, str(tmp_path)), warehouse, TODAY + timedelta(days=3))
+    assert checkpoint(warehouse) == TODAY + timedelta(days=2)
+
+
+def test_a_day_s_refresh_shuffles_no_more_after_a_longer_history(spark, tmp_path):
+    def cost(history: int) -> int:
+        old, lineup = range(1000, 1000 + history), {"forwards": [skater(1)]}
+        earlier = {
+            "boxscore_feed": [boxscore(n, n, "2025-01-01", "REG", AAA=lineup, BBB={}) for n in old],
+            "play_feed": [document(n, game_id=n) for n in old],
+            "story_feed": [story(n, n, [goal(1, 1)]) for n in old],
+            "game_manifest": [{"game_id": n, "season": SEASON} for n in old],
+        }
+        league = {name: rows + earlier.get(name, []) for name, rows in TABLES.items()}
+        feeds = Feeds(spark, write_data_folder(tmp_path / f"feeds{history}", league))
+        warehouse = Warehouse(spark, str(tmp_path / f"warehouse{history}"))
+        games.backfill_season(feeds, warehouse, SEASON, TODAY)
+        return shuffled_rows(spark, lambda: games.refresh_games(feeds, warehouse, TODAY))
+
+    assert 0 < cost(50) == cost(500) < 50
+
+
+def test_withdrawn_rows_outlive_a_reload_until_they_are_purged(feeds_with, warehouse):
+    def goal_ids() -> set[str]:
+        return {goal_id for (goal_id,) in warehouse.read(tables.GOALS).select("goal_id").collect()}
+
+    feeds = feeds_with()
+    games.upsert_game_tables(warehouse, *map(feeds.read, GAME_FEEDS))
+    before = goal_ids()
+    # Game 102 loses its first goal and a goalie. The new story of game 101 is invalid.
+    land(feeds.folder, "story_feed", [story(8, 101, [goal(None, 1)]), story(9, 102, [goal(12, 1)])])
+    sides = {"BBB": {"forwards": [skater(4)]}, "AAA": {"forwards": [skater(1)]}}
+    land(feeds.folder, "boxscore_feed", [boxscore(9, 102, "2025-10-02", "REG", **sides)])
+    games.upsert_game_tables(warehouse, *map(feeds.read, GAME_FEEDS))
+    assert goal_ids() == before
+    assert warehouse.read(tables.GOALS).where("goal_id = '102_12'").first().player_id == 1
+
+    withdrawn = [("goals", "102_10", 102, 1), ("goalie_game_stats", "3|102", 102, 0)]
+    withdrawn += [("assists", f"{player}|102_10", 102, 0) for player in (2, 3, 8)]
+    assert_rows(purge_withdrawn_rows(feeds, warehouse), withdrawn)
+    assert goal_ids() == before - {"102_10"}
+    assert purge_withdrawn_rows(feeds, warehouse).collect() == []
+
+
+def test_pruned_feeds_load_like_whole_ones_and_can_be_pruned_again(spark, messy_dir, tmp_path):
+    def built(feeds: Feeds, name: str) -> dict:
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        build_season(feeds, warehouse, SEASON, date(2026, 4, 1), date(2026, 2, 1))
+        return contents(warehouse)
+
+    whole, places = Feeds(spark, messy_dir), [str(tmp_path / "live"), str(tmp_path / "archive")]
+    prune_feeds(whole, *places)
+    once = [rows_of(document_list(Feeds(spark, place))) for place in places]
+    prune_feeds(whole, *places)
+    assert [rows_of(document_list(Feeds(spark, place))) for place in places] == once
+    assert built(Feeds(spark, places[0]), "pruned") == built(whole, "whole")

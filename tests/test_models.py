@@ -12,7 +12,7 @@ from tests.brute_force import nearest_neighbours
 from tests.comparing import assert_rows, sql_rows
 from tests.landing import write_data_folder
 from tests.messy_league import messy_league
-from tests.small_league import boxscore, goal, skater, story
+from tests.small_league import boxscore, goal, skater, story, team
 
 
 def styles(data_dir: str) -> tuple[list[int], np.ndarray]:
@@ -145,7 +145,7 @@ def test_scoring_units_recover_lines_and_power_play_units(spark, tmp_path):
         ],
         "story_feed": [story(1, 101, scored)],
     }
-    regular = [(1, 1, 4, 4), (1, 2, 4, 4), (1, 3, 5, 4), (4, 4, 3, 2), (4, 5, 3, 3), (4, 6, 3, 3)]
+    regular = [(1, 1, 3, 3), (1, 2, 2, 2), (1, 3, 4, 3), (4, 4, 3, 2), (4, 5, 2, 2), (4, 6, 2, 2)]
     power_play = [(1, 1, 2, 2), (1, 4, 2, 2), (2, 2, 1, 1), (2, 5, 1, 1)]
     assert_rows(
         models.scoring_units(spark, write_data_folder(tmp_path, league)),
@@ -154,6 +154,53 @@ def test_scoring_units_recover_lines_and_power_play_units(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("on_goal", [(1, 3, 2, 4), (3, 4, 1, 2)])
+def test_a_goal_ties_its_scorer_to_every_assister_whatever_their_ids(spark, tmp_path, on_goal):
+    scorer, *helpers = on_goal
+    lineup = {"forwards": [skater(player) for player in on_goal]}
+    league = {
+        "boxscore_feed": [boxscore(1, 101, "2025-10-01", "REG", AAA=lineup, BBB={})],
+        "story_feed": [story(1, 101, [goal(1, scorer, None, *helpers)])],
+    }
+    units = models.scoring_units(spark, write_data_folder(tmp_path, league))
+    assert_rows(units.select("player_id", "links"), [(scorer, 3), *[(n, 1) for n in helpers]])
+
+
+def test_division_odds_equal_those_worked_out_by_hand(spark, tmp_path):
+    lineup = {"forwards": [skater(1)]}
+    # AAA has beaten BBB in overtime and a team without a division in regulation.
+    league = {
+        "team_feed": [team(1, "AAA", "Alpha"), team(2, "BBB", "Beta"), team(3, "CCC", "Gamma")],
+        "boxscore_feed": [
+            boxscore(1, 101, "2025-10-01", "OT", AAA=lineup, BBB={}),
+            boxscore(2, 102, "2025-10-02", "REG", AAA=lineup, ZZZ={}),
+            boxscore(3, 103, "2026-02-01", None, BBB={}, AAA={}),
+            boxscore(4, 104, "2026-02-02", "REG", CCC=lineup, BBB={}),
+        ],
+        "story_feed": [story(n, 100 + n, [goal(1, 1)]) for n in (1, 2, 4)],
+    }
+    beats_aaa, beats_ccc = 1 / (1 + 10 ** (32 / 400)), 1 / (1 + 10 ** (16 / 400))
+    # After beating AAA, BBB has 3 points to 4 or 5. It then gains 2, 1 or none against CCC.
+    title = beats_aaa * (beats_ccc * (1 / 2 + 1 / 4) + (1 - beats_ccc) / 8)
+    odds = models.division_odds(spark, write_data_folder(tmp_path, league))
+    assert_rows(
+        odds.drop("title_chance"),
+        [
+            ("AAA", "North", 4, 1, 6 - 1.5 * beats_aaa),
+            ("BBB", "North", 1, 2, 2 + 1.5 * (beats_aaa + beats_ccc)),
+            ("CCC", "North", 0, 1, 2 - 1.5 * beats_ccc),
+        ],
+    )
+    chances = dict(odds.select("team_abbrev", "title_chance").collect())
+    assert chances == pytest.approx({"AAA": 1 - title, "BBB": title, "CCC": 0}, abs=0.015)
+
+
+def test_each_division_s_title_chances_total_one(spark, messy_dir):
+    totals = models.division_odds(spark, messy_dir).groupBy("division").sum("title_chance")
+    divisions = "SELECT DISTINCT division, 1.0::DOUBLE FROM load_teams WHERE division IS NOT NULL"
+    assert_rows(totals, sql_rows(messy_dir, divisions))
+
+
 def test_scoring_units_fit_on_the_ice_and_belong_to_their_team(spark, messy_dir):
     rows = models.scoring_units(spark, messy_dir).collect()
     sizes = Counter((row.team_abbrev, row.situation, row.unit_id) for row in rows)

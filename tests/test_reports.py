@@ -24,7 +24,7 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="module")
 def stored(spark, messy_dir, tmp_path_factory) -> StoredTables:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
-    warehouse.upsert_all(by_spec(feed_tables(spark, messy_dir)))
+    warehouse.commit(by_spec(feed_tables(spark, messy_dir)))
     return StoredTables(warehouse)
 
 

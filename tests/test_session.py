@@ -7,7 +7,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from rinkstats.session import CHECKPOINT_DIR, run_together, shared_folder, stage
+from rinkstats.session import (
+    CHECKPOINT_DIR,
+    materialize,
+    run_together,
+    scratch,
+    shared_folder,
+    stage,
+)
 
 
 def session_on(master: str, folder: str | None) -> Mock:
@@ -42,6 +49,19 @@ def test_staged_rows_go_to_the_shared_folder(spark):
     assert all(urlparse(shared_folder(spark)).path in file for file in files)
 
 
+def test_a_scratch_block_removes_only_what_was_made_in_it_and_not_kept(spark):
+    def files() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
+
+    earlier = stage(spark.range(3))
+    before = files()
+    with scratch(spark) as keep:
+        run_together(spark, lambda: materialize(earlier))
+        kept = keep(materialize(stage(earlier)))
+    assert {path.name for path in files() - before} == {Path(f).name for f in kept.inputFiles()}
+    assert kept.count() == earlier.count() == 3
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

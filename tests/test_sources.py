@@ -2,14 +2,16 @@
 
 import csv
 import json
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rinkstats import Feeds
-from rinkstats.sources.csv_export import current_export, export_csv, read_csv_export
+from rinkstats.sources.csv_export import export_csv, read_csv_export
 from rinkstats.sources.feed_schemas import DOCUMENT_FEEDS, SCHEDULE_FEED
+from rinkstats.sources.folders import ForeignFolderError
 from rinkstats.sources.json_lines import malformed_lines, read_json_lines, write_json_lines
 from rinkstats.sources.manifests import (
     MANIFEST_SCHEMA,
@@ -41,22 +43,27 @@ def test_undeclared_fields_and_blank_lines_are_ignored(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "line", [GOOD_LINE[:-20], GOOD_LINE.replace("7", '"seven"'), "<html>", '{"error": "busy"}']
+    "line",
+    [
+        *[GOOD_LINE[:-20], GOOD_LINE.replace("7", '"seven"'), "<html>", '{"error": "busy"}'],
+        *[GOOD_LINE * 2, f"{GOOD_LINE} <html>", f"[{GOOD_LINE}]"],
+    ],
 )
-def test_a_malformed_line_is_reported(spark, tmp_path, line):
-    (tmp_path / "day.jsonl").write_text(f"{GOOD_LINE}\n{line}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE|lacks one of"):
-        read_json_lines(spark, SCHEDULE_FEED, str(tmp_path)).collect()
-    (found,) = malformed_lines(spark, SCHEDULE_FEED, str(tmp_path)).collect()
+def test_a_malformed_line_is_reported_whichever_columns_are_used(spark, tmp_path, line):
+    feeds = Feeds(spark, str(tmp_path), "json")
+    folder = Path(feeds.path(SCHEDULE_FEED.name))
+    folder.mkdir()
+    (folder / "day.jsonl").write_text(f"{GOOD_LINE}\n{line}\n")
+    reported = f"malformed line of schedule_feed in .*day.jsonl: {re.escape(line)}"
+    with pytest.raises(Exception, match=reported):
+        feeds.read(SCHEDULE_FEED).count()
+    stream = feeds.stream(SCHEDULE_FEED, 1).select("league_id").writeStream.format("noop")
+    with pytest.raises(Exception, match=reported):
+        stream.trigger(availableNow=True).start().awaitTermination()
+    (found,) = malformed_lines(spark, SCHEDULE_FEED, str(folder)).collect()
     assert (Path(found.file).name, found.line) == ("day.jsonl", line)
 
 
-def test_two_documents_on_one_line_are_reported(spark, tmp_path):
-    (tmp_path / "day.jsonl").write_text(f"{GOOD_LINE}\n{GOOD_LINE * 2}\n")
-    found = malformed_lines(spark, SCHEDULE_FEED, str(tmp_path))
-    assert_rows(found.select("line"), [(GOOD_LINE * 2,)])
-
-
 def test_manifests_are_bare_arrays_of_bounded_length(spark, tmp_path):
     entries = [(2**62 + 1, "0607")] * 400 + [(n, "20252026") for n in range(800)]
     entries += [(-1, ""), (1, "2025/26 %")]
@@ -92,10 +99,10 @@ def test_csv_keeps_awkward_text_and_order(spark, as_if_large, tmp_path):
     names += ["x\ny", "x\r\ny", "x\ry", "end\r", "\n", "\0", "", None]
     rows = [(name, number, name) for number, name in enumerate(names)]
     ordered = frame(spark, rows, "first string, number int, last string").orderBy("number")
-    folder = Path(export_csv(ordered, str(tmp_path)))
+    export_csv(ordered, str(tmp_path))
 
     lines = []
-    for file in sorted(folder.glob("*.csv")):
+    for file in sorted(tmp_path.glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             header, *records = csv.reader(text)
         assert header == ordered.columns
@@ -109,11 +116,19 @@ def test_csv_keeps_awkward_text_and_order(spark, as_if_large, tmp_path):
 
 def test_an_export_replaces_the_last_one_only_if_it_succeeds(spark, tmp_path):
     folder = str(tmp_path)
-    with pytest.raises(FileNotFoundError):
-        current_export(spark, folder)
     export_csv(spark.range(5), folder)
     export_csv(spark.range(7, 9), folder)
     failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "out of ink").isNull())
     with pytest.raises(Exception, match="out of ink"):
         export_csv(failing, folder)
     assert_rows(read_csv_export(spark, folder, "id long"), [(7,), (8,)])
+    files = [csv.DictReader(f.read_text().splitlines()) for f in sorted(tmp_path.rglob("*.csv"))]
+    assert [row["id"] for rows in files for row in rows] == ["7", "8"]
+    assert (tmp_path / "_SUCCESS").exists()
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "part-of-my-thesis.csv").write_text("mine")
+    with pytest.raises(ForeignFolderError):
+        export_csv(spark.range(5), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["part-of-my-thesis.csv"]

@@ -1,8 +1,11 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from time import monotonic
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +15,7 @@ from rinkstats.plans.checkpoints import read_checkpoint, write_checkpoint
 from rinkstats.queries import sql
 from rinkstats.queries.inputs import starting_table
 from rinkstats.queries.loads import load_report
+from rinkstats.session import shared_folder
 from rinkstats.sources import table_schemas as tables
 from rinkstats.sources.feed_schemas import STORY_FEED
 from rinkstats.sources.json_lines import write_json_lines
@@ -105,9 +109,10 @@ def test_a_late_day_is_loaded_after_a_restart_and_the_checkpoint_stays(spark, wa
     write_checkpoint(warehouse, date(2025, 9, 30))
     loads.refresh_stream(Feeds(spark, folder), warehouse).awaitTermination()
 
+    (first_file,) = warehouse.read(tables.GAMES).inputFiles()
     land(folder, "schedule_feed", [first])
     loads.refresh_stream(Feeds(spark, folder), warehouse).awaitTermination()
-    assert_rows(warehouse.table(tables.GAMES).upserted_after(1).select("game_id"), [(101,)])
+    assert first_file in warehouse.read(tables.GAMES).inputFiles()
     assert_rows(warehouse.read(tables.GAMES).select("game_id"), [(101,), (103,)])
     assert read_checkpoint(warehouse.read(tables.LAST_UPDATE)) == date(2025, 10, 3)
 
@@ -126,6 +131,40 @@ def test_a_day_that_lands_early_is_loaded_once_it_is_due(spark, warehouse, tmp_p
     assert_rows(load_report(warehouse).select("game_id", "last_date"), loaded)
 
 
+def test_a_restart_without_a_new_file_loads_the_days_now_due(small_feeds, warehouse):
+    write_checkpoint(warehouse, date(2025, 9, 30))
+    for day in (1, 2, 3):
+        loads.refresh_stream(small_feeds, warehouse, date(2025, 10, day)).awaitTermination()
+        loaded = [(101 + game, date(2025, 10, day)) for game in range(day)]
+        assert_rows(load_report(warehouse).select("game_id", "last_date"), loaded)
+
+
+def test_a_running_stream_loads_a_day_when_midnight_passes(small_feeds, warehouse, monkeypatch):
+    clock = Mock()
+    clock.now.return_value = datetime(2025, 10, 2)
+    monkeypatch.setattr(loads, "datetime", clock)
+    write_checkpoint(warehouse, date(2025, 9, 30))
+    query = loads.refresh_stream(small_feeds, warehouse, pace=Pace(interval="1 second"))
+    try:
+        for day in (1, 2):
+            clock.now.return_value, deadline = datetime(2025, 10, day + 1), monotonic() + 120
+            while read_checkpoint(warehouse.read(tables.LAST_UPDATE)) != date(2025, 10, day):
+                assert not query.awaitTermination(1) and monotonic() < deadline
+    finally:
+        query.stop()
+    assert_rows(warehouse.read(tables.GAMES).select("game_id"), [(101,), (102,)])
+
+
+def test_micro_batches_leave_no_intermediate_results(spark, small_feeds, warehouse):
+    write_checkpoint(warehouse, date(2025, 9, 30))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("rdd-*"))
+    for start in (loads.refresh_stream, loads.stream_player_upserts, live.stream_scoring_totals):
+        start(small_feeds, warehouse).awaitTermination()
+    assert set(shared.rglob("rdd-*")) <= before
+    assert not list(Path(warehouse.folder).glob("stream_checkpoints/*/state"))
+
+
 def test_biographies_without_names_are_quarantined(spark, warehouse, tmp_path):
     named = small_league.document(1, player_id=7, **small_league.names("Gil", "Gray"))
     nameless = small_league.document(2, player_id=7, **small_league.names("Gil", None))

@@ -1,152 +1,139 @@
-"""Keyed tables: upserts, failed writes and compaction."""
+"""Keyed tables: upserts, deletes, commits, and what they cost."""
 
 import shutil
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from rinkstats import Warehouse
 from rinkstats.plans.imports import ConstraintError, import_table
 from rinkstats.session import run_together
 from rinkstats.sources import folders
 from rinkstats.sources.table_schemas import TableSpec
-from rinkstats.sources.warehouse import MAX_LIVE_BATCHES, SchemaMismatchError
+from rinkstats.sources.warehouse import MERGED_AT_ONCE, SchemaMismatchError
 from tests.comparing import assert_rows, plan
 from tests.landing import frame
 
 PUCKS = TableSpec("pucks", "id int, maker string, grams int", key=("id",), required=("maker",))
+SPARES = replace(PUCKS, name="spares")
 
 
-@pytest.fixture
-def pucks(warehouse):
-    return warehouse.table(PUCKS)
+def pucks(warehouse, *rows):
+    return frame(warehouse.spark, rows, PUCKS.ddl).coalesce(1)
 
 
-def upsert(table, *rows, **options):
-    table.upsert(frame(table.spark, rows, table.spec.ddl), **options)
+def upsert(warehouse, *rows, spec=PUCKS):
+    warehouse.upsert(spec, pucks(warehouse, *rows))
 
 
-def test_a_table_that_was_never_written_is_empty_and_typed(pucks):
-    assert pucks.read().dtypes == [("id", "int"), ("maker", "string"), ("grams", "int")]
-    assert pucks.read().collect() == []
+def test_a_table_that_was_never_written_is_empty_and_typed(warehouse):
+    assert warehouse.read(PUCKS).dtypes == [("id", "int"), ("maker", "string"), ("grams", "int")]
+    assert warehouse.read(PUCKS).collect() == []
 
 
-def test_the_last_upsert_of_a_key_wins_nulls_included(pucks):
-    upsert(pucks, (1, "a", 160), (2, "a", 160), (3, "a", 160))
-    before = pucks.read()
-    upsert(pucks, (2, "b", 170), (4, "b", 170))
-    upsert(pucks, (2, "c", None))
-    upsert(pucks)
-    assert_rows(pucks.read(), [(1, "a", 160), (2, "c", None), (3, "a", 160), (4, "b", 170)])
+def test_the_last_upsert_of_a_key_wins_nulls_included(warehouse):
+    upsert(warehouse, (1, "a", 160), (2, "a", 160), (3, "a", 160))
+    before = warehouse.read(PUCKS)
+    upsert(warehouse, (2, "b", 170), (4, "b", 170))
+    upsert(warehouse, (2, "c", None))
+    upsert(warehouse)
+    rows = warehouse.read(PUCKS)
+    assert_rows(rows, [(1, "a", 160), (2, "c", None), (3, "a", 160), (4, "b", 170)])
+    assert "Exchange" not in plan(rows)
     assert_rows(before, [(1, "a", 160), (2, "a", 160), (3, "a", 160)])
 
 
 @pytest.mark.parametrize("limit", [1, 2])
-def test_a_read_broadcasts_changed_keys_only_up_to_a_limit(pucks, monkeypatch, limit):
+@pytest.mark.parametrize("spec", [PUCKS, replace(PUCKS, game="bigint(id DIV 2)")])
+def test_only_files_with_a_changed_key_are_copied(warehouse, monkeypatch, spec, limit):
     monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", limit)
-    upsert(pucks, (1, "a", 160), (2, "a", 160))
-    upsert(pucks, (2, "b", 170), (3, "b", 170))
-    rows = pucks.read()
-    assert_rows(rows, [(1, "a", 160), (2, "b", 170), (3, "b", 170)])
-    assert ("BroadcastExchange" in plan(rows)) == (limit == 2)
-
-
-def test_an_upsert_leaves_earlier_files_alone(pucks):
-    upsert(pucks, (1, "a", 160))
-    files = {path: path.read_bytes() for path in Path(pucks.folder).rglob("*.parquet")}
-    upsert(pucks, (1, "b", 170))
-    pucks.compact()
+    upsert(warehouse, (1, "a", 160), (3, "a", 160), spec=spec)
+    (untouched,) = warehouse.read(spec).inputFiles()
+    upsert(warehouse, (2, "a", 160), (5, "a", 160), spec=spec)
+    files = {path: path.read_bytes() for path in Path(warehouse.folder).rglob("*.parquet")}
+    upsert(warehouse, (2, "b", 170), (4, "b", 170), spec=spec)
+    assert_rows(warehouse.read(spec).drop("grams"), enumerate("ababa", start=1))
+    assert untouched in warehouse.read(spec).inputFiles()
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
-def test_update_keeps_the_other_columns(spark, pucks):
-    upsert(pucks, (1, "a", 160), (2, "b", 160))
-    pucks.update(frame(spark, [(2, None)], "id int, grams int"))
-    assert_rows(pucks.read(), [(1, "a", 160), (2, "b", None)])
+def test_rows_written_grow_about_linearly_with_upserts_of_new_keys(warehouse):
+    rows = [(number, "own", number) for number in range(100)]
+    for row in rows:
+        upsert(warehouse, row)
+    files = Path(warehouse.folder).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) <= 2 * len(rows)
+    assert len(warehouse.read(PUCKS).inputFiles()) <= MERGED_AT_ONCE
+    assert_rows(warehouse.read(PUCKS), rows)
 
 
-def test_a_write_that_fails_halfway_changes_nothing(pucks):
-    upsert(pucks, (1, "a", 160))
-    with pytest.raises(Exception, match="pucks.maker is null"):
-        upsert(pucks, *[(n, "b", 170) for n in range(50)], (50, None, 170))
-    assert_rows(pucks.read(), [(1, "a", 160)])
-    upsert(pucks, (2, "c", 150))
-    assert_rows(pucks.read(), [(1, "a", 160), (2, "c", 150)])
+def test_update_keeps_the_other_columns(spark, warehouse):
+    upsert(warehouse, (1, "a", 160), (2, "b", 160))
+    warehouse.update({PUCKS: frame(spark, [(2, None)], "id int, grams int")})
+    assert_rows(warehouse.read(PUCKS), [(1, "a", 160), (2, "b", None)])
+
 
+def test_a_commit_deletes_and_upserts_at_once(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "rink ä 1"))
+    upsert(warehouse, (1, "a", 160), (2, "a", 160), (3, "a", 160))
+    gone = frame(spark, [(1,), (1,), (9,), (None,)], "id int")
+    warehouse.commit({PUCKS: pucks(warehouse, (2, "b", 170))}, {PUCKS: gone, SPARES: gone})
+    assert_rows(warehouse.read(PUCKS), [(2, "b", 170), (3, "a", 160)])
 
-def test_a_folder_without_its_marker_does_not_count(warehouse, pucks):
-    other = warehouse.table(replace(PUCKS, name="other"))
-    upsert(other, (1, "unfinished", 0))
-    shutil.copytree(other.folder, pucks.folder, ignore=shutil.ignore_patterns("*.done"))
-    assert pucks.read().collect() == []
-    upsert(pucks, (2, "a", 160))
-    assert_rows(pucks.read(), [(2, "a", 160)])
+
+def test_a_write_that_fails_halfway_changes_no_table(warehouse):
+    upsert(warehouse, (1, "a", 160))
+    broken = pucks(warehouse, *[(n, "b", 170) for n in range(50)], (50, None, 170))
+    with pytest.raises(Exception, match="pucks.maker is null"):
+        warehouse.commit({SPARES: pucks(warehouse, (1, "b", 170)), PUCKS: broken})
+    assert_rows(warehouse.read(PUCKS), [(1, "a", 160)])
+    assert warehouse.read(SPARES).collect() == []
+    upsert(warehouse, (2, "c", 150), spec=SPARES)
+    assert_rows(warehouse.read(SPARES), [(2, "c", 150)])
 
 
-def test_writers_at_once_lose_nothing(spark, pucks):
-    writers = [partial(upsert, pucks, (0, "all", 0), (n, "own", n)) for n in range(1, 9)]
+def test_writers_at_once_lose_nothing(spark, warehouse):
+    own = [(n, "own", n) for n in range(1, 9)]
+    writers = [partial(upsert, Warehouse(spark, warehouse.folder), (0, "all", 0), r) for r in own]
     run_together(spark, *writers)
-    assert_rows(pucks.read(), [(0, "all", 0), *[(n, "own", n) for n in range(1, 9)]])
+    assert_rows(warehouse.read(PUCKS), [(0, "all", 0), *own])
+
 
+def test_two_upserts_that_take_the_same_number_both_count(spark, warehouse, monkeypatch):
+    attempt_name = folders.attempt_name
 
-@pytest.mark.parametrize("compacted", [False, True])
-def test_two_upserts_that_take_the_same_number_both_count(pucks, monkeypatch, compacted):
-    def overtaken(spark, marker):
-        monkeypatch.undo()
-        upsert(pucks, (2, "fast", 0), (3, "fast", 0))
-        if compacted:
-            pucks.compact()
-        folders.touch(spark, marker)
+    def overtaken(prefix):
+        if "_commits" in prefix:
+            monkeypatch.undo()
+            upsert(Warehouse(spark, warehouse.folder), (2, "fast", 0), (3, "fast", 0))
+        return attempt_name(prefix)
 
-    upsert(pucks, (1, "first", 0))
-    monkeypatch.setattr(folders, "touch", overtaken)
-    monkeypatch.setattr(folders, "attempt_name", lambda prefix: f"{prefix}-0")
-    upsert(pucks, (2, "slow", 0))
-    assert_rows(pucks.read(), [(1, "first", 0), (2, "slow", 0), (3, "fast", 0)])
+    upsert(warehouse, (1, "first", 0))
+    monkeypatch.setattr(folders, "attempt_name", overtaken)
+    upsert(warehouse, (2, "slow", 0))
+    assert_rows(warehouse.read(PUCKS), [(1, "first", 0), (2, "slow", 0), (3, "fast", 0)])
 
 
-def test_expiring_superseded_paths_keeps_the_rows_but_not_the_history(warehouse, pucks):
-    upsert(pucks, (1, "a", 160))
-    upsert(pucks, (2, "b", 170))
-    pucks.compact()
-    kept = warehouse.table(replace(PUCKS, name="kept"))
-    expired = [Path(path).name for path in pucks.superseded()]
-    shutil.copytree(pucks.folder, kept.folder, ignore=shutil.ignore_patterns(*expired))
-    assert_rows(kept.read(), [(1, "a", 160), (2, "b", 170)])
-    with pytest.raises(FileNotFoundError, match="no longer has every upsert"):
-        kept.upserted_after(1)
+def test_expiring_superseded_paths_keeps_the_rows(spark, warehouse, tmp_path):
+    upsert(warehouse, (1, "a", 160), (2, "a", 160))
+    upsert(warehouse, (2, "b", 170))
+    expired = [Path(path).name for path in warehouse.superseded()]
+    assert len(expired) == 2
+    shutil.copytree(warehouse.folder, tmp_path / "kept", ignore=shutil.ignore_patterns(*expired))
+    kept = Warehouse(spark, str(tmp_path / "kept"))
+    upsert(kept, (3, "c", 150))
+    assert_rows(kept.read(PUCKS), [(1, "a", 160), (2, "b", 170), (3, "c", 150)])
 
 
 def test_a_version_column_overrules_the_order_of_writing(warehouse):
-    table = warehouse.table(replace(PUCKS, version="grams"))
-    upsert(table, (1, "a", 170), (2, "a", 150))
-    upsert(table, (1, "b", 160), (2, "b", 160))
-    table.compact()
-    upsert(table, (2, "c", 155))
-    assert_rows(table.read(), [(1, "a", 170), (2, "b", 160)])
-
-
-def test_many_upserts_are_merged_without_losing_rows_or_history(pucks):
-    count = MAX_LIVE_BATCHES + 2
-    for number in range(1, count + 1):
-        upsert(pucks, (0, "shared", number), (number, "own", number))
-    expected = [(0, "shared", count), *[(n, "own", n) for n in range(1, count + 1)]]
-    assert sum(Path(path).is_dir() for path in pucks.superseded()) == MAX_LIVE_BATCHES - 1
-    assert_rows(pucks.read(), expected)
-
-    pucks.compact()
-    assert len({Path(file).parent for file in pucks.read().inputFiles()}) == 1
-    assert_rows(pucks.read(), expected)
-    assert pucks.last_upsert() == count
-    assert pucks.upserted_after(count - 4).count() == 8
-
-
-def test_upserts_can_skip_numbers_but_not_go_back(pucks):
-    upsert(pucks, (1, "a", 160), number=5)
-    with pytest.raises(ValueError, match="already past"):
-        upsert(pucks, (1, "b", 160), number=5)
-    assert pucks.last_upsert() == 5
+    versioned = replace(PUCKS, version="grams")
+    upsert(warehouse, (1, "a", 170), (2, "a", 150), (3, "a", 150), spec=versioned)
+    upsert(warehouse, (1, "b", 160), (2, "b", 160), (3, "b", 150), spec=versioned)
+    upsert(warehouse, (2, "c", 155), spec=versioned)
+    assert_rows(warehouse.read(versioned), [(1, "a", 170), (2, "b", 160), (3, "b", 150)])
 
 
 def test_a_changed_declaration_is_refused(warehouse):
