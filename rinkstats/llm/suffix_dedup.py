@@ -33,7 +33,7 @@ from rinkstats.operators.joins import broadcast_if_small, never_broadcast
 from rinkstats.session import stage
 
 # The text whose anchors one task counts, and the pieces that a task sorts at a time.
-_COUNTED_BYTES = 16 << 20
+_COUNTED_BYTES = 32 << 20
 _SORTED_BYTES = 1 << 20
 # Periodic text keeps its anchor for ever, so it is cut after about this many windows.
 _MAX_PIECE_WINDOWS = 1024
@@ -123,9 +123,12 @@ def _segments(texts: Texts, length: int) -> _Segments:
 
 def _repeated_anchors(texts: DataFrame, length: int, bucket_windows: int) -> DataFrame:
     """Per document ``key``, its ``anchors`` that occur again and the ``parts`` of their buckets."""
-    tasks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _COUNTED_BYTES + 1
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(size // _COUNTED_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    # Where an anchor is sent depends on its batch, so a retried task must form the same batches.
     repeated = stage(
-        texts.mapInArrow(partial(_list_anchors, length=length, tasks=tasks), _ANCHOR_LISTS)
+        texts.sortWithinPartitions("key")
+        .mapInArrow(partial(_list_anchors, length=length, tasks=tasks), _ANCHOR_LISTS)
         .repartitionById(tasks, F.col("task").cast("int"))
         .mapInArrow(
             partial(_count_anchors, bucket_windows=bucket_windows),
