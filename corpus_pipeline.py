@@ -5,6 +5,8 @@ the shared folder and read again, so a lost executor costs part of one stage and
 but the last return the columns that they were given. Odd rows fare as their operators describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from rinkstats.llm.near_dedup import drop_near_duplicates
 from rinkstats.llm.queries import RANKS_FILE, read_table, severity_model, tokenizer_file
 from rinkstats.llm.suffix_dedup import remove_repeats
 from rinkstats.llm.toxicity import drop_toxic
-from rinkstats.session import stage
+from rinkstats.llm.workspace import workspace
+from rinkstats.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +77,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's rows. Those of the stage before are removed once these are written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (_, apply) = stages
+    with workspace(spark) as keep:
+        return keep(apply(spark, _result_of(earlier, spark, sf_dir), sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
