@@ -5,11 +5,13 @@ import uuid
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkstats.queries.sql import with_definitions
+from rinkstats.session import shared_folder
 from tests.landing import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -80,4 +82,12 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    # Spark soon forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+
+
+def checkpoint_folder(spark: SparkSession) -> Path:
+    """The part of the shared folder that holds this session's checkpoints and no other's."""
+    shared_folder(spark)
+    return Path(urlparse(spark.sparkContext.getCheckpointDir()).path)

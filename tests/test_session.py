@@ -15,6 +15,7 @@ from rinkstats.session import (
     shared_folder,
     stage,
 )
+from tests.comparing import checkpoint_folder
 
 
 def session_on(master: str, folder: str | None) -> Mock:
@@ -50,15 +51,14 @@ def test_staged_rows_go_to_the_shared_folder(spark):
 
 
 def test_a_scratch_block_removes_only_what_was_made_in_it_and_not_kept(spark):
-    def files() -> set[Path]:
-        return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
-
-    earlier = stage(spark.range(3))
-    before = files()
+    earlier, checkpoints = stage(spark.range(3)), checkpoint_folder(spark)
+    before = set(checkpoints.glob("rdd-*"))
     with scratch(spark) as keep:
         run_together(spark, lambda: materialize(earlier))
-        kept = keep(materialize(stage(earlier)))
-    assert {path.name for path in files() - before} == {Path(f).name for f in kept.inputFiles()}
+        staged = stage(earlier)
+        kept = keep(materialize(staged))
+    assert set(checkpoints.glob("rdd-*")) <= before
+    assert not any(Path(urlparse(file).path).exists() for file in staged.inputFiles())
     assert kept.count() == earlier.count() == 3
 
 

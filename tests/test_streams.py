@@ -5,7 +5,6 @@ from functools import partial
 from pathlib import Path
 from time import monotonic
 from unittest.mock import Mock
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,14 +14,13 @@ from rinkstats.plans.checkpoints import read_checkpoint, write_checkpoint
 from rinkstats.queries import sql
 from rinkstats.queries.inputs import starting_table
 from rinkstats.queries.loads import load_report
-from rinkstats.session import shared_folder
 from rinkstats.sources import table_schemas as tables
 from rinkstats.sources.feed_schemas import STORY_FEED
 from rinkstats.sources.json_lines import write_json_lines
 from rinkstats.streaming import live, loads, monitors
 from rinkstats.streaming.pace import Pace
 from tests import small_league
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, checkpoint_folder
 from tests.faults import failing_at
 from tests.landing import frame, land, write_data_folder
 from tests.messy_league import messy_league
@@ -157,11 +155,11 @@ def test_a_running_stream_loads_a_day_when_midnight_passes(small_feeds, warehous
 
 def test_micro_batches_leave_no_intermediate_results(spark, small_feeds, warehouse):
     write_checkpoint(warehouse, date(2025, 9, 30))
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.rglob("rdd-*"))
+    shared = checkpoint_folder(spark)
+    before = set(shared.glob("rdd-*"))
     for start in (loads.refresh_stream, loads.stream_player_upserts, live.stream_scoring_totals):
         start(small_feeds, warehouse).awaitTermination()
-    assert set(shared.rglob("rdd-*")) <= before
+    assert set(shared.glob("rdd-*")) <= before
     assert not list(Path(warehouse.folder).glob("stream_checkpoints/*/state"))
 
 
