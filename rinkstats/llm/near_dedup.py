@@ -29,6 +29,8 @@ from rinkstats.operators.joins import broadcast_if_small, lookup, never_broadcas
 from rinkstats.session import stage
 
 BLOCK_BYTES = 4 << 20
+# What a node weighs besides its text: about its signatures. It bounds the nodes of a block.
+_NODE_BYTES = 2048
 
 
 def near_duplicate_groups(
@@ -86,7 +88,7 @@ def _with_leaders(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFr
         offsets = minhash.bands * np.arange(len(texts) + 1)
         return shingles.set_sizes(), lists(minhash.buckets(shingles).ravel(), offsets)
 
-    texts = docs.select(_identity(), "text", F.octet_length("text").alias("weight"))
+    texts = docs.select(_identity(), "text", (F.octet_length("text") + _NODE_BYTES).alias("weight"))
     signed = with_computed(texts, ["text"], sign, "n_shingles bigint, buckets array<bigint>")
     rows = stage(signed.drop("text")).withColumn("digest", F.col("identity.digest"))
     nodes = stage(

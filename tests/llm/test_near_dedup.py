@@ -51,7 +51,7 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_blocks(spark, as_if_large):
     texts += [edited(base, n, 1) for n in range(500, 560)] + [base] * 50
     rows = list(enumerate(texts))
     # Short bands put nearly all texts into the same few buckets.
-    found = near_duplicate_groups(documents(spark, rows), MinHash(3, 0.85, band_rows=1), 8000)
+    found = near_duplicate_groups(documents(spark, rows), MinHash(3, 0.85, band_rows=1), 30_000)
     assert_rows(found, brute_force(rows, 3, "0.85"))
 
 
