@@ -5,6 +5,7 @@ are tokens themselves. The others are merged pair by pair, with a heap over thei
 """
 
 import base64
+from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -117,7 +118,8 @@ class _Encoder:
         self.merged = Memo(self._merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [self.pattern.findall(text or "") for text in texts.to_pylist()]
+        # Releasing the interpreter lock around every match would take a third of the time.
+        split = [self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, split)))])
@@ -127,12 +129,16 @@ class _Encoder:
         whole = pc.equal(self.tokens.take(slot), pieces).to_numpy(zero_copy_only=False)
         hits, misses = np.flatnonzero(whole), np.flatnonzero(~whole)
         single = lists(self.ids[slot[hits]], np.arange(len(hits) + 1))
-        merged = [self.merged[piece] for piece in pieces.take(misses).to_pylist()]
-        both = pa.concat_arrays([single, pa.array(merged, single.type)])
+        unknown = pieces.take(misses).to_numpy(zero_copy_only=False)
+        merged = Texts.of(pa.array([self.merged[piece] for piece in unknown], pa.binary()))
+        both = pa.concat_arrays([single, lists(merged.data.view(np.int32), merged.offsets // 4)])
         return both.take(np.argsort(np.concatenate([hits, misses])))
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
-        """Keep joining the two neighbours that form the lowest-ranked token, leftmost first."""
+    def _merge(self, piece: bytes) -> bytes:
+        """Keep joining the two neighbours that form the lowest-ranked token, leftmost first.
+
+        The ids come packed as 32-bit integers, which the garbage collector need not visit.
+        """
         rank_of, size = self.ranks.get, len(piece)
         # Parts are linked by their first bytes. One that was absorbed points to the very end.
         after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -152,8 +158,8 @@ class _Encoder:
                 heappush(heap, (rank, before[start], end))
             if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
                 heappush(heap, (rank, start, after[end]))
-        ids, start = [], 0
+        ids, start = array("i"), 0
         while start < size:
             ids.append(rank_of(piece[start : after[start]]))
             start = after[start]
-        return tuple(ids)
+        return ids.tobytes()
