@@ -7,6 +7,7 @@ shuffled: every window of words is hashed and probed, and each hit is verified w
 import math
 import string
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkstats.llm.arrays import ALPHANUMERIC, SpanHashes, Words, lists, offsets_of, owners, ranges
+from rinkstats.llm.arrays import (
+    ALPHANUMERIC,
+    SpanHashes,
+    Words,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+)
 from rinkstats.llm.batches import share, with_computed
 from rinkstats.llm.documents import packed, unpacked
 from rinkstats.llm.spans import SPANS, cut_spans, flatten_spans, merge_spans, span_lists
@@ -135,9 +145,10 @@ def _match(windows: Broadcast, texts: pa.Array, spans: pa.Array, item_ids: pa.Ar
     row = np.searchsorted(words.offsets, first, "right") - 1
 
     items = item_ids.to_pylist()
-    for hit in np.unique(row):
-        found = windows.value.item_ids.take(np.unique(window[row == hit])).flatten()
-        items[hit] = sorted({*items[hit], *found.unique().to_pylist()})
+    hit_row, hit_window = np.divmod(np.unique(row << 32 | window), 1 << 32)
+    for low, high in pairwise(runs(hit_row)):
+        found = windows.value.item_ids.take(hit_window[low:high]).flatten().unique()
+        items[hit_row[low]] = sorted({*items[hit_row[low]], *found.to_pylist()})
 
     old_row, old_start, old_end = flatten_spans(spans)
     row, first, end = merge_spans(
