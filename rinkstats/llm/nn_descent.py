@@ -6,8 +6,9 @@ are compared with one another, and some new trees add chance meetings. A list th
 holding nothing but links, doubles in length. Rounds end once they find hardly any new links and an
 audit against brute force shows the wanted recall.
 
-A node that saturates even the longest list is then compared with its whole component, tile by
-tile. So its links are counted exactly, and a crowd of near copies is never written out as pairs.
+A crowd of near copies is never written out as pairs. Of the links that overflow the longest list,
+a spanning forest is kept, which connects all that they do. A node with such a list is at last
+compared with its whole component, tile by tile, which counts its links exactly.
 """
 
 import warnings
@@ -28,7 +29,7 @@ from rinkstats.operators.graph import connected_components
 from rinkstats.operators.joins import lookup, never_broadcast
 from rinkstats.session import stage
 
-_EDGES = "node bigint, neighbour bigint, cosine double"
+_EDGES = "node bigint, neighbour bigint, cosine double, spanning boolean"
 _TREE_DEPTH = 62
 # A round that adds less than this share of the links has converged.
 _CONVERGED = 0.001
@@ -84,7 +85,7 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
             .withColumn("node", F.monotonically_increasing_id())
         )
         links, recall = _descend(nodes.select("node", "vector"), descent)
-        pairs = links.where("node < neighbour").selectExpr("array(node, neighbour) AS members")
+        pairs = links.where("spanning").selectExpr("array(node, neighbour) AS members")
         overflows = F.count("*") >= descent.max_neighbours
         linked = stage(
             nodes.join(connected_components(pairs), "node").join(
@@ -107,7 +108,7 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
 
 
 def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """Every link found, in both directions, and their audited recall."""
+    """The links that are listed or ``spanning``, and their audited recall."""
     expected = _true_degrees(nodes, descent)
 
     def measure(graph: DataFrame) -> tuple[int, float]:
@@ -131,22 +132,22 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
             break
     if recall < descent.target_recall:
         warnings.warn(f"NN-descent ended at an audited recall of {recall:.3f}", stacklevel=3)
-    return graph.where("link").select("node", "neighbour"), recall
+    return graph.where("link").select("node", "neighbour", "spanning"), recall
 
 
 def _nearest(offers: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list, the edges with a ``place`` within its ``capacity``, and every ``link``."""
+    """Each node's list, the edges with a ``place`` within its ``capacity``, and the forest."""
     own = Window.partitionBy("node")
     wanted = F.greatest((F.count_if("link").over(own) + 1) / descent.neighbours, F.lit(1))
     doubled = descent.neighbours * F.pow(2, F.ceil(F.log2(wanted)))
     return (
         offers.repartition("node")
         .groupBy("node", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
+        .agg(F.max("cosine").alias("cosine"), F.bool_or("spanning").alias("spanning"))
         .withColumn("link", F.col("cosine") >= descent.threshold)
         .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")))
         .withColumn("capacity", F.least(doubled.cast("int"), F.lit(descent.max_neighbours)))
-        .where("place <= capacity OR link")
+        .where("place <= capacity OR spanning")
     )
 
 
@@ -170,7 +171,8 @@ def _neighbour_offers(graph: DataFrame, state: DataFrame, seed: int, descent: De
         for rows, groups in whole_groups(slices(batches, "vector"), "pivot"):
             yield _offers(rows, groups, descent)
 
-    return members.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(compare, _EDGES)
+    in_order = members.repartition("pivot").sortWithinPartitions("pivot", "node")
+    return in_order.mapInArrow(compare, _EDGES)
 
 
 def _tree_offers(state: DataFrame, seed: int, descent: Descent) -> DataFrame:
@@ -203,18 +205,32 @@ def _tree_offers(state: DataFrame, seed: int, descent: Descent) -> DataFrame:
 
 
 def _offers(rows: pa.RecordBatch, groups: np.ndarray, descent: Descent) -> pa.RecordBatch:
-    """Within each group: all links, and each node's best edges that beat the worst on its list."""
+    """Within each group: the edges that may enter a node's list, and a forest of all links."""
     (node, floor), found = columns(rows, "node", "floor"), []
     for start, end in pairwise(groups):
         unit = _unit_rows(rows["vector"][start:end])
         cosines = unit @ unit.T
         np.fill_diagonal(cosines, -np.inf)
-        worse = max(end - start - descent.neighbours, 0)
-        bar = np.maximum(np.partition(cosines, worse)[:, worse], floor[start:end])
-        own, other = np.nonzero(cosines >= np.minimum(bar, descent.threshold)[:, None])
-        found.append((node[start + own], node[start + other], cosines[own, other]))
+        best = np.sort(cosines)[:, ::-1][:, : descent.max_neighbours]
+        bar = np.clip(descent.threshold, best[:, -1], best[:, : descent.neighbours][:, -1])
+        spanning = _spanning_forest(cosines >= descent.threshold)
+        listable = cosines >= np.maximum(bar, floor[start:end])[:, None]
+        own, other = edge = np.nonzero(listable | spanning)
+        found.append((node[start + own], node[start + other], cosines[edge], spanning[edge]))
     edges = [np.concatenate(column) for column in zip(*found)]
-    return pa.record_batch(edges, names=["node", "neighbour", "cosine"])
+    return pa.record_batch(edges, names=["node", "neighbour", "cosine", "spanning"])
+
+
+def _spanning_forest(linked: np.ndarray) -> np.ndarray:
+    """The links from each node to its parent in a breadth-first search."""
+    forest, unseen = np.zeros_like(linked), linked.any(axis=1)
+    while len(frontier := np.flatnonzero(unseen)[:1]):
+        while len(frontier):
+            unseen[frontier] = False
+            reached = np.flatnonzero(unseen & linked[:, frontier].any(axis=1))
+            forest[reached, frontier[linked[reached][:, frontier].argmax(axis=1)]] = True
+            frontier = reached
+    return forest
 
 
 def _true_degrees(nodes: DataFrame, descent: Descent) -> dict[int, int]:
