@@ -33,5 +33,6 @@ def checkpoint_row(spark: SparkSession, day: date) -> DataFrame:
 
 def write_checkpoint(warehouse: Warehouse, day: date) -> None:
     """Store ``day`` as the checkpoint. Other kinds of checkpoint in the table stay."""
-    warehouse.upsert(LAST_UPDATE, checkpoint_row(warehouse.spark, day))
+    row, others = checkpoint_row(warehouse.spark, day), F.col("update_type") != GAME_UPDATE
+    warehouse.rewrite(LAST_UPDATE, lambda stored: stored.where(others).union(row).coalesce(1))
     _log.info("Games are loaded up to and including %s", day)

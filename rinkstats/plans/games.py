@@ -36,7 +36,7 @@ from rinkstats.sources.table_schemas import (
     SKATER_GAME_STATS,
     TableSpec,
 )
-from rinkstats.sources.warehouse import Warehouse
+from rinkstats.sources.warehouse import Rows, Warehouse
 from rinkstats.transforms import boxscores, plays, scoring
 from rinkstats.transforms.bundles import (
     SEQUENCES,
@@ -179,16 +179,16 @@ def _load_documents(
 
 def _table_rows(
     box_scores: DataFrame, play_lists: DataFrame, stories: DataFrame, labels: Labels
-) -> dict[TableSpec, DataFrame]:
+) -> dict[TableSpec, Rows]:
     """The rows of the five game tables, from one document of each kind per game."""
-    goals = scoring.goals_with_assists(stories)
-    skaters = boxscores.skater_lines(box_scores)
     return {
-        SKATER_GAME_STATS: plays.skater_game_stats(skaters, plays.play_rows(play_lists)),
-        GOALIE_GAME_STATS: boxscores.goalie_lines(box_scores),
-        GOALS: scoring.goal_rows(goals),
-        ASSISTS: scoring.assist_rows(goals),
-        GAMES: boxscores.game_rows(box_scores, labels),
+        SKATER_GAME_STATS: lambda: plays.skater_game_stats(
+            boxscores.skater_lines(box_scores), plays.play_rows(play_lists)
+        ),
+        GOALIE_GAME_STATS: lambda: boxscores.goalie_lines(box_scores),
+        GOALS: lambda: scoring.goal_rows(scoring.goals_with_assists(stories)),
+        ASSISTS: lambda: scoring.assist_rows(scoring.goals_with_assists(stories)),
+        GAMES: lambda: boxscores.game_rows(box_scores, labels),
     }
 
 

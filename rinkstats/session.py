@@ -34,7 +34,9 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every game and player, which would not fit on the heap.
+    # Every adaptive re-plan describes the plan to the listeners, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
+    # Streams remember every game and goal, which would not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

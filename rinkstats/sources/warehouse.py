@@ -28,6 +28,7 @@ from rinkstats.sources.table_schemas import CORE_TABLES, TableSpec
 # row is copied a logarithmic number of times until its file is no longer small.
 MERGED_AT_ONCE = 16
 SMALL_FILE_BYTES = 32 << 20
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Rows, or a function that makes them while the other tables are being written.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -116,6 +117,10 @@ class Warehouse:
 
         self.commit({spec: partial(completed, spec) for spec in changes})
 
+    def rewrite(self, spec: TableSpec, new_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a whole table, which should be small, by a function of its rows."""
+        self._publish({spec}, lambda _, files: self.write(spec, new_rows(self._scan(spec, files))))
+
     def write(self, spec: TableSpec, rows: DataFrame, merges: int = 0) -> list[DataFile]:
         """Put rows into new files of a table, which nobody reads until a commit lists them."""
         columns = []
@@ -125,7 +130,7 @@ class Warehouse:
                 value = f"coalesce({value}, raise_error('{spec.name}.{field.name} is null'))"
             columns.append(f"{value} AS {field.name}")
         batch = folders.attempt_name(f"{spec.name}/batch")
-        rows.selectExpr(*columns).write.parquet(f"{self.folder}/{batch}")
+        rows.selectExpr(*columns).write.options(**_NO_SUCCESS_FILE).parquet(f"{self.folder}/{batch}")
         sizes = folders.sizes(self.spark, f"{self.folder}/{batch}/*.parquet")
         return [DataFile(f"{batch}/{name}", size, merges) for name, size in sizes.items()]
 
@@ -217,7 +222,10 @@ class Warehouse:
     def _holders(
         self, spec: TableSpec, stored: list[DataFile], keys: DataFrame, size: int, bounds: Sequence
     ) -> list[DataFile]:
-        """The files that hold any of ``keys``, from the key columns within their ``bounds``."""
+        """The files that may hold any of ``keys``, by the key columns within their ``bounds``."""
+        # Searching a single small file takes as long as copying it.
+        if len(stored) == 1 and stored[0].size < SMALL_FILE_BYTES:
+            return stored
         rows = self._scan(spec, stored).selectExpr(
             *spec.key, "substring_index(_metadata.file_path, '/', -3) AS _file"
         )

@@ -107,10 +107,11 @@ def test_a_late_day_is_loaded_after_a_restart_and_the_checkpoint_stays(spark, wa
     write_checkpoint(warehouse, date(2025, 9, 30))
     loads.refresh_stream(Feeds(spark, folder), warehouse).awaitTermination()
 
-    (first_file,) = warehouse.read(tables.GAMES).inputFiles()
+    # If the restart read the first file again, it would store this goal.
+    land(folder, "story_feed", [story(9, 103, [goal(1, 1)])])
     land(folder, "schedule_feed", [first])
     loads.refresh_stream(Feeds(spark, folder), warehouse).awaitTermination()
-    assert first_file in warehouse.read(tables.GAMES).inputFiles()
+    assert_rows(warehouse.read(tables.GOALS).select("game_id").distinct(), [(101,)])
     assert_rows(warehouse.read(tables.GAMES).select("game_id"), [(101,), (103,)])
     assert read_checkpoint(warehouse.read(tables.LAST_UPDATE)) == date(2025, 10, 3)
 

@@ -29,6 +29,10 @@ def upsert(warehouse, *rows, spec=PUCKS):
     warehouse.upsert(spec, pucks(warehouse, *rows))
 
 
+def file_of(row) -> str:
+    return row.select("_metadata.file_path").first()[0]
+
+
 def test_a_table_that_was_never_written_is_empty_and_typed(warehouse):
     assert warehouse.read(PUCKS).dtypes == [("id", "int"), ("maker", "string"), ("grams", "int")]
     assert warehouse.read(PUCKS).collect() == []
@@ -51,12 +55,12 @@ def test_the_last_upsert_of_a_key_wins_nulls_included(warehouse):
 def test_only_files_with_a_changed_key_are_copied(warehouse, monkeypatch, spec, limit):
     monkeypatch.setattr("rinkstats.operators.joins.MAX_BROADCAST_ROWS", limit)
     upsert(warehouse, (1, "a", 160), (3, "a", 160), spec=spec)
-    (untouched,) = warehouse.read(spec).inputFiles()
     upsert(warehouse, (2, "a", 160), (5, "a", 160), spec=spec)
+    untouched = file_of(warehouse.read(spec).where("id = 3"))
     files = {path: path.read_bytes() for path in Path(warehouse.folder).rglob("*.parquet")}
     upsert(warehouse, (2, "b", 170), (4, "b", 170), spec=spec)
     assert_rows(warehouse.read(spec).drop("grams"), enumerate("ababa", start=1))
-    assert untouched in warehouse.read(spec).inputFiles()
+    assert file_of(warehouse.read(spec).where("id = 3")) == untouched
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
