@@ -222,10 +222,7 @@ class Warehouse:
     def _holders(
         self, spec: TableSpec, stored: list[DataFile], keys: DataFrame, size: int, bounds: Sequence
     ) -> list[DataFile]:
-        """The files that may hold any of ``keys``, by the key columns within their ``bounds``."""
-        # Searching a single small file takes as long as copying it.
-        if len(stored) == 1 and stored[0].size < SMALL_FILE_BYTES:
-            return stored
+        """The files that hold any of ``keys``, by the key columns within their ``bounds``."""
         rows = self._scan(spec, stored).selectExpr(
             *spec.key, "substring_index(_metadata.file_path, '/', -3) AS _file"
         )
