@@ -26,6 +26,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Larger than the usual slice, since each distinct pre-token of a slice is looked up only once.
 _SLICE_BYTES = 2 << 20
+# The heap takes some hundred bytes for each byte, so a longer pre-token is merged in chunks.
+_CHUNK_BYTES = 1024
+_OVERLAP_TOKENS = 4
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -115,7 +118,8 @@ class _Encoder:
         by_slot = np.argsort(self.perfect_hash.slots(hashes))
         self.tokens = tokens.take(by_slot)
         self.ids = np.fromiter(self.ranks.values(), np.int32)[by_slot]
-        self.merged = Memo(self._merge)
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.merged = Memo(self._merge_in_chunks)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Releasing the interpreter lock around every match would take a third of the time.
@@ -134,11 +138,27 @@ class _Encoder:
         both = pa.concat_arrays([single, lists(merged.data.view(np.int32), merged.offsets // 4)])
         return both.take(np.argsort(np.concatenate([hits, misses])))
 
-    def _merge(self, piece: bytes) -> bytes:
-        """Keep joining the two neighbours that form the lowest-ranked token, leftmost first.
+    def _merge_in_chunks(self, piece: bytes) -> bytes:
+        """The ids that :meth:`_merge` gives, packed so that the garbage collector skips them.
 
-        The ids come packed as 32-bit integers, which the garbage collector need not visit.
+        Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of
+        theirs. So a chunk is merged together with the last tokens before it: if the first of those
+        comes out unchanged, all earlier ones stand. If not, the overlap is doubled.
         """
+        ids = self._merge(piece[:_CHUNK_BYTES])
+        for done in range(_CHUNK_BYTES, len(piece), _CHUNK_BYTES):
+            overlap = _OVERLAP_TOKENS
+            while True:
+                start = done - sum(self.lengths[token] for token in ids[-overlap:])
+                merged = self._merge(piece[start : done + _CHUNK_BYTES])
+                if start == 0 or merged[0] == ids[-overlap]:
+                    break
+                overlap *= 2
+            ids[-overlap:] = merged
+        return ids.tobytes()
+
+    def _merge(self, piece: bytes) -> array:
+        """Keep joining the two neighbours that form the lowest-ranked token, leftmost first."""
         rank_of, size = self.ranks.get, len(piece)
         # Parts are linked by their first bytes. One that was absorbed points to the very end.
         after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -162,4 +182,4 @@ class _Encoder:
         while start < size:
             ids.append(rank_of(piece[start : after[start]]))
             start = after[start]
-        return ids.tobytes()
+        return ids
