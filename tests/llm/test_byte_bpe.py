@@ -4,13 +4,14 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from rinkstats.llm import byte_bpe, queries
 from tests.comparing import assert_rows
 from tests.landing import frame
-from tests.llm.corpora import documents, odd_rows, utf8, with_clashes
+from tests.llm.corpora import documents, odd_rows, prose, utf8, with_clashes
 
 
 def load(name: str = queries.RANKS_FILE) -> tuple[dict, tiktoken.Encoding]:
@@ -43,6 +44,28 @@ def test_odd_rows_and_random_characters(spark, name):
     )
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1024])
+def test_long_pre_tokens_get_the_same_ids_wherever_they_are_cut(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(byte_bpe, "_CHUNK_BYTES", chunk_bytes)
+    (ranks, library), draw = load(), random.Random(0)
+    texts = ["".join(draw.choices(letters, k=3000)) for letters in ("a", "01", "-=.", "漢字かな")]
+    texts += ["-" * 2500, "\n" * 2049, "x" + "ab" * 1500, prose(0, 600).replace(" ", "")]
+    found = byte_bpe._Encoder(ranks, byte_bpe.SPLIT_PATTERN).encode(pa.array(texts))
+    assert found.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+def test_the_last_byte_may_change_every_token_before_it(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CHUNK_BYTES", 5)
+    word = bytes(range(ord("a"), ord("z") + 1))
+    # Later pairs merge first, so the word is paired off from its end.
+    pairs = [word[at : at + 2] for at in reversed(range(len(word) - 1))]
+    tokens = [bytes([byte]) for byte in range(256)] + pairs
+    encoder = byte_bpe._Encoder({token: rank for rank, token in enumerate(tokens)}, ".+")
+    even, odd = encoder.encode(pa.array([word.decode(), word[:-1].decode()])).to_pylist()
+    assert [tokens[rank] for rank in even] == pairs[::-2]
+    assert [tokens[rank] for rank in odd] == [b"a", *pairs[-2::-2]]
+
+
 def test_unknown_ids_decode_to_null(spark):
     ranks, _ = load()
     half = ranks["é".encode()[:1]]
