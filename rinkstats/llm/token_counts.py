@@ -1,9 +1,11 @@
 """How many tokens a unigram tokenizer makes of each text, without building the tokens.
 
 An Aho-Corasick automaton lists the vocabulary's pieces in a word, and a Viterbi pass carries only
-the best score and its number of pieces to each position. There is no lattice and no backtracking.
+the best score and its number of pieces to each position. There is no lattice and no backtracking,
+so the pass remembers no further back than the longest piece, however long the word is.
 """
 
+import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -71,6 +73,7 @@ class _Counter:
         self.characters = {piece for piece in vocabulary.scores if len(piece) == 1}
         self.unknown = (1, min(vocabulary.scores.values()) - UNKNOWN_PENALTY, True)
         self.byte_fallback = vocabulary.byte_fallback
+        self.reach = max(map(len, vocabulary.scores)) + 1
         self.counted = Memo(self._viterbi)
 
     def count(self, texts: pa.Array) -> list[int]:
@@ -85,17 +88,18 @@ class _Counter:
         # Matches come by last character and then longest first, which is the order ties go in.
         matches = self.automaton.iter(word)
         if not self.characters.issuperset(word):
-            gaps = [(at, self.unknown) for at, c in enumerate(word) if c not in self.characters]
-            matches = sorted([*matches, *gaps], key=itemgetter(0))
-        # For each position: the best score, its pieces, and whether the last one is unknown.
-        best = [(0.0, 0, False)] + [None] * len(word)
+            gaps = ((at, self.unknown) for at, c in enumerate(word) if c not in self.characters)
+            matches = heapq.merge(matches, gaps, key=itemgetter(0))
+        # A ring of recent positions: the best score, its pieces, and whether the last is unknown.
+        reach = self.reach
+        best, newest, top_score = [(0.0, 0, False)] * reach, -1, 0.0
         for last, (length, piece_score, unknown) in matches:
-            score, pieces, after_unknown = best[last + 1 - length]
-            score, rival = score + piece_score, best[last + 1]
-            if rival is None or score > rival[0]:
+            score, pieces, after_unknown = best[(last - length) % reach]
+            score += piece_score
+            if last > newest or score > top_score:
                 if unknown and self.byte_fallback:
                     pieces += len(word[last].encode())
                 elif not (unknown and after_unknown):
                     pieces += 1
-                best[last + 1] = (score, pieces, unknown)
-        return best[-1][1]
+                best[last % reach], newest, top_score = (score, pieces, unknown), last, score
+        return best[newest % reach][1]

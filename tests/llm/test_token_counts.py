@@ -1,14 +1,16 @@
 """Count-only Viterbi against the unigram model of the tokenizers library."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from rinkstats.llm import queries
+from rinkstats.llm import queries, token_counts
 from rinkstats.llm.token_counts import SPACE, UnigramVocabulary, count_tokens
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, odd_rows, with_clashes
+from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 
 
 def library_counts(vocabulary: UnigramVocabulary, rows: list[tuple]) -> list[tuple]:
@@ -47,5 +49,18 @@ def test_ties_and_unknown_characters(spark, byte_fallback):
     assert_rows(counted.drop("text"), library_counts(vocabulary, rows))
 
 
+def test_a_very_long_word_takes_no_memory_per_position(public):
+    word = prose(0, 10_000).replace(" ", "") + "\U0010fffd"
+    counter = token_counts._Counter(public)
+    tracemalloc.start()
+    try:
+        (count,) = counter.count(pa.array([word]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(1, count)] == library_counts(public, [(1, word)])
+    assert peak < 20 * len(word)
+
+
 def test_an_empty_table(spark, public):
     assert count_tokens(documents(spark, []), public).collect() == []
