@@ -25,8 +25,8 @@ class Shingles:
         self.hashes = SpanHashes(self.words.hashes()).of(self.first, self.end)
 
     def set_sizes(self) -> list[int]:
-        """The number of distinct 64-bit shingle hashes of each text."""
-        return [len(_distinct(own)) for own in np.split(self.hashes, self.offsets[1:-1])]
+        """The number of distinct shingles of each text, even where their hashes collide."""
+        return [len(own) for own in self.exact_sets()]
 
     def exact_sets(self) -> list[np.ndarray]:
         """Each text's distinct shingles, numbered by their words and not by any hash."""

@@ -74,6 +74,18 @@ def test_signatures_prune_distant_candidates_and_keep_close_ones():
     assert minhash.survivors(batches, 0, np.arange(1, 101)).tolist() == list(range(1, 51))
 
 
+def test_shingles_with_equal_hashes_are_counted_apart():
+    # A Thue-Morse word and its complement collide under every polynomial hash modulo 2**64.
+    words = ["".join(pair[n.bit_count() % 2] for n in range(2048)) for pair in ("ab", "ba")]
+    shingles = Shingles(pa.array([" ".join(words)]), 1)
+    assert len(set(shingles.hashes)) == 1
+    assert shingles.set_sizes() == [2]
+
+
+def test_a_batch_without_any_word_has_empty_sets():
+    assert Shingles(pa.array([None, "", " "]), 3).set_sizes() == [0, 0, 0]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(0, 200), prose(1, 200)
     kept = [(2, edited(text, 1, 1)), (5, other), (6, None), (7, ""), (None, prose(2, 9))]
