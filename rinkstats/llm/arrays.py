@@ -40,6 +40,11 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def strings(column: pa.Array) -> list[str]:
+    """The texts of a column. A null is empty, and bytes that are not UTF-8 read as U+FFFD."""
+    return [(text or b"").decode(errors="replace") for text in column.cast(pa.binary()).to_pylist()]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

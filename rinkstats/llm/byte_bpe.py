@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from rinkstats.llm.arrays import Texts, lists, mix, offsets_of
+from rinkstats.llm.arrays import Texts, lists, mix, offsets_of, strings
 from rinkstats.llm.batches import share, with_computed
 from rinkstats.llm.memo import Memo
 
@@ -41,8 +41,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     """Add the token ``ids`` of each whole ``text``; a token's id is its rank.
 
     Each match of ``pattern`` is encoded by itself, and the names of special tokens are ordinary
-    text. A null or empty text has no tokens. Every row is encoded by itself, whatever its id. Other
-    columns pass through, but for one named ``ids``.
+    text. A null or empty text has no tokens, and bytes that are not UTF-8 are encoded as U+FFFD.
+    Every row is encoded by itself, whatever its id. Other columns pass through, but for ``ids``.
     """
     encoder = share(docs.sparkSession, _Encoder(ranks, pattern))
     return with_computed(
@@ -123,7 +123,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Releasing the interpreter lock around every match would take a third of the time.
-        split = [self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
+        split = [self.pattern.findall(text, concurrent=False) for text in strings(texts)]
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, split)))])

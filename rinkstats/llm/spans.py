@@ -38,13 +38,14 @@ def cut_spans(docs: DataFrame, into: str, as_text: bool) -> DataFrame:
     """Merge each row's ``spans`` and put what is left of its ``text`` in the column ``into``.
 
     That is binary and exact, or with ``as_text`` a string without the characters that a span cuts
-    through. A null text stays null, and null spans are no spans.
+    through; a text with spans then also loses any other bytes that are not UTF-8. A null text
+    stays null, and null spans are no spans.
     """
     outputs = f"spans {SPANS}, {into} {'string' if as_text else 'binary'}"
     return with_computed(docs, ["text", "spans"], partial(_cut, as_text=as_text), outputs)
 
 
-def _cut(column: pa.Array, spans: pa.ListArray, as_text: bool) -> tuple[pa.Array, list]:
+def _cut(column: pa.Array, spans: pa.ListArray, as_text: bool) -> tuple[pa.Array, pa.Array]:
     merged = span_lists(len(column), *merge_spans(*flatten_spans(spans)))
     kept, sizes = column.cast(pa.binary()).to_pylist(), Texts.of(column).sizes
     for row in np.flatnonzero(merged.value_lengths()):
@@ -53,4 +54,4 @@ def _cut(column: pa.Array, spans: pa.ListArray, as_text: bool) -> tuple[pa.Array
         if as_text:
             parts = [part.decode(errors="ignore").encode() for part in parts]
         kept[row] = b"".join(parts)
-    return merged, kept
+    return merged, pa.array(kept, pa.binary()).view(pa.string() if as_text else pa.binary())

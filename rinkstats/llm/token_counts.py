@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from rinkstats.llm.arrays import strings
 from rinkstats.llm.batches import share, with_computed
 from rinkstats.llm.memo import Memo
 
@@ -57,8 +58,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     a word starts at the text's start and at every space, scores add up in double precision, and of
     equally good paths to a position the one with the longest last piece wins.
 
-    A null or empty text has no tokens. Every row is counted by itself, whatever its id. Other
-    columns pass through, but for one named ``n_tokens``.
+    A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Every row is
+    counted by itself, whatever its id. Other columns pass through, but for one named ``n_tokens``.
     """
     counter = share(docs.sparkSession, _Counter(vocabulary))
     return with_computed(docs, ["text"], lambda t: [counter.value.count(t)], "n_tokens bigint")
@@ -77,7 +78,7 @@ class _Counter:
         self.counted = Memo(self._viterbi)
 
     def count(self, texts: pa.Array) -> list[int]:
-        return [self._count_text(text) if text else 0 for text in texts.to_pylist()]
+        return [self._count_text(text) if text else 0 for text in strings(texts)]
 
     def _count_text(self, text: str) -> int:
         words = text.replace(SPACE, " ").removeprefix(" ").split(" ")

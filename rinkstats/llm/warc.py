@@ -66,13 +66,14 @@ def write_archives(
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and characters that a URL may not
     have are percent-encoded. A null id is the smallest, and all rows that tie for the largest id
     are responses; repeated rows give repeated records. No pages give no archive. Other columns are
-    ignored.
+    ignored. Bytes that are not UTF-8 are kept in a payload, and become U+FFFD in a URL.
     """
     spark = pages.sparkSession
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     payload = F.coalesce("html", F.lit("")).cast("binary")
+    url = F.make_valid_utf8("url").alias("url")
     captures = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+        "page_id", url, payload.alias("payload"), F.sha1(payload).alias("digest")
     )
     dictionary = _train_dictionary(captures, date, dictionary_samples, level)
     pack = partial(_pack, date=date, dictionary=dictionary, level=level, size=archive_bytes)
