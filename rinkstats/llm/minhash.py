@@ -9,7 +9,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 
-from rinkstats.llm.arrays import NON_SPACE, SpanHashes, Texts, Words, mix, offsets_of, ranges
+from rinkstats.llm.arrays import (
+    NON_SPACE,
+    SpanHashes,
+    Texts,
+    Words,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+)
 
 
 class Shingles:
@@ -25,7 +34,19 @@ class Shingles:
         self.hashes = SpanHashes(self.words.hashes()).of(self.first, self.end)
 
     def set_sizes(self) -> list[int]:
-        """The number of distinct shingles of each text, even where their hashes collide."""
+        """The number of distinct shingles of each text. Equal hashes are checked word for word."""
+        text, words = owners(self.counts), self.words.to_arrow()
+        keys = self.hashes + text.astype(np.uint64)
+        order = np.argsort(keys)
+        ties = np.flatnonzero(np.diff(keys[order]) == 0)
+        seen, again = order[ties], order[ties + 1]
+
+        def spelled(shingles: np.ndarray) -> pa.Array:
+            first = self.first[shingles]
+            return words.take(ranges(first, self.end[shingles] - first))
+
+        if np.array_equal(text[seen], text[again]) and spelled(seen).equals(spelled(again)):
+            return (self.counts - np.bincount(text[again], minlength=len(self.counts))).tolist()
         return [len(own) for own in self.exact_sets()]
 
     def exact_sets(self) -> list[np.ndarray]:
