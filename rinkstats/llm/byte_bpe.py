@@ -5,10 +5,7 @@ are tokens themselves. The others are merged pair by pair, with a heap over thei
 """
 
 import base64
-from array import array
 from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,18 +14,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from rinkstats.llm.arrays import Texts, lists, mix, offsets_of, strings
+from rinkstats.llm.arrays import Texts, lists, offsets_of, strings
 from rinkstats.llm.batches import share, with_computed
-from rinkstats.llm.memo import Memo
+from rinkstats.llm.bpe_merging import Merger
+from rinkstats.llm.perfect_hash import PerfectHash
 
 # How the GPT-2 family of vocabularies cuts a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Larger than the usual slice, since each distinct pre-token of a slice is looked up only once.
-_SLICE_BYTES = 2 << 20
-# The heap takes some hundred bytes for each byte, so a longer pre-token is merged in chunks.
-_CHUNK_BYTES = 1024
-_OVERLAP_TOKENS = 4
+# Larger than the usual slice, since each distinct pre-token of a slice is encoded only once.
+_SLICE_BYTES = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -72,114 +67,32 @@ def _decode(id_lists: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
     return pc.binary_join(lists(tokens, offsets), b"")
 
 
-class PerfectHash:
-    """Maps ``n`` distinct 64-bit hashes one to one onto ``range(n)``, by hash and displace.
-
-    Keys fall into ``n`` buckets. A bucket of several keys stores the first seed that sends them all
-    to free slots; a bucket of one key stores a leftover slot directly, as its complement.
-    """
-
-    def __init__(self, hashes: np.ndarray):
-        size = len(hashes)
-        if len(np.unique(hashes)) < size:
-            raise ValueError("the keys' hashes are not distinct")
-        self.seeds, free = np.zeros(size, np.int64), np.ones(size, bool)
-        bucket = self._reduce(hashes)
-        alone = np.bincount(bucket)[bucket] == 1
-        waiting, seed = np.flatnonzero(~alone), 0
-        while len(waiting):
-            seed += 1
-            slot = self._reduce(mix(hashes[waiting] + seed))
-            fits = free[slot] & (np.bincount(slot)[slot] == 1)
-            placed = ~np.isin(bucket[waiting], bucket[waiting[~fits]])
-            self.seeds[bucket[waiting[placed]]], free[slot[placed]] = seed, False
-            waiting = waiting[~placed]
-        self.seeds[bucket[alone]] = ~np.flatnonzero(free)
-
-    def slots(self, hashes: np.ndarray) -> np.ndarray:
-        """The slot of each key. Any other hash gets some slot too, so the caller must compare."""
-        seeds = self.seeds[self._reduce(hashes)]
-        return np.where(seeds < 0, ~seeds, self._reduce(mix(hashes + seeds.view(np.uint64))))
-
-    def _reduce(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % len(self.seeds)).view(np.int64)
-
-
 class _Encoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary must have a token for every byte")
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
+        self.merger, self.pattern = Merger(ranks), regex.compile(pattern)
         if self.pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
-        tokens = pa.array(self.ranks, pa.binary())
+        tokens = pa.array(list(ranks), pa.binary())
         hashes = Texts.of(tokens).hashes()
         self.perfect_hash = PerfectHash(hashes)
         by_slot = np.argsort(self.perfect_hash.slots(hashes))
         self.tokens = tokens.take(by_slot)
-        self.ids = np.fromiter(self.ranks.values(), np.int32)[by_slot]
-        self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        self.merged = Memo(self._merge_in_chunks)
+        self.ids = np.fromiter(ranks.values(), np.int32)[by_slot]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # Releasing the interpreter lock around every match would take a third of the time.
-        split = [self.pattern.findall(text, concurrent=False) for text in strings(texts)]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
+        split = [self._split(text) for text in strings(texts)]
+        pieces = pa.concat_arrays(split).dictionary_encode()
         ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return lists(ids.values, ids.offsets.to_numpy()[offsets_of(list(map(len, split)))])
 
+    def _split(self, text: str) -> pa.BinaryArray:
+        # Releasing the interpreter lock around every match would take a third of the time.
+        return pa.array(self.pattern.findall(text, concurrent=False), pa.binary())
+
     def _encode_distinct(self, pieces: pa.BinaryArray) -> pa.ListArray:
         slot = self.perfect_hash.slots(Texts.of(pieces).hashes())
         whole = pc.equal(self.tokens.take(slot), pieces).to_numpy(zero_copy_only=False)
         hits, misses = np.flatnonzero(whole), np.flatnonzero(~whole)
         single = lists(self.ids[slot[hits]], np.arange(len(hits) + 1))
-        unknown = pieces.take(misses).to_numpy(zero_copy_only=False)
-        merged = Texts.of(pa.array([self.merged[piece] for piece in unknown], pa.binary()))
-        both = pa.concat_arrays([single, lists(merged.data.view(np.int32), merged.offsets // 4)])
+        both = pa.concat_arrays([single, self.merger.merge(pieces.take(misses))])
         return both.take(np.argsort(np.concatenate([hits, misses])))
-
-    def _merge_in_chunks(self, piece: bytes) -> bytes:
-        """The ids that :meth:`_merge` gives, packed so that the garbage collector skips them.
-
-        Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of
-        theirs. So a chunk is merged together with the last tokens before it: if the first of those
-        comes out unchanged, all earlier ones stand. If not, the overlap is doubled.
-        """
-        ids = self._merge(piece[:_CHUNK_BYTES])
-        for done in range(_CHUNK_BYTES, len(piece), _CHUNK_BYTES):
-            overlap = _OVERLAP_TOKENS
-            while True:
-                start = done - sum(self.lengths[token] for token in ids[-overlap:])
-                merged = self._merge(piece[start : done + _CHUNK_BYTES])
-                if start == 0 or merged[0] == ids[-overlap]:
-                    break
-                overlap *= 2
-            ids[-overlap:] = merged
-        return ids.tobytes()
-
-    def _merge(self, piece: bytes) -> array:
-        """Keep joining the two neighbours that form the lowest-ranked token, leftmost first."""
-        rank_of, size = self.ranks.get, len(piece)
-        # Parts are linked by their first bytes. One that was absorbed points to the very end.
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [
-            (rank, start, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapify(heap)
-        while heap:
-            _, start, end = heappop(heap)
-            middle = after[start]
-            if after[middle] != end:
-                continue
-            after[start], after[middle], before[end] = end, size, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heappush(heap, (rank, before[start], end))
-            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-                heappush(heap, (rank, start, after[end]))
-        ids, start = array("i"), 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return ids

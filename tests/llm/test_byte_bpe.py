@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from rinkstats.llm import byte_bpe, queries
+from rinkstats.llm import bpe_merging, byte_bpe, queries
+from rinkstats.llm.perfect_hash import PerfectHash
 from tests.comparing import assert_rows
 from tests.landing import frame
 from tests.llm.corpora import documents, odd_rows, prose, utf8, with_clashes
@@ -46,7 +47,7 @@ def test_odd_rows_and_random_characters(spark, name):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1024])
 def test_long_pre_tokens_get_the_same_ids_wherever_they_are_cut(monkeypatch, chunk_bytes):
-    monkeypatch.setattr(byte_bpe, "_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(bpe_merging, "_CHUNK_BYTES", chunk_bytes)
     (ranks, library), draw = load(), random.Random(0)
     texts = ["".join(draw.choices(letters, k=3000)) for letters in ("a", "01", "-=.", "漢字かな")]
     texts += ["-" * 2500, "\n" * 2049, "x" + "ab" * 1500, prose(0, 600).replace(" ", "")]
@@ -54,8 +55,24 @@ def test_long_pre_tokens_get_the_same_ids_wherever_they_are_cut(monkeypatch, chu
     assert found.to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
-def test_the_last_byte_may_change_every_token_before_it(monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_CHUNK_BYTES", 5)
+@pytest.mark.parametrize("seed", range(4))
+def test_pre_tokens_of_every_length_under_ranks_in_any_order(monkeypatch, seed):
+    monkeypatch.setattr(bpe_merging, "_TOGETHER_BYTES", 512)
+    draw = random.Random(seed)
+    longer = sorted({bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(40 * seed)})
+    draw.shuffle(longer)
+    ranks = {token: n for n, token in enumerate([bytes([byte]) for byte in range(256)] + longer)}
+    library = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(draw.choices(letters, k=n)) for n in range(140) for letters in ("a", "abc")]
+    draw.shuffle(texts)
+    found = byte_bpe._Encoder(ranks, ".+").encode(pa.array(texts))
+    assert found.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("widths", [(), (32,)], ids=["alone", "together"])
+def test_the_last_byte_may_change_every_token_before_it(monkeypatch, widths):
+    monkeypatch.setattr(bpe_merging, "_WIDTHS", widths)
+    monkeypatch.setattr(bpe_merging, "_CHUNK_BYTES", 5)
     word = bytes(range(ord("a"), ord("z") + 1))
     # Later pairs merge first, so the word is paired off from its end.
     pairs = [word[at : at + 2] for at in reversed(range(len(word) - 1))]
@@ -78,7 +95,7 @@ def test_unknown_ids_decode_to_null(spark):
 @pytest.mark.parametrize("size", [1, 2, 7, 5000])
 def test_the_perfect_hash_is_minimal(size):
     hashes = np.random.default_rng(size).integers(2**64, size=size, dtype=np.uint64)
-    assert sorted(byte_bpe.PerfectHash(hashes).slots(hashes)) == list(range(size))
+    assert sorted(PerfectHash(hashes).slots(hashes)) == list(range(size))
 
 
 def test_a_vocabulary_without_every_byte_is_refused(spark):
