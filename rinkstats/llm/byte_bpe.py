@@ -51,15 +51,33 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     They are binary because a token can end inside a character. A null list gives no bytes, and a
     list with a null or unknown id gives null. Other columns pass through, but for one of that name.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    # One more entry, a null, stands for every id outside the table.
-    table = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
-    shared = share(encoded.sparkSession, table)
+    table = share(encoded.sparkSession, _token_table(ranks))
     return with_computed(
-        encoded, ["ids"], lambda ids: [_decode(ids, shared.value)], "decoded binary"
+        encoded, ["ids"], lambda ids: [_decode(ids, table.value)], "decoded binary"
     )
 
 
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, in one pass through Python."""
+    shared = share(docs.sparkSession, (_Encoder(ranks, pattern), _token_table(ranks)))
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        encoder, table = shared.value
+        ids = encoder.encode(texts)
+        return ids, _decode(ids, table)
+
+    outputs = "ids array<int>, decoded binary"
+    return with_computed(docs, ["text"], there_and_back, outputs, _SLICE_BYTES)
+
+
+def _token_table(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    # One more entry, a null, stands for every id outside the table.
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
 def _decode(id_lists: pa.ListArray, table: pa.BinaryArray) -> pa.BinaryArray:
     ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(table) - 1
     tokens = table.take(np.where((ids < 0) | (ids > unknown), unknown, ids))

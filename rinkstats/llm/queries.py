@@ -78,8 +78,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that those decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).selectExpr(
+    return byte_bpe.round_trip(_texts(spark, data_dir), ranks).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -21,6 +21,10 @@ def load(name: str = queries.RANKS_FILE) -> tuple[dict, tiktoken.Encoding]:
     return ranks, tiktoken.Encoding(name, **options)
 
 
+def in_two_steps(docs, ranks):
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+
+
 def test_the_sample_corpus(spark, corpus_dir, corpus):
     _, library = load()
     expected = []
@@ -32,15 +36,15 @@ def test_the_sample_corpus(spark, corpus_dir, corpus):
 
 
 @pytest.mark.parametrize("name", [queries.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
-def test_odd_rows_and_random_characters(spark, name):
+@pytest.mark.parametrize("round_trip", [in_two_steps, byte_bpe.round_trip])
+def test_odd_rows_and_random_characters(spark, name, round_trip):
     (ranks, library), draw = load(name), random.Random(0)
     alphabet = [*map(chr, [*range(0x500), *range(0x2000, 0x2070), 0x3000, 0xFEFF]), *" 's\n" * 99]
     rows = odd_rows() + [(n, "".join(draw.choices(alphabet, k=200))) for n in range(200, 400)]
     rows.append((400, "z" * 20_000))
     docs = with_clashes(documents(spark, rows), "ids", "decoded")
-    result = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
     assert_rows(
-        result.select("doc_id", "ids", "decoded", "doc"),
+        round_trip(docs, ranks).select("doc_id", "ids", "decoded", "doc"),
         [(n, library.encode_ordinary(text or ""), utf8(text), "mine") for n, text in rows],
     )
 
@@ -103,8 +107,9 @@ def test_a_vocabulary_without_every_byte_is_refused(spark):
         byte_bpe.encode(documents(spark, []), {b"a": 0})
 
 
-def test_an_empty_table_and_one_without_text(spark):
+@pytest.mark.parametrize("round_trip", [in_two_steps, byte_bpe.round_trip])
+def test_an_empty_table_and_one_without_text(spark, round_trip):
     ranks, _ = load()
     for rows in ([], [(1, None), (2, "")]):
-        result = byte_bpe.decode(byte_bpe.encode(documents(spark, rows), ranks), ranks)
+        result = round_trip(documents(spark, rows), ranks)
         assert_rows(result, [(*row, [], b"") for row in rows])
