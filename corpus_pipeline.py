@@ -57,8 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens. Columns with one of those names are replaced.
     """
     ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE))
-    encoded = byte_bpe.encode(docs.select("text", packed(docs)), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(docs.select("text", packed(docs)), ranks).select(
         *unpacked(docs.drop("ids", "n_tokens", "lossless")),
         "ids",
         F.expr("bigint(size(ids)) AS n_tokens"),
