@@ -7,6 +7,7 @@ own, so it can be read from its offset alone and still profits from what pages h
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import islice
@@ -45,6 +46,8 @@ _SAMPLE_BYTES = 32 << 10
 _MIN_SAMPLES = 16
 _READ_BYTES = 16 << 10
 _RECORDS_PER_BATCH = 256
+# A rename mostly waits for the file system, and a large crawl has very many archives.
+_RENAMED_AT_ONCE = 32
 
 
 def write_archives(
@@ -81,8 +84,10 @@ def write_archives(
         archives = _with_originals(captures, min_revisit_bytes).mapInArrow(pack, "archive binary")
         writer = archives.select(F.col("archive").cast("string")).write
         writer.options(maxRecordsPerFile=1, compression="none", lineSep="\n").text(folder)
-    for path in folders.matching(spark, f"{folder}/part-*.txt"):
-        folders.rename(spark, path, path.removesuffix(".txt") + EXTENSION)
+    written = folders.matching(spark, f"{folder}/part-*.txt")
+    named = [path.removesuffix(".txt") + EXTENSION for path in written]
+    with ThreadPoolExecutor(_RENAMED_AT_ONCE) as pool:
+        list(pool.map(partial(folders.rename, spark), written, named))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
