@@ -31,9 +31,9 @@ from rinkstats.tables import FeedTables, StoredTables
 
 def load_report(warehouse: Warehouse) -> DataFrame:
     """What is stored of each loaded game, with the checkpoint as ``last_date``."""
-    contents = game_contents(StoredTables(warehouse), with_known_players=True)
-    checkpoint = checkpoints.read_checkpoint(warehouse.read(LAST_UPDATE))
-    return contents.withColumn("last_date", F.lit(checkpoint))
+    stored = StoredTables(warehouse)
+    checkpoint = checkpoints.read_checkpoint(stored.snapshot.read(LAST_UPDATE))
+    return game_contents(stored, with_known_players=True).withColumn("last_date", F.lit(checkpoint))
 
 
 def load_teams(spark: SparkSession, data_dir: str) -> DataFrame:
