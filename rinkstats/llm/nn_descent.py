@@ -7,8 +7,10 @@ holding nothing but links, doubles in length. Rounds end once they find hardly a
 audit against brute force shows the wanted recall.
 
 A crowd of near copies is never written out as pairs. Of the links that overflow the longest list,
-a spanning forest is kept, which connects all that they do. A node with such a list is at last
-compared with its whole component, tile by tile, which counts its links exactly.
+a spanning forest is kept, which connects all that they do. A node with such a list is then compared
+with every node outside its component that an angular bound cannot rule out, and components are
+merged on the links found. At last it is compared with its whole component, tile by tile, which
+counts its links exactly.
 """
 
 import warnings
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rinkstats.llm.arrays import lists, runs
 from rinkstats.llm.batches import Batches, columns, share, slices, whole_groups, with_computed
-from rinkstats.llm.tiles import TILE, tiled
+from rinkstats.llm.tiles import TILE, tiled, tiled_across
 from rinkstats.llm.workspace import workspace
 from rinkstats.operators.graph import connected_components
 from rinkstats.operators.joins import lookup, never_broadcast
@@ -33,6 +35,10 @@ _EDGES = "node bigint, neighbour bigint, cosine double, spanning boolean"
 _TREE_DEPTH = 62
 # A round that adds less than this share of the links has converged.
 _CONVERGED = 0.001
+# Radians added to an angular bound: far more than rounding can take from an arc cosine.
+_ANGLE_SLACK = 1e-5
+# The most blocks on a side of a tile of centres and nodes. Larger tiles need fewer copies of both.
+_SCREEN_BLOCKS = 8
 _USABLE = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     " AND exists(embedding, x -> x != 0)"
@@ -87,11 +93,13 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
         links, recall = _descend(nodes.select("node", "vector"), descent)
         pairs = links.where("spanning").selectExpr("array(node, neighbour) AS members")
         overflows = F.count("*") >= descent.max_neighbours
-        linked = stage(
-            nodes.join(connected_components(pairs), "node").join(
-                links.groupBy("node").agg(overflows.alias("active")), "node"
-            )
+        placed = stage(
+            nodes.join(connected_components(pairs).drop("size"), "node", "left")
+            .join(links.groupBy("node").agg(overflows.alias("active")), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .fillna(False, ["active"])
         )
+        linked = _merge_bridged(placed, descent)
         least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
         found = lookup(linked.select("node", "component"), least, ["component"])
         found = found.join(_count_links(linked, links, descent), "node", "left")
@@ -253,6 +261,113 @@ def _true_degrees(nodes: DataFrame, descent: Descent) -> dict[int, int]:
     return {node: min(links, descent.max_neighbours) for node, links in degrees.collect()}
 
 
+def _merge_bridged(placed: DataFrame, descent: Descent) -> DataFrame:
+    """The same nodes, with components merged so that no link of an ``active`` node leaves one."""
+    crowded = placed.where("active")
+    if crowded.isEmpty():
+        return placed
+    blocks = stage(_bounded_blocks(crowded, descent))
+    outsiders = stage(_within_reach(blocks.where("node = group"), placed, descent))
+    if outsiders.isEmpty():
+        return placed
+    merged = connected_components(_bridges(blocks, outsiders, descent))
+    names = merged.selectExpr("node AS component", "component AS merged")
+    renamed = lookup(placed, names, ["component"])
+    return stage(renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged"))
+
+
+def _bounded_blocks(crowded: DataFrame, descent: Descent) -> DataFrame:
+    """Divide each component's nodes into blocks, each a ``group`` named after its first node.
+
+    That node's row has the block's ``centre`` and ``reach``, the cosine of its radius plus the angle
+    of a link. By the triangle inequality, a vector with a lower cosine to the centre has no link
+    into the block.
+    """
+
+    def bound(batches: Batches) -> Batches:
+        for rows, blocks in whole_groups(slices(batches, "vector"), "component", "block"):
+            centres, reach = [None] * len(rows), np.zeros(len(rows))
+            for start, end in pairwise(blocks):
+                unit = _unit_rows(rows["vector"][start:end])
+                total = unit.sum(axis=0)
+                norm = np.linalg.norm(total)
+                centres[start] = total / norm if norm > 1 else unit[0]
+                radius = np.arccos(np.clip((unit @ centres[start]).min(), -1, 1))
+                angle = radius + np.arccos(descent.threshold) + _ANGLE_SLACK
+                reach[start] = np.cos(angle) if angle < np.pi else -np.inf
+            first = np.repeat(rows["node"].to_numpy()[blocks[:-1]], np.diff(blocks))
+            yield (
+                rows.select(kept)
+                .append_column("group", pa.array(first))
+                .append_column("centre", pa.array(centres, pa.list_(pa.float64())))
+                .append_column("reach", pa.array(reach))
+            )
+
+    kept = ["node", "component", "vector"]
+    sizes = crowded.groupBy("component").count()
+    members = lookup(crowded, sizes, ["component"], "inner").selectExpr(
+        *kept, f"pmod(xxhash64(node), ceil(count / {descent.block_size})) AS block"
+    )
+    in_order = members.repartition("component", "block")
+    schema = f"{members.select(kept).schema.toDDL()}, group bigint, centre array<double>"
+    return in_order.sortWithinPartitions("component", "block", "node").mapInArrow(
+        bound, f"{schema}, reach double"
+    )
+
+
+def _within_reach(centres: DataFrame, placed: DataFrame, descent: Descent) -> DataFrame:
+    """Each node, once for every block (``group``) of another component that it may link to."""
+
+    def screen(batches: Batches) -> Batches:
+        for blocks, nodes in _sides(batches):
+            block, home, reach = columns(blocks, "node", "component", "reach")
+            centre = _unit_rows(blocks["centre"])
+            step = max(descent.block_size**2 // len(blocks), 1)
+            for start in range(0, len(nodes), step):
+                part = nodes.slice(start, step).select(kept)
+                near = _unit_rows(part["vector"]) @ centre.T >= reach
+                pairs = np.argwhere(near & (part["component"].to_numpy()[:, None] != home))
+                for first in range(0, len(pairs), descent.block_size):
+                    own, other = pairs[first : first + descent.block_size].T
+                    yield part.take(own).append_column("group", pa.array(block[other]))
+
+    kept = ["node", "component", "vector"]
+    members = placed.selectExpr("size(vector) AS group", "false AS active", *kept).unionByName(
+        centres.selectExpr("size(centre) AS group", "true AS active", "* EXCEPT (group, vector)"),
+        allowMissingColumns=True,
+    )
+    side = min(max(centres.count(), descent.block_size), _SCREEN_BLOCKS * descent.block_size)
+    tiles = tiled_across(members, side).repartition(*TILE).sortWithinPartitions(*TILE)
+    return tiles.mapInArrow(screen, f"{placed.select(kept).schema.toDDL()}, group bigint")
+
+
+def _bridges(blocks: DataFrame, outsiders: DataFrame, descent: Descent) -> DataFrame:
+    """The pairs of components (``members``) with a link from a block to one of its outsiders."""
+
+    def compare(batches: Batches) -> Batches:
+        for own, other in _sides(batches):
+            near = _unit_rows(own["vector"]) @ _unit_rows(other["vector"]).T >= descent.threshold
+            reached = np.unique(other["component"].to_numpy()[near.any(axis=0)])
+            home = np.full_like(reached, own["component"][0].as_py())
+            yield pa.record_batch({"home": home, "reached": reached})
+
+    members = blocks.selectExpr(*outsiders.columns, "true AS active").union(
+        outsiders.withColumn("active", F.lit(False))
+    )
+    tiles = tiled_across(members, descent.block_size).repartition(*TILE).sortWithinPartitions(*TILE)
+    bridges = tiles.mapInArrow(compare, "home bigint, reached bigint")
+    return bridges.selectExpr("array(home, reached) AS members")
+
+
+def _sides(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The active and the passive rows of each tile."""
+    for rows, tiles in whole_groups(slices(batches, "vector"), *TILE):
+        (active,) = columns(rows, "active")
+        for start, end in pairwise(tiles):
+            tile = rows[start:end]
+            yield tile.filter(active[start:end]), tile.filter(~active[start:end])
+
+
 def _count_links(linked: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
     """Each node's ``n_links`` to the rows of other nodes; exact where either end is ``active``."""
 

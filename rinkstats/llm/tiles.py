@@ -30,3 +30,25 @@ def tiled(members: DataFrame, block_weight: int) -> DataFrame:
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("active_blocks", "passive_blocks", "other")
     )
+
+
+def tiled_across(members: DataFrame, block_size: int) -> DataFrame:
+    """Copy ``members`` (``group``, ``node``, ``active``) into tiles that pair two unlike blocks.
+
+    Each active member meets each passive one of its group in exactly one tile. ``low`` numbers the
+    active blocks and ``high`` the passive ones, which all have about ``block_size`` members.
+    """
+    blocks = members.groupBy("group").agg(
+        F.expr(f"ceil(count_if(active) / {block_size}) AS lows"),
+        F.expr(f"ceil(count_if(NOT active) / {block_size}) AS highs"),
+    )
+    copies = lookup(members, blocks.where("lows > 0 AND highs > 0"), ["group"], "inner").selectExpr(
+        "* EXCEPT (lows, highs)",
+        "pmod(xxhash64(group, node), if(active, lows, highs)) AS block",
+        "explode(sequence(0, if(active, highs, lows) - 1)) AS other",
+    )
+    return copies.selectExpr(
+        "* EXCEPT (block, other)",
+        "if(active, block, other) AS low",
+        "if(active, other, block) AS high",
+    )

@@ -41,6 +41,21 @@ def test_pairs_saturated_lists_and_a_crowd_in_several_blocks(spark, as_if_large)
     assert_rows(found, [(*row, 1.0) for row in brute_force(rows)])
 
 
+def test_two_crowds_joined_by_one_pair_are_one_component(spark):
+    # Crowds lie at 0 and 19 degrees, and a link spans up to 18.2. The first two vectors join the
+    # crowds, and the third alone reaches the fourth.
+    angles = np.radians([0.5, 18.5, -0.5, -18.5] + [0] * 700 + [19] * 700 + [38] * 100)
+    noise = np.random.default_rng(0).normal(size=(len(angles), 30))
+    noise[[1, 3]] = noise[[0, 2]]
+    noise *= 0.05 / np.linalg.norm(noise, axis=1, keepdims=True)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), noise]).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    small = Descent(trees=2, leaf_size=40, block_size=300)
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), small)
+    assert found.where("kept").count() == 2
+    assert_rows(found, [(*row, 1.0) for row in brute_force(rows)])
+
+
 def test_neighbours_of_neighbours_find_what_the_trees_miss(spark, monkeypatch):
     seed_only = nn_descent._tree_offers
     monkeypatch.setattr(nn_descent, "_tree_offers", lambda rows, _, how: seed_only(rows, 0, how))
