@@ -3,8 +3,9 @@
 Equal vectors are first reduced to one *node*. Every node keeps a list of the nearest nodes seen so
 far, seeded from the leaves of random-projection trees. In each round the neighbours of every node
 are compared with one another, and some new trees add chance meetings. A list that is saturated,
-holding nothing but links, doubles in length. Rounds end once they find hardly any new links and an
-audit against brute force shows the wanted recall.
+holding nothing but links, doubles in length. The search ends once it finds hardly any new links
+between unsaturated nodes and an audit against brute force shows the wanted recall. Both are judged
+apart for each class of nodes with about equally many links, so no crowd can outweigh the pairs.
 
 A crowd of near copies is never written out as pairs. Of the links that overflow the longest list,
 a spanning forest is kept, which connects all that they do. A node with such a list is then compared
@@ -14,9 +15,11 @@ counts its links exactly.
 """
 
 import warnings
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from rinkstats.session import stage
 
 _EDGES = "node bigint, neighbour bigint, cosine double, spanning boolean"
 _TREE_DEPTH = 62
-# A round that adds less than this share of the links has converged.
+# A class of nodes has converged once no more than this share of its links is new.
 _CONVERGED = 0.001
 # Radians added to an angular bound: far more than rounding can take from an arc cosine.
 _ANGLE_SLACK = 1e-5
@@ -49,8 +52,9 @@ _USABLE = (
 class Descent:
     """Vectors with a cosine of at least ``threshold`` are linked; the rest steers the search.
 
-    Lists grow from ``neighbours`` to ``max_neighbours``. The audit compares ``audit_size`` nodes
-    with all others, and the exact count takes ``block_size`` nodes at a time.
+    Lists grow from ``neighbours`` to ``max_neighbours``. The audit compares ``audit_size``
+    unsaturated nodes, and as many saturated ones, with all others. The exact comparisons take
+    ``block_size`` nodes at a time.
     """
 
     threshold: float = 0.95
@@ -64,13 +68,21 @@ class Descent:
     block_size: int = 2048
 
 
+class _Probe(NamedTuple):
+    """An audited node's true ``degree``, and how many of those links have a saturated end."""
+
+    degree: int
+    crowded: int
+
+
 def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """For each row (``vec_id``, ``embedding``): ``n_links``, ``component_id`` and ``kept``.
 
     Cosines are computed in double precision, and no pair below the threshold is linked.
     ``component_id`` is the least id that can be reached through links, and the row with that id is
-    kept. ``audited_recall`` is the share of the audited nodes' links that the descent found; if the
-    rounds run out before it meets the target, a warning says so.
+    kept. ``audited_recall`` is the share of the audited nodes' links that the result counts, in the
+    class of nodes where it is lowest. A warning says if it is below the target, or if the search
+    reached ``max_rounds`` while it still found new links.
 
     A vector that is null, empty, zero, or has a null or non-finite component has no links, and
     vectors of different lengths are never linked. Every row is a vector, so repeated rows link to
@@ -90,19 +102,21 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        links, recall = _descend(nodes.select("node", "vector"), descent)
+        links, probes = _descend(nodes.select("node", "vector"), descent)
         pairs = links.where("spanning").selectExpr("array(node, neighbour) AS members")
-        overflows = F.count("*") >= descent.max_neighbours
         placed = stage(
-            nodes.join(connected_components(pairs).drop("size"), "node", "left")
-            .join(links.groupBy("node").agg(overflows.alias("active")), "node", "left")
+            _with_active(nodes, links)
+            .join(connected_components(pairs).drop("size"), "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
-            .fillna(False, ["active"])
         )
         linked = _merge_bridged(placed, descent)
+        counts = stage(_count_links(linked, links, descent))
+        recall = _recall(probes, _degrees_of(probes, counts))
+        if recall < descent.target_recall:
+            warnings.warn(f"NN-descent ended at an audited recall of {recall:.3f}", stacklevel=2)
         least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
         found = lookup(linked.select("node", "component"), least, ["component"])
-        found = found.join(_count_links(linked, links, descent), "node", "left")
+        found = found.join(counts.drop("degree"), "node", "left")
         by_vector = nodes.drop("vector").join(found, "node", "left")
         return keep(
             lookup(rows, by_vector, ["digest"]).selectExpr(
@@ -115,32 +129,49 @@ def near_duplicate_vectors(vectors: DataFrame, descent: Descent = Descent()) ->
         )
 
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The links that are listed or ``spanning``, and their audited recall."""
-    expected = _true_degrees(nodes, descent)
-
-    def measure(graph: DataFrame) -> tuple[int, float]:
-        capped = F.least(F.count("*"), F.lit(descent.max_neighbours))
-        degrees = graph.where("link").groupBy("node").agg(capped.alias("degree"))
-        audited = F.when(F.array_contains(F.lit(np.fromiter(expected, np.int64)), F.col("node")), 1)
-        total, found = degrees.agg(F.sum("degree"), F.sum(audited * F.col("degree"))).first()
-        return total or 0, (found or 0) / sum(expected.values()) if expected else 1.0
+def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, dict[int, _Probe]]:
+    """The links that are listed or ``spanning``, and the nodes by which to audit them.
 
+    Links with a saturated end are all found afterwards, so only the others keep the search going.
+    """
     unlisted = nodes.withColumn("floor", F.lit(-1.0))
-    graph = stage(_nearest(_tree_offers(unlisted, 0, descent), descent))
-    total, recall = measure(graph)
+    offers = _tree_offers(unlisted, 0, descent).withColumn("new", F.lit(True))
+    graph, converged = stage(_nearest(offers, descent)), True
     for number in range(1, descent.max_rounds + 1):
         floors = graph.where("place = capacity").selectExpr("node", "cosine AS floor")
         state = nodes.join(floors, "node", "left").fillna(-1.0, ["floor"])
         offers = _neighbour_offers(graph, state, number, descent)
-        offers = offers.union(_tree_offers(state, number, descent))
-        graph = stage(_nearest(offers.union(graph.select(offers.columns)), descent))
-        before, (total, recall) = total, measure(graph)
-        if recall >= descent.target_recall and total - before <= _CONVERGED * total:
-            break
-    if recall < descent.target_recall:
-        warnings.warn(f"NN-descent ended at an audited recall of {recall:.3f}", stacklevel=3)
-    return graph.where("link").select("node", "neighbour", "spanning"), recall
+        offers = offers.union(_tree_offers(state, number, descent)).withColumn("new", F.lit(True))
+        known = graph.withColumn("new", F.lit(False)).select(offers.columns)
+        graph = stage(_nearest(offers.union(known), descent))
+        degrees = _unsaturated_degrees(graph)
+        if converged := _has_converged(degrees):
+            probes = _audit(_with_active(nodes, graph), descent)
+            certain = Counter({node: probe.crowded for node, probe in probes.items()})
+            if _recall(probes, certain + _degrees_of(probes, degrees)) >= descent.target_recall:
+                return graph.where("link"), probes
+    if not converged:
+        warnings.warn("NN-descent reached max_rounds while it still found links", stacklevel=3)
+    return graph.where("link"), _audit(_with_active(nodes, graph), descent)
+
+
+def _with_active(nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """Mark as ``active`` the nodes whose list is saturated at its greatest length."""
+    active = graph.where("active AND place = 1").select("node", "active")
+    return nodes.join(active, "node", "left").fillna(False, ["active"])
+
+
+def _unsaturated_degrees(graph: DataFrame) -> DataFrame:
+    """Each node's number of links without a saturated end, and how many of them are ``new``."""
+    active = graph.where("active AND place = 1").selectExpr("node AS neighbour")
+    links = lookup(graph.where("link AND NOT active"), active, ["neighbour"], "left_anti")
+    return links.groupBy("node").agg(F.count("*").alias("degree"), F.count_if("new").alias("new"))
+
+
+def _has_converged(degrees: DataFrame) -> bool:
+    """Whether hardly any links are new among the nodes with 1, with 2-3, with 4-7 links, etc."""
+    shares = degrees.groupBy(F.floor(F.log2("degree"))).agg(F.sum("new") / F.sum("degree"))
+    return all(share <= _CONVERGED for _, share in shares.collect())
 
 
 def _nearest(offers: DataFrame, descent: Descent) -> DataFrame:
@@ -151,10 +182,15 @@ def _nearest(offers: DataFrame, descent: Descent) -> DataFrame:
     return (
         offers.repartition("node")
         .groupBy("node", "neighbour")
-        .agg(F.max("cosine").alias("cosine"), F.bool_or("spanning").alias("spanning"))
+        .agg(
+            F.max("cosine").alias("cosine"),
+            F.bool_or("spanning").alias("spanning"),
+            F.bool_and("new").alias("new"),
+        )
         .withColumn("link", F.col("cosine") >= descent.threshold)
         .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "neighbour")))
         .withColumn("capacity", F.least(doubled.cast("int"), F.lit(descent.max_neighbours)))
+        .withColumn("active", F.count_if("link").over(own) >= descent.max_neighbours)
         .where("place <= capacity OR spanning")
     )
 
@@ -241,24 +277,51 @@ def _spanning_forest(linked: np.ndarray) -> np.ndarray:
     return forest
 
 
-def _true_degrees(nodes: DataFrame, descent: Descent) -> dict[int, int]:
-    """The links of a bounded sample of nodes, up to the longest list, by comparison with all."""
-    sample = nodes.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
-    ids, vectors = sample["node"].to_numpy(), sample["vector"].combine_chunks()
-    by_length = {unit.shape[1]: (ids[rows], unit) for rows, unit in _by_length(vectors)}
+def _audit(nodes: DataFrame, descent: Descent) -> dict[int, _Probe]:
+    """Compare a sample of the ``active`` nodes and one of the rest with all; keep those linked."""
+    saturated, unsaturated = (
+        nodes.where(kind).orderBy(F.xxhash64("vector")).limit(descent.audit_size)
+        for kind in ("active", "NOT active")
+    )
+    sample = saturated.union(unsaturated).toArrow()
+    (ids, flags), vectors = columns(sample, "node", "active"), sample["vector"].combine_chunks()
+    by_length = {unit.shape[1]: (ids[at], flags[at], unit) for at, unit in _by_length(vectors)}
     probes = share(nodes.sparkSession, by_length)
 
     def count(batches: Batches) -> Batches:
         for part in slices(batches, "vector"):
+            node, active = columns(part, "node", "active")
             for rows, unit in _by_length(part["vector"]):
                 if unit.shape[1] in probes.value:
-                    probe, probe_unit = probes.value[unit.shape[1]]
+                    probe, probe_active, probe_unit = probes.value[unit.shape[1]]
                     near = probe_unit @ unit.T >= descent.threshold
-                    links = (near & (probe[:, None] != part["node"].to_numpy()[rows])).sum(axis=1)
-                    yield pa.record_batch({"node": probe, "links": links}).filter(links > 0)
+                    near &= probe[:, None] != node[rows]
+                    degree = near.sum(axis=1)
+                    crowded = np.where(probe_active, degree, near[:, active[rows]].sum(axis=1))
+                    counts = {"node": probe, "degree": degree, "crowded": crowded}
+                    yield pa.record_batch(counts).filter(degree > 0)
+
+    parts = nodes.mapInArrow(count, "node bigint, degree bigint, crowded bigint")
+    totals = parts.groupBy("node").sum("degree", "crowded")
+    return {node: _Probe(degree, crowded) for node, degree, crowded in totals.collect()}
+
+
+def _degrees_of(probes: dict[int, _Probe], degrees: DataFrame) -> Counter[int]:
+    audited = F.array_contains(F.lit(np.fromiter(probes, np.int64)), F.col("node"))
+    return Counter(dict(degrees.where(audited).select("node", "degree").collect()))
 
-    degrees = nodes.mapInArrow(count, "node bigint, links bigint").groupBy("node").sum("links")
-    return {node: min(links, descent.max_neighbours) for node, links in degrees.collect()}
+
+def _recall(probes: dict[int, _Probe], degrees: Counter[int]) -> float:
+    """The lowest share of true links that ``degrees`` count in any class of the audited nodes.
+
+    Classes go by the power of two of the true degree, and by whether a node touches a crowd.
+    """
+    found, expected = Counter(), Counter()
+    for node, probe in probes.items():
+        kind = probe.degree.bit_length(), probe.crowded > 0
+        found[kind] += degrees[node]
+        expected[kind] += probe.degree
+    return min((found[kind] / expected[kind] for kind in expected), default=1.0)
 
 
 def _merge_bridged(placed: DataFrame, descent: Descent) -> DataFrame:
@@ -279,9 +342,9 @@ def _merge_bridged(placed: DataFrame, descent: Descent) -> DataFrame:
 def _bounded_blocks(crowded: DataFrame, descent: Descent) -> DataFrame:
     """Divide each component's nodes into blocks, each a ``group`` named after its first node.
 
-    That node's row has the block's ``centre`` and ``reach``, the cosine of its radius plus the angle
-    of a link. By the triangle inequality, a vector with a lower cosine to the centre has no link
-    into the block.
+    That node's row has the block's ``centre`` and ``reach``, the cosine of its radius plus the
+    angle of a link. By the triangle inequality, a vector with a lower cosine to the centre has no
+    link into the block.
     """
 
     def bound(batches: Batches) -> Batches:
@@ -369,12 +432,15 @@ def _sides(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
 
 
 def _count_links(linked: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's ``n_links`` to the rows of other nodes; exact where either end is ``active``."""
+    """Each node's links to other nodes (``degree``) and to their rows (``n_links``).
+
+    Every link with an ``active`` end is counted; the others are taken from the lists.
+    """
 
     def count(batches: Batches) -> Batches:
         for rows, tiles in whole_groups(slices(batches, "vector"), *TILE):
             node, copies, block, low, high = columns(rows, "node", "copies", "block", "low", "high")
-            counts = np.zeros(len(rows), np.int64)
+            counts, degree = np.zeros((2, len(rows)), np.int64)
             for start, end in pairwise(tiles):
                 unit, diagonal = _unit_rows(rows["vector"][start:end]), low[start] == high[start]
                 own = np.flatnonzero(block[start:end] == low[start])
@@ -383,7 +449,9 @@ def _count_links(linked: DataFrame, links: DataFrame, descent: Descent) -> DataF
                 near = np.triu(near, 1) if diagonal else near
                 counts[start + own] += near @ copies[start + other]
                 counts[start + other] += copies[start + own] @ near
-            yield pa.record_batch({"node": node, "copies": counts})
+                degree[start + own] += near.sum(axis=1)
+                degree[start + other] += near.sum(axis=0)
+            yield pa.record_batch({"node": node, "copies": counts, "degree": degree})
 
     members = linked.selectExpr("component group", "node", "vector", "copies", "active", "1 weight")
     tiles = tiled(members, descent.block_size).repartition(*TILE).sortWithinPartitions(*TILE)
@@ -392,10 +460,10 @@ def _count_links(linked: DataFrame, links: DataFrame, descent: Descent) -> DataF
         listed.selectExpr("node AS neighbour", "copies"), "neighbour"
     )
     return (
-        tiles.mapInArrow(count, "node bigint, copies bigint")
-        .union(from_lists.select("node", "copies"))
+        tiles.mapInArrow(count, "node bigint, copies bigint, degree bigint")
+        .union(from_lists.selectExpr("node", "copies", "1 AS degree"))
         .groupBy("node")
-        .agg(F.sum("copies").alias("n_links"))
+        .agg(F.sum("copies").alias("n_links"), F.sum("degree").alias("degree"))
     )
 
 

@@ -74,6 +74,31 @@ def test_the_audit_reports_a_search_that_ended_too_early(spark):
     assert found[0].audited_recall == pytest.approx(recall) and recall < 0.2
 
 
+def a_crowd_and_pairs() -> list[tuple]:
+    """Forty pairs just above the threshold, with the ids below 80, lone vectors and a crowd."""
+    draw = np.random.default_rng(0)
+    first, across = np.linalg.qr(draw.normal(size=(40, 32, 2))).Q.transpose(2, 0, 1)
+    second = 0.955 * first + math.sqrt(1 - 0.955**2) * across
+    crowd = draw.normal(size=32) + 0.05 * draw.normal(size=(3000, 32))
+    vectors = np.vstack([first, second, draw.normal(size=(1800, 32)), crowd])
+    return list(enumerate(vectors.astype(np.float32).tolist()))
+
+
+def test_a_crowd_does_not_end_the_search_for_pairs(spark):
+    rows = a_crowd_and_pairs()
+    found = near_duplicate_vectors(frame(spark, rows, VECTORS), Descent(trees=1, neighbours=2))
+    assert found.where("vec_id < 80 AND n_links = 1").count() == 80
+    assert_rows(found, [(*row, 1.0) for row in brute_force(rows)])
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    vectors = frame(spark, a_crowd_and_pairs(), VECTORS)
+    with pytest.warns(UserWarning, match="audited recall"):
+        found = near_duplicate_vectors(vectors, Descent(trees=1, max_rounds=0)).collect()
+    recall = sum(row.n_links for row in found if row.vec_id < 80) / 80
+    assert found[0].audited_recall == pytest.approx(recall) and recall < 0.9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = list(enumerate(unusable))
