@@ -10,11 +10,20 @@ from rinkstats.sources.feed_schemas import Feed
 _QUOTED_CHARS = 500
 
 
-def write_json_lines(documents: DataFrame, folder: str) -> None:
-    """Land documents as new files in ``folder``, keeping timestamps to the microsecond."""
-    documents.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(
-        folder, mode="append"
-    )
+def write_json_lines(
+    documents: DataFrame, folder: str, compression: str = "gzip", lines_per_file: int = 10_000
+) -> None:
+    """Land documents as new files in ``folder``, keeping timestamps to the microsecond.
+
+    JSON repeats the field names in every list entry, so plain text (``compression="none"``) takes
+    some twenty times the space of Parquet. A gzip file is read by a single task, so a new one
+    begins every ``lines_per_file`` documents, however few tasks write.
+    """
+    documents.write.options(
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        compression=compression,
+        maxRecordsPerFile=lines_per_file,
+    ).json(folder, mode="append")
 
 
 def read_json_lines(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """JSON Lines feeds, manifests and CSV exports. The broken files here are made up for the tests."""
 
 import csv
+import gzip
 import json
 import re
 from pathlib import Path
@@ -36,6 +37,34 @@ def test_documents_survive_json_lines(spark, messy_dir, tmp_path, feed):
     assert malformed_lines(spark, feed, landed.path(feed.name)).collect() == []
 
 
+def schedule_days(spark, count: int):
+    return spark.range(count, numPartitions=1).selectExpr(
+        "id AS ingest_seq",
+        "timestamp_ntz'2025-10-01 08:00:00.000001' AS fetched_at",
+        "id AS league_id",
+        "date'2025-10-01' AS sched_date",
+        "transform(sequence(1, 15), n -> struct(100 * id + n AS id)) AS games",
+    )
+
+
+def test_landed_json_lines_take_a_fraction_of_their_text(spark, tmp_path):
+    write_json_lines(schedule_days(spark, 1000), str(tmp_path))
+    (file,) = tmp_path.glob("part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert [json.loads(line)["ingest_seq"] for line in text.splitlines()] == list(range(1000))
+    assert file.stat().st_size < len(text) / 4
+
+
+@pytest.mark.parametrize(("compression", "suffix"), [("gzip", ".json.gz"), ("none", ".json")])
+def test_what_one_task_lands_is_read_by_many(spark, tmp_path, compression, suffix):
+    days = schedule_days(spark, 250)
+    write_json_lines(days, str(tmp_path), compression, lines_per_file=100)
+    landed = read_json_lines(spark, SCHEDULE_FEED, str(tmp_path))
+    assert len(list(tmp_path.glob(f"part-*{suffix}"))) == 3
+    assert landed.rdd.getNumPartitions() > 1
+    assert_rows(landed, days.collect())
+
+
 def test_undeclared_fields_and_blank_lines_are_ignored(spark, tmp_path):
     (tmp_path / "day.jsonl").write_text(f"{GOOD_LINE}\n\n")
     assert_rows(read_json_lines(spark, SCHEDULE_FEED, str(tmp_path)).select("games.id"), [([7],)])
