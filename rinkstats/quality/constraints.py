@@ -1,8 +1,8 @@
 """Checks of tables against their declarations, which Parquet itself does not enforce."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkstats.operators.stack import stack
@@ -15,10 +15,33 @@ def by_spec(tables: Tables) -> dict[TableSpec, DataFrame]:
     return {spec: getattr(tables, spec.name) for spec in (TEAMS, PLAYERS, *GAME_TABLES)}
 
 
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in columns)
+
+
+def _suspect_rows(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """The rows that lack a key or required value, or share their key's hash with another row.
+
+    Nearly every key is sound and occurs once, so an aggregation of all rows would reduce nothing
+    and hold them all in memory. Sorting hashes is leaner, and its shuffle sizes tasks by the rows,
+    not by the far smaller lists that they may come from. A collision only adds suspects.
+    """
+    # Rows without a whole key are suspect anyway, and may be too many to meet in one task.
+    salt = F.expr(f"if({_any_null(key)}, spark_partition_id(), NULL)")
+    columns = list(dict.fromkeys([*key, *required]))
+    return (
+        rows.select(*columns, F.xxhash64(*key, salt).alias("_hash"))
+        .withColumn("_alike", F.count("*").over(Window.partitionBy("_hash")))
+        .where(f"_alike > 1 OR {_any_null(columns)}")
+        .select(*columns)
+    )
+
+
 def duplicate_keys(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Every key that occurs more than once, as text with ``|`` between its values."""
     return stack(
-        rows.groupBy(*spec.key)
+        _suspect_rows(rows, spec.key)
+        .groupBy(*spec.key)
         .agg(F.count("*").alias("entries"))
         .where("entries > 1")
         .select(
@@ -38,10 +61,11 @@ def check_constraints(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """
 
     def audit(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        incomplete = " OR ".join(f"{name} IS NULL" for name in spec.never_null)
+        suspects = _suspect_rows(rows, spec.key, spec.required)
+        incomplete = _any_null(spec.never_null)
         missing = ", ".join(f"if(any({n} IS NULL), '{n}', NULL)" for n in spec.never_null)
         values = ", ".join(f"coalesce(string({name}), '')" for name in spec.key)
-        by_key = rows.groupBy(*spec.key).agg(
+        by_key = suspects.groupBy(*spec.key).agg(
             F.expr(f"'{spec.name}' AS table_name"),
             F.expr(f"concat_ws('|', {values}) AS row_key"),
             F.expr("count(*) AS entries"),

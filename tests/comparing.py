@@ -38,6 +38,21 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def hashed_groups(rows: DataFrame) -> int:
+    """How many groups the hash aggregations held in all, once ``rows`` have been collected."""
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        children, hashes = node.children(), node.nodeName().endswith("HashAggregate")
+        own = node.metrics().apply("numOutputRows").value() if hashes else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as tuples, in an order that rounding errors cannot change."""
     return sorted(map(tuple, rows), key=lambda r: repr([v for v in r if not isinstance(v, float)]))

@@ -2,11 +2,16 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from rinkstats import Feeds
+from rinkstats.quality.constraints import check_constraints, duplicate_keys
 from rinkstats.quality.documents import feed_inventory
 from rinkstats.queries import audits, loads
-from tests.comparing import assert_rows
-from tests.landing import write_data_folder
+from rinkstats.sources.table_schemas import SKATER_GAME_STATS, TEAMS
+from tests.comparing import assert_rows, hashed_groups
+from tests.landing import frame, write_data_folder
 from tests.small_league import SEASON, TABLES, TODAY, boxscore, goal, skater, story, team
 
 
@@ -60,6 +65,33 @@ def test_planted_violations_come_out_by_key(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("audit", [check_constraints, duplicate_keys])
+def test_sound_keys_are_not_held_in_hash_tables(spark, audit):
+    lineups = spark.range(1000).selectExpr(
+        "id AS game_id", "concat(sequence(1, 36), if(id = 7, array(5), array())) AS ids"
+    )
+    lines = lineups.repartition("game_id").selectExpr("game_id", "explode(ids) AS player_id")
+    found = audit({SKATER_GAME_STATS: lines}).select("row_key", "entries")
+    assert_rows(found, [("5|7", 2)])
+    assert 0 < hashed_groups(found) <= 2
+
+
+def test_null_keys_of_all_partitions_count_as_one_key(spark, as_if_large):
+    teams = spark.range(6, numPartitions=6).selectExpr(
+        "if(id = 0, '', NULL) AS team_abbrev", "if(id = 1, NULL, 'Aces') AS team_name"
+    )
+    assert_rows(check_constraints({TEAMS: teams}), [("teams", "", 5, 5, "team_abbrev, team_name")])
+    assert_rows(duplicate_keys({TEAMS: teams}), [("teams", "", 5)])
+
+
+def test_keys_that_only_share_a_hash_are_not_repeated(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key, salt: F.length(key))
+    rows = [("AAA", "Aces"), ("BBB", "Bears"), ("BBB", "Bulls")]
+    teams = frame(spark, rows, "team_abbrev string, team_name string")
+    assert_rows(check_constraints({TEAMS: teams}), [("teams", "BBB", 2, 0, "")])
+    assert_rows(duplicate_keys({TEAMS: teams}), [("teams", "BBB", 2)])
+
+
 def test_the_backlog_has_listed_games_that_no_schedule_names(spark, tmp_path):
     league = {
         "game_manifest": [{"game_id": game, "season": SEASON} for game in (101, 103)],
